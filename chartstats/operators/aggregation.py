@@ -9,6 +9,8 @@ from chartstats.schema import MEASURES
 from chartstats.workspace import checkpoint
 
 MEANS = per_measure("avg({m}) AS avg_{m}")
+MEANS_SCHEMA = ", ".join(per_measure("avg_{m} DOUBLE"))
+SUM_COLUMNS = per_measure("sum_{m}")
 SUM_COUNT_SCHEMA = ", ".join(["n BIGINT", *per_measure("sum_{m} DOUBLE")])
 
 

@@ -6,11 +6,10 @@ the same value.
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chartstats.operators.ordering import running_totals
-from chartstats.workspace import materialize
+from chartstats.workspace import from_rows, materialize
 
 # The layout of a profile's report line. Only the duration label is lower-case.
 PROFILE_LINE = "Country: %s. duration: %s. Energy: %s. Loudness: %s. Speechiness: %s. Tempo: %s"
@@ -36,7 +35,7 @@ def format_key_values(rows: DataFrame, titles: Sequence[str], key: str, value: s
         value,
         f"concat({key}, ': ', string({value})) AS line",
     )
-    headings = rows.sparkSession.createDataFrame(pa.table({"title": list(titles)})).selectExpr(
+    headings = from_rows(rows.sparkSession, zip(titles), "title STRING").selectExpr(
         "title", "0 AS line_no", "concat(title, ':') AS line"
     )
     return body.unionByName(headings, allowMissingColumns=True)

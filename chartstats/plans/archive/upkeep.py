@@ -33,7 +33,7 @@ def country_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     verdict = """CASE
         WHEN raw_country IS NULL THEN 'missing'
         WHEN trimmed = '' THEN 'worldwide'
-        ELSE coalesce(array('exact', 'padded', 'case')[market.leniency], 'unknown') END"""
+        ELSE coalesce(get(array('exact', 'padded', 'case'), market.leniency), 'unknown') END"""
     return (
         spellings.selectExpr("*", f"{readings} AS (leniency, country)")
         .join(read_table(spark, data_dir, "markets"), "country", "left")

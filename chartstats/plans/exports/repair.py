@@ -79,8 +79,8 @@ def realign(records: DataFrame) -> DataFrame:
     Both are 0 unless the record fits its types clearly better when shifted.
     """
     spare = f"size(raw_fields) - {_NEEDED_FIELDS}"
-    release_date = f"get(raw_fields, {FIELD_POSITIONS['release_date']})"
-    is_suspect = f"{spare} > 0 AND NOT {_looks_like(release_date, values.DATE)}"
+    # One landmark from each run spares nearly all records the search.
+    is_suspect = f"{spare} > 0 AND NOT ({_fits('is_explicit')} AND {_fits('release_date')})"
     first = _best_shift(_FIRST_RUN, "0", spare)
     second = _best_shift(_SECOND_RUN, "first.shift", spare)
     is_clear = f"greatest(first.misfits, second.misfits) <= {_MAX_MISFITS_PER_RUN}"
@@ -106,31 +106,25 @@ def _data_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.project_positions(records.select(*MERGED_ORDER, "raw_fields"), {"track_id": 0})
 
 
-def _looks_like(raw_field: str, spelling: str) -> str:
+def _fits(name: str, shift: str = "0", or_empty: bool = False) -> str:
+    """Whether the text found ``shift`` places after a field's position looks like its type."""
+    raw_field = f"nvl(get(raw_fields, {FIELD_POSITIONS[name]} + {shift}), '')"
+    spelling = _SPELLINGS[FIELD_TYPES[name]] + ("|" if or_empty else "")
     return values.is_spelt(raw_field, f'"?+(?:{spelling})"?+')
 
 
 def _best_shift(run: Sequence[str], lowest: str, highest: str) -> str:
     """The ``shift`` at which a run has the fewest ``misfits``; an empty field fits any type."""
-    misfits = " + ".join(
-        "int(NOT {})".format(
-            _looks_like(
-                f"nvl(get(raw_fields, {FIELD_POSITIONS[name]} + shift), '')",
-                f"{_SPELLINGS[FIELD_TYPES[name]]}|",
-            )
-        )
-        for name in run
-        if FIELD_TYPES[name] in _SPELLINGS
-    )
+    typed = [name for name in run if FIELD_TYPES[name] in _SPELLINGS]
+    misfits = " + ".join(f"int(NOT {_fits(name, 'shift', or_empty=True)})" for name in typed)
     scored = f"shift -> struct({misfits} AS misfits, shift AS shift)"
     return f"array_min(transform(sequence({lowest}, {highest}), {scored}))"
 
 
 def _known_titles(records: DataFrame, shifted: DataFrame) -> DataFrame:
     """The usual title of each shifted track among records whose rank stands in its place."""
-    rank = f"get(raw_fields, {FIELD_POSITIONS['daily_rank']})"
     intact = parsing.project_positions(
-        records.where(_looks_like(rank, values.INTEGER)), {"title": FIELD_POSITIONS["title"]}
+        records.where(_fits("daily_rank")), {"title": FIELD_POSITIONS["title"]}
     )
     return (
         intact.groupBy("track_id", "title")

@@ -6,7 +6,6 @@ its part files taken by number give its lines in order.
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from chartstats.schema import MERGED_ORDER
 from chartstats.sources.sinks import write_arranged_text, write_report, write_shards
 from chartstats.sources.tables import read_table
 from chartstats.sources.text import read_exports
-from chartstats.workspace import checkpoint, output_folder
+from chartstats.workspace import checkpoint, from_rows, output_folder
 
 # Two capitals name their own folder. Any other key is spelt in hexadecimal, or hashed if too long
 # for a name, which keeps "", "ie" and "IE" apart even on file systems that ignore case.
@@ -158,7 +157,7 @@ def merge_exports_distinct(
 
     path = f"{output_folder(spark, output_dir)}/merged"
     if header is not None and distinct.isEmpty():
-        write_report(spark.createDataFrame(pa.table({"line": [header]})), path)
+        write_report(from_rows(spark, [(header,)], "line STRING"), path)
     else:
         headed = _put_header_before(merged.selectExpr("pos + 1 AS seq", "record"), header)
         write_arranged_text(headed.withColumnRenamed("record", "line"), path, order=["seq"])

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartstats.functions.sql import per_measure
 from chartstats.operators import aggregation
 from chartstats.operators.joins import join_lookup
 from chartstats.operators.parsing import good_lines
@@ -14,9 +13,7 @@ from chartstats.sources.versioned import VersionedTable
 from chartstats.workspace import materialize, output_folder
 
 _SUMMARY_SCHEMA = f"file_id BIGINT, country STRING, {aggregation.SUM_COUNT_SCHEMA}"
-_PROFILE_SCHEMA = ", ".join(
-    ["country STRING", "n_files BIGINT", "n BIGINT", *per_measure("avg_{m} DOUBLE")]
-)
+_PROFILE_SCHEMA = f"country STRING, n_files BIGINT, n BIGINT, {aggregation.MEANS_SCHEMA}"
 
 
 def group_sum_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -27,12 +27,20 @@ def write_report(
 
 
 def write_arranged_text(
-    rows: DataFrame, path: str, order: Sequence[str], folders: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    order: Sequence[str],
+    folders: Sequence[str] = (),
+    keep_other_folders: bool = False,
 ) -> None:
-    """``write_report`` without its shuffle, for rows whose partitions follow ``order`` already."""
+    """``write_report`` without its shuffle, for rows whose partitions follow ``order`` already.
+
+    With ``keep_other_folders``, only the subfolders that receive rows are replaced.
+    """
     if order:
         rows = rows.sortWithinPartitions(*folders, *order)
-    _replacing_writer(rows.select(*folders, "line"), folders).text(path, lineSep="\n")
+    writer = _replacing_writer(rows.select(*folders, "line"), folders, keep_other_folders)
+    writer.text(path, lineSep="\n")
 
 
 def write_shards(sharded: DataFrame, path: str, arranged: bool = False) -> None:
@@ -44,12 +52,21 @@ def write_shards(sharded: DataFrame, path: str, arranged: bool = False) -> None:
     write(sharded, path, order=["pos"], folders=["shard"])
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line`` of everything that ``write_report`` wrote."""
+    return spark.read.schema("line STRING").text(escape_glob(path), lineSep="\n")
+
+
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """The ``line`` and ``shard`` of everything that ``write_shards`` wrote."""
-    return spark.read.schema("line STRING, shard INT").text(escape_glob(path), lineSep="\n")
+    lines = read_report(spark, path)
+    return lines if "shard" in lines.columns else lines.selectExpr("line", "int(NULL) AS shard")
 
 
-def _replacing_writer(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
-    """Replaces the whole dataset, even in a session that overwrites partitions one by one."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def _replacing_writer(
+    rows: DataFrame, folders: Sequence[str], keep_other_folders: bool = False
+) -> DataFrameWriter:
+    """States the overwrite mode itself, so that the session's default has no say."""
+    scope = "dynamic" if keep_other_folders else "static"
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     return writer.partitionBy(*folders)

@@ -6,11 +6,13 @@ the start of a file and unpacks compressed files; offsets count the bytes that r
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 import pandas as pd
-import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from chartstats.operators.ordering import running_totals
 from chartstats.operators.records import read_csv_records
 from chartstats.sources.filesystem import escape_glob
 from chartstats.sources.sinks import write_table
-from chartstats.workspace import materialize, output_folder
+from chartstats.workspace import from_rows, materialize, output_folder
 
 # Spark names one file both "file:/a" and "file:///a".
 _SCHEME_SLASHES = ":/+"
@@ -38,7 +40,7 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
         raise ValueError("Give a list of at least one input path")
     files = []
     for path in paths:
-        found = spark.read.text(str(path), recursiveFileLookup=True).inputFiles()
+        found = _files_at(spark, str(path))
         if not found:
             raise FileNotFoundError(f"No readable file at {path}")
         files += sorted(found, key=natural_order)
@@ -46,8 +48,13 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
 
 
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of text files as ``line``, in no particular order."""
-    return _read_text(spark, list_files(spark, paths)).selectExpr("value AS line")
+    """The lines of text files as ``line``, in no particular order, once per mention of a file."""
+    mentions = Counter(list_files(spark, paths))
+    scans = [
+        _read_text(spark, [uri for uri, count in mentions.items() if count > earlier])
+        for earlier in range(max(mentions.values()))
+    ]
+    return reduce(DataFrame.union, scans).toDF("line")
 
 
 def scan_ordered_lines(
@@ -70,7 +77,7 @@ def scan_ordered_lines(
     )
     keys = [re.sub(_SCHEME_SLASHES, ":/", uri) for uri in files]
     file_ids = [_path_id(key) for key in keys] if ids_from_paths else list(range(len(keys)))
-    listing = spark.createDataFrame(pa.table({"key": keys, "file_id": file_ids}))
+    listing = from_rows(spark, zip(keys, file_ids), "key STRING, file_id BIGINT")
     splits = materialize(
         text.groupBy("path", "split")
         .agg(*exprs("sum(bytes) AS bytes"))
@@ -115,6 +122,15 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     return hashlib.sha256(repr((files, summary[0])).encode()).hexdigest()
 
 
+def _files_at(spark: SparkSession, path: str) -> list[str]:
+    try:
+        return spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
 def _literal_paths(uris: Sequence[str]) -> list[str]:
     return [escape_glob(unquote(uri)) for uri in uris]
 

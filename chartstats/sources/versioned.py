@@ -25,6 +25,14 @@ class VersionedTable:
         self._schema = schema
         self._versions = Journal(spark, f"{path}/versions")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """An existing table, with the schema that it was written with."""
+        head = Journal(spark, f"{path}/versions").latest()
+        if head is None:
+            raise FileNotFoundError(f"No table has been stored at {path}")
+        return cls(spark, path, head["schema"])
+
     def exists(self) -> bool:
         """Whether any change has been committed."""
         return self._head()["version"] > 0
@@ -87,6 +95,7 @@ class VersionedTable:
         rows.to(self._read([]).schema).write.parquet(f"{self._path}/{folder}")
         written = Folder(self._spark, f"{self._path}/{folder}").names()
         version = {
+            "schema": self._schema,
             "batch_id": head["batch_id"] if batch_id is None else batch_id,
             "files": kept + [f"{folder}/{name}" for name in written],
         }

@@ -7,11 +7,14 @@ loses a result.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -80,6 +83,13 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small local table. Passing it through Arrow avoids starting Python workers for it."""
+    fields = T.StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def _size(value: str, data_type: T.DataType) -> str:
     """SQL for roughly the bytes that ``value`` takes in a row."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):
