@@ -16,6 +16,7 @@ from chartstats.plans.archive import profiles as archive_profiles
 from chartstats.plans.exports import (
     chained,
     loading,
+    manifest,
     overlap,
     profiles,
     quality,
@@ -59,6 +60,7 @@ TABLE_JOBS: dict[str, list[Job]] = {
         quality.quarantine_bad_lines,
         quality.export_file_audit,
         quality.field_census,
+        quality.export_dialects,
         overlap.export_overlap,
         overlap.overlapping_export_groups,
         overlap.export_version_diff,
@@ -67,6 +69,7 @@ TABLE_JOBS: dict[str, list[Job]] = {
         uploads.split_lines,
         loading.scan_csv_records,
         loading.load_chart_table,
+        loading.preview_upsert,
         loading.upsert_exports,
         repair.repair_shifted_records,
     ],
@@ -78,6 +81,7 @@ TABLE_JOBS: dict[str, list[Job]] = {
         shards.shard_records_with_header,
         shards.merge_exports_distinct,
         chained.shard_then_profile,
+        manifest.shard_manifest,
     ],
     "Upkeep of the archive": [
         upkeep.country_key_audit,
@@ -106,6 +110,7 @@ TABLE_JOBS: dict[str, list[Job]] = {
         timelines.profile_shift_days,
         tracks.top_tracks_per_country,
         tracks.track_chart_runs,
+        tracks.profile_change_sources,
     ],
     "Comparing countries": [
         comparisons.country_metric_ranking,

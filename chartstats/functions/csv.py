@@ -15,8 +15,12 @@ _BACKSLASH = r'\\[\\"]?+'
 _OPENED = rf'"[^"\\]*+(?:{_BACKSLASH}[^"\\]*+)*+'
 _FIELD = rf'[^,"\\]*+(?:(?:{_BACKSLASH}|{_OPENED}")[^,"\\]*+)*+'
 _RECORD = rf'(?:[^\n"\\]++|{_BACKSLASH}|{_OPENED}"?+)++'
-_ENDS_WITH_LIVE_QUOTE = r'(?<!\\)(?:\\\\)*+"\z'
-_ESCAPE = r'(\\\\)|[\\"](")'
+
+# Unwrapping takes one match per quote. The first needs a live quote at both ends of the field, and
+# each further one continues where the last ended, so any other field is left as it is.
+_WRAPPING_QUOTE = r'\A"(?=(?s:.*)(?<!\\)(?:\\\\)*+"\z)'
+_UP_TO_QUOTE = r'(?:[^"\\]++|\\\\|\\(?!"))*+'
+_UNWRAP = rf'(?:{_WRAPPING_QUOTE}|\G(?!\A))({_UP_TO_QUOTE})(?:["\\]?(")(?!\z)|"\z)'
 
 
 def is_unbalanced(text: str) -> str:
@@ -50,10 +54,13 @@ def ends_inside_quotes(pieces: str) -> str:
 
 def unquote(field: str) -> str:
     """The value of a field: if live quotes wrap it, its inside with escaped quotes restored."""
-    is_wrapped = rf"""startswith({field}, '"') AND endswith({field}, '"')
-        AND (NOT endswith({field}, r'\"') OR {field} RLIKE r'{_ENDS_WITH_LIVE_QUOTE}')"""
-    inside = f"substr({field}, 2, length({field}) - 2)"
-    return f"if({is_wrapped}, regexp_replace({inside}, r'{_ESCAPE}', '$1$2'), {field})"
+    unwrapped = f"regexp_replace({field}, r'{_UNWRAP}', '$1$2')"
+    return f"""if(startswith({field}, '"'), {unwrapped}, {field})"""
+
+
+def raw_field_at(text: str, position: int) -> str:
+    """One field of balanced text as written, or '' if missing, without reading the later ones."""
+    return rf"regexp_extract({text}, r'\A(?:{_FIELD},){{{position}}}({_FIELD})')"
 
 
 def unquote_all(fields: str) -> str:

@@ -13,6 +13,11 @@ def exprs(*sql: str) -> list[Column]:
     return [F.expr(text) for text in sql]
 
 
+def sums(columns: Iterable[str]) -> list[str]:
+    """The sum of each column, under the column's own name."""
+    return [f"sum({name}) AS {name}" for name in columns]
+
+
 def per_measure(template: str, measures: Iterable[str] = MEASURES) -> list[str]:
     """One copy of ``template`` per measure, with ``{m}`` replaced by the measure's name."""
     return [template.replace("{m}", measure) for measure in measures]
@@ -25,16 +30,6 @@ def stack_measures(**templates: str) -> str:
     return f"inline(array({', '.join(rows)}))"
 
 
-def evaluated_once(*aliased: str) -> str:
-    """A one-row generator of the aliased expressions.
-
-    Catalyst pushes a filter through a projection by copying the projected expressions into it,
-    once per mention. It cannot push one through a generator, so costly columns that are filtered
-    on later are computed a single time when selected this way.
-    """
-    return f"inline(array(struct({', '.join(aliased)})))"
-
-
 def double(value: float) -> str:
     """A DOUBLE literal that reads back as exactly ``value``."""
     return f"double('{float(value)!r}')"

@@ -23,14 +23,19 @@ def is_spelt(text: str, pattern: str) -> str:
     return rf"coalesce({text} RLIKE r'\A[\x00-\x20]*+(?:{pattern})[\x00-\x20]*+\z', false)"
 
 
-def is_number(text: str) -> str:
-    """Whether ``text`` spells a double; ``NaN``, ``-Infinity``, ``1.5d`` and ``0x1p3`` do."""
-    return is_spelt(text, NUMBER)
+def to_number(text: str) -> str:
+    """The double nearest to ``text``; ``NaN``, ``-Infinity``, ``1.5d`` and ``0x1p3`` have one.
 
+    Where a digit or point opens the text, or follows its minus sign, the cast is as strict as the
+    pattern, so the usual value is spared the costlier match.
+    """
+    opens_plainly = f"{text} >= '.' AND {text} < ':' OR {text} >= '-.' AND {text} < '-:'"
+    return f"if({opens_plainly} OR {is_spelt(text, NUMBER)}, try_cast({text} AS DOUBLE), NULL)"
 
-def to_number(text: str) -> str:
-    """The double nearest to ``text``."""
-    return f"if({is_number(text)}, CAST({text} AS DOUBLE), NULL)"
+
+def is_number(text: str) -> str:
+    """Whether ``text`` spells a double. False for null."""
+    return f"({to_number(text)} IS NOT NULL)"
 
 
 def to_integer(text: str, sql_type: str = "BIGINT", pattern: str = INTEGER) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chartstats.functions.sql import exprs, per_measure
+from chartstats.functions.sql import exprs, per_measure, sums
 from chartstats.schema import MEASURES
 from chartstats.workspace import checkpoint
 
@@ -25,8 +25,8 @@ def group_sum_count(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """A summary per key, ``n`` and ``sum_<measure>``, that can later be merged with others."""
-    sums = per_measure("sum({m}) AS sum_{m}", measures)
-    return rows.groupBy(*keys).agg(*exprs("count(*) AS n", *sums))
+    totals = per_measure("sum({m}) AS sum_{m}", measures)
+    return rows.groupBy(*keys).agg(*exprs("count(*) AS n", *totals))
 
 
 def merge_sum_count(
@@ -37,7 +37,7 @@ def merge_sum_count(
 ) -> DataFrame:
     """Adds up summaries by key. The result is a summary again, so merges can be chained."""
     columns = [*counts, *per_measure("sum_{m}", measures)]
-    return summaries.groupBy(*keys).agg(*exprs(*(f"sum({name}) AS {name}" for name in columns)))
+    return summaries.groupBy(*keys).agg(*exprs(*sums(columns)))
 
 
 def means_from_sums(

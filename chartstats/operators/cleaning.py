@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartstats.functions.sql import evaluated_once
 from chartstats.functions.text import delete_quotes, is_word, trim
 from chartstats.functions.values import is_number, to_number
+from chartstats.operators.columns import compute_once
 from chartstats.schema import MERGED_ORDER
 
 
@@ -43,11 +43,11 @@ def strip_quotes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def validate_numeric(rows: DataFrame, columns: Sequence[str], unquote: bool = False) -> DataFrame:
     """Adds ``<column>_ok``, or with ``unquote`` ``<column>_ok_unquoted``; neither is ever null."""
+    flags = {f"{name}_ok_unquoted" if unquote else f"{name}_ok": name for name in columns}
+    judged = rows.selectExpr("*", *(f"{name} AS {flag}" for flag, name in flags.items()))
     if unquote:
-        flags = [f"{is_number(delete_quotes(name))} AS {name}_ok_unquoted" for name in columns]
-    else:
-        flags = [f"{is_number(name)} AS {name}_ok" for name in columns]
-    return rows.selectExpr("*", *flags)
+        judged = strip_quotes(judged, list(flags))
+    return compute_once(judged, {flag: is_number(flag) for flag in flags})
 
 
 def cast_measures(rows: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:
@@ -62,8 +62,7 @@ def cast_measures(rows: DataFrame, columns: Sequence[str], strict: bool = False)
         message = f"concat('{name} is not a number: ', coalesce({name}, '(missing)'))"
         return f"coalesce({to_number(name)}, raise_error({message}))"
 
-    numbers = evaluated_once(*(f"{converted(name)} AS {name}" for name in columns))
-    return rows.selectExpr(f"* EXCEPT ({', '.join(columns)})", numbers)
+    return compute_once(rows, {name: converted(name) for name in columns})
 
 
 def _replace(rows: DataFrame, columns: Sequence[str], change: Callable[[str], str]) -> DataFrame:

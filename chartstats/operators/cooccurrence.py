@@ -20,8 +20,8 @@ def gram_matrix(cells: Materialized, row: str, column: str, weight: str = "1") -
     """
 
     def multiply(block: pd.DataFrame) -> pd.DataFrame:
-        row_no, rows = pd.factorize(block["row"])
-        column_no, columns = pd.factorize(block["column"])
+        rows, row_no = np.unique(block["row"], return_inverse=True)
+        columns, column_no = np.unique(block["column"], return_inverse=True)
         if len(rows) > 1 and max(len(rows), len(columns)) * len(columns) > _MAX_DENSE_ENTRIES:
             return pd.concat([multiply(block[row_no % 2 == half]) for half in (0, 1)])
         matrix = np.zeros((len(rows), len(columns)))

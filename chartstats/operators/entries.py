@@ -7,10 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from chartstats.functions.sql import evaluated_once, exprs, per_measure
+from chartstats.functions.sql import exprs, per_measure
 from chartstats.functions.text import trim
 from chartstats.functions.values import all_finite
 from chartstats.operators.aggregation import latest_per_key
+from chartstats.operators.columns import compute_once
 from chartstats.schema import MEASURES, SLOT
 
 # Rows with one entry_id are equal, so these five aggregates all pick from the same row.
@@ -24,8 +25,8 @@ def measured(entries: DataFrame) -> DataFrame:
 
 def in_countries(entries: DataFrame) -> DataFrame:
     """The rows of national charts, with the country trimmed. Letter case is kept."""
-    trimmed = evaluated_once(f"{trim('country')} AS country")
-    return entries.selectExpr("* EXCEPT (country)", trimmed).where("country != ''")
+    named = entries.where("country != ''")
+    return compute_once(named, {"country": trim("country")}).where("country != ''")
 
 
 def profiled(entries: DataFrame) -> DataFrame:

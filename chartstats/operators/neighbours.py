@@ -7,7 +7,7 @@ then visits only the other cells that come within that distance.
 
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -56,13 +56,13 @@ def nearest_neighbours(
 
 def _search_cells(candidates: DataFrame, columns: list[str], tree: "KdTree", k: int) -> DataFrame:
     """The ``nearest`` k candidates of each location, the candidates at that location included."""
-    shared_tree = candidates.sparkSession.sparkContext.broadcast(tree)
+    nodes = candidates.sparkSession.sparkContext.broadcast(tuple(tree))
     location = ", ".join(f"{name} DOUBLE" for name in columns)
     found_schema = f"{location}, distance ARRAY<DOUBLE>, id ARRAY<STRING>"
 
     def add_cell(batches):
         for batch in batches:
-            yield batch.assign(cell=shared_tree.value.locate(batch[columns].to_numpy()))
+            yield batch.assign(cell=KdTree(*nodes.value).locate(batch[columns].to_numpy()))
 
     def search(queries: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.sort_values("id")
@@ -78,7 +78,7 @@ def _search_cells(candidates: DataFrame, columns: list[str], tree: "KdTree", k:
     def search_own_cell(cell: pd.DataFrame) -> pd.DataFrame:
         found = search(cell[cell["is_query"]], cell)
         radii = np.array([each[-1] if len(each) == k else np.inf for each in found["distance"]])
-        query_no, cells = shared_tree.value.reach(found[columns].to_numpy(), radii)
+        query_no, cells = KdTree(*nodes.value).reach(found[columns].to_numpy(), radii)
         away = cells != cell["cell"].iloc[0]
         return found.assign(radius=radii, visits=_lists(cells[away], query_no[away], len(found)))
 
@@ -101,11 +101,11 @@ def _search_cells(candidates: DataFrame, columns: list[str], tree: "KdTree", k:
     )
 
 
-@dataclass(frozen=True)
-class KdTree:
-    """Node i sends points below ``cuts[i]`` on ``axes[i]`` to node ``lower[i]``, others to the next.
+class KdTree(NamedTuple):
+    """A division of space into cells, as one array entry per node.
 
-    A node whose ``lower`` is 0 is a cell.
+    Node i sends the points below ``cuts[i]`` on ``axes[i]`` to node ``lower[i]``, and the others to
+    the node after that. A node whose ``lower`` is 0 is a cell.
     """
 
     axes: np.ndarray

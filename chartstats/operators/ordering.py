@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartstats.functions.sql import exprs
+from chartstats.functions.sql import exprs, sums
 from chartstats.workspace import Materialized, checkpoint, materialize
 
 # Offsets are distinct within a file, so a block of 4 MiB holds at most that many lines.
@@ -30,7 +30,7 @@ def running_totals(
         table.rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     )
     piece = [*within, "_range"]
-    subtotals = ranged.groupBy(*piece).agg(*_sums(weights))
+    subtotals = ranged.groupBy(*piece).agg(*exprs(*sums(weights)))
     carried = _sum_in_windows(subtotals, within, ["_range"], weights).drop(*weights)
     return _continue_sums(ranged.join(carried, piece), piece, order, weights).drop("_range")
 
@@ -55,7 +55,7 @@ def number_in_merged_order(
     piece = [*within, *block_order]
     summed = ["_row", *weights]
     rows = rows.selectExpr("*", f"shiftright(byte_offset, {_BLOCK_BITS}) AS _block", "1L AS _row")
-    blocks = materialize(rows.groupBy(*piece).agg(*_sums(summed)), "sum(_row) AS n_numbered")
+    blocks = materialize(rows.groupBy(*piece).agg(*exprs(*sums(summed))), "sum(_row) AS n_numbered")
     starts = running_totals(blocks, block_order, summed, within).drop(*summed)
     rows = rows.join(blocks.bounding(starts).broadcast_if_small(), piece)
     if arrange:
@@ -74,9 +74,11 @@ def sort_and_number(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Ties are broken by a row's place in the scan, so even copies of one row spread over several
     ranges. That place must be repeatable: pass a file scan or a checkpoint, not shuffled rows.
     """
+    # Counted in rows: copies compress so well that sizing by bytes would join them up again.
+    n_ranges = _n_output_parts(rows, rows.count())
     arranged = checkpoint(
         rows.withColumn("_scan_id", F.monotonically_increasing_id())
-        .repartitionByRange(*order, "_scan_id")
+        .repartitionByRange(n_ranges, *order, "_scan_id")
         .drop("_scan_id")
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
@@ -109,10 +111,6 @@ def sort_by_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.orderBy(key)
 
 
-def _sums(weights: Sequence[str]) -> list[Column]:
-    return exprs(*(f"sum({weight}) AS {weight}" for weight in weights))
-
-
 def _partition_by(keys: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)}" if keys else ""
 
@@ -145,13 +143,16 @@ def _continue_sums(
     )
 
 
+def _n_output_parts(rows: DataFrame, n_rows: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_OUTPUT_FILE)
+
+
 def _partition_blocks_in_order(rows: DataFrame, within: Sequence[str], n_rows: int) -> DataFrame:
     """Range-partitions blocks by their known starts, which needs no sampling pass.
 
     Each group begins at a partition picked by its hash, so small groups do not pile up in one.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_parts = max(cores, n_rows // _ROWS_PER_OUTPUT_FILE)
+    n_parts = _n_output_parts(rows, n_rows)
     part = f"_row_before div {n_rows // n_parts + 1}"
     if within:
         part += f" + pmod(xxhash64({', '.join(within)}), {n_parts})"

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from chartstats.functions import csv
-from chartstats.functions.sql import evaluated_once, per_measure
+from chartstats.functions.sql import per_measure
 from chartstats.functions.text import drop_final_cr, is_blank, is_word
 from chartstats.operators.cleaning import cast_measures, strip_quotes, trim_columns
+from chartstats.operators.columns import compute_once
 from chartstats.schema import MEASURES, PROFILE_POSITIONS
 
 HAS_MEASURES = f"({' AND '.join(per_measure('{m} IS NOT NULL'))})"
@@ -30,12 +31,11 @@ def split_lines(rows: DataFrame, column: str) -> DataFrame:
 
 def split_fields(rows: DataFrame, text: str) -> DataFrame:
     """Adds ``raw_fields``: the fields of a CSV record as written, or null if it is unbalanced."""
-    fields = f"if({csv.ends_inside_quotes('_pieces')}, NULL, _pieces) AS raw_fields"
-    return (
-        rows.selectExpr("*", f"{text} AS _text")
-        .selectExpr("*", evaluated_once(f"{csv.split_at_commas('_text')} AS _pieces"))
-        .selectExpr("* EXCEPT (_text, _pieces)", fields)
+    pieces = rows.selectExpr("*", f"{text} AS _text").selectExpr(
+        "* EXCEPT (_text)", f"{csv.split_at_commas('_text')} AS raw_fields"
     )
+    fields = f"if({csv.ends_inside_quotes('raw_fields')}, NULL, raw_fields)"
+    return compute_once(pieces, {"raw_fields": fields})
 
 
 def parse_csv_lines(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -49,7 +49,7 @@ def project_positions(rows: DataFrame, positions: Mapping[str, int | str]) -> Da
     A position counts from 0. It may be the name of a column when the layout varies by row.
     """
     picked = {name: f"get(raw_fields, {position})" for name, position in positions.items()}
-    return rows.selectExpr("*", *(f"{csv.unquote(raw)} AS {name}" for name, raw in picked.items()))
+    return compute_once(rows, {name: csv.unquote(raw) for name, raw in picked.items()})
 
 
 def flag_malformed_lines(lines: DataFrame) -> DataFrame:

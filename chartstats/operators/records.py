@@ -7,11 +7,12 @@ count of toggles tells each line which record it belongs to.
 
 from pyspark.sql import DataFrame
 
-from chartstats.functions.csv import is_unbalanced, unquote_all
+from chartstats.functions.csv import is_unbalanced, raw_field_at, unquote, unquote_all
 from chartstats.functions.sql import exprs
 from chartstats.functions.text import drop_final_cr, is_blank
+from chartstats.operators.columns import compute_once
 from chartstats.operators.ordering import number_in_merged_order, running_totals
-from chartstats.operators.parsing import IS_HEADER, project_positions, split_fields
+from chartstats.operators.parsing import IS_HEADER, split_fields
 from chartstats.schema import FIELD_POSITIONS, MERGED_ORDER
 from chartstats.workspace import materialize
 
@@ -36,19 +37,21 @@ def read_records(lines: DataFrame) -> DataFrame:
 
 
 def classify_records(lines: DataFrame) -> DataFrame:
-    """``read_records`` plus ``raw_fields`` and a ``kind``: unclosed, header, blank or data.
+    """``read_records`` plus a ``kind``: unclosed, header, blank or data.
 
     A header has the word "country" in the country's place. Data records need not be valid.
     """
-    parsed = split_fields(read_records(lines), "record")
     kind = f"""CASE
         WHEN NOT is_closed THEN 'unclosed'
         WHEN {IS_HEADER} THEN 'header'
         WHEN {is_blank('record')} THEN 'blank'
         ELSE 'data' END"""
-    return project_positions(parsed, {"country": FIELD_POSITIONS["country"]}).selectExpr(
-        "* EXCEPT (country)", f"{kind} AS kind"
+    keyed = (
+        read_records(lines)
+        .selectExpr("*", f"{raw_field_at('record', FIELD_POSITIONS['country'])} AS country")
+        .selectExpr("* EXCEPT (country)", f"{unquote('country')} AS country")
     )
+    return compute_once(keyed, {"kind": kind}).drop("country")
 
 
 def read_numbered_records(lines: DataFrame) -> DataFrame:

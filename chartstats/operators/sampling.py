@@ -22,10 +22,11 @@ def sample_per_group(rows: DataFrame, group: str, row_id: str, size: int) -> Dat
     the gap before the i-th lowest is itself exponential, with rate n - i + 1.
     """
     distinct = rows.groupBy(*rows.columns).agg(*exprs("count(*) AS n_copies"))
+    lowest = f"array(-ln({uniform(row_id)}) / n_copies)"
     gap = f"-ln({uniform(row_id, 'i')}) / (n_copies - i + 1)"
-    accumulate = f"(so_far, i) -> array_append(so_far, nvl(get(so_far, int(i) - 2), 0) + {gap})"
-    priorities = f"""aggregate(
-        sequence(1, least(n_copies, {size})), CAST(array() AS ARRAY<DOUBLE>), {accumulate})"""
+    n_needed = f"least(n_copies, {size})"
+    priorities = f"""if({n_needed} <= 1, {lowest}, aggregate(sequence(2, {n_needed}), {lowest},
+        (so_far, i) -> array_append(so_far, element_at(so_far, -1) + {gap})))"""
     candidates = distinct.selectExpr(*rows.columns, f"explode({priorities}) AS priority")
     sample = top_per_group(candidates, [group], ["priority", row_id], size, row_id)
     sizes = rows.groupBy(group).agg(*exprs("count(*) AS group_size"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartstats.functions.sql import exprs, per_measure, stack_measures
-from chartstats.functions.text import trim
-from chartstats.operators.aggregation import group_sum_count, merge_sum_count
+from chartstats.functions.text import is_blank
+from chartstats.operators.aggregation import MEANS, group_sum_count
 from chartstats.operators.cooccurrence import gram_matrix
 from chartstats.operators.entries import in_countries, in_markets, measured, profiled
+from chartstats.operators.joins import join_lookup
 from chartstats.sources.tables import read_table
 from chartstats.workspace import materialize
 
@@ -68,30 +69,24 @@ def country_vs_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
     The ratios compare averages of daily means. ``worldwide_share`` is the share of the country's
     entries whose track was also on that day's worldwide chart.
     """
-    entries = (
-        measured(read_table(spark, data_dir, "chart_entries"))
-        .dropna(subset=["country", "chart_date"])
-        .selectExpr("* EXCEPT (country)", f"{trim('country')} AS country")
-    )
-    worldwide = entries.where("country = ''")
-    worldwide_tracks = worldwide.selectExpr("chart_date", "track_id", "true AS is_hit").distinct()
-    worldwide_days = worldwide.groupBy("chart_date").agg(
-        *exprs(*per_measure("avg({m}) AS world_{m}"))
-    )
-    country_tracks = (
-        group_sum_count(entries.where("country != ''"), ["country", "chart_date", "track_id"])
-        .join(worldwide_tracks, ["chart_date", "track_id"], "left")
-        .selectExpr("*", "if(is_hit, n, 0) AS n_hits")
+    entries = measured(read_table(spark, data_dir, "chart_entries")).where("chart_date IS NOT NULL")
+    hit = ["chart_date", "track_id"]
+    worldwide = materialize(group_sum_count(entries.where(is_blank("country")), hit))
+    worldwide_days = worldwide.rows.groupBy("chart_date").agg(
+        *exprs(*per_measure("sum(sum_{m}) / sum(n) AS world_{m}"))
     )
+    hits = worldwide.bounding(worldwide.rows.selectExpr(*hit, "true AS is_hit"))
     return (
-        merge_sum_count(country_tracks, ["country", "chart_date"], counts=["n", "n_hits"])
+        join_lookup(in_countries(entries), hits, hit, "left")
+        .groupBy("country", "chart_date")
+        .agg(*exprs("count(*) AS n", "count(is_hit) AS n_hits", *MEANS))
         .join(worldwide_days, "chart_date")
         .groupBy("country")
         .agg(
             *exprs(
                 "int(count(*)) AS n_days",
                 "sum(n_hits) / sum(n) AS worldwide_share",
-                *per_measure("try_divide(avg(sum_{m} / n), avg(world_{m})) AS {m}_ratio"),
+                *per_measure("try_divide(avg(avg_{m}), avg(world_{m})) AS {m}_ratio"),
             )
         )
     )

@@ -19,8 +19,14 @@ from chartstats.sources.tables import read_table
 from chartstats.workspace import Materialized, checkpoint, materialize
 
 # Histogram bin widths, in each measure's own unit.
-BIN_WIDTHS = {"duration": 15000, "energy": 0.0625, "loudness": 1, "speechiness": 0.03125, "tempo": 5}
-_OUTERMOST_BIN = 1000
+BIN_WIDTHS = {
+    "duration": 15000,
+    "energy": 0.0625,
+    "loudness": 1,
+    "speechiness": 0.03125,
+    "tempo": 5,
+}
+_LAST_BIN = 1000
 
 # A value exactly on the clipping limit stays, even if rounding puts it a hair beyond.
 _CLIPPING_SLACK = 1 + 1e-12
@@ -51,7 +57,7 @@ def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     A bin includes its lower edge, and the outermost bins take everything beyond them.
     """
     bins = [
-        f"int(floor(least(greatest({name} / {double(width)}, -{_OUTERMOST_BIN}), {_OUTERMOST_BIN})))"
+        f"int(floor(least(greatest({name} / {double(width)}, -{_LAST_BIN}), {_LAST_BIN})))"
         f" AS {name}_bin"
         for name, width in BIN_WIDTHS.items()
     ]
@@ -146,8 +152,9 @@ def sigma_clipped_profile(
     active = materialize(in_markets(unclipped, read_table(spark, data_dir, "markets")))
     results = []
     for n_passes in range(max_passes + 1):
-        kept = materialize(_describe_kept(values, active, n_deviations), "any(has_outliers) AS go_on")
-        is_last = n_passes == max_passes or not kept.totals.go_on
+        described = _describe_kept(values, active, n_deviations)
+        kept = materialize(described, "count_if(has_outliers) AS n_unsettled")
+        is_last = n_passes == max_passes or not kept.totals.n_unsettled
         settled = kept.rows if is_last else kept.rows.where("NOT has_outliers")
         results.append(
             settled.selectExpr(*SERIES, "n", "n_kept", f"{n_passes} AS n_rounds", "clipped_mean")
@@ -161,6 +168,7 @@ def sigma_clipped_profile(
 def _describe_kept(values: DataFrame, limits: Materialized, n_deviations: float) -> DataFrame:
     """The mean of the values from ``median + low`` to ``median + high``, and the next limits."""
     reach = f"{double(n_deviations * _CLIPPING_SLACK)} * sqrt(greatest(square - mean * mean, 0))"
+    exceeds_reach = "lowest < mean - reach OR highest > mean + reach"
     return (
         join_lookup(values, limits, SERIES)
         .selectExpr("*", "value - median AS x")
@@ -182,7 +190,7 @@ def _describe_kept(values: DataFrame, limits: Materialized, n_deviations: float)
             "median",
             "greatest(mean - reach, lowest) AS low",
             "least(mean + reach, highest) AS high",
-            "lowest < highest AND (lowest < mean - reach OR highest > mean + reach) AS has_outliers",
+            f"lowest < highest AND ({exceeds_reach}) AS has_outliers",
             "n_total AS n",
             "n_kept",
             "median + mean AS clipped_mean",

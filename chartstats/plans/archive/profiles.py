@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartstats.functions.sql import exprs, per_measure, stack_measures
+from chartstats.functions.sql import exprs, per_measure, stack_measures, sums
 from chartstats.functions.text import trim
-from chartstats.operators import aggregation, formatting
+from chartstats.operators import formatting
 from chartstats.operators.aggregation import (
     MEANS,
+    SUM_COLUMNS,
+    group_means,
     group_sum_count,
     means_from_sums,
     merge_sum_count,
@@ -17,8 +19,6 @@ from chartstats.sources.sinks import write_report
 from chartstats.sources.tables import read_table
 from chartstats.workspace import output_folder
 
-_ADD_UP = ["sum(n) AS n", *per_measure("sum(sum_{m}) AS sum_{m}")]
-
 
 def format_key_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -26,7 +26,7 @@ def format_key_values(
     """Writes one report per measure to ``reports/title=<measure>``, with each country's mean."""
     entries = profiled(read_table(spark, data_dir, "chart_entries"))
     means = (
-        aggregation.group_means(entries, ["country"])
+        group_means(entries, ["country"])
         .selectExpr("country", stack_measures(mean="avg_{m}"))
         .withColumnRenamed("measure", "title")
     )
@@ -73,7 +73,7 @@ def rolling_country_profile(spark: SparkSession, data_dir: str, n_days: int = 28
         "country",
         "chart_date",
         f"int(count(*) {trailing}) AS n_days",
-        *(f"sum({name}) {trailing} AS {name}" for name in ["n", *per_measure("sum_{m}")]),
+        *(f"sum({name}) {trailing} AS {name}" for name in ["n", *SUM_COLUMNS]),
     )
     return means_from_sums(windowed)
 
@@ -121,7 +121,7 @@ def artist_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("artist")
         .agg(
             *exprs(
-                *_ADD_UP,
+                *sums(["n", *SUM_COLUMNS]),
                 "count(DISTINCT track_id) AS n_tracks",
                 f"count(DISTINCT nullif({trim('country')}, '')) AS n_countries",
             )

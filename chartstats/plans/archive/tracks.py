@@ -1,9 +1,10 @@
 """The tracks behind the profiles: which weigh most, how long they stay and how they change."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartstats.functions.sql import exprs, per_measure
+from chartstats.functions.sql import exprs, per_measure, stack_measures, sums
+from chartstats.operators.aggregation import SUM_COLUMNS, group_sum_count
 from chartstats.operators.entries import NEWEST_MEASURES, measured, profiled
 from chartstats.operators.ordering import top_per_group
 from chartstats.schema import MEASURES
@@ -11,6 +12,8 @@ from chartstats.sources.sinks import write_table
 from chartstats.sources.tables import read_table
 from chartstats.workspace import output_folder
 
+_FATES = ("entered", "left", "stayed")
+
 
 def top_tracks_per_country(spark: SparkSession, data_dir: str, n_tracks: int = 10) -> DataFrame:
     """The tracks with the most entries in each country, and their share of its profile."""
@@ -39,17 +42,17 @@ def track_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     Any missing date ends a stay, even one on which the whole chart is missing.
     """
     stay = ["chart_code", "track_id"]
+
+    def numbered_by(order: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*stay).orderBy(order))
+
     return (
         read_table(spark, data_dir, "chart_entries")
         .dropna(subset=[*stay, "chart_date"])
         .groupBy(*stay, "chart_date")
         .agg(*exprs("min(daily_rank) AS best_rank"))
         # Within a stay the date and the row number rise together.
-        .selectExpr(
-            "*",
-            """unix_date(chart_date)
-                - row_number() OVER (PARTITION BY chart_code, track_id ORDER BY chart_date) AS run""",
-        )
+        .withColumn("run", F.unix_date("chart_date") - numbered_by("chart_date"))
         .groupBy(*stay, "run")
         .agg(
             *exprs(
@@ -59,11 +62,8 @@ def track_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
                 "min(best_rank) AS best_rank",
             )
         )
-        .selectExpr(
-            *stay,
-            "row_number() OVER (PARTITION BY chart_code, track_id ORDER BY run) AS run_no",
-            "* EXCEPT (chart_code, track_id, run)",
-        )
+        .withColumn("run_no", numbered_by("run"))
+        .select(*stay, "run_no", "first_date", "last_date", "n_days", "best_rank")
     )
 
 
@@ -93,3 +93,56 @@ def track_measure_history(
         )
     )
     return write_table(history, f"{output_folder(spark, output_dir)}/track_history")
+
+
+def profile_change_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explains each month's change in a country's means by tracks that entered, left or stayed.
+
+    A group of tracks pulls on a month's mean by its share of the entries times its distance from
+    the previous month's mean. The three changes in pull add up to the change in the mean. Months
+    that do not follow a month with entries are left out.
+    """
+    entries = profiled(read_table(spark, data_dir, "chart_entries"))
+    dated = entries.dropna(subset=["track_id", "chart_date"])
+    monthly = group_sum_count(
+        dated.selectExpr("*", "trunc(chart_date, 'month') AS month"),
+        ["country", "track_id", "month"],
+    )
+    totals = ["n", *SUM_COLUMNS]
+    sides = {
+        f"{name}_{side}": f"sum(if(months_ago = {months_ago}, {name}, 0)) AS {name}_{side}"
+        for months_ago, side in enumerate(["now", "before"])
+        for name in totals
+    }
+    fate = "CASE WHEN n_before = 0 THEN 'entered' WHEN n_now = 0 THEN 'left' ELSE 'stayed' END"
+    by_fate = (
+        monthly.selectExpr("*", "explode(array(0, 1)) AS months_ago")
+        .groupBy("country", "track_id", *exprs("add_months(month, months_ago) AS month_start"))
+        .agg(*exprs(*sides.values()))
+        .groupBy("country", "month_start", *exprs(f"{fate} AS fate"))
+        .agg(*exprs(*sums(sides)))
+    )
+
+    all_fates = "OVER (PARTITION BY country, month_start, measure)"
+    pull = "(total_{0} - n_{0} / all_before * previous_total) / all_{0}".format
+    return (
+        by_fate.selectExpr(
+            "*", stack_measures(total_now="sum_{m}_now", total_before="sum_{m}_before")
+        )
+        .selectExpr(
+            "*",
+            f"sum(n_now) {all_fates} AS all_now",
+            f"sum(n_before) {all_fates} AS all_before",
+            f"sum(total_before) {all_fates} AS previous_total",
+        )
+        .where("all_now > 0 AND all_before > 0")
+        .selectExpr("*", f"{pull('now')} - {pull('before')} AS part")
+        .groupBy("country", "month_start", "measure")
+        .agg(
+            *exprs(
+                "max(previous_total / all_before) AS previous_mean",
+                "sum(total_now) / sum(n_now) AS mean",
+                *(f"sum(if(fate = '{name}', part, 0)) AS from_{name}" for name in _FATES),
+            )
+        )
+    )

@@ -3,10 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chartstats.functions.sql import exprs
+from chartstats.functions.text import trim
 from chartstats.functions.values import to_date, to_integer, to_type
 from chartstats.operators import parsing, records
 from chartstats.operators.aggregation import latest_per_key
+from chartstats.operators.columns import compute_once
 from chartstats.operators.entries import current_entries
 from chartstats.operators.joins import join_lookup
 from chartstats.schema import (
@@ -78,11 +82,9 @@ def type_records(lines: DataFrame) -> DataFrame:
     """
     parsed = parsing.split_fields(records.read_numbered_records(lines), "record")
     fields = parsing.clean_profile_fields(parsing.project_positions(parsed, FIELD_POSITIONS))
-    typed = [
-        name if name in PROFILE_POSITIONS else f"{to_type(name, sql_type)} AS {name}"
-        for name, sql_type in FIELD_TYPES.items()
-    ]
-    return parsing.explain_defects(fields, "record").selectExpr(
+    others = [name for name in FIELD_TYPES if name not in PROFILE_POSITIONS]
+    typed = compute_once(fields, {name: to_type(name, FIELD_TYPES[name]) for name in others})
+    return parsing.explain_defects(typed, "record").selectExpr(
         "file_id",
         "record_no",
         "line_no",
@@ -90,7 +92,7 @@ def type_records(lines: DataFrame) -> DataFrame:
         "reason",
         "bad_field",
         "if(reason IS NULL, NULL, record) AS record",
-        *typed,
+        *FIELD_TYPES,
     )
 
 
@@ -101,15 +103,42 @@ def upsert_exports(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     table = slot_table(spark, output_folder(spark, output_dir))
     if not table.exists():
-        entries = read_table(spark, data_dir, "chart_entries")
-        versions = entries.select(*SLOT, *_SLOT_VALUES, "loaded_at", "entry_id")
-        table.overwrite(current_entries(versions).hint("rebalance", "chart_date"))
+        table.overwrite(_archived_slots(spark, data_dir))
     return apply_changes(table, slot_changes(read_table(spark, data_dir, "export_lines")))
 
 
+def preview_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per chart what merging the exports would change in the archive, and changes nothing.
+
+    Each slot that the exports name is new, the same, filled with another track, or restated: the
+    same track with another country, number of plays or measure.
+    """
+    archived = _archived_slots(spark, data_dir).withColumn("country", F.expr(trim("country")))
+    changes = slot_changes(read_table(spark, data_dir, "export_lines"))
+    outcome = """CASE
+        WHEN old IS NULL THEN 'new'
+        WHEN old = new THEN 'same'
+        WHEN old.track_id = new.track_id THEN 'restated'
+        ELSE 'other_track' END"""
+    outcomes = ("new", "same", "other_track", "restated")
+    return (
+        _old_and_new(archived, changes, "right")
+        .selectExpr("chart_code", "chart_date", f"{outcome} AS outcome")
+        .groupBy("chart_code")
+        .agg(
+            *exprs(
+                "min(chart_date) AS first_date",
+                "max(chart_date) AS last_date",
+                *(f"count_if(outcome = '{name}') AS n_{name}" for name in outcomes),
+            )
+        )
+    )
+
+
 def slot_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """The table that ``upsert_exports`` maintains."""
-    return VersionedTable(spark, f"{output_dir}/slots", field_schema([*SLOT, *_SLOT_VALUES]))
+    schema = field_schema([*SLOT, *_SLOT_VALUES])
+    return VersionedTable(spark, f"{output_dir}/slots", schema, cluster_by="chart_date")
 
 
 def slot_changes(lines: DataFrame) -> DataFrame:
@@ -140,12 +169,21 @@ def apply_changes(table: VersionedTable, changes: DataFrame) -> DataFrame:
     return _merge_slots(before, changes)
 
 
-def _merge_slots(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _archived_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    entries = read_table(spark, data_dir, "chart_entries")
+    return current_entries(entries.select(*SLOT, *_SLOT_VALUES, "loaded_at", "entry_id"))
+
+
+def _old_and_new(stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
     values = f"struct({', '.join(_SLOT_VALUES)})"
+    new = changes.selectExpr(*SLOT, f"{values} AS new")
+    return stored.selectExpr(*SLOT, f"{values} AS old").join(new, list(SLOT), how)
+
+
+def _merge_slots(stored: DataFrame, changes: DataFrame) -> DataFrame:
     action = "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END"
     return (
-        stored.selectExpr(*SLOT, f"{values} AS old")
-        .join(changes.selectExpr(*SLOT, f"{values} AS new"), list(SLOT), "full")
+        _old_and_new(stored, changes, "full")
         .selectExpr(*SLOT, f"{action} AS action", "coalesce(new, old) AS latest")
         .select(*SLOT, "action", "latest.*")
     )

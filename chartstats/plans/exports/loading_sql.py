@@ -7,6 +7,7 @@ from chartstats.plans.shared_sql import (
     MEASURE_LIST,
     NUMBERS_UNQUOTED,
     RECORDS,
+    each,
     number,
     trim,
 )
@@ -44,13 +45,15 @@ measured AS (SELECT *, {trim("fields[7]")} AS country, {NUMBERS_UNQUOTED} FROM r
 SELECT file_id, record_no, {", ".join(map(_typed, FIELD_TYPES))} FROM measured WHERE {HAS_NUMBERS}
 """
 
-UPSERT_EXPORTS_SQL = f"""
-WITH {LINES}, {CURRENT},
+_OFFERED = f"""{LINES},
 offered AS (
     SELECT file_id, byte_offset, {_typed("chart_code")}, {_typed("chart_date")},
            {_typed("daily_rank", "[0-9]{1,9}")}, fields[1] AS track_id, country,
            {_typed("plays", "[0-9]{1,18}")}, {MEASURE_LIST}
-    FROM good),
+    FROM good)"""
+
+UPSERT_EXPORTS_SQL = f"""
+WITH {_OFFERED}, {CURRENT},
 versions AS (FROM offered UNION ALL BY NAME FROM current_rows)
 SELECT chart_code, chart_date, daily_rank,
        CASE WHEN file_id IS NULL THEN 'kept'
@@ -62,3 +65,23 @@ WHERE chart_code IS NOT NULL AND chart_date IS NOT NULL AND daily_rank IS NOT NU
 WINDOW slot AS (PARTITION BY chart_code, chart_date, daily_rank)
 QUALIFY row_number() OVER (slot ORDER BY file_id DESC NULLS LAST, byte_offset DESC) = 1
 """
+
+PREVIEW_UPSERT_SQL = f"""
+WITH {_OFFERED}, {CURRENT},
+compared AS (
+    SELECT chart_code, chart_date, entry_id, o.track_id = c.track_id AS same_track,
+           o.country IS NOT DISTINCT FROM {trim("c.country")}
+           AND o.plays IS NOT DISTINCT FROM c.plays
+           AND {each("o.{m} IS NOT DISTINCT FROM c.{m}", " AND ")} AS same_values
+    FROM offered o LEFT JOIN current_rows c USING (chart_code, chart_date, daily_rank)
+    WHERE chart_code IS NOT NULL AND chart_date IS NOT NULL AND daily_rank IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY chart_code, chart_date, daily_rank ORDER BY file_id DESC, byte_offset DESC
+    ) = 1)
+SELECT chart_code, min(chart_date) AS first_date, max(chart_date) AS last_date,
+       count(*) - count(entry_id) AS n_new,
+       count(*) FILTER (same_track AND same_values) AS n_same,
+       count(entry_id) FILTER (same_track IS NOT TRUE) AS n_other_track,
+       count(*) FILTER (same_track AND NOT same_values) AS n_restated
+FROM compared GROUP BY chart_code
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartstats.functions.csv import unquote
-from chartstats.functions.sql import exprs, per_measure
+from chartstats.functions.sql import exprs, per_measure, sums
 from chartstats.functions.text import is_blank
 from chartstats.functions.values import is_finite, to_number
 from chartstats.operators import cleaning, parsing
@@ -84,9 +84,9 @@ def field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     Covers the closed records other than headers. Equal values are counted first, so each distinct
     value is examined once.
     """
+    records = classify_records(read_table(spark, data_dir, "export_lines"))
     values = (
-        classify_records(read_table(spark, data_dir, "export_lines"))
-        .where("kind IN ('data', 'blank')")
+        parsing.split_fields(records.where("kind IN ('data', 'blank')"), "record")
         .selectExpr("posexplode(raw_fields) AS (field_no, raw)")
         .groupBy("field_no", *exprs(f"{unquote('raw')} AS value"))
         .agg(*exprs("count(*) AS n"))
@@ -104,3 +104,48 @@ def field_census(spark: SparkSession, data_dir: str) -> DataFrame:
             f"max({finite_number}) AS max_number",
         )
     )
+
+
+def export_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tells how each file is written, so that a sender's change of format shows at once.
+
+    Only balanced, non-blank lines are considered. ``usual_field_count`` is the most frequent number
+    of fields, the lowest on ties, and ``usual_share`` the share of lines that have it.
+    """
+    lines = read_table(spark, data_dir, "export_lines").where(f"NOT {is_blank('line')}")
+    is_quoted = """field -> startswith(field, '"')"""
+    has_doubled_quote = r"""field -> field RLIKE r'(?s)\A"(?:[^"\\]++|\\.)*+"".'"""
+    signs = {
+        "n_crlf": r"endswith(line, '\r')",
+        "n_some_quoted": f"exists(raw_fields, {is_quoted})",
+        "n_all_quoted": f"forall(raw_fields, {is_quoted})",
+        "n_doubled": f"""contains(line, '""') AND exists(raw_fields, {has_doubled_quote})""",
+        "n_backslash": r"""contains(replace(line, r'\\', ''), r'\"')""",
+    }
+    by_width = (
+        parsing.parse_csv_lines(lines)
+        .where("raw_fields IS NOT NULL")
+        .selectExpr(
+            "file_id",
+            "size(raw_fields) AS width",
+            *(f"int({sign}) AS {name}" for name, sign in signs.items()),
+        )
+        .groupBy("file_id", "width")
+        .agg(*exprs("count(*) AS n", *sums(signs)))
+    )
+    usual = "min(struct(-n AS rarity, width)) AS usual"
+    return (
+        by_width.groupBy("file_id")
+        .agg(*exprs(usual, *sums(["n", *signs])))
+        .selectExpr(
+            "file_id",
+            "CASE n_crlf WHEN 0 THEN 'lf' WHEN n THEN 'crlf' ELSE 'mixed' END AS line_ending",
+            """CASE WHEN n_some_quoted = 0 THEN 'none'
+                WHEN 2 * n_all_quoted > n THEN 'every_field'
+                ELSE 'where_needed' END AS quoting""",
+            """CASE WHEN n_doubled = 0 THEN if(n_backslash = 0, 'none', 'backslash')
+                ELSE if(n_backslash = 0, 'doubled', 'both') END AS quote_escape""",
+            "usual.width AS usual_field_count",
+            "-usual.rarity / n AS usual_share",
+        )
+    )

@@ -80,3 +80,27 @@ SELECT field_no, count(*) AS n_present, count(*) FILTER ({trim("value")} = '') A
        min(x) FILTER (isfinite(x)) AS min_number, max(x) FILTER (isfinite(x)) AS max_number
 FROM read GROUP BY field_no
 """
+
+EXPORT_DIALECTS_SQL = rf"""
+WITH {LINES},
+shapes AS (
+    SELECT file_id, line, len(fields)::INT AS width,
+           count(*) OVER (PARTITION BY file_id, len(fields)) AS n_alike,
+           regexp_replace(line, '\\[\\"]', 'x', 'g') AS unescaped,
+           string_split(regexp_replace(unescaped, '"[^"]*"', '"', 'g'), ',') AS shape,
+           len(list_filter(shape, lambda field: field[1] = '"')) AS n_quoted
+    FROM parsed WHERE fields IS NOT NULL AND {trim("line")} <> '')
+SELECT file_id,
+       CASE avg(ends_with(line, chr(13))::INT) WHEN 0 THEN 'lf' WHEN 1 THEN 'crlf' ELSE 'mixed'
+       END AS line_ending,
+       CASE WHEN max(n_quoted) = 0 THEN 'none'
+            WHEN avg((n_quoted = width)::INT) > 0.5 THEN 'every_field'
+            ELSE 'where_needed' END AS quoting,
+       ['none', 'doubled', 'backslash', 'both'][
+           1 + bool_or(len(list_filter(shape, lambda field: field[:2] = '""')) > 0)::INT
+           + 2 * bool_or(len(string_split(line, '"')) > len(string_split(unescaped, '"')))::INT
+       ] AS quote_escape,
+       first(width ORDER BY n_alike DESC, width) AS usual_field_count,
+       max(n_alike) / count(*) AS usual_share
+FROM shapes GROUP BY file_id
+"""

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartstats.functions import values
 from chartstats.functions.csv import unquote_all
-from chartstats.functions.sql import evaluated_once, exprs
+from chartstats.functions.sql import exprs
 from chartstats.operators import parsing
 from chartstats.operators.aggregation import MEANS
+from chartstats.operators.columns import compute_once
 from chartstats.operators.joins import join_lookup
 from chartstats.operators.records import classify_records
 from chartstats.schema import (
@@ -84,14 +85,11 @@ def realign(records: DataFrame) -> DataFrame:
     first = _best_shift(_FIRST_RUN, "0", spare)
     second = _best_shift(_SECOND_RUN, "first.shift", spare)
     is_clear = f"greatest(first.misfits, second.misfits) <= {_MAX_MISFITS_PER_RUN}"
-    aligned = (
-        records.selectExpr("*", evaluated_once(f"if({is_suspect}, {first}, NULL) AS first"))
-        .selectExpr("*", evaluated_once(f"if(first IS NULL, NULL, {second}) AS second"))
-        .selectExpr(
-            "* EXCEPT (first, second)",
-            f"if({is_clear}, first.shift, 0) AS first_shift",
-            f"if({is_clear}, second.shift, 0) AS second_shift",
-        )
+    searched = compute_once(records, {"first": f"if({is_suspect}, {first}, NULL)"})
+    aligned = compute_once(searched, {"second": f"if(first IS NULL, NULL, {second})"}).selectExpr(
+        "* EXCEPT (first, second)",
+        f"if({is_clear}, first.shift, 0) AS first_shift",
+        f"if({is_clear}, second.shift, 0) AS second_shift",
     )
     positions = {
         name: f"{position} + {'first_shift' if position < _ALBUM else 'second_shift'}"
@@ -103,7 +101,8 @@ def realign(records: DataFrame) -> DataFrame:
 
 def _data_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = classify_records(read_table(spark, data_dir, "export_lines")).where("kind = 'data'")
-    return parsing.project_positions(records.select(*MERGED_ORDER, "raw_fields"), {"track_id": 0})
+    parsed = parsing.split_fields(records, "record").select(*MERGED_ORDER, "raw_fields")
+    return parsing.project_positions(parsed, {"track_id": FIELD_POSITIONS["track_id"]})
 
 
 def _fits(name: str, shift: str = "0", or_empty: bool = False) -> str:

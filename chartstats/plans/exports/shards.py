@@ -166,7 +166,7 @@ def merge_exports_distinct(
 
 def _header_and_data(lines: DataFrame) -> tuple[str | None, DataFrame]:
     """The text of the first header, if any, and the data records with their places."""
-    records = checkpoint(classify_records(lines).select(*MERGED_ORDER, "kind", "record"))
+    records = classify_records(lines).select(*MERGED_ORDER, "kind", "record")
     first = records.where("kind = 'header'").orderBy(*MERGED_ORDER).first()
     return first.record if first else None, records.where("kind = 'data'").drop("kind")
 

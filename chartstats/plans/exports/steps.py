@@ -52,7 +52,7 @@ def strip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_measures(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The profile fields of each line with its measures read as numbers, or null if they are not."""
+    """The profile fields of each line with its measures as numbers; null where they are none."""
     return cleaning.cast_measures(project_positions(spark, data_dir), MEASURES, strict)
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartstats.functions.csv import first_record, split_records, unquote
-from chartstats.functions.sql import evaluated_once, exprs
+from chartstats.functions.sql import exprs
 from chartstats.functions.text import ascii_upper, trim
 from chartstats.operators import parsing
 from chartstats.operators.aggregation import MEANS
 from chartstats.operators.cleaning import cast_measures, drop_empty_keys, trim_columns
+from chartstats.operators.columns import compute_once
 from chartstats.schema import MEASURES, PROFILE_POSITIONS
 from chartstats.sources.sinks import write_table
 from chartstats.sources.tables import read_table
@@ -65,11 +66,10 @@ def locate_fields(uploads: DataFrame) -> DataFrame:
         WHEN header = '' THEN 'no_records'
         WHEN names IS NULL THEN 'unclosed_header'
         WHEN missing_names != '' THEN 'missing_names' END"""
-    headed = uploads.selectExpr("*", evaluated_once(f"{first_record('body')} AS header"))
+    headed = compute_once(uploads, {"header": first_record("body")})
     return (
-        parsing.split_fields(headed, "header")
-        .selectExpr("* EXCEPT (raw_fields)", evaluated_once(f"{names} AS names"))
+        compute_once(parsing.split_fields(headed, "header"), {"names": names})
         .selectExpr("*", *positions)
         .selectExpr("*", f"concat_ws(',', {missing}) AS missing_names")
-        .selectExpr("* EXCEPT (header, names)", f"{reason} AS reason")
+        .selectExpr("* EXCEPT (header, raw_fields, names)", f"{reason} AS reason")
     )

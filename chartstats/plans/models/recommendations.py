@@ -37,10 +37,8 @@ def recommend(charted: DataFrame, n_tracks: int) -> DataFrame:
         .join(cells.rows.groupBy("voter").count(), "voter")
         .selectExpr("voter", "country", f"n_shared / (count + {_PRIOR_TRACKS}) AS vote")
     )
-    # With a track's rows together, its votes are added up in the task that casts them.
-    by_track = cells.rows.repartition("track_id")
     scored = (
-        join_lookup(by_track, votes, ["voter"])
+        join_lookup(_contenders(cells.rows, n_tracks), votes, ["voter"])
         .groupBy("track_id", "country")
         .agg(
             *exprs(
@@ -53,3 +51,18 @@ def recommend(charted: DataFrame, n_tracks: int) -> DataFrame:
     )
     best = top_per_group(scored, ["country"], [F.desc("score"), "track_id"], n_tracks, "track_id")
     return best.select("country", "place", "track_id", "score", "n_countries")
+
+
+def _contenders(cells: DataFrame, n_tracks: int) -> DataFrame:
+    """The track and voter pairs of the tracks that can be among the best anywhere.
+
+    Tracks with the same voters score the same and ties go to the lower id, so only the first few
+    of them need scoring. Each track's rows stay in one task, which then also adds up its votes.
+    """
+    tracks = cells.groupBy("track_id").agg(*exprs("sort_array(collect_list(voter)) AS voters"))
+    n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        top_per_group(tracks, ["voters"], ["track_id"], n_tracks, "track_id")
+        .repartition(n_tasks, "track_id")
+        .selectExpr("track_id", "explode(voters) AS voter")
+    )

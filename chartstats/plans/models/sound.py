@@ -40,7 +40,7 @@ def track_sound_clusters(
 
 
 def assign_sound_clusters(tracks: DataFrame, output_dir: str) -> DataFrame:
-    """Replaces the five measures of new tracks by the nearest stored sound type and its distance."""
+    """Replaces the measures of new tracks by the nearest stored sound type and its distance."""
     model = load_model(tracks.sparkSession, f"{output_dir}/{_CLUSTER_MODEL}")
     standardised = standardise(tracks, model["means"], model["scales"])
     return assign_clusters(standardised, MEASURES, model["centres"]).drop(*MEASURES)

@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -67,12 +68,23 @@ class Journal:
         self._folder = Folder(spark, path)
 
     def latest(self) -> dict | None:
-        """The newest entry, if any."""
-        names = self._folder.names()
-        return self._folder.read_json(names[-1]) if names else None
+        """The newest entry, if any. Numbers have no gaps, so bisection replaces a long listing."""
+
+        def is_free(version: int) -> bool:
+            return not self._folder.has(self._name(version))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        newest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+        return self._folder.read_json(self._name(newest)) if newest else None
 
     def append(self, content: dict, after: dict | None) -> dict:
         """Adds the entry that follows ``after``. Fails if another run has added one since."""
         entry = {**content, "version": after["version"] + 1 if after else 1}
-        self._folder.create_json(f"{entry['version']:010d}.json", entry)
+        self._folder.create_json(self._name(entry["version"]), entry)
         return entry
+
+    @staticmethod
+    def _name(version: int) -> str:
+        return f"{version:010d}.json"

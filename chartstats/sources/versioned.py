@@ -17,12 +17,18 @@ class VersionedTable:
 
     A change can carry the id of a streaming batch. It is skipped if the table already holds that
     batch, which makes replays after a restart harmless.
+
+    Rows with the same ``cluster_by`` value are written together, so that a later change to a few
+    such values rewrites few files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, cluster_by: str | None = None
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._cluster_by = cluster_by
         self._versions = Journal(spark, f"{path}/versions")
 
     @classmethod
@@ -61,16 +67,24 @@ class VersionedTable:
     ) -> None:
         """Replaces the files that hold any of ``keys`` by ``change`` of all the rows in them.
 
-        The other files stay as they are. New files are clustered by the columns of ``keys``, which
-        keeps later rewrites small.
+        The other files stay as they are.
         """
         head = self._head()
         if self._holds(head, batch_id):
             return
         touched = self._files_holding(head["files"], keys)
-        rows = change(self._read(sorted(touched))).hint("rebalance", *keys.columns)
+        rows = change(self._read(sorted(touched)))
         self._commit(head, [name for name in head["files"] if name not in touched], rows, batch_id)
 
+    def superseded_files(self) -> list[str]:
+        """The data files that the current version does not use, for a retention job to act on."""
+        stored = {
+            f"data/{folder}/{name}"
+            for folder in Folder(self._spark, f"{self._path}/data").names()
+            for name in Folder(self._spark, f"{self._path}/data/{folder}").names()
+        }
+        return [f"{self._path}/{name}" for name in sorted(stored - set(self._head()["files"]))]
+
     def _head(self) -> dict:
         return self._versions.latest() or {"version": 0, "batch_id": -1, "files": []}
 
@@ -92,6 +106,8 @@ class VersionedTable:
 
     def _commit(self, head: dict, kept: list[str], rows: DataFrame, batch_id: int | None) -> None:
         folder = f"data/{uuid.uuid4().hex}"
+        if self._cluster_by:
+            rows = rows.hint("rebalance", self._cluster_by)
         rows.to(self._read([]).schema).write.parquet(f"{self._path}/{folder}")
         written = Folder(self._spark, f"{self._path}/{folder}").names()
         version = {

@@ -127,8 +127,10 @@ def _without(batch: DataFrame, counted: DataFrame) -> DataFrame:
 
 
 def _daily_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/daily_profile", _DAILY_SCHEMA)
+    path = f"{output_dir}/daily_profile"
+    return VersionedTable(spark, path, _DAILY_SCHEMA, cluster_by="chart_date")
 
 
 def _current_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/current_slots", _CURRENT_SCHEMA)
+    path = f"{output_dir}/current_slots"
+    return VersionedTable(spark, path, _CURRENT_SCHEMA, cluster_by="chart_date")

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -67,12 +67,14 @@ class Materialized:
 
 
 def materialize(rows: DataFrame, *totals: str) -> Materialized:
-    """Checkpoints and measures ``rows``. The same pass evaluates the aggregates in ``totals``."""
-    stored = checkpoint(rows)
-    row_bytes = " + ".join(_size(f"`{field.name}`", field.dataType) for field in stored.schema)
-    measured = stored.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)", *totals).first()
+    """Checkpoints and measures ``rows``. The same pass evaluates the aliased ``totals``."""
+    row_bytes = " + ".join(_size(f"`{field.name}`", field.dataType) for field in rows.schema)
+    metrics = ["count(*) AS _n_rows", f"coalesce(sum({row_bytes}), 0) AS _n_bytes", *totals]
+    observation = Observation()
+    stored = checkpoint(rows.observe(observation, *map(F.expr, metrics)))
+    measured = observation.get
     limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    return Materialized(stored, n_rows=measured[0], is_small=measured[1] <= limit, totals=measured)
+    return Materialized(stored, measured["_n_rows"], measured["_n_bytes"] <= limit, Row(**measured))
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

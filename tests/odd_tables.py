@@ -1,4 +1,4 @@
-"""Small input tables in which odd rows are the rule. All text is made up and corrupted on purpose."""
+"""Small input tables full of odd rows. All text is made up and corrupted on purpose."""
 
 import math
 import random
@@ -9,7 +9,8 @@ from tests.helpers import HEADER, csv_line, entry, export_lines, utc
 
 _MARKETS = ["AA", "BB", "CC", "DD", "EE", "FF", "GG", "IE", "ZZ"]
 _ODD_COUNTRIES = ["", "", "", " ", " IE ", "IE\t", "ie", "IE\xa0", "COUNTRY", "XX", "a/b", "🎶", "ｚ"]
-_ODD_NUMBERS = ["", " 2 ", '"3"', '"""4"""', r'"\"5\""', "1.5d", "0x1.8p3", "nan", '"0,7"', "+.5", "x"]
+_ODD_NUMBERS = ["", " 2 ", '"3"', '"""4"""', r'"\"5\""', "1.5d", "0x1.8p3", "nan", '"0,7"']
+_ODD_NUMBERS += ["+.5", "x"]
 _ODD_TITLES = [
     '"a, b"',
     '"a ""x"", b"',
@@ -98,7 +99,8 @@ def _files(rng):
 
 
 def _uploads(rng):
-    short = "Tempo, COUNTRY ,duration,energy,loudness,speechiness,energy\n1,IE,2,3,4,5,6\n1, ,2,3,4,5"
+    short = "Tempo, COUNTRY ,duration,energy,loudness,speechiness,energy"
+    short += "\n1,IE,2,3,4,5,6\n1, ,2,3,4,5"
     return [
         *(None, "", "\n\n", "\r\n", '"open\nheader', "country,duration\nIE,1", f" \n{short}"),
         *(short, short, f"\n\n{short}\n\n", f'{short}\n"1,AA,2,3,4,5\n1,AA,2,3,4,5'),

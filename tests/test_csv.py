@@ -28,7 +28,7 @@ def parsed(spark, lines):
 
 def assert_records_match(spark, files, step=None):
     found = records.read_csv_records(lines_frame(spark, files, step))
-    expected = [(key, *record) for key, lines in files.items() for record in plain_csv.records(lines)]
+    expected = [(key, *row) for key, lines in files.items() for row in plain_csv.records(lines)]
     assert tuples(found) == sorted(expected, key=repr)
 
 
@@ -55,7 +55,8 @@ def test_examples(spark, line, fields):
 
 
 def test_very_long_lines_do_not_overflow_the_matcher(spark):
-    lines = ['"' + 'a"",\\"' * 50_000 + '"', '"a",' * 50_000, "\\" * 100_001 + '",', '"' + "," * 10**5]
+    lines = ['"' + 'a"",\\"' * 50_000 + '"', '"a",' * 50_000, "\\" * 100_001 + '",']
+    lines.append('"' + "," * 100_000)
     found = parsed(spark, lines)
     assert [found[line][0] for line in lines] == [plain_csv.fields(line) for line in lines]
 
@@ -84,8 +85,8 @@ def test_unclosed_record_does_not_gather_the_rest_of_its_file(spark):
 
 def test_records_of_a_whole_text_in_one_value(spark):
     texts = ["".join(text) for text in itertools.product('"\\a\r\n', repeat=5)]
-    found = from_rows(spark, zip(texts), "body STRING").selectExpr("body", csv.split_records("body"))
-    for body, pieces in found.collect():
+    bodies = from_rows(spark, zip(texts), "body STRING")
+    for body, pieces in bodies.selectExpr("body", csv.split_records("body")).collect():
         expected = [record[-1] for record in plain_csv.records(body.split("\n"))]
         assert [plain_csv.fields(piece) for piece in pieces] == expected, repr(body)
 
@@ -93,4 +94,5 @@ def test_records_of_a_whole_text_in_one_value(spark):
 def test_split_lines(spark):
     bodies = [None, "", "\n\n", "\na\n\nb\r\n \n\n"]
     lines = parsing.split_lines(from_rows(spark, enumerate(bodies), "id INT, body STRING"), "body")
-    assert tuples(lines) == [(1, 0, ""), *((3, *line) for line in enumerate(["", "a", "", "b\r", " "]))]
+    of_last = [(3, *line) for line in enumerate(["", "a", "", "b\r", " "])]
+    assert tuples(lines) == [(1, 0, ""), *of_last]

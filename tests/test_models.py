@@ -18,7 +18,8 @@ from tests.helpers import archive, entry, tuples, write_tables
 COLUMNS = list(MEASURES)
 IN_MARKETS = "FROM used JOIN markets USING (country)"
 TRACKS = """FROM measured WHERE track_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY entry_id DESC) = 1 ORDER BY track_id"""
+    QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY entry_id DESC) = 1
+    ORDER BY track_id"""
 MARKETS = [(code, code, "North") for code in ("AA", "BB", "IE")]
 
 
@@ -45,7 +46,8 @@ def five_nearest(distances):
     return [
         (own, place, other, pytest.approx(row[other], abs=1e-9))
         for own, row in distances.iterrows()
-        for place, other in enumerate(row.drop(own).round(9).sort_values(kind="stable").index[:5], 1)
+        for place, other in enumerate(row.drop(own).round(9).sort_values(kind="stable").index, 1)
+        if place <= 5
     ]
 
 
@@ -214,7 +216,8 @@ def test_region_classifier_beats_the_nearest_average(spark, large_sample_dir):
     centres = scaled[~held_out].groupby(lists.world_region).mean()
     distances = np.linalg.norm(scaled.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     baseline = centres.index[distances.argmin(axis=1)] == lists.world_region
-    assert (found.predicted_region == found.world_region)[held_out].mean() > baseline[held_out].mean()
+    is_right = found.predicted_region == found.world_region
+    assert is_right[held_out].mean() > baseline[held_out].mean()
 
 
 def test_forecast_keeps_up_with_repeating_the_last_day(spark, sample_dir):
@@ -238,7 +241,8 @@ def test_forecast_does_not_see_the_held_out_days(spark, tmp_path):
         for code, n in (("AA", 14), ("BB", 13))
         for day in range(1, n + 1)
     ]
-    found = predictions.profile_forecast(spark, write_tables(tmp_path, chart_entries=rows, markets=MARKETS))
+    data_dir = write_tables(tmp_path, chart_entries=rows, markets=MARKETS)
+    found = predictions.profile_forecast(spark, data_dir)
     tempo = tuples(found.where("measure = 'tempo'"), "country", "actual", "forecast")
     assert tempo == [("AA", 2, pytest.approx(1))] * 7
 

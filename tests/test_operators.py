@@ -64,7 +64,8 @@ def test_lookup_join_spreads_a_hot_key(spark, skewed, as_if_large):
 
 def test_top_per_group(skewed):
     top = top_per_group(skewed.where("key IN (0, 3)"), ["key"], [F.desc("id")], 2, "id")
-    assert tuples(top, "key", "place", "id") == [(0, 1, 3998), (0, 2, 3996), (3, 1, 3953), (3, 2, 3903)]
+    expected = [(0, 1, 3998), (0, 2, 3996), (3, 1, 3953), (3, 2, 3903)]
+    assert tuples(top, "key", "place", "id") == expected
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
@@ -95,8 +96,8 @@ def test_gram_matrix_in_many_blocks(spark, monkeypatch):
     assert {(a, b): value for a, b, value in found} == expected
 
 
-@pytest.mark.parametrize(("n_points", "points_per_cell"), [(1, 64), (4, 64), (900, 64), (900, 5000)])
-def test_nearest_neighbours_are_exact(spark, n_points, points_per_cell):
+@pytest.mark.parametrize(("n_points", "cell_size"), [(1, 64), (4, 64), (900, 64), (900, 5000)])
+def test_nearest_neighbours_are_exact(spark, n_points, cell_size):
     # A coarse grid gives many ties. A third of the points coincide, and one lies far out.
     points = np.random.default_rng(0).integers(0, 12, (n_points, 3)).astype(float)
     points[::3], points[-1] = 4, 1e6
@@ -108,7 +109,7 @@ def test_nearest_neighbours_are_exact(spark, n_points, points_per_cell):
     for own, distances in enumerate(np.linalg.norm(points[:, None] - points, axis=2)):
         others = [i for i in np.argsort(distances, kind="stable") if i != own][:5]
         expected += [(keys[own], n, keys[i], distances[i]) for n, i in enumerate(others, 1)]
-    found = nearest_neighbours(table, "key", ["x", "y", "z"], 5, points_per_cell)
+    found = nearest_neighbours(table, "key", ["x", "y", "z"], 5, cell_size)
     assert sorted(tuples(found)) == expected
 
 

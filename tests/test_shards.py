@@ -9,6 +9,7 @@ import pytest
 from chartstats.operators.sharding import assign_shards
 from chartstats.plans.archive.upkeep import shard_sorted_entries
 from chartstats.plans.exports import chained, shards
+from chartstats.plans.exports.manifest import shard_manifest
 from chartstats.sources.sinks import write_shards
 from chartstats.sources.tables import read_table
 from tests.helpers import (
@@ -138,7 +139,11 @@ def test_distinct_merge_is_written_in_order(spark, odd_dir, out, as_if_large):
 
 @pytest.mark.parametrize(
     ("lines", "expected"),
-    [([HEADER, "", HEADER], [HEADER]), (["b", "a", "b\r"], ["b", "a"]), (["a", HEADER], [HEADER, "a"])],
+    [
+        ([HEADER, "", HEADER], [HEADER]),
+        (["b", "a", "b\r"], ["b", "a"]),
+        (["a", HEADER], [HEADER, "a"]),
+    ],
     ids=["header only", "no header", "late header"],
 )
 def test_distinct_merge_headers(spark, tmp_path, out, lines, expected):
@@ -172,3 +177,15 @@ def test_chained_job_resumes_and_notices_new_input(spark, tmp_path, out, monkeyp
         assert run(paths) == [(0, 3, 3), (1, 1, 1), (2, 2, 4)]
 
     assert run(write_files(tmp_path, csv_line(tempo=9))) == [(0, 1, 9), (2, 1, 9)]
+
+
+def test_manifest_shows_what_equal_shards_lose(spark, tmp_path, out):
+    lines = export_lines({1: ["a", "b", "c", "d\r", "e", "e", "f", "g", "left", "over"]})
+    data_dir = write_tables(tmp_path / "data", export_lines=lines)
+    shards.merge_and_shard(spark, data_dir, out)
+    assert tuples(shard_manifest(spark, data_dir, out)) == [
+        (1, 2, 4, 0, 0),
+        (2, 2, 4, 1, 1),
+        (3, 2, 4, 0, 0),
+        (4, 2, 4, 2, 0),
+    ]

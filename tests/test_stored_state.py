@@ -14,7 +14,6 @@ from chartstats.schema import MEASURES
 from chartstats.sources.filesystem import Journal
 from chartstats.sources.tables import read_table
 from chartstats.sources.versioned import VersionedTable
-from chartstats.workspace import from_rows
 from tests.helpers import (
     HEADER,
     add_to_table,
@@ -41,6 +40,7 @@ def test_a_rewrite_touches_only_the_files_with_its_keys(spark, tmp_path):
     assert sorted(tuples(table.read())) == [(0,), (1,), (2,), (10,), (12,)]
     assert untouched < set(table.read().inputFiles())
     assert before.count() == 6
+    assert len(table.superseded_files()) == 1
 
 
 def test_a_failed_change_leaves_the_old_table(spark, out):
@@ -67,6 +67,13 @@ def test_two_runs_cannot_both_extend_a_journal(spark, out):
     assert journal.latest()["by"] == "first"
 
 
+def test_a_journal_finds_its_newest_entry(spark, out):
+    journal = Journal(spark, out)
+    for number in range(1, 19):
+        journal.append({"number": number}, after=journal.latest())
+        assert journal.latest() == {"number": number, "version": number}
+
+
 def test_summarising_a_file_again_replaces_its_rows(spark, out):
     summaries.store_summaries(lines_frame(spark, dict.fromkeys([1, 2, 3], [csv_line()])), out)
     again = lines_frame(spark, {1: [csv_line(country="BR")] * 2, 2: ["junk"]})

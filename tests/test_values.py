@@ -16,6 +16,7 @@ NUMBERS = {
     **{"1e3": 1000, "+.5": 0.5, "5.": 5, "0X1P3": 8, "-0x.8p1f": -1, "1e-400": 0},
     **{"-Infinity": -math.inf, "+Infinity": math.inf, "1e400": math.inf, "-NaN": math.nan},
     **dict.fromkeys(["nan", "inf", "infinity", "NaNd", "0x10", "1_000", "1,000", "abc", "", " "]),
+    **dict.fromkeys(["-inf", "-infinity", "+inf", "-nan", "-", "/1", "1 ms", "2024-01-01"]),
     **dict.fromkeys([None, ".", "1e", "- 1", "−1", "١", "1.5\xa0", '"1.5"', "1\n2"]),
 }
 
