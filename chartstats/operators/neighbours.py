@@ -12,13 +12,13 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from chartstats.functions.sql import double, exprs
 from chartstats.operators.joins import join_lookup
 from chartstats.operators.ordering import top_per_group
 from chartstats.operators.sampling import uniform
-from chartstats.workspace import checkpoint, materialize
+from chartstats.workspace import Materialized, checkpoint, materialize
 
 # Tasks receive this module's functions with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,10 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SAMPLE_PER_CELL = 32
 _MAX_SAMPLE = 1_000_000
 _POINTS_PER_BOX = 128
+_POINTS_PER_TASK = 200_000
 
 
 def nearest_neighbours(
-    points: DataFrame, key: str, columns: Sequence[str], k: int, points_per_cell: int = 8192
+    points: DataFrame, key: str, columns: Sequence[str], k: int, points_per_cell: int = 4096
 ) -> DataFrame:
     """For each text ``key``, its ``k`` nearest others as ``place``, ``neighbour`` and ``distance``.
 
@@ -45,7 +46,7 @@ def nearest_neighbours(
     rate = min(_SAMPLE_PER_CELL / points_per_cell, _MAX_SAMPLE / max(candidates.n_rows, 1))
     sample = candidates.rows.where(f"{uniform('id')} < {double(rate)}").select(*columns).toArrow()
     tree = KdTree.grow(sample.to_pandas().to_numpy(), _SAMPLE_PER_CELL)
-    nearest = materialize(_search_cells(candidates.rows, list(columns), tree, k + 1))
+    nearest = materialize(_search_cells(candidates, list(columns), tree, k + 1))
     others = f"slice(filter(nearest, found -> found.id != {key}), 1, {k})"
     return (
         join_lookup(points, nearest, columns)
@@ -54,9 +55,12 @@ def nearest_neighbours(
     )
 
 
-def _search_cells(candidates: DataFrame, columns: list[str], tree: "KdTree", k: int) -> DataFrame:
+def _search_cells(
+    candidates: Materialized, columns: list[str], tree: "KdTree", k: int
+) -> DataFrame:
     """The ``nearest`` k candidates of each location, the candidates at that location included."""
-    nodes = candidates.sparkSession.sparkContext.broadcast(tuple(tree))
+    context = candidates.rows.sparkSession.sparkContext
+    nodes = context.broadcast(tuple(tree))
     location = ", ".join(f"{name} DOUBLE" for name in columns)
     found_schema = f"{location}, distance ARRAY<DOUBLE>, id ARRAY<STRING>"
 
@@ -82,16 +86,20 @@ def _search_cells(candidates: DataFrame, columns: list[str], tree: "KdTree", k:
         away = cells != cell["cell"].iloc[0]
         return found.assign(radius=radii, visits=_lists(cells[away], query_no[away], len(found)))
 
-    in_cells = checkpoint(
-        candidates.mapInPandas(add_cell, f"id STRING, is_query BOOLEAN, {location}, cell BIGINT")
-    )
+    def by_cell(rows: DataFrame) -> GroupedData:
+        # Searching costs far more than these few bytes suggest, so tasks are sized by points.
+        n_tasks = max(context.defaultParallelism, candidates.n_rows // _POINTS_PER_TASK)
+        return rows.repartition(n_tasks, "cell").groupBy("cell")
+
+    cell_schema = f"id STRING, is_query BOOLEAN, {location}, cell BIGINT"
+    in_cells = checkpoint(candidates.rows.mapInPandas(add_cell, cell_schema))
     at_home = checkpoint(
-        in_cells.groupBy("cell").applyInPandas(
+        by_cell(in_cells).applyInPandas(
             search_own_cell, f"{found_schema}, radius DOUBLE, visits ARRAY<BIGINT>"
         )
     )
     visitors = at_home.selectExpr(*columns, "radius", "explode(visits) AS cell")
-    away = visitors.groupBy("cell").cogroup(in_cells.groupBy("cell"))
+    away = by_cell(visitors).cogroup(by_cell(in_cells))
     best = f"slice(sort_array(flatten(collect_list(arrays_zip(distance, id)))), 1, {k})"
     return (
         at_home.drop("radius", "visits")

@@ -1,9 +1,11 @@
-"""Small control files on any file system that Spark can reach."""
+"""Folders and small control files on any file system that Spark can reach."""
 
 import json
 import re
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -36,26 +38,38 @@ class Folder:
 
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
-        stream = self._system.open(self._child(name))
-        try:
+        with closing(self._system.open(self._child(name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
         """Creates a JSON file that appears whole or not at all."""
-        draft = f"_{uuid.uuid4().hex}.draft"
-        stream = self._system.create(self._child(draft), False)
+        with self.draft() as draft:
+            with closing(self._system.create(self._child(draft), False)) as stream:
+                stream.write(json.dumps(content).encode())
+            self.rename(draft, name)
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A new hidden name to write under. Whatever is not renamed out of it is then discarded."""
+        name = f"_draft-{uuid.uuid4().hex}"
         try:
-            stream.write(json.dumps(content).encode())
+            yield name
         finally:
-            stream.close()
-        self.publish(draft, name)
-
-    def publish(self, draft: str, name: str) -> None:
-        """Gives a finished draft, file or folder, its final name. Never replaces an entry."""
-        if self.has(name) or not self._system.rename(self._child(draft), self._child(name)):
-            raise FileExistsError(f"Another run has created {self._child(name).toString()}")
+            self._system.delete(self._child(name), True)
+
+    def rename(self, old: str, new: str) -> None:
+        """Renames a file or folder, but never onto an existing one."""
+        target = self._child(new)
+        if self.has(new):
+            raise FileExistsError(f"Another run has created {self.path_of(new)}")
+        if "/" in new:
+            self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._child(old), target):
+            raise OSError(f"Could not rename {self.path_of(old)} to {self.path_of(new)}")
+
+    def path_of(self, name: str) -> str:
+        """The path of an entry."""
+        return self._child(name).toString()
 
     def _child(self, name: str) -> Any:
         return self._hadoop_path(self._root, name)

@@ -1,16 +1,15 @@
 """Takes delivered text files into the ``export_lines`` and ``export_files`` tables."""
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartstats.schema import TABLE_SCHEMAS
 from chartstats.sources.filesystem import Folder, Journal, escape_glob
+from chartstats.sources.sinks import write_table_once
 from chartstats.sources.tables import read_table, table_path
-from chartstats.sources.text import fingerprint, list_files, scan_ordered_lines
+from chartstats.sources.text import fingerprint, list_files, literal_paths, scan_ordered_lines
 from chartstats.workspace import from_rows
 
 
@@ -23,20 +22,21 @@ def land_files(
     once, so a running stream never sees half a file. Landing the same unchanged files again only
     finishes what an interrupted run left undone.
     """
-    names = [unquote(uri).rpartition("/")[2] for uri in list_files(spark, paths)]
+    # Listed once, since a folder may receive more files while these are being landed.
+    files = list_files(spark, paths)
+    paths, names = literal_paths(files), [unquote(uri).rpartition("/")[2] for uri in files]
     delivery = f"delivery-{fingerprint(spark, paths)}"
     first_id = _claim_ids(spark, data_dir, delivery, len(names))
 
-    def log() -> DataFrame:
-        listed = from_rows(spark, enumerate(names, first_id), "file_id BIGINT, file_name STRING")
-        return listed.withColumns({"feed": F.lit(feed).cast("string"), "arrived_at": F.now()})
+    # Lines come first, so that every file in the log can be read in full.
+    lines = scan_ordered_lines(spark, paths).withColumn("file_id", F.col("file_id") + first_id)
+    write_table_once(lines, f"{table_path(data_dir, 'export_lines')}/{delivery}")
 
-    def lines() -> DataFrame:
-        return scan_ordered_lines(spark, paths).withColumn("file_id", F.col("file_id") + first_id)
-
-    _add_once(spark, table_path(data_dir, "export_lines"), delivery, lines)
-    logged = _add_once(spark, table_path(data_dir, "export_files"), delivery, log)
-    return spark.read.schema(TABLE_SCHEMAS["export_files"]).parquet(escape_glob(logged))
+    listed = from_rows(spark, enumerate(names, first_id), "file_id BIGINT, file_name STRING")
+    log = listed.withColumns({"feed": F.lit(feed).cast("string"), "arrived_at": F.now()})
+    log_path = f"{table_path(data_dir, 'export_files')}/{delivery}"
+    write_table_once(log, log_path)
+    return spark.read.parquet(escape_glob(log_path))
 
 
 def _claim_ids(spark: SparkSession, data_dir: str, delivery: str, n_files: int) -> int:
@@ -58,13 +58,3 @@ def _first_unused_id(spark: SparkSession, data_dir: str) -> int:
         if Folder(spark, table_path(data_dir, name)).names():
             highest += read_table(spark, data_dir, name).selectExpr("nvl(max(file_id), -1)").first()
     return max(highest) + 1
-
-
-def _add_once(spark: SparkSession, table: str, name: str, rows: Callable[[], DataFrame]) -> str:
-    """Writes a subfolder of a table under a hidden name and then reveals it."""
-    folder = Folder(spark, table)
-    if not folder.has(name):
-        draft = f"_{uuid.uuid4().hex}"
-        rows().write.parquet(f"{table}/{draft}")
-        folder.publish(draft, name)
-    return f"{table}/{name}"

@@ -1,20 +1,35 @@
-"""Writers of text and Parquet datasets. Each replaces the dataset that an earlier run wrote.
+"""Writers of text and Parquet datasets.
+
+A dataset is written under a hidden name and takes its place only when complete, so a failed run
+leaves the earlier one as it was. A dataset that is replaced is kept in ``_replaced`` beside it.
 
 A text dataset is a folder of UTF-8 part files with LF line ends. Where it has an order, reading
 the parts by their number gives the lines in that order.
 """
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from chartstats.sources.filesystem import escape_glob
+from chartstats.sources.filesystem import Folder, escape_glob
 
 
 def write_table(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Writes Parquet and returns the stored rows, so that using them repeats no work."""
-    _replacing_writer(rows, folders).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    spark = rows.sparkSession
+    _replace(spark, path, rows.write.format("parquet").partitionBy(*folders))
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def write_table_once(rows: DataFrame, path: str) -> None:
+    """Writes Parquet unless an earlier attempt has already completed ``path``."""
+    parent, name = _split(rows.sparkSession, path)
+    if not parent.has(name):
+        with parent.draft() as draft:
+            rows.write.parquet(parent.path_of(draft))
+            parent.rename(draft, name)
 
 
 def write_report(
@@ -27,20 +42,10 @@ def write_report(
 
 
 def write_arranged_text(
-    rows: DataFrame,
-    path: str,
-    order: Sequence[str],
-    folders: Sequence[str] = (),
-    keep_other_folders: bool = False,
+    rows: DataFrame, path: str, order: Sequence[str], folders: Sequence[str] = ()
 ) -> None:
-    """``write_report`` without its shuffle, for rows whose partitions follow ``order`` already.
-
-    With ``keep_other_folders``, only the subfolders that receive rows are replaced.
-    """
-    if order:
-        rows = rows.sortWithinPartitions(*folders, *order)
-    writer = _replacing_writer(rows.select(*folders, "line"), folders, keep_other_folders)
-    writer.text(path, lineSep="\n")
+    """``write_report`` without its shuffle, for rows whose partitions follow ``order`` already."""
+    _replace(rows.sparkSession, path, _text_writer(rows, order, folders))
 
 
 def write_shards(sharded: DataFrame, path: str, arranged: bool = False) -> None:
@@ -52,6 +57,16 @@ def write_shards(sharded: DataFrame, path: str, arranged: bool = False) -> None:
     write(sharded, path, order=["pos"], folders=["shard"])
 
 
+def extend_shards(arranged: DataFrame, path: str, piece: str) -> None:
+    """Adds arranged lines to their shards as ``shard=<n>/<piece>``, where that is not there yet."""
+    shards = Folder(arranged.sparkSession, path)
+    with shards.draft() as draft:
+        _text_writer(arranged, ["pos"], ["shard"]).save(shards.path_of(draft))
+        for shard in Folder(arranged.sparkSession, shards.path_of(draft)).names():
+            if not shards.has(f"{shard}/{piece}"):
+                shards.rename(f"{draft}/{shard}", f"{shard}/{piece}")
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The ``line`` of everything that ``write_report`` wrote."""
     return spark.read.schema("line STRING").text(escape_glob(path), lineSep="\n")
@@ -63,10 +78,23 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return lines if "shard" in lines.columns else lines.selectExpr("line", "int(NULL) AS shard")
 
 
-def _replacing_writer(
-    rows: DataFrame, folders: Sequence[str], keep_other_folders: bool = False
-) -> DataFrameWriter:
-    """States the overwrite mode itself, so that the session's default has no say."""
-    scope = "dynamic" if keep_other_folders else "static"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
+def _text_writer(rows: DataFrame, order: Sequence[str], folders: Sequence[str]) -> DataFrameWriter:
+    if order:
+        rows = rows.sortWithinPartitions(*folders, *order)
+    writer = rows.select(*folders, "line").write.format("text").option("lineSep", "\n")
     return writer.partitionBy(*folders)
+
+
+def _split(spark: SparkSession, path: str) -> tuple[Folder, str]:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return Folder(spark, parent + slash or "."), name
+
+
+def _replace(spark: SparkSession, path: str, writer: DataFrameWriter) -> None:
+    parent, name = _split(spark, path)
+    with parent.draft() as draft:
+        writer.save(parent.path_of(draft))
+        if parent.has(name):
+            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            parent.rename(name, f"_replaced/{name}-{stamp}")
+        parent.rename(draft, name)

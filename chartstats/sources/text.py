@@ -47,6 +47,11 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return files
 
 
+def literal_paths(uris: Sequence[str]) -> list[str]:
+    """Paths that name exactly the files that ``list_files`` found."""
+    return [escape_glob(unquote(uri)) for uri in uris]
+
+
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of text files as ``line``, in no particular order, once per mention of a file."""
     mentions = Counter(list_files(spark, paths))
@@ -117,7 +122,7 @@ def scan_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A value that changes when the order, names, sizes or times of the input files do."""
     files = list_files(spark, paths)
-    statuses = spark.read.format("binaryFile").load(_literal_paths(files))
+    statuses = spark.read.format("binaryFile").load(literal_paths(files))
     summary = statuses.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
     return hashlib.sha256(repr((files, summary[0])).encode()).hexdigest()
 
@@ -131,12 +136,8 @@ def _files_at(spark: SparkSession, path: str) -> list[str]:
         return []
 
 
-def _literal_paths(uris: Sequence[str]) -> list[str]:
-    return [escape_glob(unquote(uri)) for uri in uris]
-
-
 def _read_text(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    return spark.read.text(_literal_paths(uris), lineSep="\n", recursiveFileLookup=True)
+    return spark.read.text(literal_paths(uris), lineSep="\n", recursiveFileLookup=True)
 
 
 def _path_id(path: str) -> int:

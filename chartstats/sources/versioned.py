@@ -4,8 +4,10 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chartstats.sources.filesystem import Folder, Journal, escape_glob
+from chartstats.workspace import from_rows
 
 
 class VersionedTable:
@@ -93,6 +95,8 @@ class VersionedTable:
         return batch_id is not None and batch_id <= head["batch_id"]
 
     def _read(self, files: Sequence[str]) -> DataFrame:
+        if not files:
+            return from_rows(self._spark, [], self._schema)
         paths = [escape_glob(f"{self._path}/{name}") for name in files]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
@@ -108,7 +112,7 @@ class VersionedTable:
         folder = f"data/{uuid.uuid4().hex}"
         if self._cluster_by:
             rows = rows.hint("rebalance", self._cluster_by)
-        rows.to(self._read([]).schema).write.parquet(f"{self._path}/{folder}")
+        rows.to(StructType.fromDDL(self._schema)).write.parquet(f"{self._path}/{folder}")
         written = Folder(self._spark, f"{self._path}/{folder}").names()
         version = {
             "schema": self._schema,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from chartstats.sources.filesystem import Folder, escape_glob
-from chartstats.sources.sinks import write_table
+from chartstats.sources.sinks import write_table_once
+from chartstats.workspace import from_rows
 
 
 def for_each_batch(
@@ -22,12 +23,14 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Adds a batch to a Parquet table. A replay overwrites its own folder, so rows appear once."""
-    return write_table(rows, f"{path}/batch_id={batch_id}")
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Adds a batch to a Parquet table as a folder of its own, which a replay leaves alone."""
+    write_table_once(rows, f"{path}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows that ``append_batch`` has stored, with their ``batch_id``."""
-    paths = [escape_glob(path)] if Folder(spark, path).names() else []
-    return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(*paths)
+    schema = f"{schema}, batch_id BIGINT"
+    if not Folder(spark, path).names():
+        return from_rows(spark, [], schema)
+    return spark.read.schema(schema).parquet(escape_glob(path))

@@ -9,7 +9,7 @@ from chartstats.operators import aggregation, parsing
 from chartstats.operators.ordering import number_in_merged_order
 from chartstats.schema import MERGED_ORDER
 from chartstats.sources.filesystem import Journal
-from chartstats.sources.sinks import write_arranged_text
+from chartstats.sources.sinks import extend_shards
 from chartstats.sources.tables import read_table, stream_table
 from chartstats.sources.versioned import VersionedTable
 from chartstats.streaming.batches import append_batch, catch_up, for_each_batch, read_batches
@@ -135,13 +135,7 @@ def maintain_shards(
                 "line",
             )
         )
-        write_arranged_text(
-            placed.selectExpr("*", f"'{batch_id:010d}' AS batch"),
-            f"{output_dir}/shards",
-            order=["pos"],
-            folders=["shard", "batch"],
-            keep_other_folders=True,
-        )
+        extend_shards(placed, f"{output_dir}/shards", piece=f"batch={batch_id:010d}")
         append_batch(placed, f"{output_dir}/placements", batch_id)
 
     return for_each_batch(lines, output_dir, "shards", apply)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from chartstats.operators.sharding import assign_shards
 from chartstats.plans.archive.upkeep import shard_sorted_entries
@@ -89,6 +90,19 @@ def test_earlier_shards_are_replaced_unless_an_input_is_missing(spark, tmp_path,
     assert notes.exists()
 
 
+def test_a_write_that_fails_midway_leaves_the_earlier_shards(spark, tmp_path, out):
+    rows = spark.range(8).selectExpr("id AS pos", "1 AS shard", "string(id) AS line")
+    write_shards(rows.where("pos < 2"), out, arranged=True)
+    failing = rows.selectExpr("pos", "shard", "if(pos < 7, line, raise_error('stop')) AS line")
+    with pytest.raises(PySparkException):
+        write_shards(failing, out, arranged=True)
+    assert written_shards(out) == {1: ["0", "1"]}
+
+    write_shards(rows.where("pos = 5"), out, arranged=True)
+    assert written_shards(out) == {1: ["5"]}
+    assert text_lines(tmp_path / "_replaced") == ["0", "1"]
+
+
 def test_rows_in_any_partitioning_are_written_in_order(spark, out, as_if_large):
     rows = spark.range(103).selectExpr("id AS pos", "103L AS n_rows", "string(id) AS line")
     write_shards(assign_shards(rows.repartition(5), n_shards=2), out)
