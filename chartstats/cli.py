@@ -5,19 +5,26 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from chartstats.catalog import FILE_JOBS, TABLE_JOBS, Job
 from chartstats.plans.exports.profiles import RejectedInput
 from chartstats.session import start_session
 
+_ROWS_SHOWN = 20
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Runs the job that ``arguments`` name and returns the exit status."""
     options = vars(_parser().parse_args(arguments))
     job, save_result, n_shown = options.pop("job"), options.pop("save_result"), options.pop("show")
+    if n_shown is None:
+        # Printing computes the result again, which is wasted on one that has just been stored.
+        n_shown = 0 if save_result or options.get("output_dir") else _ROWS_SHOWN
     spark = start_session()
     try:
         result = job(spark, **options)
-    except (RejectedInput, FileNotFoundError) as error:
+    except (RejectedInput, FileNotFoundError, AnalysisException) as error:
         print(f"chartstats: {error}", file=sys.stderr)
         return 1
     if save_result:
@@ -70,4 +77,6 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         else:
             command.add_argument(flag, type=type(default), default=default, help=f"({default})")
     command.add_argument("--save-result", metavar="DIR", help="a new folder for the result's rows")
-    command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (20)")
+    command.add_argument(
+        "--show", type=int, metavar="N", help=f"rows to print ({_ROWS_SHOWN} if nothing is stored)"
+    )

@@ -44,10 +44,10 @@ def strip_quotes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def validate_numeric(rows: DataFrame, columns: Sequence[str], unquote: bool = False) -> DataFrame:
     """Adds ``<column>_ok``, or with ``unquote`` ``<column>_ok_unquoted``; neither is ever null."""
     flags = {f"{name}_ok_unquoted" if unquote else f"{name}_ok": name for name in columns}
-    judged = rows.selectExpr("*", *(f"{name} AS {flag}" for flag, name in flags.items()))
+    assessed = rows.selectExpr("*", *(f"{name} AS {flag}" for flag, name in flags.items()))
     if unquote:
-        judged = strip_quotes(judged, list(flags))
-    return compute_once(judged, {flag: is_number(flag) for flag in flags})
+        assessed = strip_quotes(assessed, list(flags))
+    return compute_once(assessed, {flag: is_number(flag) for flag in flags})
 
 
 def cast_measures(rows: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:

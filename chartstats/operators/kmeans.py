@@ -137,4 +137,6 @@ def _best_centres(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray
             centres, labels = means, relabelled
         return weights @ ((sample - centres[labels]) ** 2).sum(axis=1), centres
 
-    return min((run() for _ in range(_RESTARTS)), key=lambda result: result[0])[1]
+    # Few points have more poor local optima, and cost less per restart.
+    n_restarts = _RESTARTS * int(np.clip(_SAMPLE_SIZE // len(sample), 1, 10))
+    return min((run() for _ in range(n_restarts)), key=lambda result: result[0])[1]

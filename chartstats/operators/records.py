@@ -21,8 +21,9 @@ _BLOCK_BITS = 15
 
 # A balanced line of this length is presumed to be a whole record, and only its offset is shuffled
 # to check that. The figure decides how much text moves and never changes the result.
-_IS_LONG = "octet_length(line) >= 100"
-_PRESUMED_WHOLE = f"({_IS_LONG} AND toggles = 0)"
+_LONG_LINE_BYTES = 100
+_PRESUMED_WHOLE = "is_long AND toggles = 0"
+_TOGGLES = f"int({is_unbalanced('line')}) AS toggles"
 
 
 def read_records(lines: DataFrame) -> DataFrame:
@@ -84,8 +85,9 @@ def read_csv_records(lines: DataFrame) -> DataFrame:
 
 
 def _records_and_empty_lines(lines: DataFrame) -> DataFrame:
-    lines = lines.selectExpr(*MERGED_ORDER, "line", f"int({is_unbalanced('line')}) AS toggles")
-    whole = lines.where(_PRESUMED_WHOLE).drop("toggles")
+    is_long = f"octet_length(line) >= {_LONG_LINE_BYTES} AS is_long"
+    lines = lines.selectExpr(*MERGED_ORDER, "line", is_long)
+    whole = lines.selectExpr("*", _TOGGLES).where(_PRESUMED_WHOLE).drop("is_long", "toggles")
     exceptions = materialize(_exceptional_lines(lines), "count_if(line IS NULL) AS n_swallowed")
     alone = exceptions.rows.where("span_no IS NULL").select(*MERGED_ORDER, "line")
     spanning = exceptions.rows.where("span_no IS NOT NULL AND line IS NOT NULL")
@@ -108,23 +110,33 @@ def _exceptional_lines(lines: DataFrame) -> DataFrame:
     presumed whole, which takes a stray quote.
     """
     lines = lines.selectExpr("*", f"shiftright(byte_offset, {_BLOCK_BITS}) AS block")
-    blocks = materialize(lines.groupBy("file_id", "block").agg(*exprs("sum(toggles) AS toggles")))
+    block = ["file_id", "block"]
+    blocks = materialize(
+        lines.selectExpr(*block, _TOGGLES).groupBy(*block).agg(*exprs("sum(toggles) AS toggles"))
+    )
     touched = (
         running_totals(blocks, ["block"], ["toggles"], within=["file_id"])
         .where("toggles > 0 OR toggles_before % 2 = 1")
         .drop("toggles")
     )
+
+    def in_doubt(rows: DataFrame) -> DataFrame:
+        placed = rows.join(blocks.bounding(touched).broadcast_if_small(), block, "left")
+        return placed.where("toggles_before IS NOT NULL OR NOT is_long")
+
+    def without_long_text(rows: DataFrame) -> DataFrame:
+        text = f"if({_PRESUMED_WHOLE}, NULL, line) AS line"
+        return rows.selectExpr("*", _TOGGLES).selectExpr("* EXCEPT (line)", text)
+
+    # A broadcast join clears most lines before they are examined. A shuffle must not carry text.
+    if blocks.is_small:
+        doubtful = without_long_text(in_doubt(lines))
+    else:
+        doubtful = in_doubt(without_long_text(lines))
     earlier_toggles = """toggles_before - toggles + sum(toggles) OVER (
         PARTITION BY file_id, block ORDER BY byte_offset ROWS UNBOUNDED PRECEDING)"""
     return (
-        lines.selectExpr(
-            "* EXCEPT (line)",
-            f"{_IS_LONG} AS is_long",
-            f"if({_PRESUMED_WHOLE}, NULL, line) AS line",
-        )
-        .join(blocks.bounding(touched).broadcast_if_small(), ["file_id", "block"], "left")
-        .where("toggles_before IS NOT NULL OR NOT is_long")
-        .selectExpr("*", f"{earlier_toggles} AS earlier")
+        doubtful.selectExpr("*", f"{earlier_toggles} AS earlier")
         .selectExpr("*", "if(toggles = 1 OR earlier % 2 = 1, earlier div 2, NULL) AS span_no")
         .where("span_no IS NOT NULL OR NOT is_long")
         .selectExpr(*MERGED_ORDER, "line", "span_no", "span_no < toggles_total div 2 AS is_closed")

@@ -115,13 +115,13 @@ def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    judged = stack_measures(
+    assessed = stack_measures(
         country="country", observed="{m}", low_fence="{m}_low", high_fence="{m}_high"
     )
     return (
         join_lookup(entries, fences, ["country"])
         .where(" OR ".join(per_measure("{m} < {m}_low OR {m} > {m}_high")))
-        .selectExpr("entry_id", judged)
+        .selectExpr("entry_id", assessed)
         .where("observed < low_fence OR observed > high_fence")
         .distinct()
     )

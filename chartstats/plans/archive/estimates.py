@@ -71,12 +71,15 @@ def sampled_country_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sample_size: int = 1000
 ) -> DataFrame:
     """Previews the profile from a simple random sample per country, stored as ``sample``."""
-    entries = profiled(read_table(spark, data_dir, "chart_entries"))
-    sample = sample_per_group(
-        entries.select("entry_id", "country", *MEASURES), "country", "entry_id", sample_size
-    )
-    stored = write_table(sample, f"{output_folder(spark, output_dir)}/sample")
-    return stored.groupBy("country").agg(
+    entries = read_table(spark, data_dir, "chart_entries")
+    narrow = profiled(entries).select("entry_id", "country", *MEASURES)
+    drawn = materialize(sample_per_group(narrow, "country", "entry_id", sample_size))
+
+    # The other columns are fetched for the drawn entries only, once per time an entry was drawn.
+    whole_rows = join_lookup(entries, drawn, ["entry_id"], "semi").distinct()
+    sample = whole_rows.join(drawn.rows.select("entry_id"), "entry_id")
+    write_table(sample, f"{output_folder(spark, output_dir)}/sample")
+    return drawn.rows.groupBy("country").agg(
         *exprs("max(group_size) AS n", "count(*) AS n_sampled", *MEANS)
     )
 

@@ -86,7 +86,7 @@ def report_record_profile(
     If ``strict``, a rejected record raises ``RejectedInput`` before anything is written.
     """
     details = [*MERGED_ORDER, "n_lines", "reason", "bad_field", "record"]
-    profile = _profile_or_quarantine(judge_records(lines, positions), details, output_dir, strict)
+    profile = _profile_or_quarantine(assess_records(lines, positions), details, output_dir, strict)
     write_report(profile, f"{output_dir}/report", order=["country"])
     return sort_by_key(profile, "country")
 
@@ -103,12 +103,14 @@ def report_line_profile(
     written.
     """
     details = [*MERGED_ORDER, "reason", "bad_field", "line"]
-    profile = _profile_or_quarantine(judge_lines(lines, positions), details, output_dir, strict)
+    profile = _profile_or_quarantine(assess_lines(lines, positions), details, output_dir, strict)
     write_report(profile, f"{output_dir}/report")
     return profile
 
 
-def judge_records(lines: DataFrame, positions: Mapping[str, int] = PROFILE_POSITIONS) -> DataFrame:
+def assess_records(
+    lines: DataFrame, positions: Mapping[str, int] = PROFILE_POSITIONS
+) -> DataFrame:
     """The records that are not skipped, with their country, measures and any ``reason`` to reject.
 
     Headers and records without a country are skipped whatever their measures hold.
@@ -120,7 +122,7 @@ def judge_records(lines: DataFrame, positions: Mapping[str, int] = PROFILE_POSIT
     return explain_defects(cast_measures(kept, MEASURES), "record", positions)
 
 
-def judge_lines(lines: DataFrame, positions: Mapping[str, int] = PROFILE_POSITIONS) -> DataFrame:
+def assess_lines(lines: DataFrame, positions: Mapping[str, int] = PROFILE_POSITIONS) -> DataFrame:
     """The lines other than headers, with their country, measures and any ``reason`` to reject."""
     return explain_defects(measure_lines(drop_header_lines(lines), positions), "line", positions)
 
@@ -132,26 +134,26 @@ def profile_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, "export_lines")
 
-    def side(judged: DataFrame, name: str) -> DataFrame:
+    def side(assessed: DataFrame, name: str) -> DataFrame:
         return (
-            judged.where("reason IS NULL")
+            assessed.where("reason IS NULL")
             .groupBy("country")
             .agg(*exprs(f"count(*) AS n_{name}", *MEANS))
             .selectExpr("country", f"n_{name}", stack_measures(**{f"mean_{name}": "avg_{m}"}))
         )
 
     return (
-        side(judge_records(lines), "record")
-        .join(side(judge_lines(lines), "line"), ["country", "measure"], "full")
+        side(assess_records(lines), "record")
+        .join(side(assess_lines(lines), "line"), ["country", "measure"], "full")
         .fillna(0, ["n_record", "n_line"])
     )
 
 
 def _profile_or_quarantine(
-    judged: DataFrame, details: Sequence[str], output_dir: str, strict: bool
+    assessed: DataFrame, details: Sequence[str], output_dir: str, strict: bool
 ) -> DataFrame:
     profile, rejected = aggregate_and_set_aside(
-        judged, ["country"], MEANS, "reason IS NOT NULL", details
+        assessed, ["country"], MEANS, "reason IS NOT NULL", details
     )
     first = rejected.orderBy(*MERGED_ORDER).first() if strict else None
     if first is not None:

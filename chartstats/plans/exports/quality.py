@@ -9,7 +9,7 @@ from chartstats.functions.values import is_finite, to_number
 from chartstats.operators import cleaning, parsing
 from chartstats.operators.ordering import number_in_merged_order
 from chartstats.operators.records import classify_records
-from chartstats.plans.exports.profiles import judge_lines
+from chartstats.plans.exports.profiles import assess_lines
 from chartstats.schema import FIELD_POSITIONS, MEASURES, MERGED_ORDER
 from chartstats.sources.sinks import write_table
 from chartstats.sources.tables import read_table
@@ -42,7 +42,7 @@ def quarantine_bad_lines(
     """
     lines = read_table(spark, data_dir, "export_lines")
     details = ["byte_offset", "reason", "bad_field", "line"]
-    bad = materialize(judge_lines(lines).where("reason IS NOT NULL").select("file_id", *details))
+    bad = materialize(assess_lines(lines).where("reason IS NOT NULL").select("file_id", *details))
     places = number_in_merged_order(lines.select(*MERGED_ORDER), within=["file_id"])
     listed = places.join(bad.broadcast_if_small(), list(MERGED_ORDER)).selectExpr(
         "file_id", "pos + 1 AS line_no", *details

@@ -8,6 +8,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A job has dozens of stages. Keeping their generated classes keeps their compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Both otherwise spend time on descriptions of plans and call sites that nothing displays.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark drop a checkpoint of this run once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

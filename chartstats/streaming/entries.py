@@ -7,6 +7,7 @@ a batch rewrites only the files that hold its dates.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from chartstats.functions.sql import exprs, per_measure
 from chartstats.functions.values import utc_date
@@ -15,7 +16,7 @@ from chartstats.operators.entries import current_entries, profiled
 from chartstats.schema import MEASURES, SLOT, field_schema
 from chartstats.sources.tables import stream_table
 from chartstats.sources.versioned import VersionedTable
-from chartstats.streaming.batches import append_batch, catch_up, for_each_batch, read_batches
+from chartstats.streaming.batches import append_batch, catch_up, for_each_batch
 from chartstats.workspace import checkpoint, output_folder
 
 # An entry loaded more than this many days after its chart date is late.
@@ -52,14 +53,14 @@ def stream_daily_profile(
 def maintain_daily_profile(entries: DataFrame, output_dir: str) -> DataStreamWriter:
     """Upserts the days that a batch changes into ``daily_profile``.
 
-    Late entries go to ``late_entries``, and ``counted_entries`` remembers the ids seen so far.
+    Late entries go to ``late_entries``, and ``counted_entries`` remembers the ids seen so far. It
+    is written last, so that the replay of an unfinished batch finds the same entries new.
     """
-    counted_path = f"{output_dir}/counted_entries"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = read_batches(spark, counted_path, _COUNTED_SCHEMA).where(f"batch_id < {batch_id}")
-        unseen = checkpoint(_without(batch.distinct(), earlier))
+        counted = _by_date(spark, f"{output_dir}/counted_entries", _COUNTED_SCHEMA)
+        unseen = checkpoint(_without(batch.distinct(), counted))
         added = unseen.groupBy(*_DAY).agg(
             *exprs(
                 "count_if(NOT is_late) AS n",
@@ -76,7 +77,7 @@ def maintain_daily_profile(entries: DataFrame, output_dir: str) -> DataStreamWri
         _daily_table(spark, output_dir).rewrite(unseen.select("chart_date"), add_to, batch_id)
         late = unseen.where("is_late").drop("is_late")
         append_batch(late, f"{output_dir}/late_entries", batch_id)
-        append_batch(unseen.select("chart_date", "entry_id"), counted_path, batch_id)
+        counted.append(unseen, batch_id)
 
     used = (
         profiled(entries)
@@ -108,29 +109,33 @@ def maintain_current_entries(entries: DataFrame, output_dir: str) -> DataStreamW
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         def keep_newest(stored: DataFrame) -> DataFrame:
-            return current_entries(stored.unionByName(batch.selectExpr(*stored.columns)))
+            return current_entries(stored.unionByName(batch))
 
         table = _current_table(batch.sparkSession, output_dir)
         table.rewrite(batch.select("chart_date"), keep_newest, batch_id)
 
-    return for_each_batch(entries, output_dir, "current_slots", apply)
+    # Spark cannot prune columns through a batch, so the unused ones are dropped ahead of it.
+    needed = entries.select(StructType.fromDDL(_CURRENT_SCHEMA).names)
+    return for_each_batch(needed, output_dir, "current_slots", apply)
 
 
-def _without(batch: DataFrame, counted: DataFrame) -> DataFrame:
+def _without(batch: DataFrame, counted: VersionedTable) -> DataFrame:
     """Drops the entries counted before, reading only the ids within the batch's span of dates."""
-    if counted.isEmpty():
+    if not counted.exists():
         return batch
     bounds = [f"nvl({bound}(unix_date(chart_date)), 0)" for bound in ("min", "max")]
     first, last = batch.selectExpr(*bounds).first()
     in_span = f"chart_date BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
-    return batch.join(counted.where(in_span), "entry_id", "anti")
+    return batch.join(counted.read().where(in_span), "entry_id", "anti")
 
 
 def _daily_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    path = f"{output_dir}/daily_profile"
-    return VersionedTable(spark, path, _DAILY_SCHEMA, cluster_by="chart_date")
+    return _by_date(spark, f"{output_dir}/daily_profile", _DAILY_SCHEMA)
 
 
 def _current_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    path = f"{output_dir}/current_slots"
-    return VersionedTable(spark, path, _CURRENT_SCHEMA, cluster_by="chart_date")
+    return _by_date(spark, f"{output_dir}/current_slots", _CURRENT_SCHEMA)
+
+
+def _by_date(spark: SparkSession, path: str, schema: str) -> VersionedTable:
+    return VersionedTable(spark, path, schema, cluster_by="chart_date")

@@ -17,7 +17,7 @@ from chartstats.workspace import checkpoint, output_folder
 
 LINES_PER_SHARD = 100_000
 
-_PROFILE_SCHEMA = f"country STRING, {aggregation.SUM_COUNT_SCHEMA}, {aggregation.MEANS_SCHEMA}"
+_PROFILE_SCHEMA = f"country STRING, n BIGINT, {aggregation.MEANS_SCHEMA}"
 _HEALTH_SCHEMA = (
     "feed STRING, arrival_date DATE, n_good BIGINT, n_header BIGINT, n_bad BIGINT, bad_share DOUBLE"
 )
@@ -30,23 +30,18 @@ def stream_country_profile(
     """Keeps the profile of all good lines, per trimmed country, current as lines arrive."""
     output_dir = output_folder(spark, output_dir)
     catch_up(maintain_country_profile(stream_table(spark, data_dir, "export_lines"), output_dir))
-    return _profile_table(spark, output_dir).read().drop(*aggregation.SUM_COLUMNS)
+    return _profile_table(spark, output_dir).read()
 
 
 def maintain_country_profile(lines: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Adds each batch's counts and sums to the ``country_profile`` table.
+    """Publishes the running profile, whose state is one row per country, as ``country_profile``."""
 
-    The published table is also the job's state, so the two cannot drift apart.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table = _profile_table(batch.sparkSession, output_dir)
-        added = aggregation.group_sum_count(parsing.good_lines(batch), ["country"])
-        both = table.read().unionByName(added, allowMissingColumns=True)
-        merged = aggregation.merge_sum_count(both, ["country"])
-        table.overwrite(aggregation.means_from_sums(merged, keep_sums=True), batch_id)
+    def publish(current: DataFrame, _: int) -> None:
+        _profile_table(current.sparkSession, output_dir).overwrite(current)
 
-    return for_each_batch(lines, output_dir, "country_profile", apply)
+    totals = exprs("count(*) AS n", *aggregation.MEANS)
+    profile = parsing.good_lines(lines).groupBy("country").agg(*totals)
+    return for_each_batch(profile, output_dir, "country_profile", publish).outputMode("complete")
 
 
 def stream_feed_health(

@@ -14,10 +14,7 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Far from UTC, so that a job that relies on the session's zone fails.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }

@@ -24,13 +24,18 @@ def test_profile_of_files_and_its_exit_status(tmp_path, out, capsys):
     assert cli.main(["profile_files", *paths, "--output-dir", out, "--strict"]) == 1
     assert "not_numeric" in capsys.readouterr().err
 
-    assert cli.main(["profile_files", *paths, "--output-dir", out]) == 0
+    assert cli.main(["profile_files", *paths, "--output-dir", out, "--show", "5"]) == 0
     (line,) = text_lines(f"{out}/report")
     assert line in capsys.readouterr().out
 
 
+def test_a_missing_table_is_reported(tmp_path, capsys):
+    assert cli.main(["country_key_audit", "--data-dir", str(tmp_path)]) == 1
+    assert "chart_entries.parquet" in capsys.readouterr().err
+
+
 def test_options_reach_the_job(spark, odd_dir, out):
-    options = ["--data-dir", odd_dir, "--output-dir", out, "--n-shards", "3", "--show", "0"]
+    options = ["--data-dir", odd_dir, "--output-dir", out, "--n-shards", "3"]
     assert cli.main(["merge_and_shard", *options, "--save-result", f"{out}/rows"]) == 0
     assert sorted(written_shards(f"{out}/shards")) == [1, 2, 3]
     assert spark.read.parquet(f"{out}/rows").count() == len(text_lines(f"{out}/shards"))

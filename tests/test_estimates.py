@@ -46,7 +46,9 @@ def test_sample_is_drawn_from_each_country(spark, any_dir, out):
             allowed = 0.13 * own[name].std(ddof=0) * (len(own) > 1000) + 1e-6
             assert found.loc[country, f"avg_{name}"] == pytest.approx(own[name].mean(), abs=allowed)
 
-    drawn = spark.read.parquet(f"{out}/sample").toPandas().entry_id.value_counts()
+    sample = spark.read.parquet(f"{out}/sample").toPandas()
+    assert list(sample.columns) == list(rows.columns)
+    drawn = sample.entry_id.value_counts()
     assert drawn.sum() == found.n_sampled.sum()
     assert (drawn <= rows.entry_id.value_counts()[drawn.index]).all()
 

@@ -130,6 +130,11 @@ def test_every_copy_of_a_row_has_its_own_chance(spark):
     assert np.var(list(copies.values())) == pytest.approx(1.91, abs=0.5)
 
 
+def test_materialize_measures_each_row_once(skewed):
+    table = materialize(skewed.groupBy("key").count(), "sum(count) AS n_counted")
+    assert (table.n_rows, table.totals.n_counted) == (table.rows.count(), 4000)
+
+
 def test_size_check_counts_the_bytes_of_text(spark):
     with session_settings(spark, {workspace.SMALL_TABLE_SETTING: "1000"}):
         assert materialize(spark.range(10)).is_small

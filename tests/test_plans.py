@@ -14,8 +14,8 @@ from tests.helpers import session_settings
 LONGEST_COMPILED_METHOD = 8000
 
 PARSERS = {
-    "lines": profiles.judge_lines,
-    "records": profiles.judge_records,
+    "lines": profiles.assess_lines,
+    "records": profiles.assess_records,
     "typed records": loading.type_records,
     "slot changes": loading.slot_changes,
 }
@@ -74,6 +74,12 @@ def test_sharding_shuffles_the_text_once(lines, explain):
     assert len(re.findall(r"\) Exchange\nInput .*\bline#", plan)) == 1
 
 
+def test_ordinary_lines_reach_the_record_profile_without_a_shuffle(lines, explain, either_plan):
+    plan = explain(profiles.assess_records(lines))
+    assert plan.count("FileScan") == 1
+    assert "Exchange" not in plan.partition("FileScan")[0]
+
+
 def test_large_plans_broadcast_nothing_and_gather_only_subtotals(lines, explain, as_if_large):
     for frame in (concat_ordered(lines), loading.type_records(lines)):
         plan = explain(frame)

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 
 from chartstats.operators.aggregation import group_sum_count
 from chartstats.operators.parsing import good_lines
-from chartstats.plans.archive import profiles, upkeep
-from chartstats.plans.exports import loading, summaries
+from chartstats.plans.archive import profiles, tracks, upkeep
+from chartstats.plans.exports import loading, quality, summaries, uploads
+from chartstats.plans.shared_sql import CURRENT
 from chartstats.schema import MEASURES
 from chartstats.sources.filesystem import Journal
 from chartstats.sources.tables import read_table
@@ -17,7 +18,9 @@ from chartstats.sources.versioned import VersionedTable
 from tests.helpers import (
     HEADER,
     add_to_table,
+    assert_same_rows,
     csv_line,
+    duck,
     entry,
     export_lines,
     lines_frame,
@@ -151,6 +154,37 @@ def test_applying_exports_again_leaves_the_slots_as_they_are(spark, tmp_path, ou
     assert tuples(loading.slot_table(spark, out).read()) == tuples(merged.drop("action"))
 
 
+@pytest.mark.parametrize(
+    ("job", "dataset"),
+    [
+        (quality.quarantine_bad_lines, "quarantine"),
+        (tracks.track_measure_history, "track_history"),
+        (summaries.merge_sum_count, "merged_summary"),
+    ],
+)
+def test_a_second_run_stores_its_result_once(spark, odd_dir, out, job, dataset):
+    for _ in range(2):
+        result = job(spark, odd_dir, out)
+    stored = spark.read.parquet(f"{out}/{dataset}")
+    assert_same_rows(stored, result.select(stored.columns).toArrow())
+
+
+def test_compacted_archive_holds_every_current_row(spark, odd_dir, out):
+    upkeep.current_entries_profile(spark, odd_dir, out)
+    expected = duck(odd_dir, f"WITH {CURRENT} FROM current_rows")
+    assert_same_rows(spark.read.parquet(f"{out}/current_entries"), expected)
+
+
+def test_rejected_uploads_are_listed_with_the_reason(spark, tmp_path, out):
+    bodies = [None, "\r\n", '"open', " Country,duration,ENERGY,loudness\nIE,1,2,3", HEADER]
+    data_dir = write_tables(tmp_path / "data", upload_texts=list(enumerate(bodies)))
+    uploads.upload_profile_by_header(spark, data_dir, out)
+    rejected = spark.read.parquet(f"{out}/rejected_uploads")
+    reasons = ["no_body", "no_records", "unclosed_header", "missing_names"]
+    assert tuples(rejected, "upload_id", "reason") == list(enumerate(reasons))
+    assert rejected.where("upload_id = 3").first().missing_names == "speechiness,tempo"
+
+
 def test_filled_archive_changes_nothing_but_the_gaps(spark, odd_dir, out):
     fills = {row[:2]: row[2] for row in upkeep.fill_missing_measures(spark, odd_dir, out).collect()}
     expected = [
