@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from chartstats.functions.sql import exprs
 from chartstats.operators.joins import join_lookup
-from chartstats.workspace import checkpoint, materialize
+from chartstats.workspace import checkpoint, materialize, restart_from_table
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
             return links.selectExpr("high AS node", "low AS root")
 
         upward = join_lookup(links.withColumnRenamed("low", "node"), nodes, ["node"])
-        links = checkpoint(_small_star(checkpoint(_as_links(upward, "high", "lowest"))))
+        links = restart_from_table(_small_star(checkpoint(_as_links(upward, "high", "lowest"))))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

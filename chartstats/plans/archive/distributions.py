@@ -136,7 +136,7 @@ def sigma_clipped_profile(
     mean of those still kept, until a pass drops nothing. ``n_rounds`` counts the passes that did.
 
     The kept values always form an interval, so a pass reads the counted values and updates one row
-    per country and measure. Series that have settled are not read again.
+    per country and measure. A series that has settled takes no part in later passes.
     """
     entries = profiled(read_table(spark, data_dir, "chart_entries"))
     values = checkpoint(ranked_values(entries))

@@ -15,6 +15,7 @@ from chartstats.sources.tables import read_table
 from chartstats.workspace import output_folder
 
 _POSITION_COLUMNS = {name: f"{name}_position" for name in PROFILE_POSITIONS}
+_LARGE_UPLOAD_BYTES = 1024 * 1024
 
 
 def split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +35,7 @@ def upload_profile_by_header(
     rejected = uploads.where("reason IS NOT NULL").select("upload_id", "reason", "missing_names")
     write_table(rejected, f"{output_folder(spark, output_dir)}/rejected_uploads")
 
-    records = (
-        uploads.where("reason IS NULL")
-        .selectExpr("*", f"posexplode({split_records('body')}) AS (record_no, record)")
-        .where("record_no > 0")
-    )
+    records = _data_records(uploads.where("reason IS NULL"))
     fields = parsing.project_positions(parsing.split_fields(records, "record"), _POSITION_COLUMNS)
     numbers = cast_measures(trim_columns(fields, ["country"]), MEASURES)
     return (
@@ -73,3 +70,19 @@ def locate_fields(uploads: DataFrame) -> DataFrame:
         .selectExpr("*", f"concat_ws(',', {missing}) AS missing_names")
         .selectExpr("* EXCEPT (header, raw_fields, names)", f"{reason} AS reason")
     )
+
+
+def _data_records(uploads: DataFrame) -> DataFrame:
+    """The records after the header. Those of a large upload are dealt out over many tasks."""
+
+    def records_where(condition: str) -> DataFrame:
+        numbered = f"posexplode({split_records('body')}) AS (record_no, record)"
+        return (
+            uploads.where(condition)
+            .selectExpr("upload_id", *_POSITION_COLUMNS.values(), numbered)
+            .where("record_no > 0")
+        )
+
+    is_large = f"octet_length(body) > {_LARGE_UPLOAD_BYTES}"
+    spread = records_where(is_large).repartition("upload_id", "record_no")
+    return records_where(f"NOT {is_large}").union(spread)

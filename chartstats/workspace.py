@@ -48,6 +48,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def restart_from_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through Parquet, for loops that join a result with itself.
+
+    A checkpoint inherits the planner's size estimate, which a self-join squares. After a dozen
+    passes that number has millions of digits, and planning stalls on it.
+    """
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Materialized:
     """A checkpointed table together with its measured size."""

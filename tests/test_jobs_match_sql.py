@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from chartstats.catalog import TABLE_JOBS
+from chartstats.plans.exports import uploads
 from tests.helpers import assert_same_rows, duck
 
 
@@ -61,6 +62,11 @@ def test_plans_for_large_data(spark, odd_dir, as_if_large, name):
     check(spark, name, odd_dir)
 
 
+def test_large_uploads_count_like_small_ones(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(uploads, "_LARGE_UPLOAD_BYTES", 200)
+    check(spark, "upload_profile_by_header", odd_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(spark, empty_dir, name):
     title_lines = 5 if name == "format_key_values" else 0

@@ -69,10 +69,10 @@ def test_top_per_group(skewed):
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
-    chain = random.Random(0).sample(range(-50, 150), 200)
+    chain = random.Random(0).sample(range(-4850, 150), 5000)
     edges = [*zip(chain, chain[1:]), *((999, i) for i in range(900, 960)), (500, 500)]
     found = connected_components(from_rows(spark, edges, "a BIGINT, b BIGINT"), "a", "b")
-    expected = dict.fromkeys(range(-49, 150), -50) | dict.fromkeys([*range(901, 960), 999], 900)
+    expected = dict.fromkeys(range(-4849, 150), -4850) | dict.fromkeys([*range(901, 960), 999], 900)
     assert sorted(tuples(found)) == sorted(expected.items())
 
 

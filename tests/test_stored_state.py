@@ -176,6 +176,7 @@ def test_compacted_archive_holds_every_current_row(spark, odd_dir, out):
 
 
 def test_rejected_uploads_are_listed_with_the_reason(spark, tmp_path, out):
+    # Uploads made up for the test, all but the last broken on purpose.
     bodies = [None, "\r\n", '"open', " Country,duration,ENERGY,loudness\nIE,1,2,3", HEADER]
     data_dir = write_tables(tmp_path / "data", upload_texts=list(enumerate(bodies)))
     uploads.upload_profile_by_header(spark, data_dir, out)
