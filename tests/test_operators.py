@@ -160,3 +160,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     cluster.conf.get.return_value = "hdfs:///shared"
     assert workspace.output_folder(cluster).startswith("hdfs:///shared/")
     cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_a_local_session_gets_a_folder_of_its_own():
+    local = Mock()
+    local.sparkContext.master = "local[2]"
+    local.sparkContext.getCheckpointDir.return_value = None
+    local.conf.get.return_value = None
+    folder = workspace.shared_folder(local)
+    local.sparkContext.setCheckpointDir.assert_called_once_with(folder)

@@ -69,6 +69,14 @@ def test_lossless_shards_give_the_text_back(spark, out, either_plan, n_lines, n_
     assert all(len(shard) == n_lines // n_shards for shard in written[:-1])
 
 
+def test_ids_and_offsets_may_take_any_value(spark, tmp_path, out):
+    extremes = [-(2**63), -1, 0, 2**63 - 1]
+    rows = [(file_id, at, f"{file_id} {at}") for file_id in extremes for at in extremes]
+    data_dir = write_tables(tmp_path / "data", export_lines=rows[::-1])
+    shards.merge_and_shard(spark, data_dir, out)
+    assert text_lines(f"{out}/shards") == [line for *_, line in rows]
+
+
 def test_one_large_file_is_written_by_several_tasks(spark, out):
     lines = lines_frame(spark, {1: list(map(str, range(400)))}, step=200_000)
     shards.shard_lines(lines, out, n_shards=1, lossless=False)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chartstats.sources.landing import land_files
 from chartstats.sources.tables import stream_table
 from chartstats.sources.versioned import VersionedTable
 from chartstats.streaming import batches, entries, entries_sql, exports, exports_sql
@@ -14,6 +15,7 @@ from tests.helpers import (
     duck,
     export_lines,
     tuples,
+    write_files,
     write_tables,
     written_shards,
 )
@@ -74,6 +76,30 @@ def test_daily_profile(spark, run_with_restarts, data_dir, out):
     assert len(late) == len(set(late)) == sum(row.n_late for row in profile.collect()) > 0
 
 
+def test_daily_profile_stopped_between_its_tables(spark, data_dir, out, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    add_to_table(data_dir, "chart_entries", TABLES["chart_entries"][::2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(entries, "append_batch", stop)
+        entries.stream_daily_profile(spark, data_dir, out)
+
+    add_to_table(data_dir, "chart_entries", TABLES["chart_entries"])
+    profile = entries.stream_daily_profile(spark, data_dir, out)
+    assert_same_rows(profile, duck(data_dir, entries_sql.STREAM_DAILY_PROFILE_SQL))
+    n_late = sum(row.n_late for row in profile.collect())
+    assert spark.read.parquet(f"{out}/late_entries").count() == n_late
+
+
+def test_landed_files_flow_into_the_shards(spark, tmp_path, out):
+    data_dir = str(tmp_path / "landed")
+    for text in ("a\r\n\nb", "c\nd"):
+        land_files(spark, write_files(tmp_path, text), data_dir)
+        exports.stream_append_shards(spark, data_dir, out, lines_per_shard=4)
+    assert written_shards(f"{out}/shards") == {1: ["a\r", "", "b", "c"], 2: ["d"]}
+
+
 def test_current_entries(run_with_restarts, data_dir):
     current = run_with_restarts(entries.stream_current_entries, "chart_entries")
     assert_same_rows(current, duck(data_dir, entries_sql.STREAM_CURRENT_ENTRIES_SQL))
