@@ -1,7 +1,10 @@
 """The two country profiles, from text to report, on made-up songs whose means are exact."""
 
+import re
+
 import pytest
 
+from chartstats.plans.exports import steps, steps_sql
 from chartstats.plans.exports.profiles import (
     RejectedInput,
     profile_files,
@@ -9,7 +12,7 @@ from chartstats.plans.exports.profiles import (
     report_record_profile,
 )
 from chartstats.schema import MEASURES
-from tests.helpers import HEADER, csv_line, lines_frame, text_lines, tuples, write_files
+from tests.helpers import HEADER, csv_line, duck, lines_frame, text_lines, tuples, write_files
 
 SONGS = [
     ("US", 180000, 0.25, -8, 0.0625, 90),
@@ -114,3 +117,14 @@ def test_other_layouts(spark, out, report):
     positions = {name: i for i, name in enumerate([*reversed(MEASURES), "country"])}
     lines = lines_frame(spark, {1: [",".join(positions), "5,4,3,2,1,IE", "5,4,3,2,1"]})
     assert tuples(report(lines, out, positions=positions).drop("line")) == [("IE", 1, 2, 3, 4, 5)]
+
+
+def test_report_steps_write_lines_that_read_back_as_the_means(spark, odd_dir, out):
+    read_back = steps.write_report(spark, odd_dir, out)
+    written = text_lines(f"{out}/report")
+    assert sorted(row.line for row in read_back.collect()) == sorted(written)
+
+    expected = duck(odd_dir, steps_sql.SORT_BY_KEY_SQL).to_pylist()
+    for line, row in zip(written, expected, strict=True):
+        country, *means = re.split(r"\. \w+: ", line.removeprefix("Country: "))
+        assert [country, *map(float, means)] == pytest.approx(list(row.values()), nan_ok=True)
