@@ -9,7 +9,8 @@ from chartstats.workspace import Materialized, checkpoint
 
 # Any key outside the 1000 most frequent holds less than a thousandth of the rows.
 _HOT_KEYS = 1000
-_SALTS = 512
+_MAX_SALTS = 512
+_ROWS_PER_SALT = 200
 
 
 def join_lookup(
@@ -18,20 +19,28 @@ def join_lookup(
     """Joins ``rows`` (inner, left, semi or anti) to a table with few rows per key.
 
     A small lookup is broadcast. Otherwise the rows of the most frequent keys, and those with a
-    null key, keep the spread they have in the input, and the lookup rows of those keys are
-    replicated to meet them.
+    null key, keep the spread they have in the input. The lookup rows of those keys are replicated
+    to meet them, in proportion to each key's frequency.
     """
     keys = list(keys)
     if lookup.is_small:
         return rows.join(F.broadcast(lookup.rows), keys, how)
 
-    most_frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(_HOT_KEYS)
-    hot = F.broadcast(checkpoint(most_frequent.selectExpr(*keys, "true AS _is_hot")))
-    is_spread = " OR ".join(["_is_hot", *(f"{key} IS NULL" for key in keys)])
+    most_frequent = (
+        rows.groupBy(*keys)
+        .agg(F.expr(f"count(*) div {_ROWS_PER_SALT} AS _n_salts"))
+        .where("_n_salts > 1")
+        .orderBy(F.desc("_n_salts"))
+        .limit(_HOT_KEYS)
+    )
+    hot = F.broadcast(checkpoint(most_frequent))
+    n_salts = f"least(coalesce(_n_salts, 1), {_MAX_SALTS})"
+    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
     salted = rows.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (_is_hot)", f"if({is_spread}, spark_partition_id() % {_SALTS}, 0) AS _salt"
+        "* EXCEPT (_n_salts)",
+        f"spark_partition_id() % if({has_null}, {_MAX_SALTS}, {n_salts}) AS _salt",
     )
     replicated = lookup.rows.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (_is_hot)", f"explode(sequence(0, if(_is_hot, {_SALTS - 1}, 0))) AS _salt"
+        "* EXCEPT (_n_salts)", f"explode(sequence(0, {n_salts} - 1)) AS _salt"
     )
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
