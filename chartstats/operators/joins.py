@@ -10,7 +10,7 @@ from chartstats.workspace import Materialized, checkpoint
 # Any key outside the 1000 most frequent holds less than a thousandth of the rows.
 _HOT_KEYS = 1000
 _MAX_SALTS = 512
-_ROWS_PER_SALT = 200
+_ROWS_PER_SALT = 64
 
 
 def join_lookup(
@@ -18,17 +18,29 @@ def join_lookup(
 ) -> DataFrame:
     """Joins ``rows`` (inner, left, semi or anti) to a table with few rows per key.
 
-    A small lookup is broadcast. Otherwise the rows of the most frequent keys, and those with a
-    null key, keep the spread they have in the input. The lookup rows of those keys are replicated
-    to meet them, in proportion to each key's frequency.
+    A small lookup is broadcast, and any other is joined by ``join_salted``.
     """
-    keys = list(keys)
     if lookup.is_small:
-        return rows.join(F.broadcast(lookup.rows), keys, how)
+        return rows.join(F.broadcast(lookup.rows), list(keys), how)
+    return join_salted(rows, lookup.rows, keys, how)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join in which the most frequent keys of ``rows``, and null, keep their spread.
 
+    The lookup rows of those keys are replicated to meet them, in proportion to each key's
+    frequency. Passing the ``count`` of each key as ``counts`` saves a pass over the rows.
+    """
+    keys = list(keys)
     most_frequent = (
-        rows.groupBy(*keys)
-        .agg(F.expr(f"count(*) div {_ROWS_PER_SALT} AS _n_salts"))
+        (rows.groupBy(*keys).count() if counts is None else counts)
+        .selectExpr(*keys, f"count div {_ROWS_PER_SALT} AS _n_salts")
         .where("_n_salts > 1")
         .orderBy(F.desc("_n_salts"))
         .limit(_HOT_KEYS)
@@ -40,7 +52,7 @@ def join_lookup(
         "* EXCEPT (_n_salts)",
         f"spark_partition_id() % if({has_null}, {_MAX_SALTS}, {n_salts}) AS _salt",
     )
-    replicated = lookup.rows.join(hot, keys, "left").selectExpr(
+    replicated = lookup.join(hot, keys, "left").selectExpr(
         "* EXCEPT (_n_salts)", f"explode(sequence(0, {n_salts} - 1)) AS _salt"
     )
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")

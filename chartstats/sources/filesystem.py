@@ -57,6 +57,13 @@ class Folder:
         finally:
             self._system.delete(self._child(name), True)
 
+    def scratch(self) -> str:
+        """Makes a new subfolder that is discarded when the program ends, and returns its path."""
+        made = self._child(f"scratch-{uuid.uuid4().hex}")
+        self._system.mkdirs(made)
+        self._system.deleteOnExit(made)
+        return made.toString()
+
     def rename(self, old: str, new: str) -> None:
         """Renames a file or folder, but never onto an existing one."""
         target = self._child(new)

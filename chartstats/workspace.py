@@ -4,10 +4,13 @@ Everything goes to the shared folder named by ``spark.checkpoint.dir``, so losin
 loses a result.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -16,15 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from chartstats.sources.filesystem import Folder, escape_glob
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 # A table of at most this many bytes, uncompressed, may be broadcast or sorted by one task.
 SMALL_TABLE_SETTING = "spark.chartstats.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
+# What a row takes in the hash table of a broadcast, besides its values.
+_ROW_OVERHEAD_BYTES = 48
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without naming one."""
+    """The folder that all executors can reach. Only a local session may go without naming one.
+
+    It then gets a new temporary folder, which goes when the program ends.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or in_use
@@ -32,6 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="chartstats-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -48,15 +60,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keeps ``rows`` where they are computed, for several uses within the block.
+
+    Nothing is shuffled or left behind, and the rows of a lost executor are computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def restart_from_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but through Parquet, for loops that join a result with itself.
 
     A checkpoint inherits the planner's size estimate, which a self-join squares. After a dozen
-    passes that number has millions of digits, and planning stalls on it.
+    passes that number has millions of digits, and planning stalls on it. The table goes when the
+    program ends.
     """
-    path = output_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = Folder(spark, shared_folder(spark)).scratch()
+    rows.write.parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 @dataclass(frozen=True)
@@ -85,7 +111,11 @@ def materialize(rows: DataFrame, *totals: str) -> Materialized:
     stored = checkpoint(rows.observe(observation, *map(F.expr, metrics)))
     measured = observation.get
     limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    return Materialized(stored, measured["_n_rows"], measured["_n_bytes"] <= limit, Row(**measured))
+    is_small = measured["_n_bytes"] + _ROW_OVERHEAD_BYTES * measured["_n_rows"] <= limit
+    if is_small:
+        # A filter can leave thousands of nearly empty partitions, each costing its users a task.
+        stored = stored.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return Materialized(stored, measured["_n_rows"], is_small, Row(**measured))
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -107,6 +137,8 @@ def _size(value: str, data_type: T.DataType) -> str:
     """SQL for roughly the bytes that ``value`` takes in a row."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):
         return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
+        return f"8L + 8L * greatest(size({value}), 0)"
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
         return f"8L + coalesce(octet_length(to_json({value})), 0)"
     return "8L"
