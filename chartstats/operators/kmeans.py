@@ -1,53 +1,58 @@
-"""k-means clustering that needs few passes over the data.
+"""k-means clustering in which many restarts share each pass over the points.
 
-Lloyd's algorithm started at random takes dozens of passes and may settle far from the best split.
-Here the starting centres are the best of several restarts on an importance sample of fixed size
-(Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets", 2018), after which a pass or
-two over all points suffice.
+Lloyd's algorithm may settle far from the best split, so it is restarted. Every restart draws its
+centres from all points by k-means++ and is judged on all points. Only sums per cluster are
+collected.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from chartstats.functions.sql import double, exprs
-from chartstats.operators.sampling import uniform
-from chartstats.workspace import Materialized, materialize
+from chartstats.functions.sql import double, exprs, sums
+from chartstats.workspace import checkpoint
 
-_SAMPLE_SIZE = 4000
-_RESTARTS = 10
-_MAX_PASSES = 50
+# Tasks receive this module's functions with their work, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_RESTARTS = 32
 _SETTLED_SHARE = 0.01
 
 
-def kmeans(
-    points: DataFrame, columns: Sequence[str], k: int, sample_size: int = _SAMPLE_SIZE
-) -> tuple[DataFrame, np.ndarray]:
-    """Adds ``cluster_no`` and ``distance`` to centred points, and returns the centres too.
+def kmeans(points: DataFrame, columns: Sequence[str], k: int) -> tuple[DataFrame, np.ndarray]:
+    """Adds ``cluster_no`` and ``distance`` to points, and returns the centres too.
 
-    No cluster is empty, so there are fewer than ``k`` if there are fewer distinct points. A centre
-    is the exact mean of its members, and passes stop once at most 1% would still change cluster.
+    A cluster that empties gets a new centre, so there are fewer than ``k`` only if there are fewer
+    distinct points. A centre is the exact mean of its members. Passes go on until at most 1% of the
+    points would still change cluster in the cheapest restart.
     """
-    norm = _squared_distance(columns, np.zeros(len(columns)))
-    distinct = materialize(
-        points.groupBy(*columns).agg(*exprs("count(*) AS weight", f"count(*) * {norm} AS spread")),
-        "sum(weight) AS weight",
-        "sum(spread) AS spread",
-    )
-    if not distinct.n_rows:
-        centres = np.zeros((0, len(columns)))
-        return assign_clusters(points, columns, centres), centres
-
-    seeds = _best_centres(*_importance_sample(distinct, columns, max(sample_size, 30 * k)), k)
-    centres, _ = _lloyd_pass(distinct.rows, columns, seeds, seeds)
-    for _ in range(_MAX_PASSES):
-        following, n_moved = _lloyd_pass(distinct.rows, columns, centres, seeds)
-        if n_moved <= _SETTLED_SHARE * distinct.totals.weight or len(following) < len(centres):
+    axes = [f"x{axis}" for axis in range(len(columns))]
+    distinct = checkpoint(points.select(*columns).toDF(*axes).groupBy(*axes).count())
+    # An infinite centre is a vacancy: no point is nearest to it.
+    centres = earlier = np.full((_RESTARTS, k, len(columns)), np.inf)
+    are_means = np.zeros(_RESTARTS, bool)
+    for pass_no in count():
+        weights, totals, n_moved, costs, recruits = _one_pass(distinct, centres, earlier, pass_no)
+        is_vacant = (weights == 0) | np.isinf(centres[:, :, 0])
+        recruiting = is_vacant.any(axis=1) & np.isfinite(recruits[:, 0])
+        best = costs.argmin()
+        is_settled = n_moved[best] <= _SETTLED_SHARE * weights[best].sum()
+        if are_means[best] and is_settled and not recruiting[best]:
             break
-        seeds, centres = centres, following
-    labelled = points.selectExpr("*", f"{_nearest(columns, seeds)} AS cluster_no")
-    return _with_distance(labelled, columns, centres), centres
+        means = totals / weights[:, :, None].clip(1)
+        earlier, are_means = centres, ~recruiting
+        centres = np.where(are_means[:, None, None], means, centres)
+        centres[is_vacant] = np.inf
+        centres[recruiting, is_vacant[recruiting].argmax(axis=1)] = recruits[recruiting]
+
+    is_used = np.isfinite(centres[best, :, 0])
+    labelled = points.selectExpr("*", f"{_nearest(columns, earlier[best, is_used])} AS cluster_no")
+    return _with_distance(labelled, columns, centres[best, is_used]), centres[best, is_used]
 
 
 def assign_clusters(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> DataFrame:
@@ -75,68 +80,66 @@ def _with_distance(labelled: DataFrame, columns: Sequence[str], centres: np.ndar
     return labelled.selectExpr("*", f"{distance} AS distance")
 
 
-def _lloyd_pass(
-    points: DataFrame, columns: Sequence[str], centres: np.ndarray, previous: np.ndarray
-) -> tuple[np.ndarray, int]:
-    """The means of the points nearest to each centre, and how many had another centre before."""
-    means = ", ".join(f"sum(weight * {name}) / sum(weight)" for name in columns)
-    clusters = sorted(
-        points.selectExpr(
-            "*", f"{_nearest(columns, centres)} AS now", f"{_nearest(columns, previous)} AS earlier"
-        )
-        .groupBy("now")
-        .agg(*exprs(f"array({means}) AS centre", "sum(if(now = earlier, 0, weight)) AS n_moved"))
-        .collect()
-    )
-    return np.array([row.centre for row in clusters]), sum(row.n_moved for row in clusters)
-
-
-def _importance_sample(
-    distinct: Materialized, columns: Sequence[str], size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """About ``size`` weighted points that favour frequent ones and those far from the origin."""
-    totals = distinct.totals
-    importance = f"""(1 / {distinct.n_rows} + weight / {totals.weight}
-        + spread / {double(totals.spread or 1)}) / 3"""
-    sample = np.array(
-        sorted(
-            distinct.rows.selectExpr("*", f"least({size} * {importance}, 1) AS chance")
-            .where(f"{uniform(*columns)} < chance")
-            .selectExpr(*columns, "weight / chance")
-            .collect()
-        )
+def _one_pass(
+    distinct: DataFrame, centres: np.ndarray, earlier: np.ndarray, pass_no: int
+) -> tuple[np.ndarray, ...]:
+    """Assigns all points in every restart.
+
+    Returns by restart and cluster the weight and the coordinate sums. Then by restart: the weight
+    that had another cluster under the ``earlier`` centres, the cost, and a point drawn in
+    proportion to its cost, which is infinite if no point has any.
+    """
+    n_restarts, k, n_axes = centres.shape
+    axes = distinct.columns[:n_axes]
+    summed = ["weight", "n_moved", "cost", *axes]
+    drawn = ["waiting_time", *(f"drawn_{axis}" for axis in axes)]
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [
+                _assign_batch(batch, axes, now, before, pass_no * n_restarts + restart)
+                for restart, (now, before) in enumerate(zip(centres, earlier))
+            ]
+            yield pd.DataFrame(np.vstack(rows), columns=[*summed, *drawn]).reset_index()
+
+    found = (
+        distinct.selectExpr("*", f"xxhash64({', '.join(axes)}) AS hash")
+        .mapInPandas(assign, ", ".join(["index BIGINT", *(f"{n} DOUBLE" for n in summed + drawn)]))
+        .groupBy("index")
+        .agg(*exprs(*sums(summed), f"min(struct({', '.join(drawn)})) AS drawn"))
+        .select("index", *summed, "drawn.*")
     )
-    return sample[:, :-1], sample[:, -1]
-
-
-def _best_centres(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The cheapest result of several runs of weighted k-means++ on distinct points."""
-    if len(sample) <= k:
-        return sample
-    random = np.random.default_rng(0)
-
-    def labels_for(centres: np.ndarray) -> np.ndarray:
-        return ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
-
-    def run() -> tuple[float, np.ndarray]:
-        chosen, gaps = [], np.ones(len(sample))
-        for _ in range(k):
-            chosen.append(random.choice(sample, p=weights * gaps / (weights @ gaps)))
-            to_newest = ((sample - chosen[-1]) ** 2).sum(axis=1)
-            gaps = np.minimum(gaps, to_newest) if len(chosen) > 1 else to_newest
-        centres = np.array(chosen)
-        labels = labels_for(centres)
-        for _ in range(_MAX_PASSES):
-            members = (labels == np.arange(k)[:, None]) * weights
-            if not members.any(axis=1).all():
-                break
-            means = members @ sample / members.sum(axis=1, keepdims=True)
-            relabelled = labels_for(means)
-            if len(np.unique(relabelled)) < k or np.array_equal(means, centres):
-                break
-            centres, labels = means, relabelled
-        return weights @ ((sample - centres[labels]) ** 2).sum(axis=1), centres
-
-    # Few points have more poor local optima, and cost less per restart.
-    n_restarts = _RESTARTS * int(np.clip(_SAMPLE_SIZE // len(sample), 1, 10))
-    return min((run() for _ in range(n_restarts)), key=lambda result: result[0])[1]
+    table = np.zeros((n_restarts * k, len(summed) + len(drawn)))
+    table[:, len(summed) :] = np.inf
+    for index, *values in found.collect():
+        table[index] = values
+    figures, draws = np.split(table.reshape(n_restarts, k, -1), [len(summed)], axis=2)
+    recruits = draws[np.arange(n_restarts), draws[:, :, 0].argmin(axis=1), 1:]
+    n_moved, costs = figures[:, :, 1:3].sum(axis=1).T
+    return figures[:, :, 0], figures[:, :, 3:], n_moved, costs, recruits
+
+
+def _assign_batch(
+    batch: pd.DataFrame, axes: list[str], centres: np.ndarray, earlier: np.ndarray, seed: int
+) -> np.ndarray:
+    """One row per cluster: the sums of ``_one_pass``, then the batch's draw and its time."""
+    points, weights = batch[axes].to_numpy(), batch["count"].to_numpy(float)
+
+    def gaps_to(places: np.ndarray) -> np.ndarray:
+        return sum(np.subtract.outer(at, values) ** 2 for at, values in zip(places.T, points.T))
+
+    gaps = gaps_to(centres)
+    cluster = gaps.argmin(axis=0)
+    costs = weights * np.nan_to_num(gaps.min(axis=0), posinf=1)
+    moved = weights * (cluster != gaps_to(earlier).argmin(axis=0))
+    figures = [weights, moved, costs, *(weights * points.T)]
+
+    # Of exponential waiting times with the costs as rates, each is least in proportion to its rate.
+    factor = np.random.default_rng(seed).integers(2**64, dtype=np.uint64) | np.uint64(1)
+    chances = ((batch["hash"].to_numpy().view(np.uint64) * factor >> np.uint64(12)) + 0.5) / 2**52
+    draw = np.full(1 + len(axes), np.inf)
+    if costs.any():
+        first = (costs / -np.log(chances)).argmax()
+        draw = [-np.log(chances[first]) / costs[first], *points[first]]
+    by_cluster = [np.bincount(cluster, values, len(centres)) for values in figures]
+    return np.column_stack([*by_cluster, np.tile(draw, (len(centres), 1))])

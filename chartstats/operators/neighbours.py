@@ -24,7 +24,7 @@ from chartstats.workspace import Materialized, checkpoint, materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SAMPLE_PER_CELL = 32
-_MAX_SAMPLE = 1_000_000
+_SAMPLE_PER_TASK = 1_000_000
 _POINTS_PER_BOX = 128
 _POINTS_PER_TASK = 200_000
 
@@ -43,9 +43,7 @@ def nearest_neighbours(
             f"{key} AS id", "place = 1 AS is_query", *columns
         )
     )
-    rate = min(_SAMPLE_PER_CELL / points_per_cell, _MAX_SAMPLE / max(candidates.n_rows, 1))
-    sample = candidates.rows.where(f"{uniform('id')} < {double(rate)}").select(*columns).toArrow()
-    tree = KdTree.grow(sample.to_pandas().to_numpy(), _SAMPLE_PER_CELL)
+    tree = _grow_cells(candidates, list(columns), points_per_cell)
     nearest = materialize(_search_cells(candidates, list(columns), tree, k + 1))
     others = f"slice(filter(nearest, found -> found.id != {key}), 1, {k})"
     return (
@@ -55,6 +53,35 @@ def nearest_neighbours(
     )
 
 
+def _grow_cells(candidates: Materialized, columns: list[str], points_per_cell: int) -> "KdTree":
+    """Splits every cell in a task of its own, from ever denser samples, until none is crowded."""
+    context = candidates.rows.sparkSession.sparkContext
+    location = ", ".join(f"{name} DOUBLE" for name in columns)
+
+    def split(cell: pd.DataFrame) -> pd.DataFrame:
+        branch = KdTree.grow(cell[columns].to_numpy(), _SAMPLE_PER_CELL)
+        return pd.DataFrame([(cell["cell"].iloc[0], *branch)])
+
+    def add_cell(batches):
+        for batch in batches:
+            yield batch.assign(cell=KdTree(*nodes.value).locate(batch[columns].to_numpy()))
+
+    tree = KdTree.grow(np.zeros((0, len(columns))), _SAMPLE_PER_CELL)
+    rate, last_rate = 0, _SAMPLE_PER_CELL / points_per_cell
+    while rate < last_rate:
+        cell_size = _SAMPLE_PER_CELL / rate if rate else max(candidates.n_rows, 1)
+        rate, nodes = min(last_rate, _SAMPLE_PER_TASK / cell_size), context.broadcast(tuple(tree))
+        branches = (
+            candidates.rows.where(f"{uniform('id')} < {double(rate)}")
+            .select(*columns)
+            .mapInPandas(add_cell, f"{location}, cell BIGINT")
+            .groupBy("cell")
+            .applyInPandas(split, "cell LONG, a ARRAY<LONG>, c ARRAY<DOUBLE>, l ARRAY<LONG>")
+        )
+        tree = tree.graft({row[0]: KdTree(*map(np.array, row[1:])) for row in branches.collect()})
+    return tree
+
+
 def _search_cells(
     candidates: Materialized, columns: list[str], tree: "KdTree", k: int
 ) -> DataFrame:
@@ -139,6 +166,18 @@ class KdTree(NamedTuple):
             parts += [part[part[:, axis] < cut], part[part[:, axis] >= cut]]
         return cls(*map(np.array, zip(*nodes)))
 
+    def graft(self, branches: dict[int, "KdTree"]) -> "KdTree":
+        """This tree with some of its cells divided as the given trees divide them."""
+        parts, roots, n_nodes = [self], [], len(self.lower)
+        for _, (axes, cuts, lower) in sorted(branches.items()):
+            parts.append((axes, cuts, np.where(lower > 0, lower + n_nodes, 0)))
+            roots.append(n_nodes)
+            n_nodes += len(lower)
+        grown = KdTree(*map(np.concatenate, zip(*parts)))
+        for values in grown:
+            values[sorted(branches)] = values[roots]
+        return grown
+
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
         nodes = np.zeros(len(points), dtype=int)

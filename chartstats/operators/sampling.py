@@ -1,9 +1,18 @@
 """Random samples that depend on the rows alone, not on their order, partitioning or retries."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from chartstats.functions.sql import exprs
-from chartstats.operators.ordering import top_per_group
+from chartstats.operators.joins import join_lookup
+from chartstats.workspace import materialize
+
+# How many standard deviations more rows than needed are let through, so that a group rarely has
+# to be drawn again.
+_SPARE_DEVIATIONS = 5
 
 
 def uniform(*keys: str) -> str:
@@ -11,23 +20,27 @@ def uniform(*keys: str) -> str:
     return f"((shiftrightunsigned(xxhash64({', '.join(keys)}), 12) + 0.5D) / {2**52})"
 
 
-def sample_per_group(rows: DataFrame, group: str, row_id: str, size: int) -> DataFrame:
+def sample_per_group(rows: DataFrame, group: str, identity: Sequence[str], size: int) -> DataFrame:
     """``size`` rows of each group, drawn without replacement, or all rows of a smaller group.
 
-    Rows with the same ``row_id`` must be copies, and each copy has its own chance. ``group_size``
-    is added to every sampled row.
+    The columns of ``identity`` must tell all rows apart, copies too, and ``group`` must not be
+    null. ``group_size`` is added to every sampled row.
 
-    Each row gets an exponentially distributed priority and the lowest win. Of any number of copies
-    only the ``size`` lowest can matter, and those are generated directly: among n such priorities
-    the gap before the i-th lowest is itself exponential, with rate n - i + 1.
+    Each row draws a number and the lowest win. Given a group's size, the scan itself drops the rows
+    that draw too high to have a chance, so little more than the sample is shuffled. Should that
+    leave a group short, the bar is raised and the rows are read again.
     """
-    distinct = rows.groupBy(*rows.columns).agg(*exprs("count(*) AS n_copies"))
-    lowest = f"array(-ln({uniform(row_id)}) / n_copies)"
-    gap = f"-ln({uniform(row_id, 'i')}) / (n_copies - i + 1)"
-    n_needed = f"least(n_copies, {size})"
-    priorities = f"""if({n_needed} <= 1, {lowest}, aggregate(sequence(2, {n_needed}), {lowest},
-        (so_far, i) -> array_append(so_far, element_at(so_far, -1) + {gap})))"""
-    candidates = distinct.selectExpr(*rows.columns, f"explode({priorities}) AS priority")
-    sample = top_per_group(candidates, [group], ["priority", row_id], size, row_id)
-    sizes = rows.groupBy(group).agg(*exprs("count(*) AS group_size"))
-    return sample.join(sizes, group).selectExpr(*rows.columns, "group_size")
+    sizes = materialize(
+        rows.groupBy(group).agg(*exprs("count(*) AS group_size")).dropna(),
+        f"coalesce(sum(least(group_size, {size})), 0) AS n_wanted",
+    )
+    drawn = join_lookup(rows, sizes, [group]).withColumn("_draw", F.expr(uniform(*identity)))
+    place = F.row_number().over(Window.partitionBy(group).orderBy("_draw", *identity))
+    n_expected = max(1, size + _SPARE_DEVIATIONS * (math.sqrt(size) + 2))
+    while True:
+        hopeful = drawn.where(F.col("_draw") * F.col("group_size") < n_expected)
+        winners = hopeful.withColumn("_place", place).where(F.col("_place") <= size)
+        sample = materialize(winners.select(*rows.columns, "group_size"))
+        if sample.n_rows == sizes.totals.n_wanted:
+            return sample.rows
+        n_expected *= 2

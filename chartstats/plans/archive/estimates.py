@@ -72,14 +72,14 @@ def sampled_country_profile(
 ) -> DataFrame:
     """Previews the profile from a simple random sample per country, stored as ``sample``."""
     entries = read_table(spark, data_dir, "chart_entries")
-    narrow = profiled(entries).select("entry_id", "country", *MEASURES)
-    drawn = materialize(sample_per_group(narrow, "country", "entry_id", sample_size))
-
-    # The other columns are fetched for the drawn entries only, once per time an entry was drawn.
-    whole_rows = join_lookup(entries, drawn, ["entry_id"], "semi").distinct()
-    sample = whole_rows.join(drawn.rows.select("entry_id"), "entry_id")
-    write_table(sample, f"{output_folder(spark, output_dir)}/sample")
-    return drawn.rows.groupBy("country").agg(
+    # Where a row is stored tells the copies of an entry apart, so that each has its own chance.
+    part = "substring_index(_metadata.file_path, 'chart_entries.parquet', -1)"
+    copy = f"xxhash64({part}, _metadata.row_index) AS copy"
+    used = profiled(entries.selectExpr("*", copy, "country AS as_delivered"))
+    sample = sample_per_group(used, "country", ["entry_id", "copy"], sample_size)
+    whole_rows = sample.withColumn("country", sample.as_delivered).select(entries.columns)
+    write_table(whole_rows, f"{output_folder(spark, output_dir)}/sample")
+    return sample.groupBy("country").agg(
         *exprs("max(group_size) AS n", "count(*) AS n_sampled", *MEANS)
     )
 
@@ -89,8 +89,8 @@ def bootstrap_profile_error(
 ) -> DataFrame:
     """Standard errors and 95% intervals of each market's means, from resampling whole tracks.
 
-    A track repeats its measures on many rows, so resampling rows would understate the error. A
-    market with very many tracks is dealt into random blocks that are resampled side by side.
+    A track repeats its measures on many rows, so resampling rows would understate the error. Every
+    resample draws as many tracks as the market has, with replacement, from all of them.
     """
     entries = profiled(read_table(spark, data_dir, "chart_entries")).where("track_id IS NOT NULL")
     tracks = checkpoint(group_sum_count(entries, ["country", "track_id"]))
@@ -118,18 +118,31 @@ def bootstrap_profile_error(
 
 
 def _resample_blocks(blocks: DataFrame, n_resamples: int) -> DataFrame:
-    """The count and sums of each block in each resample of its tracks, drawn with replacement."""
+    """The count and sums that each block of a country's tracks contributes to each resample.
+
+    One multinomial per resample deals the draws to the blocks, and each block then makes its own.
+    Together that is a draw from all tracks, however they are divided.
+    """
     totals = ["n", *per_measure("sum_{m}")]
+    block = ["country", "block_seed"]
+
+    def deal(sizes: pd.DataFrame) -> pd.DataFrame:
+        sizes = sizes.sort_values("block_seed")
+        random, n_tracks = np.random.default_rng([1, *sizes["block_seed"]]), sizes["count"].sum()
+        n_draws = random.multinomial(n_tracks, sizes["count"] / n_tracks, n_resamples)
+        return sizes[block].assign(n_draws=list(n_draws.T))
 
-    def resample(key: tuple, tracks: pd.DataFrame) -> pd.DataFrame:
+    def resample(key: tuple, tracks: pd.DataFrame, dealt: pd.DataFrame) -> pd.DataFrame:
         country, seed = key
-        size = len(tracks)
-        draws = np.random.default_rng(seed).integers(size, size=(n_resamples, size))
+        random, size = np.random.default_rng(seed), len(tracks)
+        draws = (random.integers(size, size=n_draws) for n_draws in dealt["n_draws"].iloc[0])
         times_drawn = np.stack([np.bincount(drawn, minlength=size) for drawn in draws])
         sums = times_drawn @ tracks.sort_values("track_id")[totals].to_numpy(float)
         return pd.DataFrame(sums, columns=totals).assign(
             country=country, resample=np.arange(n_resamples)
         )
 
+    sizes = blocks.groupBy(*block).count().groupBy("country")
+    dealt = sizes.applyInPandas(deal, "country STRING, block_seed BIGINT, n_draws ARRAY<BIGINT>")
     schema = ", ".join(["country STRING", "resample INT", *(f"{name} DOUBLE" for name in totals)])
-    return blocks.groupBy("country", "block_seed").applyInPandas(resample, schema)
+    return blocks.groupBy(*block).cogroup(dealt.groupBy(*block)).applyInPandas(resample, schema)

@@ -11,9 +11,9 @@ from chartstats.functions.sql import exprs, per_measure
 from chartstats.operators.aggregation import group_means
 from chartstats.operators.cooccurrence import gram_matrix
 from chartstats.operators.entries import daily_means, in_markets, profiled
-from chartstats.schema import MAX_MARKETS, MEASURES
+from chartstats.schema import MEASURES
 from chartstats.sources.tables import read_table
-from chartstats.workspace import collect_at_most, from_rows, materialize
+from chartstats.workspace import from_rows, materialize
 
 # Distances that agree to this many decimals count as tied.
 _TIE_DECIMALS = 9
@@ -104,7 +104,8 @@ def _solve_levels(markets: list[Row], links: np.ndarray) -> np.ndarray:
 
 
 def _collect_markets(per_market: DataFrame) -> list[Row]:
-    return sorted(collect_at_most(per_market, MAX_MARKETS, "markets"))
+    """Rows that have been joined with ``markets``, which is what bounds their number."""
+    return sorted(per_market.collect())
 
 
 def _profile_distances(spark: SparkSession, data_dir: str) -> tuple[list[str], np.ndarray]:

@@ -10,10 +10,10 @@ from chartstats.operators.entries import profiled
 from chartstats.operators.joins import join_lookup
 from chartstats.operators.moments import MOMENTS, Moments
 from chartstats.plans.archive.timelines import daily_series
-from chartstats.schema import MAX_MARKETS, MEASURES
+from chartstats.schema import MEASURES
 from chartstats.sources.models import load_model, save_model
 from chartstats.sources.tables import read_table
-from chartstats.workspace import checkpoint, collect_at_most, materialize, output_folder
+from chartstats.workspace import checkpoint, materialize, output_folder
 
 _HELD_OUT_DAYS = 28
 _POPULARITY_MODEL = "popularity_model"
@@ -93,7 +93,7 @@ def chart_region_classifier(
     lists = _hold_out_newest(lists, "chart_date", "chart_date")
 
     per_region = lists.where("NOT held_out").groupBy("world_region").agg(*exprs(*MOMENTS))
-    classes = sorted(collect_at_most(per_region, MAX_MARKETS, "world regions"))
+    classes = sorted(per_region.collect())
     model = _fit_discriminants({row.world_region: Moments.from_row(row) for row in classes})
     save_model(spark, f"{output_dir}/{_REGION_MODEL}", model)
     return predict_region(lists, output_dir).select(

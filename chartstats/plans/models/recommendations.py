@@ -1,9 +1,12 @@
 """Suggests tracks for a country from where else they chart."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartstats.functions.sql import exprs
 from chartstats.operators.cooccurrence import gram_matrix
 from chartstats.operators.entries import in_countries
 from chartstats.operators.joins import join_lookup
@@ -15,6 +18,10 @@ from chartstats.workspace import materialize
 # a perfect predictor.
 _PRIOR_TRACKS = 20
 
+_CELLS_PER_BLOCK = 100_000
+_MAX_DENSE_ENTRIES = 4_000_000
+_SCORED_SCHEMA = "country STRING, track_id STRING, score DOUBLE, n_countries INT"
+
 
 def recommend_tracks_for_country(
     spark: SparkSession, data_dir: str, n_tracks: int = 10
@@ -37,32 +44,40 @@ def recommend(charted: DataFrame, n_tracks: int) -> DataFrame:
         .join(cells.rows.groupBy("voter").count(), "voter")
         .selectExpr("voter", "country", f"n_shared / (count + {_PRIOR_TRACKS}) AS vote")
     )
+    n_blocks = cells.n_rows // _CELLS_PER_BLOCK + 1
+    blocks = cells.rows.selectExpr(f"pmod(xxhash64(track_id), {n_blocks}) AS block", "*")
+    voters = blocks.selectExpr("block AS for_block", "voter AS name").distinct()
+    matrices = join_lookup(voters.withColumnRenamed("name", "voter"), votes, ["voter"])
     scored = (
-        join_lookup(_contenders(cells.rows, n_tracks), votes, ["voter"])
-        .groupBy("track_id", "country")
-        .agg(
-            *exprs(
-                "round(sum(vote), 9) AS score",
-                "int(count(*)) AS n_countries",
-                "any(voter = country) AS has_charted",
-            )
-        )
-        .where("NOT has_charted")
+        blocks.groupBy("block")
+        .cogroup(matrices.groupBy("for_block"))
+        .applyInPandas(_best_of_block(n_tracks), _SCORED_SCHEMA)
     )
     best = top_per_group(scored, ["country"], [F.desc("score"), "track_id"], n_tracks, "track_id")
     return best.select("country", "place", "track_id", "score", "n_countries")
 
 
-def _contenders(cells: DataFrame, n_tracks: int) -> DataFrame:
-    """The track and voter pairs of the tracks that can be among the best anywhere.
+def _best_of_block(n_tracks: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Multiplies a block of tracks by the matrix of its voters' votes, and keeps only the best."""
 
-    Tracks with the same voters score the same and ties go to the lower id, so only the first few
-    of them need scoring. Each track's rows stay in one task, which then also adds up its votes.
-    """
-    tracks = cells.groupBy("track_id").agg(*exprs("sort_array(collect_list(voter)) AS voters"))
-    n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        top_per_group(tracks, ["voters"], ["track_id"], n_tracks, "track_id")
-        .repartition(n_tasks, "track_id")
-        .selectExpr("track_id", "explode(voters) AS voter")
-    )
+    def best(cells: pd.DataFrame, votes: pd.DataFrame) -> pd.DataFrame:
+        votes = votes[votes["voter"].isin(cells["voter"])]
+        track_no, tracks = pd.factorize(cells["track_id"], sort=True)
+        country_no, countries = pd.factorize(votes["country"], sort=True)
+        voter_no, voters = pd.factorize(cells["voter"], sort=True)
+        if len(tracks) > 1 and max(len(tracks), len(voters)) * len(countries) > _MAX_DENSE_ENTRIES:
+            return pd.concat([best(cells[track_no % 2 == half], votes) for half in (0, 1)])
+        charted = np.zeros((len(tracks), len(voters)))
+        charted[track_no, voter_no] = 1
+        matrix = np.zeros((len(voters), len(countries)))
+        matrix[voters.get_indexer(votes["voter"]), country_no] = votes["vote"]
+        scores, n_voters = (charted @ matrix).round(9), charted @ (matrix > 0)
+        scores[n_voters == 0] = scores[track_no, countries.get_indexer(cells["voter"])] = -1
+
+        leaders = np.argsort(-scores, axis=0, kind="stable")[:n_tracks]
+        place, country = np.nonzero(np.take_along_axis(scores, leaders, axis=0) >= 0)
+        track = leaders[place, country]
+        found = countries[country], tracks[track], scores[track, country], n_voters[track, country]
+        return pd.DataFrame(dict(enumerate(found)))
+
+    return best

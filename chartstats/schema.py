@@ -42,9 +42,6 @@ SLOT = ("chart_code", "chart_date", "daily_rank")
 # Sorting lines by these columns gives the exports concatenated file after file.
 MERGED_ORDER = ("file_id", "byte_offset")
 
-# Two capital letters make 676 market codes, so a table per market stays well below this.
-MAX_MARKETS = 2048
-
 
 def field_schema(names: Iterable[str]) -> str:
     """DDL for the given export fields."""

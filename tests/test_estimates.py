@@ -5,7 +5,7 @@ import pytest
 
 from chartstats.plans.archive import estimates
 from chartstats.schema import MEASURES
-from tests.helpers import archive, tuples
+from tests.helpers import archive, entry, tuples, write_tables
 
 
 def test_quantiles_are_close_in_rank(spark, any_dir):
@@ -78,3 +78,11 @@ def test_bootstrap_repeats_itself_and_copes_with_one_track(spark, odd_dir):
     assert tuples(first) == tuples(second)
     for row in first.where("country = 'ZZ'").collect():
         assert row[2:] == pytest.approx((1, row.mean, 0, row.mean, row.mean), abs=1e-9)
+
+
+def test_bootstrap_draws_across_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(estimates, "_TRACKS_PER_BLOCK", 1)
+    rows = [entry(i, track_id=f"t{i}", tempo=float(i)) for i in range(60)]
+    data_dir = write_tables(tmp_path, chart_entries=rows, markets=[("IE", "Ireland", None)])
+    found = estimates.bootstrap_profile_error(spark, data_dir, 2000).where("measure = 'tempo'")
+    assert found.first().std_error == pytest.approx(np.std(range(60)) / 60**0.5, rel=0.06)

@@ -163,14 +163,14 @@ def test_sound_clusters(spark, any_dir, out):
     assert list(assigned.cluster_no[points.index]) == list(distances.argmin(axis=1))
 
 
-def test_kmeans_finds_tiny_far_clusters_from_a_small_sample(spark):
+def test_kmeans_finds_tiny_far_clusters(spark):
     rng = np.random.default_rng(0)
     truth = np.repeat(np.arange(5), [3000, 3000, 500, 3, 1])
     places = np.array([(0, 0), (12, 0), (0, 15), (300, 300), (-900, 0)])
     points = places[truth] + rng.normal(size=(len(truth), 2))
     rows = zip(truth, *(points - points.mean(axis=0)).T)
     table = from_rows(spark, rows, "truth BIGINT, x DOUBLE, y DOUBLE")
-    clustered, _ = kmeans(table, ["x", "y"], 5, sample_size=200)
+    clustered, _ = kmeans(table, ["x", "y"], 5)
     pairs = set(tuples(clustered, "truth", "cluster_no"))
     assert len(pairs) == len({cluster for _, cluster in pairs}) == 5
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartstats import workspace
-from chartstats.operators import cooccurrence
+from chartstats.operators import cooccurrence, neighbours, sampling
 from chartstats.operators.components import connected_components
 from chartstats.operators.joins import join_lookup
 from chartstats.operators.neighbours import nearest_neighbours
@@ -97,7 +97,8 @@ def test_gram_matrix_in_many_blocks(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(("n_points", "cell_size"), [(1, 64), (4, 64), (900, 64), (900, 5000)])
-def test_nearest_neighbours_are_exact(spark, n_points, cell_size):
+def test_nearest_neighbours_are_exact(spark, monkeypatch, n_points, cell_size):
+    monkeypatch.setattr(neighbours, "_SAMPLE_PER_TASK", 100)
     # A coarse grid gives many ties. A third of the points coincide, and one lies far out.
     points = np.random.default_rng(0).integers(0, 12, (n_points, 3)).astype(float)
     points[::3], points[-1] = 4, 1e6
@@ -113,17 +114,19 @@ def test_nearest_neighbours_are_exact(spark, n_points, cell_size):
     assert sorted(tuples(found)) == expected
 
 
-def test_every_copy_of_a_row_has_its_own_chance(spark):
+def test_every_copy_of_a_row_has_its_own_chance(spark, monkeypatch):
     # Each of 300 groups holds 30 copies of one row and 70 other rows.
     rows = spark.range(30_000).selectExpr(
-        "id div 100 AS key", "if(id % 100 < 30, -1 - id div 100, id) AS row_id"
+        "id div 100 AS key", "if(id % 100 < 30, -1 - id div 100, id) AS row_id", "id AS copy"
     )
-    sample = tuples(sample_per_group(rows, "key", "row_id", 10))
-    assert sample == tuples(sample_per_group(rows.repartition(7), "key", "row_id", 10))
+    sample = tuples(sample_per_group(rows, "key", ["row_id", "copy"], 10))
+    # With nothing to spare half the groups fall short, which must not change the draw.
+    monkeypatch.setattr(sampling, "_SPARE_DEVIATIONS", 0)
+    assert sample == tuples(sample_per_group(rows.repartition(7), "key", ["row_id", "copy"], 10))
     assert set(Counter(key for key, *_ in sample).values()) == {10}
 
     copies = defaultdict(int)
-    for key, row_id, _ in sample:
+    for key, row_id, *_ in sample:
         copies[key] += row_id < 0
     # The mean and variance of drawing 10 of 100 without replacement when 30 are marked.
     assert np.mean(list(copies.values())) == pytest.approx(3, abs=0.3)
