@@ -8,6 +8,7 @@ from chartstats.plans.archive import (
     comparisons,
     distributions,
     estimates,
+    publishing,
     timelines,
     tracks,
     upkeep,
@@ -15,11 +16,13 @@ from chartstats.plans.archive import (
 from chartstats.plans.archive import profiles as archive_profiles
 from chartstats.plans.exports import (
     chained,
+    encoding,
     loading,
     manifest,
     overlap,
     profiles,
     quality,
+    recovery,
     repair,
     shards,
     steps,
@@ -40,6 +43,15 @@ FILE_JOBS: list[Job] = [
     chained.shard_then_profile_files,
     loading.load_files,
     landing.land_files,
+    encoding.validate_files,
+    recovery.recover_files,
+]
+
+# Jobs whose result is a report, which the command line prints line by line.
+REPORTING_JOBS: list[Job] = [
+    profiles.profile_files,
+    profiles.country_profile,
+    profiles.country_profile_all_keys,
 ]
 
 # Jobs of (spark, data_dir, ...), which read the input tables.
@@ -91,6 +103,10 @@ TABLE_JOBS: dict[str, list[Job]] = {
         timelines.chart_coverage_gaps,
         tracks.track_measure_history,
     ],
+    "Publishing the archive": [
+        publishing.chart_movements,
+        publishing.export_archive_csv,
+    ],
     "Profiles of the archive": [
         archive_profiles.format_key_values,
         archive_profiles.profile_rollup,

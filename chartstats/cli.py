@@ -7,8 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 
-from chartstats.catalog import FILE_JOBS, TABLE_JOBS, Job
-from chartstats.plans.exports.profiles import RejectedInput
+from chartstats.catalog import FILE_JOBS, REPORTING_JOBS, TABLE_JOBS, Job
+from chartstats.errors import RejectedInput
 from chartstats.session import start_session
 
 _ROWS_SHOWN = 20
@@ -18,6 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Runs the job that ``arguments`` name and returns the exit status."""
     options = vars(_parser().parse_args(arguments))
     job, save_result, n_shown = options.pop("job"), options.pop("save_result"), options.pop("show")
+    prints_report = n_shown is None and job in REPORTING_JOBS
     if n_shown is None:
         # Printing computes the result again, which is wasted on one that has just been stored.
         n_shown = 0 if save_result or options.get("output_dir") else _ROWS_SHOWN
@@ -29,7 +30,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     if save_result:
         result.write.parquet(save_result)
-    if n_shown:
+    if prints_report:
+        for row in result.select("line").toLocalIterator():
+            print(row.line)
+    elif n_shown:
         result.show(n_shown, truncate=False)
     return 0
 

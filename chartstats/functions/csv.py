@@ -15,6 +15,7 @@ _BACKSLASH = r'\\[\\"]?+'
 _OPENED = rf'"[^"\\]*+(?:{_BACKSLASH}[^"\\]*+)*+'
 _FIELD = rf'[^,"\\]*+(?:(?:{_BACKSLASH}|{_OPENED}")[^,"\\]*+)*+'
 _RECORD = rf'(?:[^\n"\\]++|{_BACKSLASH}|{_OPENED}"?+)++'
+_WELL_QUOTED = rf'(?:"(?:[^"\\]++|{_BACKSLASH}|"")*+"|(?:[^,"\\]++|{_BACKSLASH})*+)'
 
 # Unwrapping takes one match per quote. The first needs a live quote at both ends of the field, and
 # each further one continues where the last ended, so any other field is left as it is.
@@ -36,6 +37,17 @@ def is_unbalanced(text: str) -> str:
         ELSE {has_odd_quotes(text)} END"""
 
 
+def is_well_quoted(text: str) -> str:
+    """Whether each field with live quotes is wrapped in two, with any others side by side."""
+    return rf"({text} RLIKE r'\A{_WELL_QUOTED}(?:,{_WELL_QUOTED})*+\z')"
+
+
+def quote_if_needed(value: str) -> str:
+    """``value`` as a field: wrapped, with its quotes doubled, if it holds one or a separator."""
+    wrapped = f"""concat('"', replace({value}, '"', '""'), '"')"""
+    return rf"""if({value} RLIKE r'[,"\r\n]', {wrapped}, {value})"""
+
+
 def split_at_commas(text: str) -> str:
     """The fields of ``text`` as written, with their quotes; see also ``ends_inside_quotes``."""
     piece = f"({_FIELD}(?=,)|(?s:.+)),?"

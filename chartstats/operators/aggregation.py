@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from chartstats.functions.sql import exprs, per_measure, sums
 from chartstats.schema import MEASURES
-from chartstats.workspace import checkpoint
 
 MEANS = per_measure("avg({m}) AS avg_{m}")
 MEANS_SCHEMA = ", ".join(per_measure("avg_{m} DOUBLE"))
@@ -57,23 +56,3 @@ def latest_per_key(
     return (
         rows.groupBy(*keys).agg(*exprs(latest, *also)).selectExpr("* EXCEPT (_latest)", "_latest.*")
     )
-
-
-def aggregate_and_set_aside(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregates: Sequence[str],
-    is_rejected: str,
-    details: Sequence[str],
-) -> tuple[DataFrame, DataFrame]:
-    """Returns the aggregates of the accepted rows and the ``details`` of the rejected ones.
-
-    Both come from a single pass, so costly parsing upstream is not repeated: each rejected row
-    forms a group of its own. ``details`` must therefore identify a row.
-    """
-    rejected = f"if({is_rejected}, struct({', '.join(details)}), NULL) AS _rejected"
-    groups = checkpoint(rows.groupBy(*keys, *exprs(rejected)).agg(*exprs(*aggregates)))
-    return (
-        groups.where("_rejected IS NULL").drop("_rejected"),
-        groups.where("_rejected IS NOT NULL").select("_rejected.*"),
-    )

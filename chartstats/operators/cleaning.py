@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartstats.functions.text import delete_quotes, is_word, trim
@@ -13,12 +13,15 @@ from chartstats.schema import MERGED_ORDER
 
 def drop_header_lines(lines: DataFrame) -> DataFrame:
     """Takes the very first line as the header and drops every line equal to it, padding aside."""
-    first = lines.orderBy(*MERGED_ORDER).limit(1).selectExpr(trim("line")).first()
-    if first is None:
-        return lines
-    header = F.lit(first[0])
+    first = lines.orderBy(*MERGED_ORDER).limit(1).select("line").first()
+    return lines if first is None else lines.where(~repeats_header(first[0]))
+
+
+def repeats_header(header: str) -> Column:
+    """Whether ``line`` equals ``header``, padding aside."""
+    trimmed = F.lit(header.strip("".join(map(chr, range(0x21)))))
     # The substring test is far cheaper than trimming and settles nearly every line.
-    return lines.where(~(F.contains("line", header) & (F.expr(trim("line")) == header)))
+    return F.contains("line", trimmed) & (F.expr(trim("line")) == trimmed)
 
 
 def drop_header_keys(rows: DataFrame, key: str, header_name: str = "country") -> DataFrame:

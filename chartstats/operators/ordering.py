@@ -13,6 +13,9 @@ _BLOCK_BITS = 22
 _ROWS_PER_OUTPUT_FILE = 1_000_000
 _TOP_SALTS = 64
 
+# Every task holds the bounds of all ranges, so past this many the ranges grow instead.
+_MAX_RANGES = 1 << 17
+
 
 def running_totals(
     table: Materialized, order: Sequence[str], weights: Sequence[str], within: Sequence[str] = ()
@@ -46,7 +49,7 @@ def number_in_merged_order(
     Adds ``pos`` (from 0), ``n_rows`` (the size of the group) and the columns of ``running_totals``
     for ``weights``. A first pass counts the rows in each block of each file, and each block is then
     numbered from its own start, so one huge file spreads over many tasks. Positions depend on the
-    data alone, which makes a retried task repeat them exactly.
+    data alone, which makes a retried task repeat them exactly. The rows are shuffled once.
 
     With ``arrange``, later rows of a group never lie in an earlier partition than the rows before
     them, which is what ``sinks.write_arranged_text`` needs to write them without another shuffle.
@@ -57,12 +60,21 @@ def number_in_merged_order(
     rows = rows.selectExpr("*", f"shiftright(byte_offset, {_BLOCK_BITS}) AS _block", "1L AS _row")
     blocks = materialize(rows.groupBy(*piece).agg(*exprs(*sums(summed))), "sum(_row) AS n_numbered")
     starts = running_totals(blocks, block_order, summed, within).drop(*summed)
-    rows = rows.join(blocks.bounding(starts).broadcast_if_small(), piece)
+    if blocks.is_small:
+        rows = rows.join(F.broadcast(starts), piece)
+    else:
+        # A join would cost a shuffle of its own, so each start travels with its block as a row.
+        rows = rows.unionByName(starts, allowMissingColumns=True)
     if arrange:
-        rows = _partition_blocks_in_order(rows, within, blocks.totals.n_numbered or 1)
-        piece = ["_part", *piece]
+        partition = _partition_by_starts if blocks.is_small else _partition_by_bounds
+        rows, piece = partition(rows, blocks, within), ["_part", *piece]
+    if not blocks.is_small:
+        so_far = f"OVER ({_partition_by(piece)} ORDER BY byte_offset ROWS UNBOUNDED PRECEDING)"
+        carried = [name for name in starts.columns if name not in piece]
+        rows = rows.withColumns({name: F.expr(f"first({name}) {so_far}") for name in carried})
     return (
         _continue_sums(rows, piece, ["byte_offset"], summed)
+        .where("_row = 1")
         .withColumnsRenamed({"_row_before": "pos", "_row_total": "n_rows"})
         .drop("_row", "_block", "_part")
     )
@@ -147,14 +159,38 @@ def _n_output_parts(rows: DataFrame, n_rows: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_OUTPUT_FILE)
 
 
-def _partition_blocks_in_order(rows: DataFrame, within: Sequence[str], n_rows: int) -> DataFrame:
+def _partition_by_starts(rows: DataFrame, blocks: Materialized, within: Sequence[str]) -> DataFrame:
     """Range-partitions blocks by their known starts, which needs no sampling pass.
 
     Each group begins at a partition picked by its hash, so small groups do not pile up in one.
     """
+    n_rows = blocks.totals.n_numbered or 1
     n_parts = _n_output_parts(rows, n_rows)
     part = f"_row_before div {n_rows // n_parts + 1}"
     if within:
         part += f" + pmod(xxhash64({', '.join(within)}), {n_parts})"
         n_parts *= 2
     return rows.selectExpr("*", f"int({part}) AS _part").repartitionById(n_parts, "_part")
+
+
+def _partition_by_bounds(rows: DataFrame, blocks: Materialized, within: Sequence[str]) -> DataFrame:
+    """Range-partitions rows that lack their block's start, by the first block of each range.
+
+    Each row finds its range by bisection, one projection per step.
+    """
+    n_rows = blocks.totals.n_numbered or 1
+    n_parts = min(_n_output_parts(rows, n_rows), _MAX_RANGES)
+    key = f"struct(xxhash64({', '.join(within) or 0}) AS group, file_id, _block) AS _key"
+    keyed = blocks.bounding(blocks.rows.selectExpr(key, "_row"))
+    bounds = checkpoint(
+        running_totals(keyed, ["_key"], ["_row"])
+        .groupBy(F.expr(f"_row_before div {n_rows // n_parts + 1}"))
+        .agg(*exprs("min(_key) AS bound"))
+        .selectExpr("sort_array(collect_list(bound))")
+    )
+    rows = rows.select("*", bounds.scalar().alias("_bounds"), *exprs(key, "0 AS _part"))
+    for step in reversed(range((n_parts - 1).bit_length())):
+        higher = f"_part + {1 << step}"
+        part = F.expr(f"if(_key >= get(_bounds, {higher}), {higher}, _part)")
+        rows = rows.withColumn("_part", part)
+    return rows.drop("_bounds", "_key").repartitionById(n_parts, "_part")

@@ -2,43 +2,166 @@
 
 Spark's own multi-line reader gives each file to a single task. Here a file of any size is read in
 parallel: every unbalanced line toggles the file between inside and outside quotes, so a running
-count of toggles tells each line which record it belongs to.
+count of toggles tells each line which record it belongs to. A *span* is the lines from a toggle
+that opens a quote to the one that closes it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from chartstats.functions.csv import is_unbalanced, raw_field_at, unquote, unquote_all
+from chartstats.functions.csv import (
+    is_unbalanced,
+    raw_field_at,
+    split_at_commas,
+    unquote,
+    unquote_all,
+)
 from chartstats.functions.sql import exprs
-from chartstats.functions.text import drop_final_cr, is_blank
+from chartstats.functions.text import delete_quotes, drop_final_cr, is_blank
 from chartstats.operators.columns import compute_once
-from chartstats.operators.ordering import number_in_merged_order, running_totals
+from chartstats.operators.joins import join_lookup
+from chartstats.operators.ordering import number_in_merged_order, running_totals, top_per_group
 from chartstats.operators.parsing import IS_HEADER, split_fields
 from chartstats.schema import FIELD_POSITIONS, MERGED_ORDER
-from chartstats.workspace import materialize
+from chartstats.workspace import checkpoint, materialize
 
-# Blocks of 32 KiB are small enough that most hold no toggle and need no further look.
+# Offsets are distinct within a file, so a block of 32 KiB holds at most that many lines.
 _BLOCK_BITS = 15
+_BLOCK = f"shiftright(byte_offset, {_BLOCK_BITS}) AS block"
 
 # A balanced line of this length is presumed to be a whole record, and only its offset is shuffled
 # to check that. The figure decides how much text moves and never changes the result.
 _LONG_LINE_BYTES = 100
-_PRESUMED_WHOLE = "is_long AND toggles = 0"
-_TOGGLES = f"int({is_unbalanced('line')}) AS toggles"
 
+# An outline of a span keeps this many of the lines that end a field, at each of its ends.
+_OUTLINE_LINES = 500
+
+_SPAN = ["file_id", "span_no"]
 
-def read_records(lines: DataFrame) -> DataFrame:
-    """The records of export lines: file_id, byte_offset, n_lines, is_closed and ``record``.
 
-    A record stands where its first line does. Its text is its lines, without their final CR,
+class Records:
+    """The records of export lines, located by one pass over the lines and read by a second.
+
+    A record has file_id, byte_offset, n_lines, is_closed, ``record`` and, if it spans lines, a
+    ``span_no``. It stands where its first line does. Its text is its lines, without their final CR,
     joined by LF. Empty lines between records are dropped. A record that is still inside quotes at
-    the end of its file is not closed: ``n_lines`` covers the rest of the file, and ``record`` is
-    the line that opened the quote.
+    the end of its file is not closed: ``n_lines`` covers the rest of the file, ``record`` is the
+    line that opened the quote, and ``lines_of`` gives them all.
     """
-    return _records_and_empty_lines(lines).where("record != ''")
 
+    def __init__(self, lines: DataFrame) -> None:
+        is_whole = f"octet_length(line) >= {_LONG_LINE_BYTES} AND toggles = 0 AS is_whole"
+        toggles = f"int({is_unbalanced('line')}) AS toggles"
+        lines = lines.selectExpr(*MERGED_ORDER, "line", _BLOCK, toggles).selectExpr("*", is_whole)
+        self._exceptions = materialize(
+            _exceptions(lines),
+            "min(if(line IS NULL, file_id, NULL)) AS first_hit",
+            "max(if(line IS NULL, file_id, NULL)) AS last_hit",
+            "coalesce(sum(if(span_no IS NOT NULL AND toggles = 0, n_lines, 0)), 0) AS n_inner",
+        )
+        columns = [*_SPAN, "byte_offset", "line", "toggles", "is_closed"]
+        self._whole = lines.where("is_whole")
+        self._spanning = self._exceptions.rows.dropna(subset=["span_no", "line"]).select(columns)
+
+        # It takes a stray quote for a span to swallow lines that were presumed whole.
+        totals = self._exceptions.totals
+        if totals.first_hit is not None:
+            runs = materialize(self._exceptions.rows.where("line IS NULL")).broadcast_if_small()
+            runs, whole = runs.alias("run"), self._whole.alias("whole")
+            (is_in_run,) = exprs(
+                """whole.file_id = run.file_id AND whole.block = run.block
+                AND whole.byte_offset BETWEEN run.byte_offset AND run.last_offset"""
+            )
+            swallowed = (
+                whole.where(f"file_id BETWEEN {totals.first_hit} AND {totals.last_hit}")
+                .join(runs, is_in_run)
+                .select("whole.*", "span_no", "is_closed")
+            )
+            self._spanning = checkpoint(self._spanning.union(swallowed.select(columns)))
+            self._whole = whole.join(runs, is_in_run, "left_anti")
+
+    def read(self) -> DataFrame:
+        """Every record with its whole text, which one task must be able to hold."""
+        return self._with_single_lines(_join_spans(self._spanning, is_gathered="true"))
+
+    def read_numbered(self) -> DataFrame:
+        """``read`` plus ``record_no`` (from 0) and ``line_no`` (from 1) within each file."""
+        records = self.read()
+        empty = self._exceptions.rows.where(r"span_no IS NULL AND line IN ('', '\r')")
+        pieces = records.selectExpr("*", "1 AS n_records").unionByName(
+            empty.selectExpr(*MERGED_ORDER, "n_lines", "0 AS n_records"), allowMissingColumns=True
+        )
+        return (
+            number_in_merged_order(pieces, within=["file_id"], weights=["n_records", "n_lines"])
+            .where("n_records = 1")
+            .selectExpr(
+                *records.columns, "n_records_before AS record_no", "n_lines_before + 1 AS line_no"
+            )
+        )
+
+    def read_outlines(
+        self, wanted_whole: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Like ``read`` for jobs that need no free text, and safe however far a span reaches.
+
+        Of a span of over 1000 lines, only what its typed fields depend on is gathered. At least its
+        first and last 500 fields keep their places, and whether and which number they spell.
+        ``wanted_whole`` is given those outlines, and may name the file_id, span_no and ``field_no``
+        of fields whose text must be complete too.
+        """
+        n_short = 2 * _OUTLINE_LINES
+        if self._exceptions.totals.n_inner <= n_short:
+            return self.read()
+        long = materialize(self._spanning.groupBy(*_SPAN).count().where(f"count > {n_short}"))
+        if not long.n_rows:
+            return self.read()
+        marked = checkpoint(_mark_outline(join_lookup(self._spanning, long, _SPAN, "semi")))
+        outlines = _join_spans(marked, "in_outline")
+        if wanted_whole:
+            field = [*_SPAN, "field_no"]
+            wanted = materialize(wanted_whole(outlines).selectExpr(*field, "true AS is_wanted"))
+            marked = join_lookup(marked, wanted, field, "left")
+            outlines = _join_spans(marked, "in_outline OR is_wanted")
+        others = _join_spans(join_lookup(self._spanning, long, _SPAN, "anti"), "true")
+        return self._with_single_lines(others.union(outlines))
 
-def classify_records(lines: DataFrame) -> DataFrame:
-    """``read_records`` plus a ``kind``: unclosed, header, blank or data.
+    def lines_of(self, records: DataFrame) -> DataFrame:
+        """Replaces ``record`` by a row for each of its lines, as ``line_offset`` and ``line``."""
+        others = [name for name in records.columns if name not in ("span_no", "record")]
+        spans = self._exceptions.bounding(records.where("span_no IS NOT NULL").drop("record"))
+        lines = self._spanning.selectExpr(
+            *_SPAN, "byte_offset AS line_offset", f"{drop_final_cr('line')} AS line"
+        )
+        return (
+            records.where("span_no IS NULL")
+            .selectExpr(*others, "byte_offset AS line_offset", "record AS line")
+            .union(join_lookup(lines, spans, _SPAN).select(*others, "line_offset", "line"))
+        )
+
+    def _with_single_lines(self, spans: DataFrame) -> DataFrame:
+        short = self._exceptions.rows.where("span_no IS NULL").select(*MERGED_ORDER, "line")
+        return (
+            self._whole.select(short.columns)
+            .union(short.where(r"line NOT IN ('', '\r')"))
+            .selectExpr(
+                *MERGED_ORDER,
+                "bigint(NULL) AS span_no",
+                "1L AS n_lines",
+                "true AS is_closed",
+                f"{drop_final_cr('line')} AS record",
+            )
+            .unionByName(spans)
+        )
+
+
+def read_records(lines: DataFrame) -> DataFrame:
+    """The records of export lines, as ``Records`` describes them."""
+    return Records(lines).read()
+
+
+def classify_records(records: DataFrame) -> DataFrame:
+    """Adds a ``kind`` to records: unclosed, header, blank or data.
 
     A header has the word "country" in the country's place. Data records need not be valid.
     """
@@ -47,34 +170,15 @@ def classify_records(lines: DataFrame) -> DataFrame:
         WHEN {IS_HEADER} THEN 'header'
         WHEN {is_blank('record')} THEN 'blank'
         ELSE 'data' END"""
-    keyed = (
-        read_records(lines)
-        .selectExpr("*", f"{raw_field_at('record', FIELD_POSITIONS['country'])} AS country")
-        .selectExpr("* EXCEPT (country)", f"{unquote('country')} AS country")
-    )
+    keyed = records.selectExpr(
+        "*", f"{raw_field_at('record', FIELD_POSITIONS['country'])} AS country"
+    ).selectExpr("* EXCEPT (country)", f"{unquote('country')} AS country")
     return compute_once(keyed, {"kind": kind}).drop("country")
 
 
-def read_numbered_records(lines: DataFrame) -> DataFrame:
-    """``read_records`` plus ``record_no`` (from 0) and ``line_no`` (from 1) within each file."""
-    pieces = _records_and_empty_lines(lines).selectExpr("*", "int(record != '') AS n_records")
-    return (
-        number_in_merged_order(pieces, within=["file_id"], weights=["n_records", "n_lines"])
-        .where("n_records = 1")
-        .selectExpr(
-            *MERGED_ORDER,
-            "n_records_before AS record_no",
-            "n_lines_before + 1 AS line_no",
-            "n_lines",
-            "is_closed",
-            "record",
-        )
-    )
-
-
 def read_csv_records(lines: DataFrame) -> DataFrame:
     """Numbered records with the values of all their ``fields``, which are null if not closed."""
-    return split_fields(read_numbered_records(lines), "record").selectExpr(
+    return split_fields(Records(lines).read_numbered(), "record").selectExpr(
         "file_id",
         "record_no",
         "line_no",
@@ -84,77 +188,75 @@ def read_csv_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records_and_empty_lines(lines: DataFrame) -> DataFrame:
-    is_long = f"octet_length(line) >= {_LONG_LINE_BYTES} AS is_long"
-    lines = lines.selectExpr(*MERGED_ORDER, "line", is_long)
-    whole = lines.selectExpr("*", _TOGGLES).where(_PRESUMED_WHOLE).drop("is_long", "toggles")
-    exceptions = materialize(_exceptional_lines(lines), "count_if(line IS NULL) AS n_swallowed")
-    alone = exceptions.rows.where("span_no IS NULL").select(*MERGED_ORDER, "line")
-    spanning = exceptions.rows.where("span_no IS NOT NULL AND line IS NOT NULL")
-    if exceptions.totals.n_swallowed:
-        swallowed = materialize(exceptions.rows.where("line IS NULL").drop("line"))
-        places = swallowed.broadcast_if_small()
-        spanning = spanning.unionByName(whole.join(places, list(MERGED_ORDER)))
-        whole = whole.join(places, list(MERGED_ORDER), "left_anti")
-
-    single_line = whole.unionByName(alone).selectExpr(
-        *MERGED_ORDER, "1L AS n_lines", "true AS is_closed", f"{drop_final_cr('line')} AS record"
+def _exceptions(lines: DataFrame) -> DataFrame:
+    """The lines that are not presumed whole, and the runs of the others that lie inside spans.
+
+    ``span_no`` is null outside spans. A run reaches to ``last_offset`` and has no ``line``.
+    """
+    lone = "struct(byte_offset, byte_offset AS last_offset, 1 AS n_lines, toggles, line)"
+    blocks = lines.selectExpr(
+        "file_id",
+        "block",
+        "if(is_whole, byte_offset, NULL) AS whole",
+        f"if(is_whole, NULL, {lone}) AS lone",
+    ).groupBy("file_id", "block")
+    between_toggles = """transform(sequence(0, size(cuts)), i -> filter(whole, at ->
+        coalesce(at > get(cuts, i - 1), true) AND coalesce(at < get(cuts, i), true)))"""
+    runs = f"""transform(filter({between_toggles}, run -> size(run) > 0), run -> struct(
+        array_min(run) AS byte_offset, array_max(run) AS last_offset, size(run) AS n_lines,
+        0 AS toggles, string(NULL) AS line))"""
+    pieces = materialize(
+        blocks.agg(*exprs("collect_list(whole) AS whole", "collect_list(lone) AS lone"))
+        .selectExpr("*", "sort_array(filter(lone, it -> it.toggles = 1).byte_offset) AS cuts")
+        .selectExpr("file_id", "block", f"inline(concat(lone, {runs}))")
+    )
+    span_no = "if(toggles = 1 OR toggles_before % 2 = 1, toggles_before div 2, NULL) AS span_no"
+    return (
+        running_totals(pieces, ["byte_offset"], ["toggles"], within=["file_id"])
+        .selectExpr("*", span_no)
+        .where("span_no IS NOT NULL OR line IS NOT NULL")
+        .selectExpr(*pieces.rows.columns, "span_no", "span_no < toggles_total div 2 AS is_closed")
     )
-    return single_line.unionByName(_join_spans(spanning))
 
 
-def _exceptional_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are short, or that belong to a span from one toggle to the next.
+def _mark_outline(spanning: DataFrame) -> DataFrame:
+    """Adds the ``field_no`` in which each line of a span begins, and whether it is ``in_outline``.
 
-    ``span_no`` is null outside spans. ``line`` is null where a span swallowed a line that was
-    presumed whole, which takes a stray quote.
+    A field with two filled lines is no number, and blank lines only pad one. So two lines of each
+    kind can stand for all those that lie wholly within a field.
     """
-    lines = lines.selectExpr("*", f"shiftright(byte_offset, {_BLOCK_BITS}) AS block")
-    block = ["file_id", "block"]
-    blocks = materialize(
-        lines.selectExpr(*block, _TOGGLES).groupBy(*block).agg(*exprs("sum(toggles) AS toggles"))
-    )
-    touched = (
-        running_totals(blocks, ["block"], ["toggles"], within=["file_id"])
-        .where("toggles > 0 OR toggles_before % 2 = 1")
-        .drop("toggles")
+    bounds = spanning.groupBy(*_SPAN).agg(*exprs("min(byte_offset) AS opened_at"))
+    closed_alone = r"""concat(if(byte_offset = opened_at, '', '"\n'), line,
+        if(byte_offset = opened_at OR toggles = 0, '\n"', ''))"""
+    counted = compute_once(
+        join_lookup(spanning, materialize(bounds), _SPAN), {"alone": closed_alone}
+    ).selectExpr("* EXCEPT (alone)", f"size({split_at_commas('alone')}) - 1 AS commas")
+    counted = checkpoint(counted.selectExpr("*", "int(commas > 0) AS breaks"))
+    kind = f"int({is_blank('line')}) + int({is_blank(delete_quotes('line'))}) AS kind"
+    is_near = f"least(breaks_before, breaks_total - breaks_before) <= {_OUTLINE_LINES} AS is_near"
+    numbered = number_in_merged_order(counted, _SPAN, ["commas", "breaks"]).selectExpr(
+        *spanning.columns, "commas_before AS field_no", "breaks", kind, is_near
     )
-
-    def in_doubt(rows: DataFrame) -> DataFrame:
-        placed = rows.join(blocks.bounding(touched).broadcast_if_small(), block, "left")
-        return placed.where("toggles_before IS NOT NULL OR NOT is_long")
-
-    def without_long_text(rows: DataFrame) -> DataFrame:
-        text = f"if({_PRESUMED_WHOLE}, NULL, line) AS line"
-        return rows.selectExpr("*", _TOGGLES).selectExpr("* EXCEPT (line)", text)
-
-    # A broadcast join clears most lines before they are examined. A shuffle must not carry text.
-    if blocks.is_small:
-        doubtful = without_long_text(in_doubt(lines))
-    else:
-        doubtful = in_doubt(without_long_text(lines))
-    earlier_toggles = """toggles_before - toggles + sum(toggles) OVER (
-        PARTITION BY file_id, block ORDER BY byte_offset ROWS UNBOUNDED PRECEDING)"""
-    return (
-        doubtful.selectExpr("*", f"{earlier_toggles} AS earlier")
-        .selectExpr("*", "if(toggles = 1 OR earlier % 2 = 1, earlier div 2, NULL) AS span_no")
-        .where("span_no IS NOT NULL OR NOT is_long")
-        .selectExpr(*MERGED_ORDER, "line", "span_no", "span_no < toggles_total div 2 AS is_closed")
+    inner = numbered.where("is_near AND breaks = 0 AND toggles = 0")
+    standing_in = top_per_group(inner, [*_SPAN, "field_no", "kind"], MERGED_ORDER, 2, "byte_offset")
+    chosen = materialize(standing_in.select(*MERGED_ORDER, "place"))
+    return numbered.join(chosen.broadcast_if_small(), list(MERGED_ORDER), "left").selectExpr(
+        *spanning.columns, "field_no", "is_near AND (breaks = 1 OR place IS NOT NULL) AS in_outline"
     )
 
 
-def _join_spans(spanning: DataFrame) -> DataFrame:
-    """One record per span. The tail of an unclosed span is counted but never gathered."""
-    is_gathered = f"is_closed OR {is_unbalanced('line')}"
-    piece = f"if({is_gathered}, struct(byte_offset, {drop_final_cr('line')} AS text), NULL)"
+def _join_spans(spanning: DataFrame, is_gathered: str) -> DataFrame:
+    """One record per span, from its toggles and, if closed, the lines where ``is_gathered``."""
+    text = f"struct(byte_offset, {drop_final_cr('line')} AS text)"
+    piece = f"if(toggles = 1 OR is_closed AND ({is_gathered}), {text}, NULL) AS piece"
     return (
-        spanning.groupBy("file_id", "span_no", "is_closed")
+        spanning.selectExpr(*_SPAN, "is_closed", "byte_offset", piece)
+        .groupBy(*_SPAN, "is_closed")
         .agg(
             *exprs(
                 "min(byte_offset) AS byte_offset",
                 "count(*) AS n_lines",
-                rf"array_join(sort_array(collect_list({piece})).text, '\n') AS record",
+                r"array_join(sort_array(collect_list(piece)).text, '\n') AS record",
             )
         )
-        .drop("span_no")
     )

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from chartstats.operators import aggregation
 from chartstats.operators.parsing import good_lines
 from chartstats.operators.sharding import DEFAULT_SHARDS
-from chartstats.plans.exports.shards import shard_lines
+from chartstats.plans.exports.shards import cut_lines
 from chartstats.sources.filesystem import Journal, escape_glob
-from chartstats.sources.sinks import read_shards, write_table
+from chartstats.sources.sinks import write_shards, write_table
 from chartstats.sources.tables import read_table, table_path
-from chartstats.sources.text import fingerprint, read_exports
+from chartstats.sources.text import TextFiles, fingerprint, in_order, read_shards
 from chartstats.workspace import output_folder
 
 
@@ -40,8 +40,8 @@ def shard_then_profile_files(
     spark: SparkSession, paths: Sequence[str], output_dir: str, n_shards: int = DEFAULT_SHARDS
 ) -> DataFrame:
     """Shards text files and profiles the shards, skipping stages finished for the same input."""
-    inputs = fingerprint(spark, paths)
-    return _run_stages(spark, lambda: read_exports(spark, paths), inputs, output_dir, n_shards)
+    files, inputs = TextFiles.at(spark, paths), fingerprint(spark, paths)
+    return _run_stages(spark, lambda: in_order(files), inputs, output_dir, n_shards)
 
 
 def _run_stages(
@@ -52,7 +52,7 @@ def _run_stages(
     n_shards: int,
 ) -> DataFrame:
     stages = [
-        lambda: shard_lines(read_lines(), output_dir, n_shards, lossless=True),
+        lambda: shard_lines(read_lines(), output_dir, n_shards),
         lambda: summarise_shards(spark, output_dir),
         lambda: combine_summaries(spark, output_dir),
     ]
@@ -68,9 +68,14 @@ def _run_stages(
     return spark.read.parquet(escape_glob(f"{output_dir}/profiles"))
 
 
+def shard_lines(lines: DataFrame, output_dir: str, n_shards: int) -> None:
+    """Writes the merged lines as shards that lose nothing."""
+    write_shards(cut_lines(lines, n_shards, lossless=True), f"{output_dir}/shards", arranged=True)
+
+
 def summarise_shards(spark: SparkSession, output_dir: str) -> None:
     """Counts and sums the good lines of each written shard by country."""
-    lines = good_lines(read_shards(spark, f"{output_dir}/shards"))
+    lines = good_lines(read_shards(spark, f"{output_dir}/shards", exactly=False))
     summaries = aggregation.group_sum_count(lines, ["shard", "country"])
     write_table(summaries, f"{output_dir}/shard_summaries")
 

@@ -23,14 +23,14 @@ from chartstats.schema import (
     field_schema,
 )
 from chartstats.sources.tables import read_table
-from chartstats.sources.text import read_exports
+from chartstats.sources.text import TextFiles
 from chartstats.sources.versioned import VersionedTable
-from chartstats.workspace import checkpoint, materialize, output_folder
+from chartstats.workspace import checkpoint, held, materialize, output_folder
 
 _CHART_SCHEMA = f"file_id BIGINT, record_no BIGINT, {field_schema(FIELD_TYPES)}"
 _REJECTED_SCHEMA = (
     "file_id BIGINT, record_no BIGINT, line_no BIGINT, n_lines BIGINT, "
-    "reason STRING, bad_field INT, record STRING"
+    "reason STRING, bad_field INT, line_offset BIGINT, line STRING"
 )
 _SLOT_VALUES = ("track_id", "country", "plays", *MEASURES)
 
@@ -49,18 +49,19 @@ def load_chart_table(
 
 def load_files(spark: SparkSession, paths: Sequence[str], output_dir: str) -> DataFrame:
     """Loads CSV files into the typed table. A path loaded before has its rows replaced."""
-    return load_lines(read_exports(spark, paths, ids_from_paths=True), output_dir)
+    files = TextFiles.at(spark, paths, ids_from_paths=True)
+    return load_lines(files.lines().select(*MERGED_ORDER, "line"), output_dir, files.names())
 
 
-def load_lines(lines: DataFrame, output_dir: str) -> DataFrame:
+def load_lines(lines: DataFrame, output_dir: str, files: DataFrame | None = None) -> DataFrame:
     """Stores records with five numeric measures in ``chart_table``, the rest in ``rejected``.
 
-    What both tables held for these files is replaced, so loading them again adds nothing. Returns
-    the whole chart table.
+    ``rejected`` has a row for every line of such a record. What both tables held for the ids in
+    ``files``, or else in ``lines``, is replaced, so loading them again adds nothing. Returns the
+    whole chart table.
     """
-    spark = lines.sparkSession
-    file_ids = materialize(lines.select("file_id").distinct())
-    typed = checkpoint(type_records(lines))
+    spark, found = lines.sparkSession, records.Records(lines)
+    file_ids = materialize((lines if files is None else files).select("file_id").distinct())
 
     def store(name: str, schema: str, rows: DataFrame) -> DataFrame:
         def replace_files(stored: DataFrame) -> DataFrame:
@@ -71,8 +72,10 @@ def load_lines(lines: DataFrame, output_dir: str) -> DataFrame:
         table.rewrite(file_ids.rows, replace_files)
         return table.read()
 
-    store("rejected", _REJECTED_SCHEMA, typed.where("reason IS NOT NULL"))
-    return store("chart_table", _CHART_SCHEMA, typed.where("reason IS NULL"))
+    with held(_typed(found)) as typed:
+        rejected = typed.where("reason IS NOT NULL").drop(*FIELD_TYPES)
+        store("rejected", _REJECTED_SCHEMA, found.lines_of(rejected))
+        return store("chart_table", _CHART_SCHEMA, typed.where("reason IS NULL"))
 
 
 def type_records(lines: DataFrame) -> DataFrame:
@@ -80,12 +83,17 @@ def type_records(lines: DataFrame) -> DataFrame:
 
     Only the measures can make a record unusable. Any other ill-formed value becomes null.
     """
-    parsed = parsing.split_fields(records.read_numbered_records(lines), "record")
+    return _typed(records.Records(lines))
+
+
+def _typed(found: records.Records) -> DataFrame:
+    parsed = parsing.split_fields(found.read_numbered(), "record")
     fields = parsing.clean_profile_fields(parsing.project_positions(parsed, FIELD_POSITIONS))
     others = [name for name in FIELD_TYPES if name not in PROFILE_POSITIONS]
     typed = compute_once(fields, {name: to_type(name, FIELD_TYPES[name]) for name in others})
     return parsing.explain_defects(typed, "record").selectExpr(
-        "file_id",
+        *MERGED_ORDER,
+        "span_no",
         "record_no",
         "line_no",
         "n_lines",
@@ -138,7 +146,7 @@ def preview_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """The table that ``upsert_exports`` maintains."""
     schema = field_schema([*SLOT, *_SLOT_VALUES])
-    return VersionedTable(spark, f"{output_dir}/slots", schema, cluster_by="chart_date")
+    return VersionedTable(spark, f"{output_dir}/slots", schema, date_column="chart_date")
 
 
 def slot_changes(lines: DataFrame) -> DataFrame:

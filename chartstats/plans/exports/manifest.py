@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chartstats.functions.sql import exprs, sums
 from chartstats.functions.text import digest
 from chartstats.operators.sharding import DEFAULT_SHARDS, assign_shards, concat_ordered
-from chartstats.sources.filesystem import Folder
-from chartstats.sources.sinks import read_shards, write_shards
+from chartstats.sources.sinks import finish_replacing, write_shards
 from chartstats.sources.tables import read_table
+from chartstats.sources.text import read_shards
 from chartstats.workspace import output_folder
 
 
@@ -20,26 +20,32 @@ def shard_manifest(
     """Reads ``shards`` back and tells each one's size, and how many lines it lacks or has too many.
 
     The shards are compared, as bags of lines, with what a lossless merge of the exports gives. An
-    altered line counts as both missing and unexpected. If the output folder has no shards yet, they
-    are written first.
+    altered line counts as both missing and unexpected. ``n_misplaced`` counts the written lines
+    that differ from the line expected at their place, so it also shows a wrong order. If the output
+    folder has no shards yet, they are written first.
     """
     output_dir = output_folder(spark, output_dir)
     lines = read_table(spark, data_dir, "export_lines")
     # Hashed ahead of the numbering, so that the comparison shuffles no text.
     hashed = lines.selectExpr("*", f"{digest('line')} AS text")
     expected = assign_shards(concat_ordered(hashed), n_shards)
-    if not Folder(spark, output_dir).has("shards"):
+    if not finish_replacing(spark, f"{output_dir}/shards"):
         write_shards(expected, f"{output_dir}/shards", arranged=True)
 
     written = read_shards(spark, f"{output_dir}/shards").selectExpr(
-        "shard",
-        f"{digest('line')} AS text",
-        "1 AS n_lines",
-        "octet_length(line) + 1L AS n_bytes",
-        "1 AS surplus",
+        "shard", "line_no", f"{digest('line')} AS found", "octet_length(line) + 1L AS n_bytes"
     )
+    line_no = f"pos - (shard - 1) * (n_rows div {n_shards}) + 1 AS line_no"
+    placed = expected.selectExpr("shard", line_no, "text")
+    paired = written.join(placed, ["shard", "line_no"], "full")
+    # Lines that are in their place cancel at once, so only the others are grouped by their text.
+    differs = "NOT (found <=> text)"
+    sides = f"""stack(2,
+        if({differs}, found, NULL), int(isnotnull(found)), n_bytes, int(isnotnull(found)),
+        if({differs}, text, NULL), 0, 0L, -int(isnotnull(text))
+        ) AS (text, n_lines, n_bytes, surplus)"""
     return (
-        written.union(expected.selectExpr("shard", "text", "0", "0L", "-1"))
+        paired.selectExpr("shard", sides)
         .groupBy("shard", "text")
         .agg(*exprs(*sums(["n_lines", "n_bytes", "surplus"])))
         .groupBy("shard")
@@ -48,6 +54,7 @@ def shard_manifest(
                 *sums(["n_lines", "n_bytes"]),
                 "sum(greatest(-surplus, 0)) AS n_missing",
                 "sum(greatest(surplus, 0)) AS n_unexpected",
+                "sum(if(text IS NULL, 0, n_lines)) AS n_misplaced",
             )
         )
     )

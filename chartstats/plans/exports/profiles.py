@@ -19,13 +19,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartstats.errors import RejectedInput
 from chartstats.functions.sql import exprs, stack_measures
-from chartstats.operators.aggregation import MEANS, aggregate_and_set_aside
+from chartstats.operators.aggregation import MEANS, group_means
 from chartstats.operators.cleaning import (
     cast_measures,
     drop_empty_keys,
     drop_header_keys,
     drop_header_lines,
+    repeats_header,
 )
 from chartstats.operators.formatting import format_profile
 from chartstats.operators.ordering import sort_by_key
@@ -35,16 +37,15 @@ from chartstats.operators.parsing import (
     project_positions,
     split_fields,
 )
-from chartstats.operators.records import read_records
+from chartstats.operators.records import Records
+from chartstats.plans.exports.encoding import require_utf8
 from chartstats.schema import MEASURES, MERGED_ORDER, PROFILE_POSITIONS
 from chartstats.sources.sinks import write_report, write_table
 from chartstats.sources.tables import read_table
-from chartstats.sources.text import read_exports
-from chartstats.workspace import output_folder
+from chartstats.sources.text import SCAN_COLUMNS, TextFiles, scan_ordered_lines
+from chartstats.workspace import checkpoint, held, output_folder
 
-
-class RejectedInput(ValueError):
-    """A strict run met input that it cannot use."""
+_DEFECT = ["reason", "bad_field"]
 
 
 def country_profile(
@@ -66,13 +67,20 @@ def country_profile_all_keys(
 def profile_files(
     spark: SparkSession,
     paths: Sequence[str],
-    output_dir: str,
+    output_dir: str | None = None,
     all_keys: bool = False,
     strict: bool = False,
+    in_parts: bool = False,
 ) -> DataFrame:
-    """Profiles CSV files by country and writes the report, by record or (all keys) by line."""
-    report = report_line_profile if all_keys else report_record_profile
-    return report(read_exports(spark, paths), output_dir, strict)
+    """Profiles CSV files by country and writes the report, by record or (all keys) by line.
+
+    By line, the files are read once. ``in_parts`` takes the files of a folder as one export.
+    """
+    output_dir = output_folder(spark, output_dir)
+    if all_keys:
+        return _report_file_lines(TextFiles.at(spark, paths, in_parts=in_parts), output_dir, strict)
+    lines = scan_ordered_lines(spark, paths, in_parts=in_parts)
+    return report_record_profile(lines, output_dir, strict)
 
 
 def report_record_profile(
@@ -83,10 +91,15 @@ def report_record_profile(
 ) -> DataFrame:
     """Profiles records. Writes ``report`` in country order and rejects to ``quarantine``.
 
-    If ``strict``, a rejected record raises ``RejectedInput`` before anything is written.
+    The quarantine has a row for every line of a rejected record. If ``strict``, a rejected record
+    or a line that is not UTF-8 raises ``RejectedInput`` before anything is written.
     """
-    details = [*MERGED_ORDER, "n_lines", "reason", "bad_field", "record"]
-    profile = _profile_or_quarantine(assess_records(lines, positions), details, output_dir, strict)
+    if strict:
+        require_utf8(lines, "file_id")
+    records, place = Records(lines), [*MERGED_ORDER, "span_no", "n_lines"]
+    with held(_verdicts(_assess(records, positions), place, "record")) as verdicts:
+        rejected = verdicts.where("reason IS NOT NULL").select(*place, *_DEFECT, "record")
+        profile = _profile_or_quarantine(verdicts, records.lines_of(rejected), output_dir, strict)
     write_report(profile, f"{output_dir}/report", order=["country"])
     return sort_by_key(profile, "country")
 
@@ -99,11 +112,14 @@ def report_line_profile(
 ) -> DataFrame:
     """Profiles lines. Writes ``report`` in no particular order and rejects to ``quarantine``.
 
-    If ``strict``, a rejected line, even a blank one, raises ``RejectedInput`` before anything is
-    written.
+    If ``strict``, a rejected line, even a blank one, or a line that is not UTF-8 raises
+    ``RejectedInput`` before anything is written.
     """
-    details = [*MERGED_ORDER, "reason", "bad_field", "line"]
-    profile = _profile_or_quarantine(assess_lines(lines, positions), details, output_dir, strict)
+    if strict:
+        require_utf8(lines, "file_id")
+    with held(_verdicts(assess_lines(lines, positions), MERGED_ORDER, "line")) as verdicts:
+        rejected = verdicts.where("reason IS NOT NULL").select(*MERGED_ORDER, *_DEFECT, "line")
+        profile = _profile_or_quarantine(verdicts, rejected, output_dir, strict)
     write_report(profile, f"{output_dir}/report")
     return profile
 
@@ -115,11 +131,7 @@ def assess_records(
 
     Headers and records without a country are skipped whatever their measures hold.
     """
-    fields = project_positions(split_fields(read_records(lines), "record"), positions)
-    # An unclosed record has no country either, but must be rejected rather than skipped.
-    keyed = fields.selectExpr("*", "if(is_closed, country, '?') AS key")
-    kept = drop_header_keys(drop_empty_keys(keyed, "key"), "key").drop("key")
-    return explain_defects(cast_measures(kept, MEASURES), "record", positions)
+    return _assess(Records(lines), positions)
 
 
 def assess_lines(lines: DataFrame, positions: Mapping[str, int] = PROFILE_POSITIONS) -> DataFrame:
@@ -149,14 +161,50 @@ def profile_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _report_file_lines(files: TextFiles, output_dir: str, strict: bool) -> DataFrame:
+    """``report_line_profile`` straight from the text. Only the rejects are given their offsets."""
+    if strict:
+        require_utf8(files.scan(), "path")
+    lines = files.scan().withColumn("is_header", repeats_header(files.first_line() or ""))
+    assessed = explain_defects(measure_lines(lines), "line")
+    with held(_verdicts(assessed, [*SCAN_COLUMNS, "is_header"], "line")) as verdicts:
+        rejected = files.locate(verdicts).where("reason IS NOT NULL AND NOT is_header")
+        profile = _profile_or_quarantine(
+            verdicts.where("NOT is_header"),
+            rejected.select(*MERGED_ORDER, *_DEFECT, "line"),
+            output_dir,
+            strict,
+        )
+    write_report(profile, f"{output_dir}/report")
+    return profile
+
+
+def _assess(records: Records, positions: Mapping[str, int]) -> DataFrame:
+    def assess(rows: DataFrame) -> DataFrame:
+        fields = project_positions(split_fields(rows, "record"), positions)
+        # An unclosed record has no country either, but must be rejected rather than skipped.
+        keyed = fields.selectExpr("*", "if(is_closed, country, '?') AS key")
+        kept = drop_header_keys(drop_empty_keys(keyed, "key"), "key").drop("key")
+        return explain_defects(cast_measures(kept, MEASURES), "record", positions)
+
+    def accepted_countries(outlines: DataFrame) -> DataFrame:
+        accepted = assess(outlines).where("reason IS NULL")
+        return accepted.selectExpr("*", f"{positions['country']}L AS field_no")
+
+    return assess(records.read_outlines(wanted_whole=accepted_countries))
+
+
+def _verdicts(assessed: DataFrame, place: Sequence[str], text: str) -> DataFrame:
+    """What the profile and the quarantine need of each row. Only a rejected one keeps its text."""
+    rejected_text = f"if(reason IS NULL, NULL, {text}) AS {text}"
+    return assessed.selectExpr(*place, "country", *MEASURES, *_DEFECT, rejected_text)
+
+
 def _profile_or_quarantine(
-    assessed: DataFrame, details: Sequence[str], output_dir: str, strict: bool
+    verdicts: DataFrame, rejected: DataFrame, output_dir: str, strict: bool
 ) -> DataFrame:
-    profile, rejected = aggregate_and_set_aside(
-        assessed, ["country"], MEANS, "reason IS NOT NULL", details
-    )
     first = rejected.orderBy(*MERGED_ORDER).first() if strict else None
     if first is not None:
         raise RejectedInput(f"File {first.file_id}, byte {first.byte_offset}: {first.reason}")
     write_table(rejected, f"{output_dir}/quarantine")
-    return format_profile(profile)
+    return format_profile(checkpoint(group_means(verdicts.where("reason IS NULL"), ["country"])))

@@ -8,7 +8,7 @@ from chartstats.functions.text import is_blank
 from chartstats.functions.values import is_finite, to_number
 from chartstats.operators import cleaning, parsing
 from chartstats.operators.ordering import number_in_merged_order
-from chartstats.operators.records import classify_records
+from chartstats.operators.records import classify_records, read_records
 from chartstats.plans.exports.profiles import assess_lines
 from chartstats.schema import FIELD_POSITIONS, MEASURES, MERGED_ORDER
 from chartstats.sources.sinks import write_table
@@ -84,7 +84,7 @@ def field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     Covers the closed records other than headers. Equal values are counted first, so each distinct
     value is examined once.
     """
-    records = classify_records(read_table(spark, data_dir, "export_lines"))
+    records = classify_records(read_records(read_table(spark, data_dir, "export_lines")))
     values = (
         parsing.split_fields(records.where("kind IN ('data', 'blank')"), "record")
         .selectExpr("posexplode(raw_fields) AS (field_no, raw)")

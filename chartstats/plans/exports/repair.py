@@ -16,7 +16,7 @@ from chartstats.operators import parsing
 from chartstats.operators.aggregation import MEANS
 from chartstats.operators.columns import compute_once
 from chartstats.operators.joins import join_lookup
-from chartstats.operators.records import classify_records
+from chartstats.operators.records import Records, classify_records
 from chartstats.schema import (
     FIELD_POSITIONS,
     FIELD_TYPES,
@@ -55,7 +55,7 @@ def repair_shifted_records(
     types, so intact records of the same track decide it where they can (``title_from`` 'track').
     Otherwise the title ends at the first comma that no space follows (``title_from`` 'spacing').
     """
-    records = _data_records(spark, data_dir)
+    records = _data_records(Records(read_table(spark, data_dir, "export_lines")).read())
     shifted = checkpoint(realign(records).where("second_shift > 0"))
     repaired = _restore_text(shifted, _known_titles(records, shifted))
     return write_table(repaired, f"{output_folder(spark, output_dir)}/repaired")
@@ -64,10 +64,12 @@ def repair_shifted_records(
 def repaired_country_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile per trimmed country with shifted records counted where they belong.
 
-    ``n_repaired`` tells how many of a country's ``n`` records had to be realigned.
+    ``n_repaired`` tells how many of a country's ``n`` records had to be realigned. Where two stray
+    quotes join over 1000 lines, the typed fields are sought near the two ends of that record.
     """
+    outlines = Records(read_table(spark, data_dir, "export_lines")).read_outlines()
     return (
-        realign(_data_records(spark, data_dir))
+        realign(_data_records(outlines))
         .groupBy("country")
         .agg(*exprs("count(*) AS n", "count_if(second_shift > 0) AS n_repaired", *MEANS))
     )
@@ -99,9 +101,9 @@ def realign(records: DataFrame) -> DataFrame:
     return fields.where(parsing.HAS_MEASURES)
 
 
-def _data_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = classify_records(read_table(spark, data_dir, "export_lines")).where("kind = 'data'")
-    parsed = parsing.split_fields(records, "record").select(*MERGED_ORDER, "raw_fields")
+def _data_records(records: DataFrame) -> DataFrame:
+    data = classify_records(records).where("kind = 'data'")
+    parsed = parsing.split_fields(data, "record").select(*MERGED_ORDER, "raw_fields")
     return parsing.project_positions(parsed, {"track_id": FIELD_POSITIONS["track_id"]})
 
 

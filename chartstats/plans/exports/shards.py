@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chartstats.functions.sql import exprs
 from chartstats.operators.ordering import number_in_merged_order
 from chartstats.operators.parsing import good_lines
-from chartstats.operators.records import classify_records
+from chartstats.operators.records import classify_records, read_records
 from chartstats.operators.sharding import (
     DEFAULT_SHARDS,
     assign_shards,
@@ -20,10 +20,11 @@ from chartstats.operators.sharding import (
     concat_ordered,
     trim_shard_edges,
 )
+from chartstats.plans.exports.encoding import require_utf8
 from chartstats.schema import MERGED_ORDER
 from chartstats.sources.sinks import write_arranged_text, write_report, write_shards
 from chartstats.sources.tables import read_table
-from chartstats.sources.text import read_exports
+from chartstats.sources.text import TextFiles, in_order
 from chartstats.workspace import checkpoint, from_rows, output_folder
 
 # Two capitals name their own folder. Any other key is spelt in hexadecimal, or hashed if too long
@@ -66,21 +67,32 @@ def shard_files(
     output_dir: str,
     n_shards: int = DEFAULT_SHARDS,
     lossless: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Merges text files in the order given and cuts them into equal shards.
 
-    Earlier shards are replaced, but stay as they are if an input is missing.
+    Earlier shards are replaced, but stay as they are if an input is missing or, if ``strict``, has
+    a line that is not UTF-8.
     """
-    return shard_lines(read_exports(spark, paths), output_dir, n_shards, lossless)
+    files = TextFiles.at(spark, paths)
+    if strict:
+        require_utf8(files.scan(), "path")
+    return shard_lines(in_order(files), output_dir, n_shards, lossless)
 
 
 def shard_lines(lines: DataFrame, output_dir: str, n_shards: int, lossless: bool) -> DataFrame:
-    """Writes the shards and returns ``shard``, ``pos`` and ``line`` of every line written."""
+    """Writes the shards. Returns the rows of ``cut_lines`` stored, to repeat no shuffle."""
+    sharded = checkpoint(cut_lines(lines, n_shards, lossless))
+    write_shards(sharded, f"{output_dir}/shards", arranged=True)
+    return sharded
+
+
+def cut_lines(lines: DataFrame, n_shards: int, lossless: bool) -> DataFrame:
+    """The ``shard``, ``pos`` and ``line`` of every line, arranged for writing."""
     if lossless:
         sharded = assign_shards(concat_ordered(lines), n_shards, remainder="last")
     else:
         sharded = trim_shard_edges(assign_shards(concat_ordered(lines), n_shards, remainder="drop"))
-    write_shards(sharded, f"{output_dir}/shards", arranged=True)
     return sharded.select("shard", "pos", "line")
 
 
@@ -130,7 +142,7 @@ def shard_records_with_header(
     sharded = assign_shards(number_in_merged_order(records, arrange=True), n_shards).selectExpr(
         "shard", f"pos - (shard - 1) * (n_rows div {n_shards}) + 1 AS seq", "record"
     )
-    headed = _put_header_before(sharded, header)
+    headed = checkpoint(_put_header_before(sharded, header))
     write_arranged_text(
         headed.withColumnRenamed("record", "line"),
         f"{output_folder(spark, output_dir)}/shards",
@@ -153,7 +165,7 @@ def merge_exports_distinct(
         .agg(*exprs("min(struct(file_id, byte_offset)) AS first", "count(*) AS n_copies"))
         .select("record", "first.*", "n_copies")
     )
-    merged = number_in_merged_order(distinct, arrange=True)
+    merged = checkpoint(number_in_merged_order(distinct, arrange=True))
 
     path = f"{output_folder(spark, output_dir)}/merged"
     if header is not None and distinct.isEmpty():
@@ -166,7 +178,7 @@ def merge_exports_distinct(
 
 def _header_and_data(lines: DataFrame) -> tuple[str | None, DataFrame]:
     """The text of the first header, if any, and the data records with their places."""
-    records = classify_records(lines).select(*MERGED_ORDER, "kind", "record")
+    records = classify_records(read_records(lines)).select(*MERGED_ORDER, "kind", "record")
     first = records.where("kind = 'header'").orderBy(*MERGED_ORDER).first()
     return first.record if first else None, records.where("kind = 'data'").drop("kind")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartstats.functions.csv import unquote_all
 from chartstats.operators import aggregation, cleaning, formatting, ordering, parsing, sharding
 from chartstats.schema import MEASURES, MERGED_ORDER, PROFILE_POSITIONS
-from chartstats.sources import sinks
+from chartstats.sources import sinks, text
 from chartstats.sources.tables import read_table
 from chartstats.workspace import output_folder
 
@@ -76,7 +76,7 @@ def write_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Writes the report lines to ``report`` in country order, and reads the text back."""
     path = f"{output_folder(spark, output_dir)}/report"
     sinks.write_report(format_profile(spark, data_dir), path, order=["country"])
-    return sinks.read_report(spark, path)
+    return text.read_report(spark, path)
 
 
 def concat_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def write_shards(
     """Writes the merged lines to ``shards``, and reads the text of each shard back."""
     path = f"{output_folder(spark, output_dir)}/shards"
     sinks.write_shards(_sharded(spark, data_dir, n_shards), path, arranged=True)
-    return sinks.read_shards(spark, path)
+    return text.read_shards(spark, path).drop("line_no")
 
 
 def _sharded(spark: SparkSession, data_dir: str, n_shards: int) -> DataFrame:

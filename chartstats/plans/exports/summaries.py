@@ -10,11 +10,14 @@ from chartstats.schema import TABLE_SCHEMAS
 from chartstats.sources.sinks import write_table
 from chartstats.sources.tables import read_table
 from chartstats.sources.versioned import VersionedTable
-from chartstats.workspace import materialize, output_folder
+from chartstats.workspace import Materialized, materialize, output_folder
 
 _SUMMARY_SCHEMA = f"file_id BIGINT, country STRING, {aggregation.SUM_COUNT_SCHEMA}"
 _PROFILE_SCHEMA = f"country STRING, n_files BIGINT, n BIGINT, {aggregation.MEANS_SCHEMA}"
 
+# Up to this many ids are pushed into a scan. A larger backlog is read in one pass and joined.
+_MAX_PUSHED_IDS = 100_000
+
 
 def group_sum_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarises each file as a count and five sums per country, stored as ``file_summaries``."""
@@ -50,14 +53,15 @@ def incremental_country_profile(
     return profile.read()
 
 
-def store_summaries(lines: DataFrame, output_dir: str) -> DataFrame:
+def store_summaries(lines: DataFrame, output_dir: str, files: DataFrame | None = None) -> DataFrame:
     """Summarises the good lines per file and country, and returns all stored summaries.
 
-    What was stored for these files before is replaced, even if a file now has no good line.
+    What was stored for the ids in ``files``, or else in ``lines``, is replaced, even if a file now
+    has no good line.
     """
     table = VersionedTable(lines.sparkSession, f"{output_dir}/file_summaries", _SUMMARY_SCHEMA)
     summaries = aggregation.group_sum_count(good_lines(lines), ["file_id", "country"])
-    file_ids = lines.select("file_id").distinct()
+    file_ids = (lines if files is None else files).select("file_id").distinct()
     table.rewrite(
         file_ids, lambda stored: stored.join(file_ids, "file_id", "anti").unionByName(summaries)
     )
@@ -99,15 +103,21 @@ class IncrementalProfile:
         Files are recorded as taken in last, and the earlier steps replace what they wrote before,
         so a run that stops anywhere can simply be started again.
         """
-        new = materialize(self.pending(files), "min(file_id) AS lowest", "max(file_id) AS highest")
+        new = materialize(self.pending(files))
         if not new.n_rows:
             return
-        in_range = lines.where(f"file_id BETWEEN {new.totals.lowest} AND {new.totals.highest}")
-        new_lines = join_lookup(in_range, new, ["file_id"], "semi")
-        summaries = store_summaries(new_lines, self._output_dir)
+        summaries = store_summaries(_lines_of(new, lines), self._output_dir, new.rows)
 
         known = self._taken.read().unionByName(new.rows)
         counting = aggregation.latest_per_key(known, ["file_name"], ["arrived_at", "file_id"])
         merged = merge_summaries(summaries.join(counting, "file_id", "semi"))
         self._profile.overwrite(aggregation.means_from_sums(merged))
         self._taken.append(new.rows)
+
+
+def _lines_of(files: Materialized, lines: DataFrame) -> DataFrame:
+    """Ids need not follow arrival, so the scan is given the ids themselves and not their range."""
+    if files.n_rows > _MAX_PUSHED_IDS:
+        return join_lookup(lines, files, ["file_id"], "semi")
+    ids = ", ".join(f"{row.file_id}L" for row in files.rows.select("file_id").collect())
+    return lines.where(f"file_id IN ({ids})")

@@ -1,7 +1,8 @@
 """Writers of text and Parquet datasets.
 
 A dataset is written under a hidden name and takes its place only when complete, so a failed run
-leaves the earlier one as it was. A dataset that is replaced is kept in ``_replaced`` beside it.
+leaves the earlier one as it was. A dataset that is replaced is kept in ``_replaced`` beside it. If
+a run stops between those two moves, the next one to read or write the dataset finishes them.
 
 A text dataset is a folder of UTF-8 part files with LF line ends. Where it has an order, reading
 the parts by their number gives the lines in that order.
@@ -67,15 +68,15 @@ def extend_shards(arranged: DataFrame, path: str, piece: str) -> None:
                 shards.rename(f"{draft}/{shard}", f"{shard}/{piece}")
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line`` of everything that ``write_report`` wrote."""
-    return spark.read.schema("line STRING").text(escape_glob(path), lineSep="\n")
-
-
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line`` and ``shard`` of everything that ``write_shards`` wrote."""
-    lines = read_report(spark, path)
-    return lines if "shard" in lines.columns else lines.selectExpr("line", "int(NULL) AS shard")
+def finish_replacing(spark: SparkSession, path: str) -> bool:
+    """Puts in place any dataset that waits to replace ``path``. Tells if ``path`` exists."""
+    parent, name = _split(spark, path)
+    if parent.has(f"_next-{name}"):
+        if parent.has(name):
+            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            parent.rename(name, f"_replaced/{name}-{stamp}")
+        parent.rename(f"_next-{name}", name)
+    return parent.has(name)
 
 
 def _text_writer(rows: DataFrame, order: Sequence[str], folders: Sequence[str]) -> DataFrameWriter:
@@ -92,9 +93,8 @@ def _split(spark: SparkSession, path: str) -> tuple[Folder, str]:
 
 def _replace(spark: SparkSession, path: str, writer: DataFrameWriter) -> None:
     parent, name = _split(spark, path)
+    finish_replacing(spark, path)
     with parent.draft() as draft:
         writer.save(parent.path_of(draft))
-        if parent.has(name):
-            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            parent.rename(name, f"_replaced/{name}-{stamp}")
-        parent.rename(draft, name)
+        parent.rename(draft, f"_next-{name}")
+    finish_replacing(spark, path)

@@ -1,7 +1,8 @@
-"""Reads export files into the shape of the ``export_lines`` table.
+"""Reads text files into the shape of the ``export_lines`` table.
 
-Only LF ends a line, so the CR of a CRLF file stays in the text. Spark drops a byte order mark at
-the start of a file and unpacks compressed files; offsets count the bytes that remain.
+Only LF ends a line, so the CR of a CRLF file stays in the text, as do bytes that are no UTF-8.
+Spark's reader drops a byte order mark at the start of a file. It shows as three bytes that no line
+accounts for, and is put back. Compressed files are unpacked, and do lose such a mark.
 """
 
 import hashlib
@@ -9,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import groupby
 from urllib.parse import unquote
 
 import pandas as pd
@@ -20,22 +22,135 @@ from chartstats.functions.sql import exprs
 from chartstats.operators.ordering import running_totals
 from chartstats.operators.records import read_csv_records
 from chartstats.sources.filesystem import escape_glob
-from chartstats.sources.sinks import write_table
-from chartstats.workspace import from_rows, materialize, output_folder
+from chartstats.sources.sinks import finish_replacing
+from chartstats.workspace import Materialized, from_rows, materialize
+
+# What ``TextFiles.scan`` tells about a line's place, and ``TextFiles.locate`` needs back.
+SCAN_COLUMNS = ("path", "mention", "file_size", "split", "split_size", "scan_id", "bytes")
+
+_SPLIT = ["path", "mention", "file_size", "split", "split_size"]
+_MARK = "string(X'EFBBBF')"
+_COMPRESSED = r"\.(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 # Spark names one file both "file:/a" and "file:///a".
 _SCHEME_SLASHES = ":/+"
 
 
+class TextFiles:
+    """Text files in order, each with a ``file_id``: its number from 0.
+
+    With ``ids_from_paths`` the id is a hash of the path instead, which lets a later run recognise
+    the file, and a file named twice is read once. With ``in_parts``, neighbouring files of one
+    folder are the parts of a single file, as this library's own writers leave them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        uris: Sequence[str],
+        ids_from_paths: bool = False,
+        in_parts: bool = False,
+    ) -> None:
+        keys = [re.sub(_SCHEME_SLASHES, ":/", uri) for uri in uris]
+        self._spark = spark
+        self._uris = dict(zip(keys, uris))
+        self._mentions = Counter()
+        parts = enumerate(self._uris if ids_from_paths else keys)
+        files = groupby(parts, lambda part: (0, part[1].rpartition("/")[0]) if in_parts else part)
+        listed = []
+        for number, ((_, name), own_parts) in enumerate(files):
+            for part_no, key in own_parts:
+                file_id = _path_id(name) if ids_from_paths else number
+                listed.append((key, self._mentions[key], part_no, file_id, unquote(name)))
+                self._mentions[key] += 1
+        schema = "key STRING, mention INT, part_no INT, file_id BIGINT, file_name STRING"
+        self._listing = from_rows(spark, listed, schema)
+
+    @classmethod
+    def at(cls, spark: SparkSession, paths: Sequence[str], **options: bool) -> "TextFiles":
+        """The files that ``list_files`` finds."""
+        return cls(spark, list_files(spark, paths), **options)
+
+    def names(self) -> DataFrame:
+        """The ``file_id`` and ``file_name`` of every file, even of one without lines."""
+        return self._listing.select("file_id", "file_name").distinct()
+
+    def first_line(self) -> str | None:
+        """The first line, as ``scan`` gives it, of the first file that has one."""
+        for uri in self._uris.values():
+            if first := self._scan([uri], 0).where("split = 0").first():
+                return first.line
+        return None
+
+    def scan(self) -> DataFrame:
+        """One pass: each ``line`` as Spark reads it, once per mention, with ``SCAN_COLUMNS``."""
+        scans = []
+        for mention in range(max(self._mentions.values(), default=1)):
+            uris = [uri for key, uri in self._uris.items() if self._mentions[key] > mention]
+            scans.append(self._scan(uris, mention))
+        return reduce(DataFrame.union, scans)
+
+    def lines(self) -> DataFrame:
+        """The exact lines of the files with what ``locate`` adds. No copy of them is stored."""
+        scanned = self.scan()
+        splits = self._measure(scanned)
+        if splits.totals.n_files < self._mentions.total() and (marks := self._lone_marks()):
+            scanned = scanned.unionByName(marks)
+            splits = self._measure(scanned)
+        return _placed(scanned, splits)
+
+    def locate(self, scanned: DataFrame) -> DataFrame:
+        """Adds file_id, ``line_no`` (from 1) and ``byte_offset``, and puts marks back in ``line``.
+
+        ``scanned`` is every row of ``scan``, still in the order read. A first pass over it measures
+        each split of each file, so that a second can count on from the split's start. Byte offsets
+        take a running sum in Python; ``rough_offset`` orders the lines just as well and does not.
+        """
+        return _placed(scanned, self._measure(scanned))
+
+    def _scan(self, uris: Sequence[str], mention: int) -> DataFrame:
+        text = self._spark.read.text(literal_paths(uris), lineSep="\n", recursiveFileLookup=True)
+        return text.selectExpr(
+            "_metadata.file_path AS path",
+            f"{mention} AS mention",
+            "_metadata.file_size",
+            "_metadata.file_block_start AS split",
+            "_metadata.file_block_length AS split_size",
+            "monotonically_increasing_id() AS scan_id",
+            "octet_length(value) + 1L AS bytes",
+            "value AS line",
+        )
+
+    def _lone_marks(self) -> DataFrame | None:
+        """An empty line for each file that holds nothing but a mark, and so gives Spark no line."""
+        statuses = self._spark.read.format("binaryFile").load(literal_paths(self._uris.values()))
+        marks = statuses.where("length = 3 AND content = X'EFBBBF'")
+        paths = marks.selectExpr("_metadata.file_path AS path")
+        found = materialize(_listed(paths, self._listing, ["key"]))
+        places = "3L", "0L", "3L", "0L", "1L"
+        rows = found.rows.selectExpr("path", "mention", *places, "''").toDF(*SCAN_COLUMNS, "line")
+        return rows if found.n_rows else None
+
+    def _measure(self, scanned: DataFrame) -> Materialized:
+        splits = scanned.groupBy(*_SPLIT).agg(
+            *exprs("sum(bytes) AS n_read", "count(*) AS n_lines", "min(scan_id) AS first_id")
+        )
+        # Counting an LF after every line overshoots by one at most.
+        unread = "file_size - sum(n_read) OVER (PARTITION BY path, mention)"
+        has_mark = f"split = 0 AND {unread} >= 2 AND NOT path RLIKE r'{_COMPRESSED}' AS has_mark"
+        return materialize(
+            _listed(splits, self._listing, ["key", "mention"])
+            .selectExpr("*", has_mark)
+            .selectExpr("* EXCEPT (n_read)", "n_read + if(has_mark, 3, 0) AS n_bytes"),
+            "count_if(split = 0) AS n_files",
+        )
+
+
 def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """The files that ``paths`` name, in the order given. Fails if a path names none.
 
     The files of a folder or a pattern are taken by name, with numbers compared by value.
     """
-
-    def natural_order(uri: str) -> list[str | int]:
-        return [int(part) if i % 2 else part for i, part in enumerate(re.split("([0-9]+)", uri))]
-
     if isinstance(paths, str) or not paths:
         raise ValueError("Give a list of at least one input path")
     files = []
@@ -43,7 +158,7 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
         found = _files_at(spark, str(path))
         if not found:
             raise FileNotFoundError(f"No readable file at {path}")
-        files += sorted(found, key=natural_order)
+        files += found
     return files
 
 
@@ -54,69 +169,42 @@ def literal_paths(uris: Sequence[str]) -> list[str]:
 
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of text files as ``line``, in no particular order, once per mention of a file."""
-    mentions = Counter(list_files(spark, paths))
-    scans = [
-        _read_text(spark, [uri for uri, count in mentions.items() if count > earlier])
-        for earlier in range(max(mentions.values()))
-    ]
-    return reduce(DataFrame.union, scans).toDF("line")
-
-
-def scan_ordered_lines(
-    spark: SparkSession, paths: Sequence[str], ids_from_paths: bool = False
-) -> DataFrame:
-    """The lines of text files as ``file_id``, ``byte_offset`` and ``line``.
-
-    Files are numbered from 0 in the order given. With ``ids_from_paths`` a file's id is a hash of
-    its path instead, which lets a later run recognise it.
-
-    Large files are read in parallel splits. A first pass measures each split, so that the second
-    can count offsets from the split's start while it reads.
-    """
-    files = list_files(spark, paths)
-    text = _read_text(spark, sorted(set(files))).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
-        "octet_length(value) + 1L AS bytes",
-        "value AS line",
-    )
-    keys = [re.sub(_SCHEME_SLASHES, ":/", uri) for uri in files]
-    file_ids = [_path_id(key) for key in keys] if ids_from_paths else list(range(len(keys)))
-    listing = from_rows(spark, zip(keys, file_ids), "key STRING, file_id BIGINT")
-    splits = materialize(
-        text.groupBy("path", "split")
-        .agg(*exprs("sum(bytes) AS bytes"))
-        .withColumn("key", F.regexp_replace("path", _SCHEME_SLASHES, ":/"))
-        .join(listing, "key", "left")
-        .selectExpr(
-            "coalesce(file_id, raise_error(concat('Unlisted file ', path))) AS file_id",
-            "path",
-            "split",
-            "bytes",
-        )
-    )
-    starts = running_totals(splits, ["split"], ["bytes"], within=["file_id"]).drop("bytes")
-    return (
-        text.withColumn("offset_in_split", _offset_in_split())
-        .join(splits.bounding(starts).broadcast_if_small(), ["path", "split"])
-        .selectExpr("file_id", "bytes_before + offset_in_split AS byte_offset", "line")
-    )
+    return TextFiles.at(spark, paths).lines().select("line")
 
 
-def read_exports(
-    spark: SparkSession, paths: Sequence[str], ids_from_paths: bool = False
-) -> DataFrame:
-    """``scan_ordered_lines``, stored as Parquet for jobs that pass over their input again.
+def scan_ordered_lines(spark: SparkSession, paths: Sequence[str], **options: bool) -> DataFrame:
+    """The lines of text files as ``file_id``, ``byte_offset`` and ``line``; see ``TextFiles``.
 
     Every input has been read in full once this returns, so a missing or unreadable file stops a
     job before it replaces any output.
     """
-    return write_table(scan_ordered_lines(spark, paths, ids_from_paths), output_folder(spark))
+    return TextFiles.at(spark, paths, **options).lines().select("file_id", "byte_offset", "line")
 
 
-def scan_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def scan_csv(spark: SparkSession, paths: Sequence[str], **options: bool) -> DataFrame:
     """The records of CSV files, headers included, as ``records.read_csv_records`` gives them."""
-    return read_csv_records(read_exports(spark, paths))
+    return read_csv_records(in_order(TextFiles.at(spark, paths, **options)))
+
+
+def in_order(files: TextFiles) -> DataFrame:
+    """Like ``scan_ordered_lines`` for jobs that report no offsets: these only order the lines."""
+    return files.lines().selectExpr("file_id", "rough_offset AS byte_offset", "line")
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line`` of everything that ``sinks.write_report`` wrote."""
+    return _written(spark, path).lines().select("line")
+
+
+def read_shards(spark: SparkSession, path: str, exactly: bool = True) -> DataFrame:
+    """The ``line``, ``shard`` and ``line_no`` of everything that ``sinks.write_shards`` wrote.
+
+    If not ``exactly``, one pass is enough, but marks are dropped and lines are not numbered.
+    """
+    shard = r"int(regexp_extract(path, r'.*/shard=([0-9]+)/')) AS shard"
+    if exactly:
+        return _written(spark, path).lines().selectExpr("line", shard, "line_no")
+    return _written(spark, path).scan().selectExpr("line", shard)
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -128,16 +216,47 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 
 
 def _files_at(spark: SparkSession, path: str) -> list[str]:
+    def natural_order(uri: str) -> list[str | int]:
+        return [int(part) if i % 2 else part for i, part in enumerate(re.split("([0-9]+)", uri))]
+
     try:
-        return spark.read.text(path, recursiveFileLookup=True).inputFiles()
+        found = spark.read.text(path, recursiveFileLookup=True).inputFiles()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
+    return sorted(found, key=natural_order)
+
+
+def _written(spark: SparkSession, path: str) -> TextFiles:
+    if not finish_replacing(spark, path):
+        raise FileNotFoundError(f"Nothing has been written to {path}")
+    return TextFiles(spark, _files_at(spark, escape_glob(path)), in_parts=True)
+
 
+def _listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    keyed = rows.withColumn("key", F.regexp_replace("path", _SCHEME_SLASHES, ":/"))
+    return keyed.join(listing.drop("file_name"), list(keys)).drop("key")
 
-def _read_text(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    return spark.read.text(literal_paths(uris), lineSep="\n", recursiveFileLookup=True)
+
+def _placed(scanned: DataFrame, splits: Materialized) -> DataFrame:
+    starts = running_totals(splits, ["part_no", "split"], ["n_bytes", "n_lines"], ["file_id"])
+    changed = "raise_error(concat(path, ' changed, or was split anew, between two passes'))"
+    index = f"if(scan_id - first_id BETWEEN 0 AND n_lines - 1, scan_id - first_id, {changed})"
+    return (
+        scanned.withColumn("in_split", _offset_in_split())
+        .join(splits.bounding(starts).broadcast_if_small(), _SPLIT, "left")
+        .selectExpr("*", f"{index} AS index")
+        .selectExpr(
+            *(name for name in scanned.columns if name != "line"),
+            "file_id",
+            "n_lines_before + index + 1 AS line_no",
+            "n_bytes_before + in_split + if(index > 0 AND has_mark, 3, 0) AS byte_offset",
+            "n_bytes_before + index * (n_bytes div n_lines) AS rough_offset",
+            "index = 0 AND split = 0 AS starts_part",
+            f"if(index = 0 AND has_mark, concat({_MARK}, line), line) AS line",
+        )
+    )
 
 
 def _path_id(path: str) -> int:

@@ -1,7 +1,7 @@
 """Parquet tables that change all at once or not at all."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,37 +9,39 @@ from pyspark.sql.types import StructType
 from chartstats.sources.filesystem import Folder, Journal, escape_glob
 from chartstats.workspace import from_rows
 
+# An append that would leave more pieces than this merges them instead.
+_MAX_APPENDED_PIECES = 16
+
 
 class VersionedTable:
     """A table for state that must survive a run that stops midway.
 
-    A change writes new Parquet files and then creates ``versions/<n>.json``, which lists the files
-    that now make up the table. Files are never altered or removed, so a DataFrame read earlier
-    stays valid. One run may write to a table at a time.
+    A change writes a new Parquet folder and then creates ``versions/<n>.json``, which lists the
+    pieces that now make up the table: whole folders, or what remains of one. Files are never
+    altered or removed, so a DataFrame read earlier stays valid. One run may write at a time.
 
     A change can carry the id of a streaming batch. It is skipped if the table already holds that
     batch, which makes replays after a restart harmless.
 
-    Rows with the same ``cluster_by`` value are written together, so that a later change to a few
-    such values rewrites few files.
+    A table with a ``date_column`` has one folder per date, and a change opens only its own dates.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, cluster_by: str | None = None
+        self, spark: SparkSession, path: str, schema: str, date_column: str | None = None
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._cluster_by = cluster_by
+        self._date_column = date_column
         self._versions = Journal(spark, f"{path}/versions")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
-        """An existing table, with the schema that it was written with."""
+        """An existing table, with the schema and layout that it was written with."""
         head = Journal(spark, f"{path}/versions").latest()
         if head is None:
             raise FileNotFoundError(f"No table has been stored at {path}")
-        return cls(spark, path, head["schema"])
+        return cls(spark, path, head["schema"], head.get("date_column"))
 
     def exists(self) -> bool:
         """Whether any change has been committed."""
@@ -49,17 +51,26 @@ class VersionedTable:
         """The current rows; none before the first change."""
         return self._read(self._head()["files"])
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of the pieces that hold any of ``keys``."""
+        return self._read(self._divide(self._head()["files"], keys)[0])
+
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replaces all rows."""
         head = self._head()
         if not self._holds(head, batch_id):
-            self._commit(head, [], rows, batch_id)
+            self._commit(head, self._write(rows), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Adds rows."""
+        """Adds rows, and merges pieces so that their number does not grow with the appends."""
         head = self._head()
-        if not self._holds(head, batch_id):
-            self._commit(head, head["files"], rows, batch_id)
+        rows = rows.select(StructType.fromDDL(self._schema).names)
+        if self._date_column:
+            self.rewrite(rows.select(self._date_column), rows.union, batch_id)
+        elif len(head["files"]) >= _MAX_APPENDED_PIECES:
+            self.overwrite(self.read().union(rows).hint("rebalance"), batch_id)
+        elif not self._holds(head, batch_id):
+            self._commit(head, head["files"] + self._write(rows), batch_id)
 
     def rewrite(
         self,
@@ -67,25 +78,21 @@ class VersionedTable:
         change: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Replaces the files that hold any of ``keys`` by ``change`` of all the rows in them.
+        """Replaces the pieces that hold any of ``keys`` by ``change`` of all the rows in them.
 
-        The other files stay as they are.
+        The other pieces stay as they are.
         """
         head = self._head()
         if self._holds(head, batch_id):
             return
-        touched = self._files_holding(head["files"], keys)
-        rows = change(self._read(sorted(touched)))
-        self._commit(head, [name for name in head["files"] if name not in touched], rows, batch_id)
+        touched, others = self._divide(head["files"], keys)
+        self._commit(head, others + self._write(change(self._read(touched))), batch_id)
 
     def superseded_files(self) -> list[str]:
-        """The data files that the current version does not use, for a retention job to act on."""
-        stored = {
-            f"data/{folder}/{name}"
-            for folder in Folder(self._spark, f"{self._path}/data").names()
-            for name in Folder(self._spark, f"{self._path}/data/{folder}").names()
-        }
-        return [f"{self._path}/{name}" for name in sorted(stored - set(self._head()["files"]))]
+        """The files and date folders that the table no longer uses, for a retention job."""
+        used = set(self._head()["files"])
+        stored = set().union(*map(self._entries, set(self._entries("data")) - used))
+        return [f"{self._path}/{piece}" for piece in sorted(stored - used)]
 
     def _head(self) -> dict:
         return self._versions.latest() or {"version": 0, "batch_id": -1, "files": []}
@@ -94,29 +101,54 @@ class VersionedTable:
     def _holds(head: dict, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= head["batch_id"]
 
-    def _read(self, files: Sequence[str]) -> DataFrame:
-        if not files:
+    def _entries(self, folder: str) -> list[str]:
+        names = Folder(self._spark, f"{self._path}/{folder}").names()
+        return [f"{folder}/{name}" for name in names]
+
+    def _day(self) -> str:
+        return f"coalesce(string({self._date_column}), 'none') AS day"
+
+    def _read(self, pieces: Iterable[str]) -> DataFrame:
+        paths = [escape_glob(f"{self._path}/{piece}") for piece in pieces]
+        if not paths:
             return from_rows(self._spark, [], self._schema)
-        paths = [escape_glob(f"{self._path}/{name}") for name in files]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _files_holding(self, files: Sequence[str], keys: DataFrame) -> set[str]:
-        if not files:
-            return set()
-        name = "substring_index(_metadata.file_path, '/', -3) AS _file"
-        keys_by_file = self._read(files).selectExpr(*keys.columns, name).distinct()
-        touched = keys_by_file.join(keys.distinct(), keys.columns, "left_semi")
-        return {row[0] for row in touched.select("_file").distinct().collect()}
-
-    def _commit(self, head: dict, kept: list[str], rows: DataFrame, batch_id: int | None) -> None:
-        folder = f"data/{uuid.uuid4().hex}"
-        if self._cluster_by:
-            rows = rows.hint("rebalance", self._cluster_by)
-        rows.to(StructType.fromDDL(self._schema)).write.parquet(f"{self._path}/{folder}")
-        written = Folder(self._spark, f"{self._path}/{folder}").names()
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _divide(self, pieces: list[str], keys: DataFrame) -> tuple[list[str], list[str]]:
+        """The pieces that may hold any of ``keys``, and all the others."""
+        if not pieces:
+            return [], []
+        if self._date_column:
+            days = {row.day for row in keys.selectExpr(self._day()).distinct().collect()}
+            # A piece that is not named after a date may hold any.
+            touched = {piece for piece in pieces if piece.partition("/day=")[2] in {*days, ""}}
+        else:
+            name = "substring_index(_metadata.file_path, '/', -3) AS _file"
+            keys_by_file = self._read(pieces).selectExpr(*keys.columns, name).distinct()
+            holding = keys_by_file.join(keys.distinct(), keys.columns, "left_semi")
+            touched = {row[0] for row in holding.select("_file").distinct().collect()}
+            opened = {file.rpartition("/")[0] for file in touched}.intersection(pieces)
+            pieces = set(pieces).difference(opened).union(*map(self._entries, opened))
+        return sorted(touched), sorted(set(pieces) - touched)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder, rows = _new_folder(), rows.to(StructType.fromDDL(self._schema))
+        if not self._date_column:
+            rows.write.parquet(f"{self._path}/{folder}")
+            return [folder]
+        by_day = rows.selectExpr("*", self._day()).hint("rebalance", "day")
+        by_day.write.partitionBy("day").parquet(f"{self._path}/{folder}")
+        return self._entries(folder)
+
+    def _commit(self, head: dict, pieces: list[str], batch_id: int | None) -> None:
         version = {
             "schema": self._schema,
+            "date_column": self._date_column,
             "batch_id": head["batch_id"] if batch_id is None else batch_id,
-            "files": kept + [f"{folder}/{name}" for name in written],
+            "files": pieces,
         }
         self._versions.append(version, after=head)
+
+
+def _new_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"

@@ -1,8 +1,8 @@
 """Streams over arriving chart entries.
 
 Retries and restatements may come at any time, so no watermark could drop state without changing the
-result. The state therefore lives in tables clustered by chart date instead of executor memory, and
-a batch rewrites only the files that hold its dates.
+result. The state therefore lives in tables laid out by chart date instead of executor memory, and a
+batch opens only the files of its own dates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,13 +120,10 @@ def maintain_current_entries(entries: DataFrame, output_dir: str) -> DataStreamW
 
 
 def _without(batch: DataFrame, counted: VersionedTable) -> DataFrame:
-    """Drops the entries counted before, reading only the ids within the batch's span of dates."""
+    """Drops the entries counted before, reading only the ids of the batch's dates."""
     if not counted.exists():
         return batch
-    bounds = [f"nvl({bound}(unix_date(chart_date)), 0)" for bound in ("min", "max")]
-    first, last = batch.selectExpr(*bounds).first()
-    in_span = f"chart_date BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
-    return batch.join(counted.read().where(in_span), "entry_id", "anti")
+    return batch.join(counted.read_around(batch.select("chart_date")), "entry_id", "anti")
 
 
 def _daily_table(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -138,4 +135,4 @@ def _current_table(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 
 def _by_date(spark: SparkSession, path: str, schema: str) -> VersionedTable:
-    return VersionedTable(spark, path, schema, cluster_by="chart_date")
+    return VersionedTable(spark, path, schema, date_column="chart_date")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from chartstats.functions.sql import exprs
+from chartstats.functions.sql import exprs, sums
 from chartstats.functions.values import utc_date
 from chartstats.operators import aggregation, parsing
 from chartstats.operators.ordering import number_in_merged_order
@@ -13,14 +13,13 @@ from chartstats.sources.sinks import extend_shards
 from chartstats.sources.tables import read_table, stream_table
 from chartstats.sources.versioned import VersionedTable
 from chartstats.streaming.batches import append_batch, catch_up, for_each_batch, read_batches
-from chartstats.workspace import checkpoint, output_folder
+from chartstats.workspace import checkpoint, held, output_folder
 
 LINES_PER_SHARD = 100_000
 
 _PROFILE_SCHEMA = f"country STRING, n BIGINT, {aggregation.MEANS_SCHEMA}"
-_HEALTH_SCHEMA = (
-    "feed STRING, arrival_date DATE, n_good BIGINT, n_header BIGINT, n_bad BIGINT, bad_share DOUBLE"
-)
+_COUNTS_SCHEMA = "n_good BIGINT, n_header BIGINT, n_bad BIGINT"
+_HEALTH_SCHEMA = f"feed STRING, arrival_date DATE, {_COUNTS_SCHEMA}, bad_share DOUBLE"
 _PLACEMENT_SCHEMA = "file_id BIGINT, byte_offset BIGINT, pos BIGINT, shard INT, line STRING"
 
 
@@ -51,47 +50,51 @@ def stream_feed_health(
     output_dir = output_folder(spark, output_dir)
     lines = stream_table(spark, data_dir, "export_lines")
     catch_up(maintain_feed_health(lines, data_dir, output_dir))
-    return _health_table(spark, output_dir).read()
+    return publish_feed_health(spark, data_dir, output_dir)
 
 
 def maintain_feed_health(lines: DataFrame, data_dir: str, output_dir: str) -> DataStreamWriter:
-    """Adds each batch to the ``feed_health`` table and appends its bad lines to ``bad_lines``.
+    """Appends each batch's counts to ``file_counts`` and its bad lines to ``bad_lines``.
 
-    Lines are counted per file before they meet the delivery log of ``data_dir``, which is read
-    anew for every batch. Files that it does not list count under a null feed and date.
+    ``feed_health`` is published after every batch.
     """
-    counts = ["n_good", "n_header", "n_bad"]
+    is_bad = f"reason IS NOT NULL AND NOT {parsing.IS_HEADER}"
+    details = [*MERGED_ORDER, "reason", "bad_field", f"if({is_bad}, line, NULL) AS line"]
+    counts = [
+        "count(*) - count(reason) AS n_good",
+        "count(reason) - count(line) AS n_header",
+        "count(line) AS n_bad",
+    ]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        usable, bad = aggregation.aggregate_and_set_aside(
-            parsing.explain_defects(parsing.measure_lines(batch), "line"),
-            keys=["file_id"],
-            aggregates=["count(*) - count(reason) AS n_good", "count(reason) AS n_header"],
-            is_rejected=f"reason IS NOT NULL AND NOT {parsing.IS_HEADER}",
-            details=[*MERGED_ORDER, "reason", "bad_field", "line"],
-        )
-        append_batch(bad, f"{output_dir}/bad_lines", batch_id)
-
-        bad_counts = bad.groupBy("file_id").agg(*exprs("count(*) AS n_bad"))
-        added = (
-            usable.unionByName(bad_counts, allowMissingColumns=True)
-            .join(read_table(spark, data_dir, "export_files"), "file_id", "left")
-            .selectExpr("feed", f"{utc_date('arrived_at')} AS arrival_date", *counts)
-        )
-        table = _health_table(spark, output_dir)
-        merged = (
-            table.read()
-            .unionByName(added, allowMissingColumns=True)
-            .groupBy("feed", "arrival_date")
-            .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts)))
-            .selectExpr("*", "n_bad / (n_good + n_header + n_bad) AS bad_share")
-        )
-        table.overwrite(merged, batch_id)
+        assessed = parsing.explain_defects(parsing.measure_lines(batch), "line")
+        with held(assessed.selectExpr(*details)) as verdicts:
+            append_batch(verdicts.where("line IS NOT NULL"), f"{output_dir}/bad_lines", batch_id)
+            added = verdicts.groupBy("file_id").agg(*exprs(*counts))
+            _counts_table(spark, output_dir).append(added, batch_id)
+        publish_feed_health(spark, data_dir, output_dir)
 
     return for_each_batch(lines, output_dir, "feed_health", apply)
 
 
+def publish_feed_health(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Stores and returns ``feed_health``: the counts per file, joined with the current log.
+
+    Files that the log does not list count under a null feed and date, until it does.
+    """
+    table = _health_table(spark, output_dir)
+    table.overwrite(
+        _counts_table(spark, output_dir)
+        .read()
+        .join(read_table(spark, data_dir, "export_files"), "file_id", "left")
+        .groupBy("feed", *exprs(f"{utc_date('arrived_at')} AS arrival_date"))
+        .agg(*exprs(*sums(["n_good", "n_header", "n_bad"])))
+        .selectExpr("*", "n_bad / (n_good + n_header + n_bad) AS bad_share")
+    )
+    return table.read()
+
+
 def stream_append_shards(
     spark: SparkSession,
     data_dir: str,
@@ -142,3 +145,7 @@ def _profile_table(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 def _health_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/feed_health", _HEALTH_SCHEMA)
+
+
+def _counts_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output_dir}/file_counts", f"file_id BIGINT, {_COUNTS_SCHEMA}")

@@ -50,3 +50,36 @@ def _value(field):
         value += field[i]
         i += 1
     return value
+
+
+def is_well_quoted(text):
+    live = live_quote_positions(text)
+    shapes, quoted = [""], False
+    for i, character in enumerate(text):
+        quoted ^= i in live
+        if character == "," and not quoted:
+            shapes.append("")
+        else:
+            shapes[-1] += "q" if i in live else "."
+    return all(
+        shape[0] == shape[-1] == "q" and "q" not in shape[1:-1].replace("qq", "")
+        for shape in shapes
+        if "q" in shape
+    )
+
+
+def recovered(lines):
+    """(index, n_lines, is_stray, was_swallowed, text) for the lines of one file."""
+    toggles = [i for i, line in enumerate(lines) if len(live_quote_positions(line)) % 2]
+    found, start = [], 0
+    while start < len(lines):
+        end = next((i for i in toggles if i > start), start) if start in toggles else start
+        if end > start and not is_well_quoted("\n".join(lines[start : end + 1])):
+            end = start
+        if lines[start]:
+            is_stray = start in toggles and end == start
+            was_swallowed = sum(i < start for i in toggles) % 2 == 1
+            text = "\n".join(lines[start : end + 1])
+            found.append((start, end + 1 - start, is_stray, was_swallowed, text))
+        start = end + 1
+    return found

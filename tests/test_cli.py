@@ -28,6 +28,9 @@ def test_profile_of_files_and_its_exit_status(tmp_path, out, capsys):
     (line,) = text_lines(f"{out}/report")
     assert line in capsys.readouterr().out
 
+    assert cli.main(["profile_files", *paths]) == 0
+    assert capsys.readouterr().out == f"{line}\n"
+
 
 def test_a_missing_table_is_reported(tmp_path, capsys):
     assert cli.main(["country_key_audit", "--data-dir", str(tmp_path)]) == 1

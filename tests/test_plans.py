@@ -6,8 +6,10 @@ import pytest
 
 from chartstats.operators.sharding import assign_shards, concat_ordered
 from chartstats.plans.archive import profiles as archive_profiles
-from chartstats.plans.exports import loading, profiles, quality, steps, uploads
+from chartstats.plans.exports import loading, profiles, quality, shards, steps, summaries, uploads
+from chartstats.plans.models import recommendations
 from chartstats.sources.tables import read_table
+from chartstats.workspace import materialize
 from tests.helpers import session_settings
 
 # The JVM interprets any longer method instead of compiling it, which is several times slower.
@@ -69,11 +71,26 @@ def test_scans_are_pruned_and_filtered(spark, sample_dir, explain):
     assert "GreaterThan(plays,0)" in scan and "title" not in scan
 
 
-def test_sharding_shuffles_the_text_once(lines, explain):
+def test_sharding_shuffles_the_text_once(lines, explain, either_plan):
     plan = explain(assign_shards(concat_ordered(lines)), "formatted")
     assert len(re.findall(r"\) Exchange\nInput .*\bline#", plan)) == 1
 
 
+def test_using_written_shards_repeats_no_shuffle(lines, explain, out):
+    assert "Exchange" not in explain(shards.shard_lines(lines, out, 4, lossless=False))
+
+
+def test_recommendations_join_no_tracks_with_votes(spark, sample_dir, explain):
+    plan = explain(recommendations.recommend_tracks_for_country(spark, sample_dir), "formatted")
+    assert not re.search(r"(In|Out)put .*(track_id#.*\bvote#|\bvote#.*track_id#)", plan)
+
+
+def test_pending_ids_reach_the_scan(spark, lines, explain):
+    pending = materialize(spark.range(0, 3000, 100).toDF("file_id"))
+    scan = explain(summaries._lines_of(pending, lines)).partition("PushedFilters")[2]
+    assert "In(file_id, [" in scan
+
+
 def test_ordinary_lines_reach_the_record_profile_without_a_shuffle(lines, explain, either_plan):
     plan = explain(profiles.assess_records(lines))
     assert plan.count("FileScan") == 1

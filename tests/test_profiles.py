@@ -1,17 +1,21 @@
 """The two country profiles, from text to report, on made-up songs whose means are exact."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from chartstats.errors import RejectedInput
+from chartstats.operators import records
 from chartstats.plans.exports import steps, steps_sql
 from chartstats.plans.exports.profiles import (
-    RejectedInput,
+    assess_records,
     profile_files,
     report_line_profile,
     report_record_profile,
 )
 from chartstats.schema import MEASURES
+from chartstats.workspace import shared_folder
 from tests.helpers import HEADER, csv_line, duck, lines_frame, text_lines, tuples, write_files
 
 SONGS = [
@@ -93,9 +97,11 @@ def test_rejects_go_to_the_quarantine_with_their_place(spark, tmp_path, out):
     paths = write_files(tmp_path, "\n".join(songs()), f'{HEADER}\n{bad}\n"cut\noff')
     profile_files(spark, paths, out)
     assert text_lines(f"{out}/report") == REPORT
+    cut_at = len(HEADER) + len(bad) + 2
     assert tuples(spark.read.parquet(f"{out}/quarantine")) == [
-        (1, len(HEADER) + 1, 1, "not_numeric", 14, bad),
-        (1, len(HEADER) + len(bad) + 2, 2, "unbalanced", None, '"cut'),
+        (1, len(HEADER) + 1, 1, "not_numeric", 14, len(HEADER) + 1, bad),
+        (1, cut_at, 2, "unbalanced", None, cut_at, '"cut'),
+        (1, cut_at, 2, "unbalanced", None, cut_at + 5, "off"),
     ]
 
     with pytest.raises(RejectedInput, match=f"File 1, byte {len(HEADER) + 1}: not_numeric"):
@@ -103,6 +109,50 @@ def test_rejects_go_to_the_quarantine_with_their_place(spark, tmp_path, out):
     assert text_lines(f"{out}/report") == REPORT
 
 
+def test_every_line_of_an_unclosed_record_is_quarantined(spark, out, either_plan):
+    swallowed = [csv_line(title='12" mix'), "", *(csv_line(plays=i) for i in range(999))]
+    report_record_profile(lines_frame(spark, {1: [*songs(), *swallowed]}), out)
+    assert text_lines(f"{out}/report") == REPORT
+    quarantine = spark.read.parquet(f"{out}/quarantine").orderBy("line_offset").collect()
+    assert [row.line for row in quarantine] == swallowed
+    assert {row[:3] for row in quarantine} == {(1, quarantine[0].line_offset, 1001)}
+
+
+def test_outlines_of_long_records_are_short_and_assessed_alike(spark, monkeypatch):
+    stray, many = csv_line(title='12" mix'), 40
+    files = [
+        [stray, *[csv_line()] * many, stray],
+        [stray, *[csv_line(title='"a, b"'), csv_line(), csv_line(), csv_line()] * 99, stray],
+        csv_line(title='"' + "verse\n" * many + '"', tempo=7).split("\n"),
+        csv_line(tempo='"' + " \n" * many + "8" + "\n" * many + '"').split("\n"),
+        csv_line(tempo='"' + "\n" * many + '""\n9\n"').split("\n"),
+        csv_line(tempo='"' + "\n" * many + '1\n\n2\n"').split("\n"),
+        csv_line(country='"' + "".join(f"{i}\n" for i in range(many)) + '"').split("\n"),
+    ]
+    padded = ([first, *[""] * 20, *rest] for first, *rest in files)
+    lines = lines_frame(spark, dict(enumerate(padded)))
+    columns = ["file_id", "n_lines", "reason", "bad_field", "nvl2(reason, '', country)", *MEASURES]
+    expected = tuples(assess_records(lines).selectExpr(*columns))
+    assert [row[-1] for row in expected if not row[2]] == [1, 7, 8, 1]
+
+    monkeypatch.setattr(records, "_OUTLINE_LINES", 25)
+    assert tuples(assess_records(lines).selectExpr(*columns)) == expected
+    for row in records.Records(lines).read_outlines().collect():
+        assert row.record.count("\n") < row.n_lines / 2
+
+
+def test_lines_of_files_are_profiled_without_a_copy(spark, tmp_path, out):
+    bad = csv_line(energy="high")
+    text = "\ufeff" + "\n".join([*songs(), HEADER, ""])
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    profile_files(spark, write_files(tmp_path, text + bad), out, all_keys=True)
+    assert set(shared.iterdir()) == before
+    assert sorted(text_lines(f"{out}/report")) == REPORT
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert tuples(quarantine) == [(0, len(text.encode()), "not_numeric", 14, bad)]
+
+
 def test_header_comes_from_the_first_file_with_a_line(spark, tmp_path, out):
     paths = write_files(tmp_path, "", HEADER, "\n".join(songs()[1:] * 50))
     profile_files(spark, paths, out, all_keys=True, strict=True)

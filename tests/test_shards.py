@@ -11,8 +11,10 @@ from chartstats.operators.sharding import assign_shards
 from chartstats.plans.archive.upkeep import shard_sorted_entries
 from chartstats.plans.exports import chained, shards
 from chartstats.plans.exports.manifest import shard_manifest
+from chartstats.sources.filesystem import Folder
 from chartstats.sources.sinks import write_shards
 from chartstats.sources.tables import read_table
+from chartstats.sources.text import read_shards
 from tests.helpers import (
     HEADER,
     csv_line,
@@ -206,8 +208,39 @@ def test_manifest_shows_what_equal_shards_lose(spark, tmp_path, out):
     data_dir = write_tables(tmp_path / "data", export_lines=lines)
     shards.merge_and_shard(spark, data_dir, out)
     assert tuples(shard_manifest(spark, data_dir, out)) == [
-        (1, 2, 4, 0, 0),
-        (2, 2, 4, 1, 1),
-        (3, 2, 4, 0, 0),
-        (4, 2, 4, 2, 0),
+        (1, 2, 4, 0, 0, 0),
+        (2, 2, 4, 1, 1, 1),
+        (3, 2, 4, 0, 0, 0),
+        (4, 2, 4, 2, 0, 0),
     ]
+
+
+def test_manifest_passes_marked_shards_and_fails_reordered_ones(spark, tmp_path, out):
+    lines = ["\ufeffa", "b", "\ufeffc", "d"]
+    data_dir = write_tables(tmp_path / "data", export_lines=export_lines({1: lines}))
+    assert tuples(shard_manifest(spark, data_dir, out, 2)) == [(n, 2, 7, 0, 0, 0) for n in (1, 2)]
+
+    shards.shard_lines(lines_frame(spark, {1: [*lines[:2], *lines[:1:-1]]}), out, 2, lossless=True)
+    assert tuples(shard_manifest(spark, data_dir, out, 2))[1] == (2, 2, 7, 0, 0, 2)
+
+
+def test_files_with_a_byte_order_mark_come_back_byte_for_byte(spark, tmp_path, out):
+    texts = ["\ufeffa\nb\n", "c\n", "\ufeff\nd\n", "\ufeff\ufeffe\n"]
+    shards.shard_files(spark, write_files(tmp_path, *texts), out, lossless=True)
+    assert "\n".join([*text_lines(f"{out}/shards"), ""]) == "".join(texts)
+
+
+def test_a_replacement_that_stops_between_its_moves_is_finished(spark, out, monkeypatch):
+    rows = spark.range(2).selectExpr("id AS pos", "1 AS shard", "string(id) AS line")
+    write_shards(rows.where("pos = 0"), out)
+    rename = Folder.rename
+
+    def stop_before_the_last_move(folder, old, new):
+        if new == "out":
+            raise InterruptedError
+        rename(folder, old, new)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", stop_before_the_last_move)
+        write_shards(rows.where("pos = 1"), out)
+    assert tuples(read_shards(spark, out)) == [("1", 1, 1)]

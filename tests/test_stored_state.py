@@ -12,6 +12,7 @@ from chartstats.plans.archive import profiles, tracks, upkeep
 from chartstats.plans.exports import loading, quality, summaries, uploads
 from chartstats.plans.shared_sql import CURRENT
 from chartstats.schema import MEASURES
+from chartstats.sources import versioned
 from chartstats.sources.filesystem import Journal
 from chartstats.sources.tables import read_table
 from chartstats.sources.versioned import VersionedTable
@@ -46,6 +47,29 @@ def test_a_rewrite_touches_only_the_files_with_its_keys(spark, tmp_path):
     assert len(table.superseded_files()) == 1
 
 
+def test_a_change_to_one_date_opens_no_other(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "on DATE, id BIGINT", date_column="on")
+    rows = spark.range(4).selectExpr("date_add('2024-01-01', nullif(int(id), 3)) AS on", "id")
+    table.append(rows)
+    # Corrupted on purpose, so that opening this date would fail.
+    (other_date,) = tmp_path.glob("data/*/day=2024-01-03/*.parquet")
+    intact = other_date.read_bytes()
+    other_date.write_bytes(b"?" * len(intact))
+    for _ in range(2):
+        table.append(rows.where("id IN (0, 3)"))
+    other_date.write_bytes(intact)
+    assert sorted(row.id for row in table.read().collect()) == [0, 0, 0, 1, 2, 3, 3, 3]
+    assert len(table.read().inputFiles()) == len(table.superseded_files()) == 4
+
+
+def test_appends_are_merged(spark, out, monkeypatch):
+    monkeypatch.setattr(versioned, "_MAX_APPENDED_PIECES", 2)
+    table = VersionedTable(spark, out, "id BIGINT")
+    for batch_id in range(5):
+        table.append(spark.range(1, numPartitions=1), batch_id)
+    assert table.read().count() == 5 and len(table.read().inputFiles()) <= 2
+
+
 def test_a_failed_change_leaves_the_old_table(spark, out):
     table = VersionedTable(spark, out, "id BIGINT")
     table.overwrite(spark.range(2))
@@ -134,7 +158,20 @@ def test_loading_a_file_again_adds_no_rows(spark, tmp_path, out):
         table = loading.load_files(spark, paths, out)
     assert tuples(table, "record_no", "title") == [(0, "Other"), (1, "Song")]
     rejected = VersionedTable.open(spark, f"{out}/rejected").read()
-    assert tuples(rejected, "record_no", "reason", "record") == [(0, "not_numeric", HEADER)]
+    assert tuples(rejected, "record_no", "reason", "line") == [(0, "not_numeric", HEADER)]
+
+
+def test_a_path_named_twice_or_emptied_leaves_the_right_rows(spark, tmp_path, out):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    unclosed = [csv_line(title='12" mix'), *[csv_line()] * 3]
+    (path,) = write_files(folder, "\n".join([csv_line()] * 3 + unclosed))
+    assert loading.load_files(spark, [str(folder), path], out).count() == 3
+    rejected = VersionedTable.open(spark, f"{out}/rejected")
+    assert [row.line for row in rejected.read().orderBy("line_offset").collect()] == unclosed
+
+    write_files(folder, "")
+    assert loading.load_files(spark, [path], out).count() == rejected.read().count() == 0
 
 
 def test_applying_exports_again_leaves_the_slots_as_they_are(spark, tmp_path, out):

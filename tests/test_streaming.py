@@ -12,9 +12,11 @@ from chartstats.streaming import batches, entries, entries_sql, exports, exports
 from tests.helpers import (
     add_to_table,
     assert_same_rows,
+    csv_line,
     duck,
     export_lines,
     tuples,
+    utc,
     write_files,
     write_tables,
     written_shards,
@@ -69,6 +71,14 @@ def test_feed_health(spark, run_with_restarts, data_dir, out):
     assert set(bad) <= set(TABLES["export_lines"])
 
 
+def test_a_late_log_row_moves_its_counts_to_the_feed(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "late", export_lines=export_lines({1: [csv_line(), "x"]}))
+    assert tuples(exports.stream_feed_health(spark, data_dir, out), "feed") == [(None,)]
+    add_to_table(data_dir, "export_files", [(1, "a.csv", "north", utc(2024, 1, 1))])
+    health = exports.stream_feed_health(spark, data_dir, out)
+    assert tuples(health, "feed", "n_good", "n_bad") == [("north", 1, 1)]
+
+
 def test_daily_profile(spark, run_with_restarts, data_dir, out):
     profile = run_with_restarts(entries.stream_daily_profile, "chart_entries")
     assert_same_rows(profile, duck(data_dir, entries_sql.STREAM_DAILY_PROFILE_SQL))

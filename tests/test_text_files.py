@@ -45,6 +45,14 @@ def test_a_file_that_cannot_be_read_is_an_error(spark, tmp_path, name):
         text.scan_lines(spark, [str(tmp_path / name)])
 
 
+def test_marks_are_kept_and_counted_and_parts_form_one_file(spark, tmp_path):
+    paths = write_files(tmp_path, "\ufeffa\nb", "\ufeff", "", "c\n")
+    files = {0: ["\ufeffa", "b"], 1: ["\ufeff"], 3: ["c"]}
+    assert sorted(tuples(text.scan_ordered_lines(spark, paths))) == export_lines(files)
+    in_parts = text.scan_ordered_lines(spark, paths, in_parts=True)
+    assert sorted(tuples(in_parts)) == export_lines({0: sum(files.values(), [])})
+
+
 def test_records_do_not_cross_files(spark, tmp_path):
     paths = write_files(tmp_path, 'a,"b\r\nc"\r\n\r\n"open', 'shut",d\n')
     assert tuples(text.scan_csv(spark, paths)) == [
