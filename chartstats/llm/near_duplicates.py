@@ -5,27 +5,27 @@ Only components are wanted, so the pairs of a bucket are never listed:
 1. Documents with equal sets collapse into one.
 2. Each member of a bucket is compared with the bucket's leader, the member that collides most
    often overall. That joins nearly everything, at a cost linear in the size of the bucket.
-3. A bucket that still holds several components is settled exactly. A link between components can
-   only use shingles that occur in more than one, so members with too few of those drop out; this
-   clears the buckets that a common passage fills. The rest meet the members of other components,
-   best estimates first, until no pair is left undecided.
+3. The members of buckets that still hold several components are settled by a prefix filter (Xiao
+   et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008), which loses no link.
+   Two of them are compared only if they share a shingle so rare that enough commoner ones remain,
+   so neither a common passage nor a cloud of near misses brings its members together.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartstats.functions.sql import exprs
-from chartstats.llm.frames import shuffle_partitions, text_of, with_fields
+from chartstats.llm.frames import text_of, with_fields
 from chartstats.llm.minhash import MinHash
 from chartstats.operators.components import connected_components
-from chartstats.operators.joins import join_lookup
+from chartstats.operators.joins import join_lookup, join_salted
 from chartstats.workspace import Materialized, checkpoint, materialize, restart_from_table
 
-# A contested bucket is compared in blocks of about this many members, each in a task of its own.
+# The holders of one shingle are met in blocks of about this many, each in a task of its own.
 _BLOCK_MEMBERS = 256
 
-# How many partners of a document are confirmed in the first pass, and how that grows per pass.
-_PARTNERS = 8
+# How many partners of a document are tried first, if there are more than that on average.
+_LIKELIEST = 8
 
 
 def near_duplicate_groups(
@@ -51,16 +51,10 @@ def near_duplicate_groups(
         .where("original < last")
         .drop("last")
     )
-    copies = materialize(
-        join_lookup(sketched.select("id", "digest"), originals, ["digest"])
-        .where("id != original")
-        .select("id", "digest", "original")
-        .distinct()
-    )
-    distinct = join_lookup(sketched, copies, ["id", "digest"], "left_anti")
-    distinct = distinct.where("size > 0 AND id IS NOT NULL")
-    roots = _Linker(distinct, texts, scheme).roots(copies.rows.select("id", "original"))
-    return _with_components(sketched.select("id", "size"), roots).select(
+    marked = join_lookup(sketched.where("size > 0"), originals, ["digest"], "left")
+    copies = marked.where("id != original").select("id", "original")
+    roots = _Linker(marked.where("id = coalesce(original, id)"), texts, scheme).roots(copies)
+    return _with_component(sketched.select("id", "size"), roots).select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.col("component").alias("component_id"),
@@ -73,150 +67,164 @@ class _Linker:
 
     def __init__(self, sketched: DataFrame, texts: DataFrame, scheme: MinHash) -> None:
         self._scheme = scheme
-        self._n_partitions = shuffle_partitions(texts.sparkSession)
         banded = sketched.select("id", F.explode("buckets").alias("bucket"))
         shared = materialize(banded.groupBy("bucket").count().where("count > 1"))
-        self._members = checkpoint(
+        self._suspects = materialize(
             join_lookup(banded, shared, ["bucket"])
             .groupBy("id")
             .agg(*exprs("sum(count) AS collisions", "collect_set(bucket) AS buckets"))
-        ).select("id", "collisions", F.explode("buckets").alias("bucket"))
-        suspects = materialize(self._members.select("id").distinct())
-        sketches = sketched.select("id", "size", "sketch")
-        self._sketches = materialize(join_lookup(sketches, suspects, ["id"]).distinct())
-        self._texts = materialize(join_lookup(texts, suspects, ["id"]).distinct())
+            .join(sketched.select("id", "sketch"), "id")
+            .distinct()
+        )
+        self._members = self._suspects.rows.withColumn("bucket", F.explode("buckets"))
+        ids = self._suspects.bounding(self._suspects.rows.select("id"))
+        self._texts = checkpoint(join_lookup(texts, ids, ["id"], "semi").distinct())
 
     def roots(self, known_links: DataFrame) -> Materialized:
         """The ``component`` of every ``id`` that is not the lowest of its own."""
-        links = self._confirmed(self._pairs_with_leaders()).select("id", "other")
-        roots = _roots_of(links.union(known_links))
-        contested = self._contested(self._members.select("bucket", "id"), roots)
-        if not contested.n_rows:
+        roots = _roots_of(self._confirmed(self._pairs_with_leaders()).union(known_links))
+        unsettled = self._unsettled(roots)
+        if not unsettled.n_rows:
             return roots
-        hopeful = self._with_a_chance(contested.rows)
-        n_partners = _PARTNERS
-        while True:
-            pairs = materialize(
-                self._pairs_across(self._contested(hopeful, roots).rows, n_partners),
-                f"count_if(place = {n_partners}) AS n_with_more",
-            )
-            if pairs.n_rows:
-                links = self._confirmed(pairs.rows).select("component", "other_component")
-                roots = _composed(roots, _roots_of(links))
-            if not pairs.totals.n_with_more:
-                return roots
-            n_partners *= _PARTNERS
-
-    def _pairs_with_leaders(self) -> DataFrame:
-        leaders = self._members.groupBy("bucket").agg(
-            F.expr("min_by(id, struct(-collisions, id)) AS other")
-        )
-        pairs = checkpoint(
-            join_lookup(self._members, materialize(leaders), ["bucket"])
-            .where("id != other")
-            .select("id", "other")
-            .distinct()
-        )
+        pairs = self._pairs_across(self._prefixes(unsettled))
+        if pairs.n_rows > _LIKELIEST * unsettled.n_rows:
+            # The components that the likeliest pairs join spare most of the others.
+            best_first = Window.partitionBy("id").orderBy(F.desc("estimate"), "other")
+            is_likely = F.row_number().over(best_first) <= _LIKELIEST
+            placed = checkpoint(pairs.rows.withColumn("is_likely", is_likely))
+            roots = self._joined(roots, placed.where("is_likely"))
+            return self._joined(roots, placed.where("NOT is_likely"))
+        return self._joined(roots, pairs.rows)
+
+    def _pairs_with_leaders(self) -> Materialized:
+        leader = "min(struct(-collisions, id AS other, sketch AS other_sketch)) AS leader"
+        leaders = self._members.groupBy("bucket").agg(F.expr(leader))
+        leaders = leaders.select("bucket", "leader.other", "leader.other_sketch")
+        return self._screened(join_lookup(self._members, materialize(leaders), ["bucket"]))
+
+    def _screened(self, candidates: DataFrame) -> Materialized:
+        """The distinct pairs whose odd sketches are near enough for a look at their full sets."""
         estimate = self._scheme.estimate("sketch", "other_sketch")
-        screened = self._with_both(pairs, self._sketches, "sketch").where(
-            estimate >= self._scheme.least_estimate()
+        return materialize(
+            candidates.where("id != other")
+            .select("id", "other", estimate.alias("estimate"))
+            .where(F.col("estimate") >= self._scheme.least_estimate())
+            .distinct()
         )
-        return checkpoint(screened.select("id", "other"))
-
-    def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        is_link = self._scheme.is_link(F.col("text"), F.col("other_text"))
-        spread = pairs.repartition(self._n_partitions, "id") if self._texts.is_small else pairs
-        return self._with_both(spread, self._texts, "text").where(is_link)
-
-    @staticmethod
-    def _with_both(pairs: DataFrame, lookup: Materialized, column: str) -> DataFrame:
-        """Adds ``column`` for both sides of each pair. Only the other side can be a hot key."""
-        others = lookup.rows.selectExpr("id AS other", f"{column} AS other_{column}")
-        own = lookup.bounding(lookup.rows.select("id", column)).broadcast_if_small()
-        return join_lookup(pairs, lookup.bounding(others), ["other"]).join(own, "id")
-
-    @staticmethod
-    def _contested(members: DataFrame, roots: Materialized) -> Materialized:
-        """The members of buckets with several components, with the bucket's ``largest`` one."""
-        members = _with_components(members, roots)
-        buckets = (
-            members.groupBy("bucket", "component")
-            .count()
-            .groupBy("bucket")
-            .agg(
-                *exprs(
-                    "count(*) AS n_components",
-                    f"ceil(sum(count) / {_BLOCK_MEMBERS}) AS n_blocks",
-                    "max_by(component, count) AS largest",
-                )
-            )
-            .where("n_components > 1")
-            .drop("n_components")
+
+    def _confirmed(self, pairs: Materialized) -> DataFrame:
+        """The pairs that are links. Their ``other`` side can be a hot key."""
+        texts = self._texts
+        if pairs.is_small:
+            wanted = pairs.rows.selectExpr("explode(array(id, other)) AS id")
+            texts = texts.join(F.broadcast(wanted), "id", "semi")
+        return (
+            join_salted(pairs.rows, texts.toDF("other", "other_text"), ["other"])
+            .join(texts, "id")
+            .where(self._scheme.is_link(F.col("text"), F.col("other_text")))
+            .drop("text", "other_text", "estimate")
         )
-        return materialize(join_lookup(members, materialize(buckets), ["bucket"]))
 
-    def _with_a_chance(self, contested: DataFrame) -> DataFrame:
-        """The members with enough shingles that other components have too, ``n_foreign``."""
-        involved = materialize(contested.select("id", "component").distinct())
+    def _unsettled(self, roots: Materialized) -> Materialized:
+        """The members of the buckets that hold several components."""
+        members = _with_component(self._members.select("bucket", "id"), roots)
+        contested = members.groupBy("bucket").agg(_is_contested()).where("is_contested")
+        unsettled = join_lookup(members, materialize(contested), ["bucket"])
+        return materialize(unsettled.select("id", "component").distinct())
+
+    def _prefixes(self, unsettled: Materialized) -> DataFrame:
+        """For each text, the shingles that could be the rarest it shares with another component.
+
+        ``n_left`` counts that shingle and the commoner ones, and so bounds what the two share.
+        """
         sets = checkpoint(
-            self._texts.rows.join(involved.broadcast_if_small(), "id").select(
-                "id", "component", self._scheme.shingles(F.col("text")).alias("shingles")
+            self._texts.join(unsettled.broadcast_if_small(), "id").select(
+                "id",
+                "component",
+                F.xxhash64("text").alias("version"),
+                self._scheme.shingles(F.col("text")).alias("shingles"),
             )
         )
-        shingles = sets.select("id", "component", F.explode("shingles").alias("shingle"))
-        foreign = materialize(
-            shingles.groupBy("shingle")
-            .agg(F.expr("min(component) < max(component) AS is_foreign"))
-            .where("is_foreign")
-            .select("shingle")
+        held = sets.selectExpr("*", "bigint(size(shingles)) AS size").selectExpr(
+            "* EXCEPT (shingles)", "explode(shingles) AS shingle"
         )
-        able = materialize(
-            join_lookup(shingles, foreign, ["shingle"])
-            .groupBy("id")
-            .agg(F.count("*").alias("n_foreign"))
-            .join(self._sketches.broadcast_if_small(), "id")
-            .where(self._scheme.suffices("n_foreign", "size", "n_foreign"))
+        shared = checkpoint(
+            held.groupBy("shingle")
+            .agg(_is_contested(), F.count("*").alias("count"))
+            .where("is_contested")
+        )
+        return checkpoint(
+            join_salted(held, shared, ["shingle"], counts=shared)
+            .groupBy("id", "component", "version", "size")
+            .agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS by_rarity"))
+            .selectExpr("*", "size(by_rarity) AS n_shared")
+            .selectExpr("* EXCEPT (by_rarity)", "posexplode(by_rarity) AS (place, shingle)")
+            .selectExpr("id", "component", "size", "shingle", "bigint(n_shared - place) AS n_left")
+            .where(self._scheme.suffices("n_left", "size", "n_left"))
         )
-        return checkpoint(contested.select("bucket", "id").join(able.broadcast_if_small(), "id"))
 
-    def _pairs_across(self, contested: DataFrame, n_partners: int) -> DataFrame:
-        """Each member's best partners in other components, among those not ruled out."""
-        seekers = contested.where("component != largest").selectExpr(
+    def _pairs_across(self, prefixes: DataFrame) -> Materialized:
+        """The pairs between components that prefixes allow. A shingle's largest one seeks none."""
+        shingles = materialize(
+            prefixes.groupBy("shingle", "component")
+            .agg(*exprs("count(*) AS n", "min(size) AS smallest"))
+            .groupBy("shingle")
+            .agg(
+                _is_contested(),
+                *exprs(
+                    f"ceil(sum(n) / {_BLOCK_MEMBERS}) AS n_blocks",
+                    "max_by(component, n) AS largest",
+                    "min(smallest) AS smallest",
+                ),
+            )
+            .where("is_contested")
+        )
+        sketches = self._suspects.bounding(self._suspects.rows.select("id", "sketch"))
+        holders = (
+            join_lookup(prefixes, shingles, ["shingle"])
+            .where(self._scheme.suffices("n_left", "size", "smallest"))
+            .join(sketches.broadcast_if_small(), "id")
+        )
+        seekers = holders.where("component != largest").selectExpr(
             "*", "explode(sequence(0, n_blocks - 1)) AS block"
         )
-        others = contested.selectExpr(
-            "bucket",
+        others = holders.selectExpr(
+            "shingle",
             "pmod(xxhash64(id), n_blocks) AS block",
             "id AS other",
-            *(f"{name} AS other_{name}" for name in ("component", "size", "n_foreign", "sketch")),
+            *(f"{name} AS other_{name}" for name in ("component", "size", "n_left", "sketch")),
         )
-        most_common = "least(n_foreign, other_n_foreign)"
-        best_first = Window.partitionBy("id").orderBy(F.desc("estimate"), "other")
-        return (
-            seekers.join(others.hint("shuffle_merge"), ["bucket", "block"])
+        return self._screened(
+            seekers.join(others.hint("shuffle_merge"), ["shingle", "block"])
             .where("other_component = largest OR other_component < component")
-            .where(self._scheme.suffices(most_common, "size", "other_size"))
-            .withColumn("estimate", self._scheme.estimate("sketch", "other_sketch"))
-            .where(F.col("estimate") >= self._scheme.least_estimate())
-            .select("id", "other", "component", "other_component", "estimate")
-            .withColumn("place", F.dense_rank().over(best_first))
-            .where(F.col("place") <= n_partners)
-            .distinct()
+            .where(self._scheme.suffices("least(n_left, other_n_left)", "size", "other_size"))
         )
 
+    def _joined(self, roots: Materialized, pairs: DataFrame) -> Materialized:
+        """The roots once the links among ``pairs`` are added. Pairs already joined are skipped."""
+        labelled = _with_component(pairs.select("id", "other"), roots)
+        apart = materialize(
+            _with_component(labelled, roots, "other", "other_component").where(
+                "component != other_component"
+            )
+        )
+        if not apart.n_rows:
+            return roots
+        merges = _roots_of(self._confirmed(apart).select("component", "other_component"))
+        moved = _with_component(roots.rows, merges, "component", "merged").select("id", "merged")
+        return materialize(merges.rows.union(moved))
 
-def _roots_of(links: DataFrame) -> Materialized:
-    return materialize(connected_components(links, *links.columns).toDF("id", "component"))
 
+def _is_contested() -> Column:
+    return F.expr("min(component) < max(component) AS is_contested")
 
-def _with_components(rows: DataFrame, roots: Materialized) -> DataFrame:
-    joined = join_lookup(rows, roots, ["id"], "left")
-    return joined.withColumn("component", F.coalesce("component", "id"))
 
+def _roots_of(links: DataFrame) -> Materialized:
+    return materialize(connected_components(links, *links.columns).toDF("id", "component"))
 
-def _composed(roots: Materialized, merges: Materialized) -> Materialized:
-    """The roots after ``merges``, which give some components a new one."""
-    if not merges.n_rows:
-        return roots
-    moved = _with_components(roots.rows.toDF("member", "id"), merges)
-    return materialize(restart_from_table(merges.rows.union(moved.select("member", "component"))))
+
+def _with_component(
+    rows: DataFrame, roots: Materialized, key: str = "id", name: str = "component"
+) -> DataFrame:
+    named = roots.bounding(roots.rows.toDF(key, name))
+    return join_lookup(rows, named, [key], "left").withColumn(name, F.coalesce(name, key))

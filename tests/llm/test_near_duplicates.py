@@ -57,6 +57,16 @@ def test_links_that_no_leader_has_are_found(spark, either_plan, monkeypatch):
     assert tuples(found) == brute_force(dict(enumerate(texts)))
 
 
+def test_trying_the_likeliest_pairs_first_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_LIKELIEST", 1)
+    words = random_words(9, 400)
+    texts = [" ".join(words[start : start + 100]) for start in range(150)]
+    # Bands of one sample make buckets so wide that their leaders leave many links open.
+    scheme = MinHash(n_bands=12, band_samples=1)
+    found = near_duplicate_groups(docs_frame(spark, texts), scheme=scheme)
+    assert tuples(found) == brute_force(dict(enumerate(texts)))
+
+
 def test_odd_sketches_estimate_high_similarities_closely(spark):
     scheme, rows = MinHash(), []
     for seed in range(300):
