@@ -15,16 +15,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from chartstats.llm.arrays import list_array, offsets_of, places_in, ranges, run_offsets
+from tokenizers.pre_tokenizers import ByteLevel
+
+from chartstats.llm.arrays import (
+    list_array,
+    offsets_of,
+    places_in,
+    ranges,
+    run_offsets,
+    struct_array,
+)
 from chartstats.llm.frames import share, text_of
-from chartstats.llm.texts import CHUNK_BYTES, Texts, characters_matching, chunk_slices, cut_bytes
+from chartstats.llm.texts import Texts, characters_matching, chunk_slices, cut_bytes
 
 # One index serves this much of a partition's text, which bounds the memory of a task.
 _INDEX_BYTES = 1 << 24
+_DECODED_AT_ONCE = 1 << 18
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
@@ -44,7 +52,11 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A byte-level BPE vocabulary. ``merges`` holds (left, right, merged) ids by rank."""
+    """A byte-level BPE vocabulary.
+
+    ``tokens`` holds the bytes of each id and then an empty token, which stands for unknown ids.
+    ``merges`` holds (left, right, merged) ids by rank.
+    """
 
     tokens: pa.Array
     byte_ids: np.ndarray
@@ -67,17 +79,19 @@ class Tokenizer:
                 tokens[id_] = token.translate(to_byte).encode("latin-1")
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        classes = np.zeros_like(characters_matching(r"\p{L}"), np.uint8)
-        for number, members in ((_LETTER, "L"), (_NUMBER, "N"), (_SPACE, "White_Space")):
-            classes[characters_matching(rf"\p{{{members}}}")] = number
         return Tokenizer(
-            pa.array([tokens.get(id_, b"") for id_ in range(max(tokens) + 1)], pa.large_binary()),
+            pa.array([tokens.get(id_, b"") for id_ in range(max(tokens) + 2)], pa.large_binary()),
             np.array([ids[letter] for letter in letters], np.int32),
             np.array(merges, np.int64).reshape(-1, 3),
             specials,
-            classes,
+            _character_classes(),
         )
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each non-null text."""
+        chunks = self.encode_chunks(texts)
+        return pa.concat_arrays([list_array(offsets, ids) for _, ids, offsets in chunks])
+
     def encode_chunks(self, texts: pa.Array) -> Iterator[tuple[Texts, np.ndarray, np.ndarray]]:
         """Successive chunks of ``texts``, each with its token ids and their offsets by text."""
         for rows in chunk_slices(texts, _INDEX_BYTES):
@@ -93,9 +107,13 @@ class Tokenizer:
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each non-null list of ids."""
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        is_unknown = (ids < 0) | (ids >= len(self.tokens))
-        tokens = Texts(self.tokens.take(pa.array(ids, mask=is_unknown)).fill_null(b""))
+        starts = offsets_of(lists.value_lengths().to_numpy())[:-1]
+        cuts = run_offsets(starts // _DECODED_AT_ONCE).tolist()
+        return pa.concat_arrays([self._decode_chunk(lists[a:b]) for a, b in zip(cuts, cuts[1:])])
+
+    def _decode_chunk(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
+        tokens = Texts(self.tokens.take(np.minimum(ids, len(self.tokens) - 1)))
         by_text = offsets_of(lists.value_lengths().to_numpy())
         texts = cut_bytes(tokens.data, tokens.offsets[by_text])
         try:
@@ -156,8 +174,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        chunks = shared.value.encode_chunks(texts)
-        return pa.concat_arrays([list_array(offsets, ids) for _, ids, offsets in chunks])
+        return shared.value.encode(texts)
 
     return docs.withColumn(output, token_ids(text_of(text)))
 
@@ -174,11 +191,21 @@ def decode(
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        starts = offsets_of(pc.list_value_length(lists).to_numpy())[:-1]
-        cuts = run_offsets(starts // (CHUNK_BYTES // 4)).tolist()
-        return pa.concat_arrays([shared.value.decode(lists[a:b]) for a, b in zip(cuts, cuts[1:])])
+        return shared.value.decode(lists)
 
-    return docs.withColumn(output, decoded(F.coalesce(ids, F.array().cast("array<int>"))))
+    return docs.withColumn(output, decoded(F.coalesce(ids, F.array()).try_cast("array<int>")))
+
+
+def round_trip(spark: SparkSession, tokenizer: Tokenizer, text: str = "text") -> Column:
+    """``encode`` and then ``decode`` in one worker, as a struct of token_ids and decoded."""
+    shared = share(spark, tokenizer)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return struct_array(token_ids=ids, decoded=shared.value.decode(ids))
+
+    return both(text_of(text))
 
 
 class _PairIndex:
@@ -260,6 +287,22 @@ class _PairIndex:
         return left.astype(np.int64) << 32 | right
 
 
+def _character_classes() -> np.ndarray:
+    """The class of every code point.
+
+    Libraries differ on the newest characters, so the one that defines the file format is asked.
+    """
+    classes = np.zeros_like(characters_matching(r"\p{L}"), np.uint8)
+    for number, members in ((_LETTER, "L"), (_NUMBER, "N"), (_SPACE, "White_Space")):
+        classes[characters_matching(rf"\p{{{members}}}")] = number
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    for number, example in ((_LETTER, "a"), (_NUMBER, "1")):
+        for character in map(chr, np.flatnonzero(classes == number).tolist()):
+            if not character.isprintable() and len(split(example + character)) > 1:
+                classes[ord(character)] = _OTHER
+    return classes
+
+
 def _byte_letters() -> list[str]:
     """How vocabulary files write each byte: as itself if visible, else from U+0100 upwards."""
     hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartstats.llm.frames import text_of, with_fields
+from chartstats.llm.frames import running_sums, text_of, with_fields
 from chartstats.operators.joins import join_lookup
 from chartstats.workspace import checkpoint, materialize
 
@@ -116,8 +116,7 @@ def _render(seated: DataFrame, template: Template) -> DataFrame:
         start = end - len(template.end) - F.length(message.content)
         return F.when(message.role == "assistant", F.struct(start.alias("start"), end.alias("end")))
 
-    piece_ends = F.expr("""aggregate(pieces, CAST(array() AS ARRAY<BIGINT>), (ends, piece) ->
-        array_append(ends, coalesce(try_element_at(ends, -1), 0) + length(piece)))""")
+    piece_ends = running_sums(F.transform("pieces", F.length))
     return with_fields(seated, F.struct(F.transform("messages", piece).alias("pieces"))).select(
         *seated.columns,
         F.array_join("pieces", "").alias("text"),

@@ -24,7 +24,7 @@ from chartstats.llm.arrays import (
     struct_array,
 )
 from chartstats.llm.fm_index import FMIndex
-from chartstats.llm.frames import share, text_of, with_fields
+from chartstats.llm.frames import let, share, text_of, with_fields
 from chartstats.llm.texts import CHUNK_BYTES, Texts, map_chunks
 from chartstats.workspace import checkpoint
 
@@ -32,9 +32,9 @@ from chartstats.workspace import checkpoint
 _BETWEEN_TEXTS = 1
 _FIRST_WORD = 2
 
-_BOUNDS = ("word_start", "word_end", "start", "end")
-_FOUND = f"""n_words bigint, item_ids array<string>,
-    hit_spans array<struct<{', '.join(f'{bound}: bigint' for bound in _BOUNDS)}>>"""
+_BOUNDS = ("word_start", "word_end", "start", "end", "byte_start", "byte_end")
+_SPANS = f"array<struct<{', '.join(f'{bound}: bigint' for bound in _BOUNDS)}>>"
+_FOUND = f"n_words bigint, item_ids array<string>, hit_spans {_SPANS}"
 
 
 @dataclass(frozen=True)
@@ -63,8 +63,8 @@ def find_contamination(
     Words have A to Z lower-cased and end at any ASCII character but a letter or digit. A window is
     ``window_words`` consecutive words of an item of ``benchmark`` (item_id, text), or the whole of
     a shorter item. A word inside any occurrence of a window is hit. ``hit_spans`` are the runs of
-    hit words, as words [word_start, word_end) and as code points [start, end). ``item_ids`` lists
-    the items that occur, sorted as strings.
+    hit words, as words [word_start, word_end), code points [start, end) and UTF-8 bytes
+    [byte_start, byte_end). ``item_ids`` lists the items that occur, sorted as strings.
 
     A shard is ``shard_bytes`` of whole documents, so a longer text is indexed whole too. The
     benchmark is broadcast in blocks of about ``block_bytes``, with one pass over the documents for
@@ -90,19 +90,17 @@ def find_contamination(
 def without_hits(text: str = "text", filler: str = "\n") -> Column:
     """The text with ``filler`` in place of each of its ``hit_spans``; unchanged if it has none."""
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        def remainder(whole: str, hits: list[dict]) -> str:
-            starts = [0, *(hit["end"] for hit in hits)]
-            ends = [*(hit["start"] for hit in hits), len(whole)]
-            return filler.join(whole[start:end] for start, end in zip(starts, ends))
+    def remainder(data: Column) -> Column:
+        starts = F.array_prepend("hit_spans.byte_end", 0)
+        ends = F.array_append("hit_spans.byte_start", F.length(data).cast("long"))
 
-        return pa.array(map(remainder, texts.to_pylist(), spans.to_pylist()), pa.string())
+        def piece(start: Column, end: Column) -> Column:
+            return F.substring(data, start + 1, end - start).cast("string")
 
-    is_hit = F.size("hit_spans") > 0
-    return F.when(is_hit, cut(text_of(F.when(is_hit, F.col(text))), "hit_spans")).otherwise(
-        F.col(text)
-    )
+        return F.array_join(F.zip_with(starts, ends, piece), filler)
+
+    cut = let(text_of(text).cast("binary"), remainder)
+    return F.when(F.size("hit_spans") > 0, cut).otherwise(F.col(text))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -169,6 +167,8 @@ def _search_shard(shard: pa.Array, windows: _Windows) -> pa.Array:
         word_end=end - words.offsets[text],
         start=before[words.byte_starts[first]] - before[texts.offsets[text]],
         end=before[words.byte_ends[end - 1]] - before[texts.offsets[text]],
+        byte_start=words.byte_starts[first] - texts.offsets[text],
+        byte_end=words.byte_ends[end - 1] - texts.offsets[text],
     )
     holder, window = distinct_pairs(text, window)
     n_items = np.diff(windows.item_offsets)[window]
@@ -182,18 +182,18 @@ def _search_shard(shard: pa.Array, windows: _Windows) -> pa.Array:
 
 
 def _merged_spans() -> Column:
-    """The union of ``hit_spans``. With starts and ends sorted apart, gaps show side by side.
+    """The union of ``hit_spans``. With starts and ends sorted apart, gaps show side by side."""
 
-    A ``transform`` over one element names a value, so that it is computed once per row.
-    """
-    bounds = ", ".join(f"sort_array(hit_spans.{bound}) AS {bound}" for bound in _BOUNDS)
+    def merge(ordered: Column) -> Column:
+        def is_gap_before(i: Column) -> Column:
+            is_apart = F.get(ordered.word_start, i) > F.get(ordered.word_end, i - 1)
+            return F.coalesce(is_apart, F.lit(True))
+
+        def outer(bound: str) -> Column:
+            shift = int(bound.endswith("end"))
+            return F.filter(ordered[bound], lambda _, i: is_gap_before(i + shift))
 
-    def picked(bound: str, is_gap: str) -> str:
-        return f"filter(b.{bound}, (value, i) -> coalesce({is_gap}, true))"
+        return F.arrays_zip(*map(outer, _BOUNDS))
 
-    gap_before = "b.word_start[i] > get(b.word_end, i - 1)"
-    gap_after = "get(b.word_start, i + 1) > b.word_end[i]"
-    columns = ", ".join(map(picked, _BOUNDS, [gap_before, gap_after] * 2))
-    fields = ", ".join(f"{bound}: bigint" for bound in _BOUNDS)
-    merged = f"transform(array(struct({bounds})), b -> arrays_zip({columns}))[0]"
-    return F.expr(merged).cast(f"array<struct<{fields}>>")
+    ordered = F.struct(*(F.sort_array(f"hit_spans.{bound}").alias(bound) for bound in _BOUNDS))
+    return let(ordered, merge).cast(_SPANS)

@@ -2,12 +2,17 @@
 
 import pickle
 import uuid
+from collections.abc import Callable
+from functools import wraps
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 23
+
 
 def text_of(column: str | Column) -> Column:
     """The column as valid UTF-8 text, with null as the empty string."""
@@ -26,11 +31,46 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.drop(*rows.schema[held].dataType.names).select("*", f"{held}.*").drop(held)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once per row, however often lambdas refer to it."""
+    return F.transform(F.array(value), lambda once: use(once))[0]
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sum of an array up to each of its elements, in a logarithmic number of passes."""
+
+    def add_earlier(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+
+    def scan(values: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
+        return F.aggregate(steps, values, add_earlier)
+
+    return let(numbers.cast("array<bigint>"), scan)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Makes a job limit Arrow batches to 8 MiB, in a session that has no limit of its own.
+
+    Text and the results made from it are held on both sides of the Python boundary, outside the
+    executor's heap. At Spark's default of 64 MiB that comes to some hundreds of MB per task.
+    """
+
+    @wraps(job)
+    def limited(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        return job(spark, *arguments, **options)
+
+    return limited
+
+
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcasts a model of bounded size together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(model))

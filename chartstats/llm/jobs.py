@@ -10,6 +10,7 @@ from chartstats.llm import bpe
 from chartstats.llm.chat import rotate_perspectives
 from chartstats.llm.decontamination import find_contamination
 from chartstats.llm.fingerprints import fingerprint
+from chartstats.llm.frames import in_small_batches
 from chartstats.llm.language import identify_languages, train_language_model
 from chartstats.llm.near_duplicates import near_duplicate_groups
 from chartstats.llm.suffix_tree import score_texts, train_suffix_tree
@@ -36,6 +37,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(read_corpus(spark, data_dir, "conversations"))
 
 
+@in_small_batches
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicts the language of every document, having learnt from three quarters of them."""
     docs = read_corpus(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
@@ -61,16 +63,19 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives every document its group of near duplicates, and marks the one to keep."""
     return near_duplicate_groups(read_corpus(spark, data_dir))
 
 
+@in_small_batches
 def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributes the tokens of every document to its paragraphs."""
     return count_tokens(read_corpus(spark, data_dir), bpe.Tokenizer.load(), paragraphs())
 
 
+@in_small_batches
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every document for poor quality and then for toxicity, and flags the toxic ones."""
     docs = read_corpus(spark, data_dir)
@@ -85,6 +90,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_corpus(spark, data_dir, "pages"), rules)
 
 
+@in_small_batches
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells for every document which benchmark items it holds, and the spans to remove."""
     benchmark = read_corpus(spark, data_dir, "benchmark")
@@ -104,6 +110,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprint(read_corpus(spark, data_dir))
 
 
+@in_small_batches
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores every document under a suffix tree learnt from four fifths of them."""
     docs, held_out = read_corpus(spark, data_dir), _in_fold(1, of=5)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartstats.llm import bpe
 from chartstats.llm.decontamination import find_contamination, without_hits
-from chartstats.llm.frames import text_of
+from chartstats.llm.frames import in_small_batches, text_of, with_fields
 from chartstats.llm.jobs import TOXIC_ABOVE, toxicity_chain
 from chartstats.llm.language import identify_languages, train_language_model
 from chartstats.llm.near_duplicates import near_duplicate_groups
@@ -25,6 +25,7 @@ from chartstats.workspace import materialize, output_folder
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that a chain trained on the labelled ones finds toxic.
 
@@ -35,6 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return scored.where(F.col("p_toxic") <= TOXIC_ABOVE).select("row.*")
 
 
+@in_small_batches
 def drop_unidentified(
     spark: SparkSession, docs: DataFrame, data_dir: str, min_score: float = 0.25
 ) -> DataFrame:
@@ -51,6 +53,7 @@ def drop_unidentified(
     return identified.where(F.col("score") >= min_score).select("row.*")
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the lowest id of each group of near duplicates.
 
@@ -74,6 +77,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept.select("row.*")
 
 
+@in_small_batches
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Puts a line break in place of each benchmark passage, and counts ``n_chars`` anew there.
 
@@ -86,13 +90,13 @@ def cut_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return cut.select(row.alias("row")).select("row.*")
 
 
+@in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces the text by ``token_ids``, ``n_tokens`` and whether decoding ``round_trips``.
 
     Columns of those names are replaced, and a null or empty text has no tokens.
     """
-    tokenizer = bpe.Tokenizer.load()
-    coded = bpe.decode(bpe.encode(_boxed(docs), tokenizer), tokenizer)
+    coded = with_fields(_boxed(docs), bpe.round_trip(spark, bpe.Tokenizer.load()))
     row = (
         F.col("row")
         .withField("token_ids", F.col("token_ids"))

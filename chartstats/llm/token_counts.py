@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from chartstats.llm.arrays import list_array, offsets_of, owners, ranges, struct_array
 from chartstats.llm.bpe import Tokenizer
-from chartstats.llm.frames import share, text_of, with_fields
-from chartstats.llm.texts import Texts, map_chunks
+from chartstats.llm.frames import let, running_sums, share, text_of, with_fields
+from chartstats.llm.texts import Texts
 
 # The share of the token [first, last] that goes to the overlapping section [start, end).
 RULES: dict[str, Callable[..., np.ndarray]] = {
@@ -72,11 +72,12 @@ def count_tokens(
             results.append(struct_array(doc_tokens=np.diff(offsets), sections=counts))
         return pa.concat_arrays(results)
 
-    intervals = F.coalesce(sections, F.array()).cast(_SECTIONS)
-    counts = attribute(text_of(text), intervals).alias("counts")
+    intervals = F.struct(F.coalesce(sections, F.array()).cast(_SECTIONS).alias("intervals"))
+    counts = attribute(text_of(text), "intervals").alias("counts")
     figures = ("n_tokens", "n_inside", "n_crossing")
     return (
-        docs.select(F.col(id_column).alias("id"), counts)
+        with_fields(docs, intervals)
+        .select(F.col(id_column).alias("id"), counts)
         .select("id", "counts.doc_tokens", F.posexplode_outer("counts.sections"))
         .select(
             F.col("id").alias(id_column),
@@ -91,11 +92,15 @@ def count_tokens(
 def paragraphs(text: str = "text") -> Column:
     """Sections that tile a text: its lines with their breaks, one "lead" and then "body"."""
 
-    @F.arrow_udf(_SECTIONS)
-    def cut(texts: pa.Array) -> pa.Array:
-        return map_chunks(_cut_at_lines, texts)
+    def sections(ends: Column) -> Column:
+        def section(end: Column, i: Column) -> Column:
+            start = F.coalesce(F.get(ends, i - 1), F.lit(0))
+            return F.struct(F.when(i == 0, "lead").otherwise("body"), start, end)
 
-    return cut(text_of(text))
+        return F.transform(ends, section)
+
+    lines = F.regexp_extract_all(text_of(text), F.lit(r"[^\n]++\n*+|\n++"), 0)
+    return let(running_sums(F.transform(lines, F.length)), sections).cast(_SECTIONS)
 
 
 def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:
@@ -107,17 +112,6 @@ def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -
     return with_fields(rows, F.struct(F.concat(*parts).alias("text"), sections.alias("sections")))
 
 
-def _cut_at_lines(chunk: pa.Array) -> pa.ListArray:
-    texts = Texts(chunk)
-    is_break = texts.data == ord("\n")
-    cuts = np.union1d(texts.offsets, np.flatnonzero(is_break[:-1] & ~is_break[1:]) + 1)
-    offsets, before = np.searchsorted(cuts, texts.offsets), texts.characters_before()
-    origins = before[texts.offsets][owners(offsets)]
-    starts, ends = before[cuts[:-1]] - origins, before[cuts[1:]] - origins
-    names = pc.if_else(pa.array(starts == 0), "lead", "body")
-    return list_array(offsets, struct_array(name=names, start=starts, end=ends))
-
-
 def _join_intervals(
     texts: Texts, token_offsets: np.ndarray, sections: pa.ListArray, allocate: Callable
 ) -> pa.ListArray:

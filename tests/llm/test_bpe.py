@@ -12,7 +12,7 @@ from chartstats.workspace import from_rows
 from tests.llm.corpora import by_id, docs_frame, prose, table_rows
 
 FRAGMENTS = [
-    *" \t\n\r\x00\x1c\x85\xa0\u2003\u3000'!.aeslt09é²漢😀\u0301",
+    *" \t\n\r\x00\x1c\x85\xa0\u2003\u3000'!.aeslt09é²漢😀\u0301\u0558\u1c89",
     *["'s", "'re", "'ll", "'LL", "<|endoftext|>", "<|end", "oftext|>", "aaaa", " the", "  "],
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1)
