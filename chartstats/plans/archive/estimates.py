@@ -9,7 +9,6 @@ from chartstats.operators.aggregation import MEANS, group_sum_count, merge_sum_c
 from chartstats.operators.entries import in_countries, in_markets, profiled
 from chartstats.operators.joins import join_lookup
 from chartstats.operators.sampling import sample_per_group
-from chartstats.schema import MEASURES
 from chartstats.sources.sinks import write_table
 from chartstats.sources.tables import read_table
 from chartstats.workspace import checkpoint, materialize, output_folder
