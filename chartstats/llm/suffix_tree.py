@@ -16,11 +16,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartstats.functions.sql import exprs, sums
-from chartstats.llm.arrays import factorize, mix, offsets_of, run_offsets, struct_array
+from chartstats.llm.arrays import factorize, offsets_of, run_offsets, struct_array
 from chartstats.llm.contexts import BLOCK_BYTES, ROOT, ContextTree, Tokens, frequent_contexts
 from chartstats.llm.followers import FollowerLookup, Followers
 from chartstats.llm.frames import share, shuffle_partitions, text_of
@@ -56,15 +57,15 @@ class _Lanes:
         return int(np.searchsorted(self.offsets, lane, "right")) - 1
 
     def deal(self, entries: Followers) -> pa.RecordBatch:
-        """One packed row per shard, addressed to a lane that the content of the entries picks."""
+        """One packed row per shard. The partition picks the lane, so a retry picks the same."""
         words, numbers = factorize(entries.words)
         shards = (words % (len(self.offsets) - 1)).view(np.int64)
         places = np.argsort(np.lexsort((words, shards)))
         order = np.argsort(places[numbers] << 32 | entries.nodes)
         entries, shards = entries[order], shards[numbers[order]]
         cuts = run_offsets(shards)
-        shards, salt = shards[cuts[:-1]], int(mix(words).sum() >> 1) + int(entries.values.sum())
-        lanes = self.offsets[shards] + salt % (1 << 62) % np.diff(self.offsets)[shards]
+        shards, salt = shards[cuts[:-1]], TaskContext.get().partitionId()
+        lanes = self.offsets[shards] + salt % np.diff(self.offsets)[shards]
         packed = [entries[start:end].pack() for start, end in zip(cuts, cuts[1:])]
         return pa.record_batch({"lane": lanes, "entries": pa.array(packed, pa.binary())})
 
