@@ -118,6 +118,20 @@ def top_per_group(
     return first_of_each(first_of_each(rows, [*group, salt]), group)
 
 
+def find_ranges(rows: DataFrame, key: str, bounds: DataFrame, n_most: int, name: str) -> DataFrame:
+    """Adds as ``name`` the number, from 0, of the last bound that ``key`` reaches, or else 0.
+
+    ``bounds`` has a single value, a sorted array of at most ``n_most`` keys. Each row searches it
+    by bisection, one projection per step.
+    """
+    rows = rows.withColumns({"_bounds": bounds.scalar(), name: F.lit(0)})
+    for step in reversed(range((n_most - 1).bit_length())):
+        higher = f"{name} + {1 << step}"
+        reached = f"if({key} >= get(_bounds, {higher}), {higher}, {name})"
+        rows = rows.withColumn(name, F.expr(reached))
+    return rows.drop("_bounds")
+
+
 def sort_by_key(rows: DataFrame, key: str) -> DataFrame:
     """Sorts by code point, so upper case comes before lower case."""
     return rows.orderBy(key)
@@ -174,10 +188,7 @@ def _partition_by_starts(rows: DataFrame, blocks: Materialized, within: Sequence
 
 
 def _partition_by_bounds(rows: DataFrame, blocks: Materialized, within: Sequence[str]) -> DataFrame:
-    """Range-partitions rows that lack their block's start, by the first block of each range.
-
-    Each row finds its range by bisection, one projection per step.
-    """
+    """Range-partitions rows that lack their block's start, by the first block of each range."""
     n_rows = blocks.totals.n_numbered or 1
     n_parts = min(_n_output_parts(rows, n_rows), _MAX_RANGES)
     key = f"struct(xxhash64({', '.join(within) or 0}) AS group, file_id, _block) AS _key"
@@ -188,9 +199,5 @@ def _partition_by_bounds(rows: DataFrame, blocks: Materialized, within: Sequence
         .agg(*exprs("min(_key) AS bound"))
         .selectExpr("sort_array(collect_list(bound))")
     )
-    rows = rows.select("*", bounds.scalar().alias("_bounds"), *exprs(key, "0 AS _part"))
-    for step in reversed(range((n_parts - 1).bit_length())):
-        higher = f"_part + {1 << step}"
-        part = F.expr(f"if(_key >= get(_bounds, {higher}), {higher}, _part)")
-        rows = rows.withColumn("_part", part)
-    return rows.drop("_bounds", "_key").repartitionById(n_parts, "_part")
+    ranged = find_ranges(rows.selectExpr("*", key), "_key", bounds, n_parts, "_part")
+    return ranged.drop("_key").repartitionById(n_parts, "_part")

@@ -46,8 +46,8 @@ def recommend(charted: DataFrame, n_tracks: int) -> DataFrame:
     )
     n_blocks = cells.n_rows // _CELLS_PER_BLOCK + 1
     blocks = cells.rows.selectExpr(f"pmod(xxhash64(track_id), {n_blocks}) AS block", "*")
-    voters = blocks.selectExpr("block AS for_block", "voter AS name").distinct()
-    matrices = join_lookup(voters.withColumnRenamed("name", "voter"), votes, ["voter"])
+    voters = blocks.select("block", "voter").distinct().toDF("for_block", "voter")
+    matrices = join_lookup(voters, votes, ["voter"])
     scored = (
         blocks.groupBy("block")
         .cogroup(matrices.groupBy("for_block"))
