@@ -43,7 +43,7 @@ from chartstats.schema import MEASURES, MERGED_ORDER, PROFILE_POSITIONS
 from chartstats.sources.sinks import write_report, write_table
 from chartstats.sources.tables import read_table
 from chartstats.sources.text import SCAN_COLUMNS, TextFiles, scan_ordered_lines
-from chartstats.workspace import checkpoint, held, output_folder
+from chartstats.workspace import held, materialize, output_folder
 
 _DEFECT = ["reason", "bad_field"]
 
@@ -100,8 +100,9 @@ def report_record_profile(
     with held(_verdicts(_assess(records, positions), place, "record")) as verdicts:
         rejected = verdicts.where("reason IS NOT NULL").select(*place, *_DEFECT, "record")
         profile = _profile_or_quarantine(verdicts, records.lines_of(rejected), output_dir, strict)
-    write_report(profile, f"{output_dir}/report", order=["country"])
-    return sort_by_key(profile, "country")
+    in_order = sort_by_key(profile, "country")
+    write_report(in_order, f"{output_dir}/report")
+    return in_order
 
 
 def report_line_profile(
@@ -207,4 +208,6 @@ def _profile_or_quarantine(
     if first is not None:
         raise RejectedInput(f"File {first.file_id}, byte {first.byte_offset}: {first.reason}")
     write_table(rejected, f"{output_dir}/quarantine")
-    return format_profile(checkpoint(group_means(verdicts.where("reason IS NULL"), ["country"])))
+    means = materialize(group_means(verdicts.where("reason IS NULL"), ["country"]))
+    # A single partition is sorted without a shuffle.
+    return format_profile(means.rows.coalesce(1) if means.is_small else means.rows)
