@@ -41,6 +41,7 @@ def fingerprint(
     drawn = terms.select(
         *names,
         "term",
+        "weight",
         F.expr("if(weight = 1, 0D, ln(weight)) AS log_weight"),
         _gamma_quantiles(docs.sparkSession, "quantile").alias("gamma"),
         _gamma_quantiles(docs.sparkSession, "ln(quantile)").alias("log_gamma"),
@@ -69,12 +70,16 @@ def _weighted_terms(docs: DataFrame, term_words: int) -> DataFrame:
     starts = f"sequence(0, greatest(size(words) - {term_words}, 0))"
     terms = f"sort_array(transform({starts}, i -> xxhash64({words})))"
     ends = "filter(sequence(1, size(terms)), i -> NOT get(terms, i) <=> terms[i - 1])"
-    run = "struct(terms[stop - 1] AS term, stop - coalesce(get(ends, i - 1), 0) AS weight)"
     return (
         docs.selectExpr("* EXCEPT (text)", r"regexp_extract_all(lower(text), r'\S+', 0) AS words")
         .selectExpr("* EXCEPT (words)", f"{terms} AS terms")
         .selectExpr("*", f"{ends} AS ends")
-        .selectExpr("* EXCEPT (terms, ends)", f"inline_outer(transform(ends, (stop, i) -> {run}))")
+        .selectExpr("*", "posexplode_outer(ends) AS (run, stop)")
+        .selectExpr(
+            "* EXCEPT (terms, ends, run, stop)",
+            "coalesce(terms[stop - 1], 0) AS term",
+            "coalesce(stop - get(ends, run - 1), stop, 1) AS weight",
+        )
     )
 
 
@@ -85,7 +90,9 @@ def _log_rank(sample: int) -> str:
     r = f"get(gamma, int({bits} & {mask}))"
     log_c = f"get(log_gamma, int(shiftright({bits}, {_QUANTILE_BITS}) & {mask}))"
     beta = f"(shiftrightunsigned({bits}, {2 * _QUANTILE_BITS}) * {0.5**_UNIFORM_BITS!r}D)"
-    return f"{log_c} - {r} * (floor(log_weight / {r} + {beta}) - {beta} + 1)"
+    # Most terms occur once, and then the level is known without a division.
+    level = f"if(weight = 1, 0D, floor(log_weight / {r} + {beta}))"
+    return f"{log_c} - {r} * ({level} - {beta} + 1)"
 
 
 def _gamma_quantiles(spark: SparkSession, value: str) -> Column:
