@@ -1,16 +1,18 @@
 """Each operator applied to a whole table of a corpus, as a function of (spark, data_dir)."""
 
 import hashlib
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartstats.llm import bpe
+from chartstats.llm.arrays import struct_array
 from chartstats.llm.chat import rotate_perspectives
 from chartstats.llm.decontamination import find_contamination
 from chartstats.llm.fingerprints import fingerprint
-from chartstats.llm.frames import in_small_batches
+from chartstats.llm.frames import in_small_batches, with_fields
 from chartstats.llm.language import identify_languages, train_language_model
 from chartstats.llm.near_duplicates import near_duplicate_groups
 from chartstats.llm.suffix_tree import score_texts, train_suffix_tree
@@ -46,21 +48,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "lang_spans")
 
 
+@in_small_batches
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes and decodes every document, and gives the SHA-256 of its ids and of the result."""
 
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        as_bytes = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in as_bytes], pa.string())
-
-    tokenizer = bpe.Tokenizer.load()
-    return bpe.decode(bpe.encode(read_corpus(spark, data_dir), tokenizer), tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(coded: pa.Array) -> pa.Array:
+        def sha256(values: Iterable) -> pa.Array:
+            return pa.array([hashlib.sha256(value).hexdigest() for value in values], pa.string())
+
+        lists, texts = coded.flatten()
+        return struct_array(
+            n_tokens=lists.value_lengths().cast(pa.int64()),
+            ids_sha256=sha256(ids.values.to_numpy().astype("<u4") for ids in lists),
+            decoded_sha256=sha256(text.as_buffer() for text in texts),
+        )
+
+    coded = bpe.round_trip(spark, bpe.Tokenizer.load())
+    digested = with_fields(read_corpus(spark, data_dir), digests(coded))
+    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 @in_small_batches
