@@ -1,11 +1,12 @@
 """Finds benchmark passages in training text, and cuts them out.
 
 Each task builds an FM-index per shard of its documents and searches it backwards for every window
-of the benchmark. Spark merges the occurrences into spans. The documents are never shuffled.
+of the benchmark, and the occurrences are merged into spans. The documents are never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +22,20 @@ from chartstats.llm.arrays import (
     owners,
     places_in,
     ranges,
+    run_offsets,
     struct_array,
 )
 from chartstats.llm.fm_index import FMIndex
 from chartstats.llm.frames import let, share, text_of, with_fields
-from chartstats.llm.texts import CHUNK_BYTES, Texts, map_chunks
+from chartstats.llm.texts import CHUNK_BYTES, Texts, Words, map_chunks
 from chartstats.workspace import checkpoint
 
 # The symbol after each document, which no window holds. Words are numbered from the next one.
 _BETWEEN_TEXTS = 1
 _FIRST_WORD = 2
 
+_BLOCK_BYTES = 1 << 24
+
 _BOUNDS = ("word_start", "word_end", "start", "end", "byte_start", "byte_end")
 _SPANS = f"array<struct<{', '.join(f'{bound}: bigint' for bound in _BOUNDS)}>>"
 _FOUND = f"n_words bigint, item_ids array<string>, hit_spans {_SPANS}"
@@ -56,7 +60,7 @@ def find_contamination(
     text: str = "text",
     window_words: int = 10,
     shard_bytes: int = CHUNK_BYTES,
-    block_bytes: int = 1 << 24,
+    block_bytes: int = _BLOCK_BYTES,
 ) -> DataFrame:
     """Adds ``n_words``, ``item_ids``, ``hit_spans`` and ``n_hit``, replacing columns so named.
 
@@ -73,18 +77,46 @@ def find_contamination(
     A null text has no words, in either table, and either may be empty. An item without an id hits
     words but is not listed, and a repeated id is listed once. Every row of ``docs`` is kept.
     """
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        windows = share(docs.sparkSession, _cut_windows(items, window_words))
-        found = _search(text_of(text), windows, shard_bytes)
-        if number:
-            docs = checkpoint(docs)
-            lists = (F.concat(name, found[name]).alias(name) for name in ("item_ids", "hit_spans"))
-            found = F.struct(found.n_words.alias("n_words"), *lists)
-        docs = with_fields(docs, found)
-        item_ids = F.array_sort(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids")
-        docs = with_fields(docs, F.struct(item_ids, _merged_spans().alias("hit_spans")))
-    n_hit = "aggregate(hit_spans, 0L, (n, span) -> n + span.word_end - span.word_start)"
-    return docs.withColumn("n_hit", F.expr(n_hit))
+    blocks = _shared_blocks(benchmark, window_words, block_bytes)
+    return _with_hits(docs, blocks, text, shard_bytes, across_cuts=False)
+
+
+def remove_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    window_words: int = 10,
+    shard_bytes: int = CHUNK_BYTES,
+    block_bytes: int = _BLOCK_BYTES,
+) -> DataFrame:
+    """Puts a line break in place of each benchmark passage, until no window is left in any text.
+
+    A cut can join its two sides into a new window, as when one item is quoted in the middle of
+    another, so the words beside each cut are searched again. Adds how many words went,
+    ``n_removed``, and how many stay, ``n_left``. Columns of those names are replaced, and those
+    named like the results of ``find_contamination`` are dropped. Its rules for odd rows hold here
+    too, and a text without a hit, null or not, stays as it is.
+    """
+    blocks = list(_shared_blocks(benchmark, window_words, block_bytes))
+    pending, settled = docs.withColumn("n_removed", F.lit(0)), []
+    while True:
+        cut = _with_hits(pending, blocks, text, shard_bytes, across_cuts=True).withColumns(
+            {
+                text: without_hits(text),
+                "n_removed": F.expr("n_removed + n_hit"),
+                "n_left": F.expr("n_words - n_hit"),
+            }
+        )
+        # A task sees one block at a time, so only a window of another block can be left.
+        if len(blocks) == 1:
+            settled.append(cut)
+            break
+        cut = checkpoint(cut)
+        settled.append(cut.where("n_hit = 0"))
+        pending = cut.where("n_hit > 0")
+        if pending.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, settled).drop("n_words", "item_ids", "hit_spans", "n_hit")
 
 
 def without_hits(text: str = "text", filler: str = "\n") -> Column:
@@ -103,13 +135,31 @@ def without_hits(text: str = "text", filler: str = "\n") -> Column:
     return F.when(F.size("hit_spans") > 0, cut).otherwise(F.col(text))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _with_hits(
+    docs: DataFrame, blocks: Iterable[Broadcast], text: str, shard_bytes: int, across_cuts: bool
+) -> DataFrame:
+    for number, windows in enumerate(blocks):
+        found = _search(text_of(text), windows, shard_bytes, across_cuts)
+        if number:
+            docs = checkpoint(docs)
+            lists = (F.concat(name, found[name]).alias(name) for name in ("item_ids", "hit_spans"))
+            found = F.struct(found.n_words.alias("n_words"), *lists)
+        docs = with_fields(docs, found)
+        item_ids = F.array_sort(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids")
+        docs = with_fields(docs, F.struct(item_ids, _merged_spans().alias("hit_spans")))
+    n_hit = "aggregate(hit_spans, 0L, (n, span) -> n + span.word_end - span.word_start)"
+    return docs.withColumn("n_hit", F.expr(n_hit))
+
+
+def _shared_blocks(benchmark: DataFrame, n_words: int, block_bytes: int) -> Iterator[Broadcast]:
+    """The windows of the benchmark, broadcast block by block. There is at least one block."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text"))
     items = checkpoint(items.distinct())
     size = "sum(8 + octet_length(text) + coalesce(octet_length(item_id), 0))"
     n_blocks = 1 + (items.selectExpr(size).first()[0] or 0) // block_bytes
-    for block in range(n_blocks):
-        yield items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").toArrow()
+    for number in range(n_blocks):
+        block = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}").toArrow()
+        yield share(benchmark.sparkSession, _cut_windows(block, n_words))
 
 
 def _cut_windows(items: pa.Table, window_words: int) -> _Windows:
@@ -137,31 +187,75 @@ def _cut_windows(items: pa.Table, window_words: int) -> _Windows:
     )
 
 
-def _search(text: Column, windows: Broadcast, shard_bytes: int) -> Column:
+def _search(text: Column, windows: Broadcast, shard_bytes: int, across_cuts: bool) -> Column:
     @F.arrow_udf(_FOUND)
     def search(texts: pa.Array) -> pa.Array:
-        return map_chunks(lambda shard: _search_shard(shard, windows.value), texts, shard_bytes)
+        def of_shard(shard: pa.Array) -> pa.Array:
+            return _search_shard(shard, windows.value, across_cuts)
+
+        return map_chunks(of_shard, texts, shard_bytes)
 
     return search(text)
 
 
-def _search_shard(shard: pa.Array, windows: _Windows) -> pa.Array:
+def _search_shard(shard: pa.Array, windows: _Windows, across_cuts: bool) -> pa.Array:
+    """With ``across_cuts``, the spans also cover the windows that cutting them out would form."""
     texts = Texts(shard)
     words = texts.bare_words()
-    index = FMIndex(np.insert(words.ids + _FIRST_WORD, words.offsets[1:], _BETWEEN_TEXTS))
+    text_at, is_hit = owners(words.offsets), np.zeros(len(words.ids), bool)
+    window_ids = places_in(windows.vocabulary, words.vocabulary)[windows.word_ids]
+    window, first = _occurrences(words.ids, words.offsets, windows, window_ids)
+    new_hits = ranges(first, windows.lengths[window])
+    is_hit[new_hits] = True
+    while across_cuts and len(new_hits):
+        beside, offsets = _beside_cuts(is_hit, new_hits, text_at, windows.lengths.max() - 1)
+        joined, at = _occurrences(words.ids[beside], offsets, windows, window_ids)
+        new_hits = beside[ranges(at, windows.lengths[joined])]
+        is_hit[new_hits] = True
+
+    holder, window = distinct_pairs(text_at[first], window)
+    n_items = np.diff(windows.item_offsets)[window]
+    items = windows.items[ranges(windows.item_offsets[window], n_items)]
+    holder, items = distinct_pairs(np.repeat(holder, n_items), items)
+    return struct_array(
+        n_words=np.diff(words.offsets),
+        item_ids=grouped_array(holder, len(shard), windows.item_ids.take(items)),
+        hit_spans=_runs_of_hits(texts, words, is_hit, text_at),
+    )
+
 
-    # A window can only be spelt in this shard's symbols if the shard has all of its words.
-    local_ids = places_in(windows.vocabulary, words.vocabulary)[windows.word_ids]
-    n_absent = offsets_of(local_ids < 0)
+def _occurrences(
+    ids: np.ndarray, offsets: np.ndarray, windows: _Windows, window_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The window and first word of every occurrence within some stretches of word ``ids``.
+
+    ``window_ids`` are the words of the windows in the same numbering, and -1 where it lacks one.
+    """
+    index = FMIndex(np.insert(ids + _FIRST_WORD, offsets[1:], _BETWEEN_TEXTS))
+    n_absent = offsets_of(~np.isin(window_ids, ids, kind="table"))
     spelt = np.flatnonzero(n_absent[windows.starts + windows.lengths] == n_absent[windows.starts])
-    phrase, at = index.find(local_ids + _FIRST_WORD, windows.starts[spelt], windows.lengths[spelt])
-    order = np.argsort(at)
-    window, at = spelt[phrase[order]], at[order]
-
-    text = np.searchsorted(words.offsets + np.arange(len(shard) + 1), at, "right") - 1
-    first = at - text
-    end = first + windows.lengths[window]
-    before = texts.characters_before()
+    phrase, at = index.find(window_ids + _FIRST_WORD, windows.starts[spelt], windows.lengths[spelt])
+    n_separators = np.searchsorted(offsets + np.arange(len(offsets)), at, "right") - 1
+    return spelt[phrase], at - n_separators
+
+
+def _beside_cuts(
+    is_hit: np.ndarray, new_hits: np.ndarray, text_at: np.ndarray, reach: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words that stay within ``reach`` of a new cut, and the offsets of their stretches."""
+    staying = np.flatnonzero(~is_hit)
+    seams = np.unique(np.searchsorted(staying, new_hits))
+    near = np.unique(np.add.outer(seams, np.arange(-reach, reach)))
+    near = near[(near >= 0) & (near < len(staying))]
+    n_skipped = near - np.arange(len(near))
+    return staying[near], run_offsets(n_skipped + text_at[staying[near]])
+
+
+def _runs_of_hits(texts: Texts, words: Words, is_hit: np.ndarray, text_at: np.ndarray) -> pa.Array:
+    edges = run_offsets(2 * text_at + is_hit)
+    runs = np.flatnonzero(is_hit[edges[:-1]])
+    first, end = edges[runs], edges[runs + 1]
+    text, before = text_at[first], texts.characters_before()
     spans = struct_array(
         word_start=first - words.offsets[text],
         word_end=end - words.offsets[text],
@@ -170,15 +264,7 @@ def _search_shard(shard: pa.Array, windows: _Windows) -> pa.Array:
         byte_start=words.byte_starts[first] - texts.offsets[text],
         byte_end=words.byte_ends[end - 1] - texts.offsets[text],
     )
-    holder, window = distinct_pairs(text, window)
-    n_items = np.diff(windows.item_offsets)[window]
-    items = windows.items[ranges(windows.item_offsets[window], n_items)]
-    holder, items = distinct_pairs(np.repeat(holder, n_items), items)
-    return struct_array(
-        n_words=np.diff(words.offsets),
-        item_ids=grouped_array(holder, len(shard), windows.item_ids.take(items)),
-        hit_spans=grouped_array(text, len(shard), spans),
-    )
+    return grouped_array(text, len(texts.offsets) - 1, spans)
 
 
 def _merged_spans() -> Column:

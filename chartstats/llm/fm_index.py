@@ -33,7 +33,7 @@ class _WaveletTree:
     """
 
     def __init__(self, symbols: np.ndarray) -> None:
-        self._levels = []
+        self._size, self._levels = len(symbols), []
         symbols = symbols.astype(np.min_scalar_type(symbols.max()))
         for level in range(int(symbols.max()).bit_length()):
             bits = symbols & 1 << level != 0
@@ -46,7 +46,10 @@ class _WaveletTree:
             is_one = bits.get(at) if symbols is None else symbols >> level & 1 == 1
             ones = bits.rank(at)
             at = np.where(is_one, bits.n_zeros + ones, at - ones)
-        return at
+        if symbols is None:
+            return at
+        # A symbol with more bits than the tree has levels is greater than all that it holds.
+        return np.where(symbols >> len(self._levels) == 0, at, self._size)
 
 
 class FMIndex:

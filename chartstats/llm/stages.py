@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartstats.llm import bpe
-from chartstats.llm.decontamination import find_contamination, without_hits
+from chartstats.llm.decontamination import remove_contamination
 from chartstats.llm.frames import in_small_batches, text_of, with_fields
 from chartstats.llm.jobs import TOXIC_ABOVE, toxicity_chain
 from chartstats.llm.language import identify_languages, train_language_model
@@ -81,11 +81,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Puts a line break in place of each benchmark passage, and counts ``n_chars`` anew there.
 
-    A document whose every word is hit goes. All others stay, null and empty texts among them.
+    No window of the benchmark is left, not even one that a cut would form. A document that loses
+    every word goes. All others stay, null and empty texts among them.
     """
-    found = find_contamination(_boxed(docs), read_corpus(spark, data_dir, "benchmark"))
-    cut = found.where("n_hit = 0 OR n_hit < n_words").withColumn("text", without_hits())
-    n_chars = F.when(F.col("n_hit") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    cleaned = remove_contamination(_boxed(docs), read_corpus(spark, data_dir, "benchmark"))
+    cut = cleaned.where("n_removed = 0 OR n_left > 0")
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cut.select(row.alias("row")).select("row.*")
 

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartstats.llm.decontamination import find_contamination, without_hits
+from chartstats.llm.decontamination import find_contamination, remove_contamination, without_hits
 from chartstats.llm.fm_index import FMIndex, suffix_array
 from chartstats.llm.jobs import benchmark_contamination
 from chartstats.llm.jobs_sql import BENCHMARK_CONTAMINATION_SQL
@@ -25,7 +25,6 @@ def words_of(text):
 @settings(max_examples=200, deadline=None)
 @given(st.lists(SYMBOLS, max_size=150), st.lists(SYMBOLS, min_size=1, max_size=4))
 def test_the_index_locates_every_occurrence(text, phrase):
-    text = [*text, 3]
     closed = [*text, 0]
     in_order = sorted(range(len(closed)), key=lambda start: closed[start:])
     assert suffix_array(np.array(closed)).tolist() == in_order
@@ -67,6 +66,51 @@ def test_hits_match_brute_force_at_any_shard_and_block_size(spark, sizes):
         assert len(row.hit_spans) == sum(i - 1 not in hit for i in hit)
 
 
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 200, "block_bytes": 200}])
+def test_items_quoted_inside_each_other_are_all_removed(spark, sizes):
+    items = [(i, prose(i, 10)) for i in range(4)]
+    nested = ""
+    for _, item in items:
+        nested = f"{item[:39]} {nested} {item[40:]}"
+    head, tail, whole = items[1][1][:39], items[1][1][40:], items[0][1]
+    texts = [f"Früh, {nested}. Spät", nested, f"{head} {whole}", f"{whole} {tail}", None, ""]
+    docs = docs_frame(spark, texts).coalesce(1).selectExpr("*", "'x' AS n_removed", "1 AS n_hit")
+    benchmark = from_rows(spark, items, ITEMS)
+    cleaned = remove_contamination(docs, benchmark, **sizes)
+    assert cleaned.columns == ["doc_id", "text", "n_removed", "n_left"]
+    assert tuples(cleaned) == [
+        (0, "Früh, \n. Spät", 40, 2),
+        (1, "\n", 40, 0),
+        (2, f"{head} \n", 10, 5),
+        (3, f"\n {tail}", 10, 5),
+        (4, None, 0, 0),
+        (5, "", 0, 0),
+    ]
+    assert remove_contamination(docs.limit(0), benchmark, **sizes).count() == 0
+
+
+def test_removal_matches_cutting_again_and_again(spark):
+    draw = random.Random(3)
+    items = ["a b c", "c a", "b b d", "d d a"]
+    texts = [" ".join(draw.choices("abcd", k=draw.randint(0, 60))) for _ in range(300)]
+
+    def cut(words):
+        hit = {
+            start + step
+            for item in map(str.split, items)
+            for start in range(len(words))
+            if words[start : start + len(item)] == item
+            for step in range(len(item))
+        }
+        return cut([word for i, word in enumerate(words) if i not in hit]) if hit else words
+
+    benchmark = from_rows(spark, enumerate(items), ITEMS)
+    cleaned = remove_contamination(docs_frame(spark, texts), benchmark)
+    found = {row.doc_id: row.text.split() for row in cleaned.collect()}
+    assert found == {i: cut(text.split()) for i, text in enumerate(texts)}
+    assert "Exchange" not in plan_of(cleaned) and plan_of(cleaned).count("ArrowEvalPython") == 1
+
+
 def test_odd_rows(spark):
     passage = prose(1, 12)
     head, tail = passage[:47], passage[48:]
