@@ -91,6 +91,19 @@ def test_pending_ids_reach_the_scan(spark, lines, explain):
     assert "In(file_id, [" in scan
 
 
+def test_only_pending_files_are_read_when_their_ids_lie_among_others(spark, out):
+    stored = spark.range(4000, numPartitions=1).selectExpr(
+        "id div 100 AS file_id", "id AS byte_offset", "'a,b' AS line"
+    )
+    stored.write.option("maxRecordsPerFile", 100).parquet(out)
+    pending = materialize(spark.range(0, 40, 3).toDF("file_id"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        wanted = summaries._lines_of(pending, spark.read.parquet(out))
+        assert len(wanted.collect()) == 1400
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1400
+
+
 def test_ordinary_lines_reach_the_record_profile_without_a_shuffle(lines, explain, either_plan):
     plan = explain(profiles.assess_records(lines))
     assert plan.count("FileScan") == 1
