@@ -87,19 +87,25 @@ def train_chain(
         .dropna(how="all", subset=keys)
         .groupBy("id")
         .agg(*(F.max(key).alias(key) for key in keys))
-        .join(texts.select("id").distinct(), "id", "left_semi")
+        .join(texts.groupBy("id").count(), "id")
         .orderBy(F.xxhash64("id"), "id")
         .limit(max_examples)
         .withColumn("example", F.row_number().over(Window.orderBy(F.xxhash64("id"), "id")) - 1)
     )
-    known = drawn.select("example", *keys).toArrow().sort_by("example")
+    known = drawn.select("example", "count", *keys).toArrow().sort_by("example")
     targets = np.array([known[key].fill_null(-1).to_numpy() for key in keys])
+    has_repeats = (known["count"].to_numpy() > 1).any()
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        return rows.distinct() if has_repeats else rows
+
     examples = checkpoint(
-        texts.join(F.broadcast(drawn), "id").repartition(
-            shuffle_partitions(docs.sparkSession), "example"
+        once_each(texts.join(F.broadcast(drawn), "id")).repartition(
+            shuffle_partitions(docs.sparkSession), "example", "text"
         )
     )
-    picked = _pick_terms(examples, targets, n_folds, terms_per_link)
+    held = once_each(examples.select("example", *keys, _each_term()))
+    picked = _pick_terms(held, targets, n_folds, terms_per_link)
     terms = pa.array(sorted(set().union(*picked.values())), pa.string())
     inputs = dict(zip(terms.to_pylist(), _term_inputs(examples, terms)))
 
@@ -175,7 +181,9 @@ def _terms_present(
     return (keys >> 32)[term >= 0], term[term >= 0], terms
 
 
-def _term_lists(wanted: pa.Array | None = None) -> Column:
+def _each_term(wanted: pa.Array | None = None) -> Column:
+    """A row for each ``term`` of a text, or a null one if it has none."""
+
     @F.arrow_udf("array<string>")
     def term_lists(texts: pa.Array) -> pa.Array:
         def of_chunk(chunk: pa.Array) -> pa.Array:
@@ -184,11 +192,11 @@ def _term_lists(wanted: pa.Array | None = None) -> Column:
 
         return map_chunks(of_chunk, texts)
 
-    return term_lists("text")
+    return F.explode_outer(term_lists("text")).alias("term")
 
 
 def _pick_terms(
-    examples: DataFrame, targets: np.ndarray, n_folds: int, n_terms: int
+    held: DataFrame, targets: np.ndarray, n_folds: int, n_terms: int
 ) -> dict[tuple[int, int], list[str]]:
     """By link and held-out fold, the terms whose presence best predicts the category (G-test)."""
     counts, gains = [], []
@@ -205,8 +213,7 @@ def _pick_terms(
             gains.append(f"struct({link} AS link, {fold} AS fold, {gain} AS gain)")
     best_first = Window.partitionBy("link", "fold").orderBy(F.desc("gain"), "term")
     best = (
-        examples.withColumn("fold", F.col("example") % n_folds)
-        .withColumn("term", F.explode_outer(_term_lists()))
+        held.withColumn("fold", F.col("example") % n_folds)
         .groupBy("term")
         .agg(*exprs(*counts))
         .selectExpr("term", f"inline(array({', '.join(gains)}))")
@@ -221,7 +228,8 @@ def _pick_terms(
 
 
 def _term_inputs(examples: DataFrame, terms: pa.Array) -> list[_Input]:
-    held = examples.select("example", _term_lists(terms).alias("terms")).toArrow()
+    by_example = examples.select("example", _each_term(terms)).groupBy("example")
+    held = by_example.agg(F.collect_set("term").alias("terms")).toArrow()
     example = held["example"].take(pc.list_parent_indices(held["terms"])).to_numpy()
     term = places_in(pc.list_flatten(held["terms"]).combine_chunks().cast(terms.type), terms)
     term, example = distinct_pairs(term, example)

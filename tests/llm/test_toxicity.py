@@ -70,3 +70,12 @@ def test_odd_rows(spark):
     assert scored.count() == len(rows) and score_toxicity(docs.limit(0), chain).count() == 0
     untrained = train_chain(docs.limit(0), labelled, ["rude", "toxic"])
     assert set(tuples(score_toxicity(docs, untrained), "p_rude", "p_toxic")) == {(0.5, 0.5)}
+
+
+def test_an_id_on_many_rows_is_one_example(spark):
+    docs = docs_frame(spark, [f"{prose(i, 20)} {'snarf' * (i < 10)}" for i in range(40)])
+    labels = docs.selectExpr("doc_id", "doc_id < 10 AS toxic")
+    copies = docs.where("doc_id = 3").selectExpr("doc_id", "explode(array_repeat(text, 500))")
+    plain, repeated = (train_chain(rows, labels, ["toxic"]) for rows in (docs, docs.union(copies)))
+    assert repeated.terms.to_pylist() == plain.terms.to_pylist() == ["snar", "snarf", "snarf "]
+    assert repeated.term_weights.tolist() == plain.term_weights.tolist()
