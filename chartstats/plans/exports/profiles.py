@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartstats.errors import RejectedInput
 from chartstats.functions.sql import exprs, stack_measures
-from chartstats.operators.aggregation import MEANS, group_means
+from chartstats.operators.aggregation import MEANS
 from chartstats.operators.cleaning import (
     cast_measures,
     drop_empty_keys,
@@ -47,6 +47,9 @@ from chartstats.workspace import held, materialize, output_folder
 
 _DEFECT = ["reason", "bad_field"]
 
+# One task, and so one file of the quarantine, takes the rejects among about this many lines.
+_LINES_PER_QUARANTINE_FILE = 500_000
+
 
 def country_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
@@ -99,7 +102,9 @@ def report_record_profile(
     records, place = Records(lines), [*MERGED_ORDER, "span_no", "n_lines"]
     with held(_verdicts(_assess(records, positions), place, "record")) as verdicts:
         rejected = verdicts.where("reason IS NOT NULL").select(*place, *_DEFECT, "record")
-        profile = _profile_or_quarantine(verdicts, records.lines_of(rejected), output_dir, strict)
+        profile = _profile_or_quarantine(
+            verdicts, records.lines_of(rejected), output_dir, strict, n_lines="n_lines"
+        )
     in_order = sort_by_key(profile, "country")
     write_report(in_order, f"{output_dir}/report")
     return in_order
@@ -202,12 +207,18 @@ def _verdicts(assessed: DataFrame, place: Sequence[str], text: str) -> DataFrame
 
 
 def _profile_or_quarantine(
-    verdicts: DataFrame, rejected: DataFrame, output_dir: str, strict: bool
+    verdicts: DataFrame, rejected: DataFrame, output_dir: str, strict: bool, n_lines: str = "1"
 ) -> DataFrame:
     first = rejected.orderBy(*MERGED_ORDER).first() if strict else None
     if first is not None:
         raise RejectedInput(f"File {first.file_id}, byte {first.byte_offset}: {first.reason}")
-    write_table(rejected, f"{output_dir}/quarantine")
-    means = materialize(group_means(verdicts.where("reason IS NULL"), ["country"]))
+    # An accepted row always has a country, so the null one is free to count the rejected lines.
+    keyed = verdicts.groupBy(*exprs("if(reason IS NULL, country, NULL) AS country"))
+    groups = materialize(
+        keyed.agg(*exprs(f"sum({n_lines}) AS n", *MEANS)), "coalesce(sum(n), 0) AS n_lines"
+    )
+    n_files = 1 + groups.totals.n_lines // _LINES_PER_QUARANTINE_FILE
+    write_table(rejected.coalesce(n_files), f"{output_dir}/quarantine")
+    means = groups.rows.where("country IS NOT NULL").drop("n")
     # A single partition is sorted without a shuffle.
-    return format_profile(means.rows.coalesce(1) if means.is_small else means.rows)
+    return format_profile(means.coalesce(1) if groups.is_small else means)
