@@ -55,6 +55,15 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> 31
 
 
+def release_memory() -> None:
+    """Gives the memory of freed Arrow and NumPy arrays back to the operating system.
+
+    Spark reuses Python workers, which would else hold on to it while the executor's heap grows.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An Arrow struct array with the given fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartstats.llm.arrays import factorize, mix, places_in, ranges
+from chartstats.llm.frames import map_batches
 from chartstats.llm.texts import Texts, chunk_slices
 from chartstats.workspace import materialize
 
@@ -103,7 +104,7 @@ def frequent_contexts(
                 yield from _report_block(Tokens(batch["text"][rows]), max_depth, min_share / 2)
 
     reported = materialize(
-        texts.mapInArrow(report, "depth bigint, context bigint, shorter bigint, n bigint")
+        map_batches(texts, report, "depth bigint, context bigint, shorter bigint, n bigint")
         .groupBy("depth", "context", "shorter")
         .agg(F.sum("n").alias("n")),
         "coalesce(max(n), 0) AS n_tokens",

@@ -2,14 +2,19 @@
 
 import pickle
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import wraps
 from typing import Any
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartstats.llm.arrays import release_memory
+
+Batches = Iterator[pa.RecordBatch]
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 1 << 23
 
@@ -71,6 +76,16 @@ def in_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return limited
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Like ``mapInArrow``, but a worker gives its working memory back when its task ends."""
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(task, schema)
+
+
 def share(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcasts a model of bounded size together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(model))

@@ -24,7 +24,7 @@ from chartstats.functions.sql import exprs, sums
 from chartstats.llm.arrays import factorize, offsets_of, run_offsets, struct_array
 from chartstats.llm.contexts import BLOCK_BYTES, ROOT, ContextTree, Tokens, frequent_contexts
 from chartstats.llm.followers import FollowerLookup, Followers
-from chartstats.llm.frames import share, shuffle_partitions, text_of
+from chartstats.llm.frames import map_batches, share, shuffle_partitions, text_of
 from chartstats.llm.texts import chunk_slices
 from chartstats.workspace import checkpoint
 
@@ -124,10 +124,11 @@ def train_suffix_tree(
     lanes = _Lanes.plan(candidates, rough_counts, shard_tokens)
     shared = share(spark, (candidates, lanes))
     evidence = ", ".join(f"{name}: double" for name in _EVIDENCE)
-    counted = texts.mapInArrow(lambda rows: _count(rows, *shared.value), _PACKED)
-    by_lane = _by_lane(counted).mapInArrow(lambda rows: _add_lanes(rows, shared.value[1]), _PACKED)
+    counted = map_batches(texts, lambda rows: _count(rows, *shared.value), _PACKED)
+    added = map_batches(_by_lane(counted), lambda rows: _add_lanes(rows, shared.value[1]), _PACKED)
     shards = checkpoint(
-        _by_lane(by_lane).mapInArrow(
+        map_batches(
+            _by_lane(added),
             lambda rows: _finish_shards(rows, *shared.value),
             f"{_PACKED}, last_lane bigint, evidence array<struct<node: bigint, {evidence}>>",
         )
@@ -164,15 +165,14 @@ def score_texts(
     """
     shared = share(docs.sparkSession, model.states)
     ids = F.coalesce(F.col(id_column).cast("long"), F.lit(_NULL_ID))
-    tokens = docs.select(ids.alias("id"), text_of(text).alias("text")).mapInArrow(
-        lambda rows: _address_tokens(rows, shared.value), _PACKED
-    )
+    texts = docs.select(ids.alias("id"), text_of(text).alias("text"))
+    tokens = map_batches(texts, lambda rows: _address_tokens(rows, shared.value), _PACKED)
     tables = model.followers.selectExpr("explode(sequence(lane, last_lane)) AS lane", "entries")
     both = tables.selectExpr("*", "false AS is_text").union(tokens.selectExpr("*", "true"))
     figures = ("n_tokens", "n_known", "base_score", "score")
     return (
-        _by_lane(both, "is_text")
-        .mapInArrow(
+        map_batches(
+            _by_lane(both, "is_text"),
             lambda rows: _score_lanes(rows, shared.value),
             ", ".join(f"{name} bigint" for name in ("id", *figures)),
         )
