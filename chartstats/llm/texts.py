@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import regex
 import xxhash
 
-from chartstats.llm.arrays import offsets_of, run_offsets
+from chartstats.llm.arrays import offsets_of, release_memory, run_offsets
 
 # Working arrays take some tens of bytes per byte of text, so batches are handled in chunks.
 CHUNK_BYTES = 1 << 21
@@ -26,8 +26,10 @@ def chunk_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slic
 def map_chunks(
     function: Callable[[pa.Array], pa.Array], texts: pa.Array, max_bytes: int = CHUNK_BYTES
 ) -> pa.Array:
-    """Applies a function of texts chunk by chunk."""
-    return pa.concat_arrays([function(texts[rows]) for rows in chunk_slices(texts, max_bytes)])
+    """Applies a function of texts chunk by chunk, and gives its working memory back."""
+    result = pa.concat_arrays([function(texts[rows]) for rows in chunk_slices(texts, max_bytes)])
+    release_memory()
+    return result
 
 
 def characters_matching(character_class: str) -> np.ndarray:
