@@ -114,7 +114,10 @@ def shard_by_country(
     output_dir: str | None = None,
     n_shards: int = DEFAULT_SHARDS,
 ) -> DataFrame:
-    """Shards each country's good lines on their own, as ``shards/country_key=<key>/shard=<n>``."""
+    """Shards each country's good lines on their own, as ``shards/country_key=<key>/shard=<n>``.
+
+    A large country is spread over many tasks and small ones share a task, about 64 MiB to each.
+    """
     lines = good_lines(read_table(spark, data_dir, "export_lines"))
     keyed = checkpoint(lines.select("country", *MERGED_ORDER, "line"))
     sharded = assign_shards(number_in_merged_order(keyed, ["country"], arrange=True), n_shards)

@@ -1,12 +1,13 @@
 """What the merging and sharding jobs write."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from chartstats.operators import ordering
 from chartstats.operators.sharding import assign_shards
 from chartstats.plans.archive.upkeep import shard_sorted_entries
 from chartstats.plans.exports import chained, shards
@@ -147,6 +148,22 @@ def test_shards_by_country_keep_similar_keys_apart(spark, odd_dir, out, as_if_la
     assert written == grouped(((row.country, row.shard), row.pos, lines[row[3:]]) for row in placed)
 
 
+@pytest.mark.parametrize("part_bytes", [10_000, 1 << 26])
+def test_countries_do_not_pile_up(spark, tmp_path, out, monkeypatch, either_plan, part_bytes):
+    monkeypatch.setattr(ordering, "_BYTES_PER_PART", part_bytes, raising=False)
+    countries = ["IE"] * 8 + [first + second for first in "ABCD" for second in "XYZ"]
+    files = {i: [csv_line(country=key, plays=i) for key in countries] for i in range(40)}
+    data_dir = write_tables(tmp_path / "data", export_lines=export_lines(files))
+    shards.shard_by_country(spark, data_dir, out)
+    by_task = Counter()
+    for part in Path(out).rglob("part-*"):
+        by_task[part.name.split("-")[1]] += part.stat().st_size
+    assert max(by_task.values()) < min(part_bytes, 0.27 * by_task.total())
+    for key in set(countries):
+        own = [line for lines in files.values() for line in lines if f",{key}," in line]
+        assert text_lines(f"{out}/shards/country_key={key}") == own
+
+
 def test_record_shards_start_with_the_header(spark, odd_dir, out, as_if_large):
     expected = grouped(shards.shard_records_with_header(spark, odd_dir, out).collect())
     assert [records[0] for records in expected.values()] == [HEADER] * 4
