@@ -9,6 +9,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from itertools import groupby
 from urllib.parse import unquote
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartstats.functions.sql import exprs
+from chartstats.operators.columns import compute_once
 from chartstats.operators.ordering import running_totals
 from chartstats.operators.records import read_csv_records
 from chartstats.sources.filesystem import escape_glob
@@ -35,6 +37,9 @@ _COMPRESSED = r"\.(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 # Spark names one file both "file:/a" and "file:///a".
 _SCHEME_SLASHES = ":/+"
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS_PER_CORE = 4
+
 
 class TextFiles:
     """Text files in order, each with a ``file_id``: its number from 0.
@@ -42,6 +47,7 @@ class TextFiles:
     With ``ids_from_paths`` the id is a hash of the path instead, which lets a later run recognise
     the file, and a file named twice is read once. With ``in_parts``, neighbouring files of one
     folder are the parts of a single file, as this library's own writers leave them.
+    ``opened`` is the text of exactly these files, if Spark has listed them already.
     """
 
     def __init__(
@@ -50,9 +56,11 @@ class TextFiles:
         uris: Sequence[str],
         ids_from_paths: bool = False,
         in_parts: bool = False,
+        opened: DataFrame | None = None,
     ) -> None:
         keys = [re.sub(_SCHEME_SLASHES, ":/", uri) for uri in uris]
         self._spark = spark
+        self._opened = {} if opened is None else {tuple(uris): opened}
         self._uris = dict(zip(keys, uris))
         self._mentions = Counter()
         parts = enumerate(self._uris if ids_from_paths else keys)
@@ -68,8 +76,9 @@ class TextFiles:
 
     @classmethod
     def at(cls, spark: SparkSession, paths: Sequence[str], **options: bool) -> "TextFiles":
-        """The files that ``list_files`` finds."""
-        return cls(spark, list_files(spark, paths), **options)
+        """The files that ``list_files`` finds. A single folder or pattern is listed only once."""
+        uris, opened = _find_all(spark, paths)
+        return cls(spark, uris, opened=opened, **options)
 
     def names(self) -> DataFrame:
         """The ``file_id`` and ``file_name`` of every file, even of one without lines."""
@@ -109,8 +118,9 @@ class TextFiles:
         return _placed(scanned, self._measure(scanned))
 
     def _scan(self, uris: Sequence[str], mention: int) -> DataFrame:
-        text = self._spark.read.text(literal_paths(uris), lineSep="\n", recursiveFileLookup=True)
-        return text.selectExpr(
+        if (key := tuple(uris)) not in self._opened:
+            self._opened[key] = _open_text(self._spark, literal_paths(uris))
+        return self._opened[key].selectExpr(
             "_metadata.file_path AS path",
             f"{mention} AS mention",
             "_metadata.file_size",
@@ -123,7 +133,7 @@ class TextFiles:
 
     def _lone_marks(self) -> DataFrame | None:
         """An empty line for each file that holds nothing but a mark, and so gives Spark no line."""
-        statuses = self._spark.read.format("binaryFile").load(literal_paths(self._uris.values()))
+        statuses = _open_binary(self._spark, literal_paths(self._uris.values()))
         marks = statuses.where("length = 3 AND content = X'EFBBBF'")
         paths = marks.selectExpr("_metadata.file_path AS path")
         found = materialize(_listed(paths, self._listing, ["key"]))
@@ -151,15 +161,7 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
 
     The files of a folder or a pattern are taken by name, with numbers compared by value.
     """
-    if isinstance(paths, str) or not paths:
-        raise ValueError("Give a list of at least one input path")
-    files = []
-    for path in paths:
-        found = _files_at(spark, str(path))
-        if not found:
-            raise FileNotFoundError(f"No readable file at {path}")
-        files += found
-    return files
+    return _find_all(spark, paths)[0]
 
 
 def literal_paths(uris: Sequence[str]) -> list[str]:
@@ -210,28 +212,69 @@ def read_shards(spark: SparkSession, path: str, exactly: bool = True) -> DataFra
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A value that changes when the order, names, sizes or times of the input files do."""
     files = list_files(spark, paths)
-    statuses = spark.read.format("binaryFile").load(literal_paths(files))
+    statuses = _open_binary(spark, literal_paths(files))
     summary = statuses.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
     return hashlib.sha256(repr((files, summary[0])).encode()).hexdigest()
 
 
-def _files_at(spark: SparkSession, path: str) -> list[str]:
+@contextmanager
+def _listing_in_batches(spark: SparkSession) -> Iterator[None]:
+    """Lists files in a few tasks per core, unless the session says how many.
+
+    Spark otherwise starts a task for each path, which takes far longer than listing it.
+    """
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
+        yield
+        return
+    n_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    spark.conf.set(_LISTING_TASKS_SETTING, n_tasks)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)
+
+
+def _open_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    with _listing_in_batches(spark):
+        return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+
+
+def _open_binary(spark: SparkSession, paths: list[str]) -> DataFrame:
+    with _listing_in_batches(spark):
+        return spark.read.format("binaryFile").load(paths)
+
+
+def _find_all(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], DataFrame | None]:
+    """What ``list_files`` returns, and the text of those files if one listing found them all."""
+    if isinstance(paths, str) or not paths:
+        raise ValueError("Give a list of at least one input path")
+    files = []
+    for path in paths:
+        found, opened = _files_at(spark, str(path))
+        if not found:
+            raise FileNotFoundError(f"No readable file at {path}")
+        files += found
+    return files, opened if len(paths) == 1 else None
+
+
+def _files_at(spark: SparkSession, path: str) -> tuple[list[str], DataFrame | None]:
     def natural_order(uri: str) -> list[str | int]:
         return [int(part) if i % 2 else part for i, part in enumerate(re.split("([0-9]+)", uri))]
 
     try:
-        found = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+        opened = _open_text(spark, [path])
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
-    return sorted(found, key=natural_order)
+        return [], None
+    return sorted(opened.inputFiles(), key=natural_order), opened
 
 
 def _written(spark: SparkSession, path: str) -> TextFiles:
     if not finish_replacing(spark, path):
         raise FileNotFoundError(f"Nothing has been written to {path}")
-    return TextFiles(spark, _files_at(spark, escape_glob(path)), in_parts=True)
+    uris, opened = _files_at(spark, escape_glob(path))
+    return TextFiles(spark, uris, in_parts=True, opened=opened)
 
 
 def _listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -243,19 +286,18 @@ def _placed(scanned: DataFrame, splits: Materialized) -> DataFrame:
     starts = running_totals(splits, ["part_no", "split"], ["n_bytes", "n_lines"], ["file_id"])
     changed = "raise_error(concat(path, ' changed, or was split anew, between two passes'))"
     index = f"if(scan_id - first_id BETWEEN 0 AND n_lines - 1, scan_id - first_id, {changed})"
-    return (
-        scanned.withColumn("in_split", _offset_in_split())
-        .join(splits.bounding(starts).broadcast_if_small(), _SPLIT, "left")
-        .selectExpr("*", f"{index} AS index")
-        .selectExpr(
-            *(name for name in scanned.columns if name != "line"),
-            "file_id",
-            "n_lines_before + index + 1 AS line_no",
-            "n_bytes_before + in_split + if(index > 0 AND has_mark, 3, 0) AS byte_offset",
-            "n_bytes_before + index * (n_bytes div n_lines) AS rough_offset",
-            "index = 0 AND split = 0 AS starts_part",
-            f"if(index = 0 AND has_mark, concat({_MARK}, line), line) AS line",
-        )
+    line = f"if(scan_id = first_id AND has_mark, concat({_MARK}, line), line)"
+    joined = scanned.withColumn("in_split", _offset_in_split()).join(
+        splits.bounding(starts).broadcast_if_small(), _SPLIT, "left"
+    )
+    return compute_once(joined, {"index": index, "line": line}).selectExpr(
+        *(name for name in scanned.columns if name != "line"),
+        "file_id",
+        "n_lines_before + index + 1 AS line_no",
+        "n_bytes_before + in_split + if(index > 0 AND has_mark, 3, 0) AS byte_offset",
+        "n_bytes_before + index * (n_bytes div n_lines) AS rough_offset",
+        "index = 0 AND split = 0 AS starts_part",
+        "line",
     )
 
 

@@ -9,8 +9,9 @@ from chartstats.plans.archive import profiles as archive_profiles
 from chartstats.plans.exports import loading, profiles, quality, shards, steps, summaries, uploads
 from chartstats.plans.models import recommendations
 from chartstats.sources.tables import read_table
+from chartstats.sources.text import scan_ordered_lines
 from chartstats.workspace import materialize
-from tests.helpers import session_settings
+from tests.helpers import csv_line, session_settings, write_files
 
 # The JVM interprets any longer method instead of compiling it, which is several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -59,6 +60,14 @@ def test_parsers_stay_in_the_jvm_and_compile(lines, explain, parser):
     assert longest_method(explain(parsed, "codegen")) < LONGEST_COMPILED_METHOD
 
 
+def test_records_of_files_with_stray_quotes_compile(spark, tmp_path, explain):
+    # Made up for the test: two stray quotes swallow the line between them.
+    stray = csv_line(title='12" mix')
+    paths = write_files(tmp_path, "\n".join([stray, csv_line(title="long " * 20), stray]))
+    assessed = profiles.assess_records(scan_ordered_lines(spark, paths))
+    assert longest_method(explain(assessed, "codegen")) < LONGEST_COMPILED_METHOD
+
+
 def test_a_profile_splits_each_line_once_and_shuffles_only_sums(spark, sample_dir, explain):
     plan = explain(steps.group_means(spark, sample_dir))
     assert plan.count("regexp_extract_all") == plan.count("Exchange") == 1

@@ -38,6 +38,27 @@ def test_files_keep_the_order_given_and_folders_sort_by_number(spark, tmp_path):
     assert text.scan_lines(spark, [str(packed), str(folder), str(packed)]).count() == 7
 
 
+@pytest.mark.parametrize("patterns", [[""], ["/[0-4]*", "/[5-9]*"]], ids=["folder", "patterns"])
+def test_many_files_are_listed_and_read_by_few_tasks(spark, tmp_path, patterns):
+    files = {i: [f"line of {i}"] for i in range(300)}
+    for i, (line,) in files.items():
+        (tmp_path / f"{3 * i:03}").mkdir()
+        (tmp_path / f"{3 * i:03}" / "part-0").write_text(line)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    settings = spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        paths = [f"{tmp_path}{pattern}" for pattern in patterns]
+        lines = text.scan_ordered_lines(spark, paths, in_parts=True)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(tuples(lines)) == export_lines(files)
+    assert spark.conf.getAll == settings
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < sum(stage.numCompletedTasks for stage in stages if stage) < len(files) / 2
+
+
 @pytest.mark.parametrize("name", ["absent.csv", "_hidden.csv"])
 def test_a_file_that_cannot_be_read_is_an_error(spark, tmp_path, name):
     (tmp_path / "_hidden.csv").write_text("a")
