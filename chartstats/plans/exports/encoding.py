@@ -11,6 +11,12 @@ from chartstats.sources.text import TextFiles
 from chartstats.workspace import materialize, output_folder
 
 _IS_INVALID = "NOT is_valid_utf8(line)"
+_IS_NON_ASCII = f"{_IS_INVALID} OR length(line) < octet_length(line)"
+_PER_SPLIT = (
+    f"count_if({_IS_INVALID}) AS n_invalid",
+    f"count_if({_IS_NON_ASCII}) AS n_non_ascii",
+    f"min_by({_IS_NON_ASCII}, scan_id) AS starts_non_ascii",
+)
 
 
 def validate_files(
@@ -19,25 +25,31 @@ def validate_files(
     """Counts each file's lines that are not valid UTF-8, and tells where the first one is.
 
     The invalid lines go to ``invalid_lines`` byte for byte, with their file and line number.
+    One pass gives all counts, and only the files with such a line are read a second time.
     """
     files = TextFiles.at(spark, paths, in_parts=in_parts)
-    lines, names = files.lines(), materialize(files.names())
+    names, splits = materialize(files.names()), files.splits(also=_PER_SPLIT)
     counts = {
-        "n_bytes": "sum(if(starts_part, file_size, 0))",
-        "n_lines": "count(*)",
-        "n_non_ascii": f"count_if({_IS_INVALID} OR length(line) < octet_length(line))",
-        "n_invalid": f"count_if({_IS_INVALID})",
+        "n_bytes": "sum(if(split = 0, file_size, 0))",
+        "n_lines": "sum(n_lines)",
+        # A split's first line was judged without its byte order mark, which is valid but no ASCII.
+        "n_non_ascii": "sum(n_non_ascii) + count_if(has_mark AND NOT starts_non_ascii)",
+        "n_invalid": "sum(n_invalid)",
     }
+    per_file = exprs(*(f"{n} AS {name}" for name, n in counts.items()))
     counted = materialize(
-        lines.groupBy("file_id").agg(*exprs(*(f"{n} AS {name}" for name, n in counts.items()))),
-        "sum(n_invalid) AS n_invalid",
-    )
-    invalid = write_table(
-        lines.where(_IS_INVALID if counted.totals.n_invalid else "false")
-        .join(names.broadcast_if_small(), "file_id")
-        .selectExpr("file_id", "file_name", "line_no", "byte_offset", "binary(line) AS content"),
-        f"{output_folder(spark, output_dir)}/invalid_lines",
+        splits.rows.groupBy("file_id").agg(*per_file), "sum(n_invalid) AS n_invalid"
     )
+    with files.narrowed(splits, "n_invalid > 0") as damaged:
+        invalid = write_table(
+            damaged.lines(splits)
+            .where(_IS_INVALID if counted.totals.n_invalid else "false")
+            .join(names.broadcast_if_small(), "file_id")
+            .selectExpr(
+                "file_id", "file_name", "line_no", "byte_offset", "binary(line) AS content"
+            ),
+            f"{output_folder(spark, output_dir)}/invalid_lines",
+        )
     first = invalid.groupBy("file_id").agg(
         *exprs("min(line_no) AS first_invalid_line", "min(byte_offset) AS first_invalid_offset")
     )

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from functools import reduce
 from itertools import groupby
 from urllib.parse import unquote
@@ -40,6 +41,9 @@ _SCHEME_SLASHES = ":/+"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_TASKS_PER_CORE = 4
 
+_SPLIT_SIZE_SETTING = "spark.sql.files.maxPartitionBytes"
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 class TextFiles:
     """Text files in order, each with a ``file_id``: its number from 0.
@@ -63,6 +67,8 @@ class TextFiles:
         self._opened = {} if opened is None else {tuple(uris): opened}
         self._uris = dict(zip(keys, uris))
         self._mentions = Counter()
+        self._marks = None
+        self._is_narrowed = False
         parts = enumerate(self._uris if ids_from_paths else keys)
         files = groupby(parts, lambda part: (0, part[1].rpartition("/")[0]) if in_parts else part)
         listed = []
@@ -99,14 +105,42 @@ class TextFiles:
             scans.append(self._scan(uris, mention))
         return reduce(DataFrame.union, scans)
 
-    def lines(self) -> DataFrame:
-        """The exact lines of the files with what ``locate`` adds. No copy of them is stored."""
-        scanned = self.scan()
-        splits = self._measure(scanned)
+    def splits(self, also: Sequence[str] = ()) -> Materialized:
+        """One pass: each ``split`` with lines, and its file_id, file_size, n_lines and has_mark.
+
+        ``also`` adds aggregates over the rows of ``scan``, whose lines lack the mark.
+        """
+        splits = self._measure(self.scan(), also)
         if splits.totals.n_files < self._mentions.total() and (marks := self._lone_marks()):
-            scanned = scanned.unionByName(marks)
-            splits = self._measure(scanned)
-        return _placed(scanned, splits)
+            self._marks = marks
+            splits = self._measure(self._scan_with_marks(), also)
+        return splits
+
+    def lines(self, splits: Materialized | None = None) -> DataFrame:
+        """The exact lines of the files with what ``locate`` adds. No copy of them is stored.
+
+        Passing the result of ``splits`` saves the pass that measures the files.
+        """
+        splits = splits or self.splits()
+        return _placed(self._scan_with_marks(), splits, self._is_narrowed)
+
+    @contextmanager
+    def narrowed(self, splits: Materialized, wanted: str) -> Iterator["TextFiles"]:
+        """Spares a second pass, run within the block, the files with no ``wanted`` split.
+
+        The others keep their ids and splits. If a file is named twice all files stay, since each
+        mention has a scan with a split size of its own.
+        """
+        if self._mentions.total() > len(self._uris):
+            yield self
+            return
+        found = splits.rows.where(wanted).select("path").distinct().collect()
+        keys = {re.sub(_SCHEME_SLASHES, ":/", row.path) for row in found}
+        fewer = copy(self)
+        fewer._uris = {key: uri for key, uri in self._uris.items() if key in keys}
+        fewer._is_narrowed = True
+        with _splitting_at(self._spark, splits.totals.cut_size):
+            yield fewer
 
     def locate(self, scanned: DataFrame) -> DataFrame:
         """Adds file_id, ``line_no`` (from 1) and ``byte_offset``, and puts marks back in ``line``.
@@ -131,6 +165,9 @@ class TextFiles:
             "value AS line",
         )
 
+    def _scan_with_marks(self) -> DataFrame:
+        return self.scan().unionByName(self._marks) if self._marks else self.scan()
+
     def _lone_marks(self) -> DataFrame | None:
         """An empty line for each file that holds nothing but a mark, and so gives Spark no line."""
         statuses = _open_binary(self._spark, literal_paths(self._uris.values()))
@@ -141,9 +178,9 @@ class TextFiles:
         rows = found.rows.selectExpr("path", "mention", *places, "''").toDF(*SCAN_COLUMNS, "line")
         return rows if found.n_rows else None
 
-    def _measure(self, scanned: DataFrame) -> Materialized:
+    def _measure(self, scanned: DataFrame, also: Sequence[str] = ()) -> Materialized:
         splits = scanned.groupBy(*_SPLIT).agg(
-            *exprs("sum(bytes) AS n_read", "count(*) AS n_lines", "min(scan_id) AS first_id")
+            *exprs("sum(bytes) AS n_read", "count(*) AS n_lines", "min(scan_id) AS first_id", *also)
         )
         # Counting an LF after every line overshoots by one at most.
         unread = "file_size - sum(n_read) OVER (PARTITION BY path, mention)"
@@ -153,6 +190,7 @@ class TextFiles:
             .selectExpr("*", has_mark)
             .selectExpr("* EXCEPT (n_read)", "n_read + if(has_mark, 3, 0) AS n_bytes"),
             "count_if(split = 0) AS n_files",
+            "max(if(split_size < file_size, split_size, NULL)) AS cut_size",
         )
 
 
@@ -234,6 +272,26 @@ def _listing_in_batches(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_LISTING_TASKS_SETTING)
 
 
+@contextmanager
+def _splitting_at(spark: SparkSession, size: int | None) -> Iterator[None]:
+    """Cuts files into splits of ``size`` bytes, or else of the most that the session allows.
+
+    Spark otherwise makes its splits smaller when it has less to read.
+    """
+    before = {key: spark.conf.get(key, None) for key in (_SPLIT_SIZE_SETTING, _MIN_SPLITS_SETTING)}
+    spark.conf.set(_MIN_SPLITS_SETTING, 1)
+    if size:
+        spark.conf.set(_SPLIT_SIZE_SETTING, size)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _open_text(spark: SparkSession, paths: list[str]) -> DataFrame:
     with _listing_in_batches(spark):
         return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
@@ -282,11 +340,13 @@ def _listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> DataFra
     return keyed.join(listing.drop("file_name"), list(keys)).drop("key")
 
 
-def _placed(scanned: DataFrame, splits: Materialized) -> DataFrame:
+def _placed(scanned: DataFrame, splits: Materialized, is_narrowed: bool = False) -> DataFrame:
     starts = running_totals(splits, ["part_no", "split"], ["n_bytes", "n_lines"], ["file_id"])
     changed = "raise_error(concat(path, ' changed, or was split anew, between two passes'))"
-    index = f"if(scan_id - first_id BETWEEN 0 AND n_lines - 1, scan_id - first_id, {changed})"
-    line = f"if(scan_id = first_id AND has_mark, concat({_MARK}, line), line)"
+    # A line has the same scan_id again only in a scan of the same files.
+    place = "in_split.lines" if is_narrowed else "scan_id - first_id"
+    index = f"if({place} BETWEEN 0 AND n_lines - 1, {place}, {changed})"
+    line = f"if({place} = 0 AND has_mark, concat({_MARK}, line), line)"
     joined = scanned.withColumn("in_split", _offset_in_split()).join(
         splits.bounding(starts).broadcast_if_small(), _SPLIT, "left"
     )
@@ -294,9 +354,8 @@ def _placed(scanned: DataFrame, splits: Materialized) -> DataFrame:
         *(name for name in scanned.columns if name != "line"),
         "file_id",
         "n_lines_before + index + 1 AS line_no",
-        "n_bytes_before + in_split + if(index > 0 AND has_mark, 3, 0) AS byte_offset",
+        "n_bytes_before + in_split.bytes + if(index > 0 AND has_mark, 3, 0) AS byte_offset",
         "n_bytes_before + index * (n_bytes div n_lines) AS rough_offset",
-        "index = 0 AND split = 0 AS starts_part",
         "line",
     )
 
@@ -306,15 +365,17 @@ def _path_id(path: str) -> int:
 
 
 def _offset_in_split() -> Column:
-    """A running sum in reading order. Only two numbers per line travel to Python, not the text."""
+    """Running sums in reading order. Only two numbers per line travel to Python, not the text."""
 
-    @F.pandas_udf("long")
-    def bytes_before(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("bytes long, lines long")
+    def read_before(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         open_split, read_so_far = None, 0
         for split, size in batches:
-            ends = size.groupby(split).cumsum() + (split == open_split) * read_so_far
+            sizes = pd.DataFrame({"bytes": size, "lines": 1})
+            ends = sizes.groupby(split).cumsum()
+            ends.loc[split == open_split] += read_so_far
             open_split, read_so_far = split.iloc[-1], ends.iloc[-1]
-            yield ends - size
+            yield ends - sizes
 
     # Declared nondeterministic so that no filter is moved below it.
-    return bytes_before.asNondeterministic()(F.xxhash64("path", "split"), "bytes")
+    return read_before.asNondeterministic()(F.xxhash64("path", "split"), "bytes")

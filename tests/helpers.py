@@ -1,6 +1,8 @@
 """Builds small input tables and compares results."""
 
 import math
+import uuid
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
@@ -172,6 +174,23 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def work_done(spark):
+    """Counts the ``rows_read`` from files and the ``rows_shuffled`` by the jobs of the block."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        stage = engine.statusStore().lastStageAttempt(stage_id)
+        counts.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 def _sorted_rows(table):
     def plain(value):
         return value.astimezone(timezone.utc) if isinstance(value, datetime) else value

@@ -1,5 +1,6 @@
 """Deliveries with stray quotes or invalid bytes. All damage here is made up for the tests."""
 
+import gzip
 import random
 from pathlib import Path
 
@@ -11,7 +12,15 @@ from chartstats.plans.exports.profiles import profile_files
 from chartstats.plans.exports.recovery import recover_files, recover_records
 from chartstats.plans.exports.shards import shard_files
 from tests import plain_csv
-from tests.helpers import csv_line, lines_frame, text_lines, tuples, write_files
+from tests.helpers import (
+    csv_line,
+    lines_frame,
+    session_settings,
+    text_lines,
+    tuples,
+    work_done,
+    write_files,
+)
 
 # A cut sequence, a lone continuation byte, an overlong form, a surrogate and a value too large.
 INVALID = [b"\xc3", b"a\x80", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80"]
@@ -53,6 +62,53 @@ def test_invalid_lines_are_located_and_kept_byte_for_byte(spark, tmp_path, out):
     assert all(row.file_name.endswith(paths[0]) for row in kept)
 
 
+@pytest.mark.parametrize(("last_line", "n_read_again"), [(b"fine", 0), (INVALID[0], 1000)])
+def test_only_files_with_invalid_lines_are_read_twice(
+    spark, tmp_path, out, last_line, n_read_again
+):
+    paths = write_files(tmp_path, "a,b\n" * 9000, "")
+    Path(paths[1]).write_bytes(b"a,b\n" * 999 + last_line)
+    with work_done(spark) as work:
+        validate_files(spark, paths, out).collect()
+    assert work["rows_read"] == pytest.approx(10000 + n_read_again, abs=50)
+
+
+def test_marks_empty_files_and_repeated_paths_are_counted(spark, tmp_path, out, either_plan):
+    paths = write_files(tmp_path, "\ufeff", "\ufeffé\na", "\n\n", "", "")
+    Path(paths[4]).write_bytes("\ufeff".encode() + b"\xc3\n\xc3\n")
+    packed = tmp_path / "packed.gz"
+    packed.write_bytes(gzip.compress(b"a\n\xc3"))
+    expected = [
+        (3, 1, 1, 0, None, None),
+        (7, 2, 1, 0, None, None),
+        (2, 2, 0, 0, None, None),
+        (0, 0, 0, 0, None, None),
+        (7, 2, 2, 2, 1, 0),
+    ]
+    for path, last in ((packed, (packed.stat().st_size, 2, 1, 1, 2, 2)), (paths[4], expected[4])):
+        report = validate_files(spark, [*paths, str(path)], out).drop("file_name")
+        assert tuples(report) == [(i, *row) for i, row in enumerate([*expected, last])]
+
+
+@pytest.mark.parametrize("n_clean", [300, 9000])
+def test_leaving_out_clean_parts_moves_no_invalid_line(spark, tmp_path, out, n_clean):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "part-0").write_bytes(b"abc\n" * n_clean)
+    (folder / "part-1").write_bytes(b"abc\nab\xc3\n" * 500)
+    # Without a cost for opening a file, the split size follows the amount of text to be read.
+    in_small_steps = {
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "77",
+    }
+    with session_settings(spark, in_small_steps):
+        settings = spark.conf.getAll
+        validate_files(spark, [str(folder)], out, in_parts=True)
+        assert spark.conf.getAll == settings
+    kept = tuples(spark.read.parquet(f"{out}/invalid_lines"), "line_no", "byte_offset")
+    assert sorted(kept) == [(n_clean + i + 1, 4 * (n_clean + i)) for i in range(1, 1000, 2)]
+
+
 @pytest.mark.parametrize(
     ("job", "options"),
     [(profile_files, {}), (profile_files, {"all_keys": True}), (shard_files, {})],
