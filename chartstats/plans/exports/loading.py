Merge slots in one shuffle in upsert_exports

Symptom: upsert_exports shuffled 742 MB for 93 MB of input.
Evidence: On the large input, the join of stored slots and changes ran twice (149 MB each, for the table and for the result), and its rows were shuffled again by date for the write (160 MB).
Fix: Pair both sides once in sorted ranges of date, chart and rank, write those as they lie, and return the written rows with their action. The merge uses twice the session's partitions, since one sort holds both sides.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 916 -> 966 s, shuffle 8.83 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 2.45 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3829 -> 3831 s, shuffle 54.28 -> 32.67 GB, spill 0.00 -> 0.00 GB, read 11.89 -> 17.12 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 949 -> 925 s, shuffle 8.56 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.33 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -25,13 +25,14 @@ from chartstats.schema import (
 from chartstats.sources.tables import read_table
 from chartstats.sources.text import TextFiles
 from chartstats.sources.versioned import VersionedTable
-from chartstats.workspace import checkpoint, held, materialize, output_folder
+from chartstats.workspace import checkpoint, finer_shuffles, held, materialize, output_folder
 
 _CHART_SCHEMA = f"file_id BIGINT, record_no BIGINT, {field_schema(FIELD_TYPES)}"
 _REJECTED_SCHEMA = (
     "file_id BIGINT, record_no BIGINT, line_no BIGINT, n_lines BIGINT, "
     "reason STRING, bad_field INT, line_offset BIGINT, line STRING"
 )
+_SLOT_BY_DATE = ("chart_date", "chart_code", "daily_rank")
 _SLOT_VALUES = ("track_id", "country", "plays", *MEASURES)
 
 
@@ -172,9 +173,16 @@ def apply_changes(table: VersionedTable, changes: DataFrame) -> DataFrame:
     Returns every slot of the new table with its ``action``: inserted, updated or kept.
     """
     changes = checkpoint(changes)
-    before = table.read()
-    table.rewrite(changes.select("chart_date"), lambda stored: _merge_slots(stored, changes))
-    return _merge_slots(before, changes)
+    # One sort holds both sides of the merge, and sampled ranges are less even than hashed ones.
+    with finer_shuffles(changes.sparkSession):
+        table.rewrite(
+            changes.select("chart_date"),
+            lambda stored: _merge_slots(stored, changes),
+            arranged=True,
+            notes=["action STRING"],
+        )
+    action = "coalesce(action, 'kept') AS action"
+    return table.read(with_notes=True).selectExpr(*SLOT, action, *_SLOT_VALUES)
 
 
 def _archived_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,9 +191,27 @@ def _archived_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _old_and_new(stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+    """Pairs the ``old`` and ``new`` values of slots that are complete and distinct on each side.
+
+    A full pairing comes out sorted in even ranges of dates, ready to be stored. A join would
+    scatter each date over all tasks, while ranges divide a date only as far as its size requires.
+    """
     values = f"struct({', '.join(_SLOT_VALUES)})"
-    new = changes.selectExpr(*SLOT, f"{values} AS new")
-    return stored.selectExpr(*SLOT, f"{values} AS old").join(new, list(SLOT), how)
+    if how != "full":
+        new = changes.selectExpr(*SLOT, f"{values} AS new")
+        return stored.selectExpr(*SLOT, f"{values} AS old").join(new, list(SLOT), how)
+    return (
+        stored.selectExpr(*SLOT, *_SLOT_VALUES, "false AS is_new")
+        .union(changes.selectExpr(*SLOT, *_SLOT_VALUES, "true AS is_new"))
+        .repartitionByRange(*_SLOT_BY_DATE)
+        .groupBy(*_SLOT_BY_DATE)
+        .agg(
+            *exprs(
+                f"first({values}) FILTER (WHERE NOT is_new) AS old",
+                f"first({values}) FILTER (WHERE is_new) AS new",
+            )
+        )
+    )
 
 
 def _merge_slots(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parquet tables that change all at once or not at all."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +12,9 @@ from chartstats.workspace import from_rows
 # An append that would leave more pieces than this merges them instead.
 _MAX_APPENDED_PIECES = 16
 
+# Spark's own name for the folder of rows without a date.
+_UNDATED = "day=__HIVE_DEFAULT_PARTITION__"
+
 
 class VersionedTable:
     """A table for state that must survive a run that stops midway.
@@ -47,9 +50,17 @@ class VersionedTable:
         """Whether any change has been committed."""
         return self._head()["version"] > 0
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first change."""
-        return self._read(self._head()["files"])
+    def read(self, with_notes: bool = False) -> DataFrame:
+        """The current rows; none before the first change.
+
+        ``with_notes`` adds the notes of the last change, null in the rows that it did not write.
+        """
+        head = self._head()
+        if not (with_notes and "notes" in head):
+            return self._read(head["files"])
+        noted = self._read(head["noted"], head["notes"])
+        others = self._read(sorted(set(head["files"]) - set(head["noted"])))
+        return noted.unionByName(others, allowMissingColumns=True)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The rows of the pieces that hold any of ``keys``."""
@@ -77,16 +88,22 @@ class VersionedTable:
         keys: DataFrame,
         change: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
+        arranged: bool = False,
+        notes: Sequence[str] = (),
     ) -> None:
         """Replaces the pieces that hold any of ``keys`` by ``change`` of all the rows in them.
 
-        The other pieces stay as they are.
+        The other pieces stay as they are. Pass ``arranged`` if ``change`` leaves its rows in ranges
+        of dates, which saves shuffling them again. ``notes`` is the DDL of further columns of those
+        rows, which are stored with them but are no part of the table.
         """
         head = self._head()
         if self._holds(head, batch_id):
             return
         touched, others = self._divide(head["files"], keys)
-        self._commit(head, others + self._write(change(self._read(touched))), batch_id)
+        written = self._write(change(self._read(touched)), arranged, notes)
+        noted = {"notes": list(notes), "noted": written} if notes else {}
+        self._commit(head, others + written, batch_id, **noted)
 
     def superseded_files(self) -> list[str]:
         """The files and date folders that the table no longer uses, for a retention job."""
@@ -108,11 +125,12 @@ class VersionedTable:
     def _day(self) -> str:
         return f"coalesce(string({self._date_column}), 'none') AS day"
 
-    def _read(self, pieces: Iterable[str]) -> DataFrame:
+    def _read(self, pieces: Iterable[str], notes: Sequence[str] = ()) -> DataFrame:
+        schema = ", ".join([self._schema, *notes])
         paths = [escape_glob(f"{self._path}/{piece}") for piece in pieces]
         if not paths:
-            return from_rows(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+            return from_rows(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _divide(self, pieces: list[str], keys: DataFrame) -> tuple[list[str], list[str]]:
         """The pieces that may hold any of ``keys``, and all the others."""
@@ -131,21 +149,30 @@ class VersionedTable:
             pieces = set(pieces).difference(opened).union(*map(self._entries, opened))
         return sorted(touched), sorted(set(pieces) - touched)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder, rows = _new_folder(), rows.to(StructType.fromDDL(self._schema))
+    def _write(
+        self, rows: DataFrame, arranged: bool = False, notes: Sequence[str] = ()
+    ) -> list[str]:
+        folder, rows = _new_folder(), rows.to(StructType.fromDDL(", ".join([self._schema, *notes])))
         if not self._date_column:
             rows.write.parquet(f"{self._path}/{folder}")
             return [folder]
-        by_day = rows.selectExpr("*", self._day()).hint("rebalance", "day")
+        if arranged:
+            # Given the date itself, Spark sees that sorted rows need no second sort for the write.
+            by_day = rows.selectExpr("*", f"{self._date_column} AS day")
+        else:
+            by_day = rows.selectExpr("*", self._day()).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(f"{self._path}/{folder}")
+        if arranged and (days := Folder(self._spark, f"{self._path}/{folder}")).has(_UNDATED):
+            days.rename(_UNDATED, "day=none")
         return self._entries(folder)
 
-    def _commit(self, head: dict, pieces: list[str], batch_id: int | None) -> None:
+    def _commit(self, head: dict, pieces: list[str], batch_id: int | None, **more: list) -> None:
         version = {
             "schema": self._schema,
             "date_column": self._date_column,
             "batch_id": head["batch_id"] if batch_id is None else batch_id,
             "files": pieces,
+            **more,
         }
         self._versions.append(version, after=head)
 

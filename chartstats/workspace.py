@@ -72,6 +72,19 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def finer_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Doubles the partitions of the block's shuffles. Adaptive execution merges the small ones."""
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    setting = initial if spark.conf.get(initial, None) else "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 2 * int(before))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def restart_from_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but through Parquet, for loops that join a result with itself.
 

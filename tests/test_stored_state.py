@@ -1,6 +1,7 @@
 """Jobs that keep tables between runs: repeating a run, and stopping one midway."""
 
 import math
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -28,6 +29,7 @@ from tests.helpers import (
     text_lines,
     tuples,
     utc,
+    work_done,
     write_files,
     write_tables,
 )
@@ -191,6 +193,52 @@ def test_applying_exports_again_leaves_the_slots_as_they_are(spark, tmp_path, ou
     assert tuples(loading.slot_table(spark, out).read()) == tuples(merged.drop("action"))
 
 
+def test_a_merge_shuffles_each_row_once_and_divides_a_large_date(spark, out, as_if_large):
+    slots = spark.range(4000).selectExpr(
+        "'top' AS chart_code",
+        "date_add('2024-01-01', if(id < 2000, 0, int(id % 10))) AS chart_date",
+        "int(id) AS daily_rank",
+        "'t1' AS track_id",
+        "'IE' AS country",
+        "id AS plays",
+        *(f"1D AS {name}" for name in MEASURES),
+    )
+    table = loading.slot_table(spark, out)
+    table.overwrite(slots.where("plays < 3000"))
+    with work_done(spark) as work:
+        merged = loading.apply_changes(table, slots.where("plays >= 2500")).collect()
+    assert Counter(row.action for row in merged) == {"kept": 2500, "updated": 500, "inserted": 1000}
+    assert work["rows_shuffled"] == pytest.approx(3000 + 1500, abs=50)
+    files = Counter(path.split("/")[-2] for path in table.read().inputFiles())
+    n_dates, n_ranges = 10, 8
+    assert files["day=2024-01-01"] >= n_ranges / 2 and files.total() < n_dates + n_ranges
+
+
+def test_actions_tell_of_the_last_merge_and_nulls_replace_values(spark, tmp_path, out):
+    no_values = dict.fromkeys(["track_id", "country", "plays", *MEASURES])
+    archive = [entry(1), entry(1), entry(2, daily_rank=2, **no_values), entry(3, chart_date=None)]
+    lines = [csv_line(plays=""), csv_line(daily_rank=2), csv_line(chart_code=""), ""]
+    data_dir = write_tables(
+        tmp_path / "data",
+        chart_entries=archive,
+        export_lines=[*export_lines({1: lines, 2: lines}), (3, 0, None)],
+    )
+    merged = loading.upsert_exports(spark, data_dir, out)
+    table, kept = VersionedTable.open(spark, f"{out}/slots"), [("kept", 100), ("kept", None)]
+    for later, action in (([csv_line(chart_date="2024-02-01", plays=7)], "inserted"), ([], "kept")):
+        again = loading.apply_changes(table, loading.slot_changes(lines_frame(spark, {4: later})))
+        assert Counter(tuples(again, "action", "plays")) == Counter([(action, 7), *kept])
+    assert tuples(merged, "action", "plays") == [("updated", 100), ("updated", None)]
+    assert "action" not in table.read().columns
+
+
+def test_arranged_rows_without_a_date_are_found_again(spark, out):
+    table = VersionedTable(spark, out, "on DATE, id BIGINT", date_column="on")
+    rows = spark.range(1).selectExpr("date(NULL) AS on", "id")
+    table.rewrite(rows.select("on"), rows.union, arranged=True)
+    assert tuples(table.read_around(rows.select("on"))) == [(None, 0)]
+
+
 @pytest.mark.parametrize(
     ("job", "dataset"),
     [
