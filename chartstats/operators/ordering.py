Reuse the first pass over the lines in load_chart_table

Symptom: load_chart_table scanned the export lines five times and parsed part of the records twice.
Evidence: On the large input it read 6,030,315 rows for 1,007,521 lines. One scan only listed file ids, one only counted records per block, and two stages raced to fill one cache (shuffle 163 MB written, 219 MB read).
Fix: Take file ids and block counts from the pass that locates the records, and store the rejected records before they are used twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 956 -> 988 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 4.72 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3726 -> 3619 s, shuffle 9.91 -> 9.92 GB, spill 0.00 -> 0.00 GB, read 55.39 -> 28.57 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1032 -> 989 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 9.20 -> 4.72 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -46,6 +46,7 @@ def number_in_merged_order(
     within: Sequence[str] = (),
     weights: Sequence[str] = (),
     arrange: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Numbers rows by ``file_id`` and ``byte_offset``, anew in each ``within`` group.
 
@@ -58,13 +59,18 @@ def number_in_merged_order(
     them, which is what ``sinks.write_arranged_text`` needs to write them without another shuffle.
     The groups are laid end to end and cut by bytes, so a partition holds at most 64 MiB and one
     block, however many groups there are and however wide their rows.
+
+    Without ``arrange``, passing ``counts`` saves the first pass. Its ``count`` and weights must add
+    up to those of the rows in each group and block.
     """
     block_order = [name for name in ("file_id", "_block") if name not in within]
     piece = [*within, *block_order]
     summed = ["_row", *weights]
-    rows = rows.selectExpr("*", f"shiftright(byte_offset, {_BLOCK_BITS}) AS _block", "1L AS _row")
+    block = f"shiftright(byte_offset, {_BLOCK_BITS}) AS _block"
+    rows = rows.selectExpr("*", block, "1L AS _row")
+    counted = rows if counts is None else counts.selectExpr("*", block, "count AS _row")
     sizes = [*sums(summed), f"sum({row_bytes(rows) if arrange else 0}) AS _size"]
-    blocks = materialize(rows.groupBy(*piece).agg(*exprs(*sizes)), "nvl(sum(_size), 0) AS size")
+    blocks = materialize(counted.groupBy(*piece).agg(*exprs(*sizes)), "nvl(sum(_size), 0) AS size")
     n_parts = min(_n_sized_parts(rows, blocks.totals.size), _MAX_RANGES)
     starts = running_totals(blocks, block_order, summed, within)
     if arrange and blocks.is_small:

@@ -24,9 +24,10 @@ from chartstats.operators.joins import join_lookup
 from chartstats.operators.ordering import number_in_merged_order, running_totals, top_per_group
 from chartstats.operators.parsing import IS_HEADER, split_fields
 from chartstats.schema import FIELD_POSITIONS, MERGED_ORDER
-from chartstats.workspace import checkpoint, materialize
+from chartstats.workspace import Materialized, checkpoint, materialize
 
 # Offsets are distinct within a file, so a block of 32 KiB holds at most that many lines.
+# It must not exceed a block of ``number_in_merged_order``, which is given these blocks' counts.
 _BLOCK_BITS = 15
 _BLOCK = f"shiftright(byte_offset, {_BLOCK_BITS}) AS block"
 
@@ -54,8 +55,9 @@ class Records:
         is_whole = f"octet_length(line) >= {_LONG_LINE_BYTES} AND toggles = 0 AS is_whole"
         toggles = f"int({is_unbalanced('line')}) AS toggles"
         lines = lines.selectExpr(*MERGED_ORDER, "line", _BLOCK, toggles).selectExpr("*", is_whole)
+        self._pieces = materialize(_pieces(lines))
         self._exceptions = materialize(
-            _exceptions(lines),
+            _exceptions(self._pieces),
             "min(if(line IS NULL, file_id, NULL)) AS first_hit",
             "max(if(line IS NULL, file_id, NULL)) AS last_hit",
             "coalesce(sum(if(span_no IS NOT NULL AND toggles = 0, n_lines, 0)), 0) AS n_inner",
@@ -81,6 +83,10 @@ class Records:
             self._spanning = checkpoint(self._spanning.union(swallowed.select(columns)))
             self._whole = whole.join(runs, is_in_run, "left_anti")
 
+    def file_ids(self) -> DataFrame:
+        """The ``file_id`` of every file that has a line, known without another pass."""
+        return self._pieces.rows.select("file_id").distinct()
+
     def read(self) -> DataFrame:
         """Every record with its whole text, which one task must be able to hold."""
         return self._with_single_lines(_join_spans(self._spanning, is_gathered="true"))
@@ -92,8 +98,9 @@ class Records:
         pieces = records.selectExpr("*", "1 AS n_records").unionByName(
             empty.selectExpr(*MERGED_ORDER, "n_lines", "0 AS n_records"), allowMissingColumns=True
         )
+        weights = ["n_records", "n_lines"]
         return (
-            number_in_merged_order(pieces, within=["file_id"], weights=["n_records", "n_lines"])
+            number_in_merged_order(pieces, ["file_id"], weights, counts=self._counts())
             .where("n_records = 1")
             .selectExpr(
                 *records.columns, "n_records_before AS record_no", "n_lines_before + 1 AS line_no"
@@ -139,6 +146,22 @@ class Records:
             .union(join_lookup(lines, spans, _SPAN).select(*others, "line_offset", "line"))
         )
 
+    def _counts(self) -> DataFrame:
+        """How many rows, records and lines start in each block, as the first pass found them."""
+
+        def tally(rows: DataFrame, count: str, n_records: str, n_lines: str) -> DataFrame:
+            named = f"{count} AS count", f"{n_records} AS n_records", f"{n_lines} AS n_lines"
+            return rows.selectExpr(*MERGED_ORDER, *named)
+
+        swallowed = self._exceptions.rows.where("line IS NULL AND toggles = 0")
+        short = self._exceptions.rows.where("span_no IS NULL")
+        return (
+            tally(self._pieces.rows.where("n_whole > 0"), "n_whole", "n_whole", "n_whole")
+            .union(tally(swallowed, "-n_lines", "-n_lines", "-n_lines"))
+            .union(tally(short, "1", r"int(line NOT IN ('', '\r'))", "1"))
+            .union(tally(_join_spans(self._spanning, is_gathered="false"), "1", "1", "n_lines"))
+        )
+
     def _with_single_lines(self, spans: DataFrame) -> DataFrame:
         short = self._exceptions.rows.where("span_no IS NULL").select(*MERGED_ORDER, "line")
         return (
@@ -188,10 +211,11 @@ def read_csv_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _exceptions(lines: DataFrame) -> DataFrame:
-    """The lines that are not presumed whole, and the runs of the others that lie inside spans.
+def _pieces(lines: DataFrame) -> DataFrame:
+    """The lines that are not presumed whole, and each block's runs of the others between toggles.
 
-    ``span_no`` is null outside spans. A run reaches to ``last_offset`` and has no ``line``.
+    A run reaches to ``last_offset`` and has no ``line``. ``n_whole`` counts a block's lines that
+    are presumed whole, in the first of its pieces.
     """
     lone = "struct(byte_offset, byte_offset AS last_offset, 1 AS n_lines, toggles, line)"
     blocks = lines.selectExpr(
@@ -205,11 +229,21 @@ def _exceptions(lines: DataFrame) -> DataFrame:
     runs = f"""transform(filter({between_toggles}, run -> size(run) > 0), run -> struct(
         array_min(run) AS byte_offset, array_max(run) AS last_offset, size(run) AS n_lines,
         0 AS toggles, string(NULL) AS line))"""
-    pieces = materialize(
-        blocks.agg(*exprs("collect_list(whole) AS whole", "collect_list(lone) AS lone"))
+    n_whole = "count_if(lone IS NULL) AS n_whole"
+    return (
+        blocks.agg(*exprs("collect_list(whole) AS whole", "collect_list(lone) AS lone", n_whole))
         .selectExpr("*", "sort_array(filter(lone, it -> it.toggles = 1).byte_offset) AS cuts")
-        .selectExpr("file_id", "block", f"inline(concat(lone, {runs}))")
+        .selectExpr("file_id", "block", "n_whole", f"posexplode_outer(concat(lone, {runs}))")
+        .selectExpr("file_id", "block", "col.*", "if(pos > 0, 0, n_whole) AS n_whole")
     )
+
+
+def _exceptions(pieces: Materialized) -> DataFrame:
+    """The lines that are not presumed whole, and the runs of the others that lie inside spans.
+
+    ``span_no`` is null outside spans.
+    """
+    pieces = pieces.bounding(pieces.rows.drop("n_whole"))
     span_no = "if(toggles = 1 OR toggles_before % 2 = 1, toggles_before div 2, NULL) AS span_no"
     return (
         running_totals(pieces, ["byte_offset"], ["toggles"], within=["file_id"])

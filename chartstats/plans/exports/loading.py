@@ -62,7 +62,9 @@ def load_lines(lines: DataFrame, output_dir: str, files: DataFrame | None = None
     whole chart table.
     """
     spark, found = lines.sparkSession, records.Records(lines)
-    file_ids = materialize((lines if files is None else files).select("file_id").distinct())
+    file_ids = materialize(
+        found.file_ids() if files is None else files.select("file_id").distinct()
+    )
 
     def store(name: str, schema: str, rows: DataFrame) -> DataFrame:
         def replace_files(stored: DataFrame) -> DataFrame:
@@ -74,7 +76,8 @@ def load_lines(lines: DataFrame, output_dir: str, files: DataFrame | None = None
         return table.read()
 
     with held(_typed(found)) as typed:
-        rejected = typed.where("reason IS NOT NULL").drop(*FIELD_TYPES)
+        # Used twice in one plan, where both uses would race to parse the records not yet held.
+        rejected = checkpoint(typed.where("reason IS NOT NULL").drop(*FIELD_TYPES))
         store("rejected", _REJECTED_SCHEMA, found.lines_of(rejected))
         return store("chart_table", _CHART_SCHEMA, typed.where("reason IS NULL"))
 

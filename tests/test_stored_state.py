@@ -163,6 +163,27 @@ def test_loading_a_file_again_adds_no_rows(spark, tmp_path, out):
     assert tuples(rejected, "record_no", "reason", "line") == [(0, "not_numeric", HEADER)]
 
 
+def test_loading_reads_the_lines_twice(spark, tmp_path, out):
+    lines = export_lines({1: [csv_line(title="long " * 20)] * 3000})
+    data_dir = write_tables(tmp_path / "data", export_lines=lines)
+    with work_done(spark) as work:
+        loading.load_chart_table(spark, data_dir, out)
+    assert work["rows_read"] == pytest.approx(2 * len(lines), abs=50)
+
+
+def test_records_are_numbered_across_blocks_of_odd_lines(spark, tmp_path, either_plan):
+    # Made up for the test: stray quotes, null and repeated lines, and a line without an offset.
+    long, stray = csv_line(title="long " * 20), csv_line(title='12" mix')
+    lines = [long, None, "", "short", stray, long, None, "", stray, "\r", long, stray, long]
+    rows = [*export_lines({1: lines}, step=2**21), (1, 0, long), (2, None, long), (2, 0, long)]
+    data_dir = write_tables(tmp_path / "data", export_lines=rows)
+    typed = loading.type_records(read_table(spark, data_dir, "export_lines"))
+    assert tuples(typed.dropna(subset="byte_offset"), "file_id", "record_no", "line_no") == [
+        *((1, record_no, line_no) for record_no, line_no in enumerate([1, 2, 4, 5, 10, 11])),
+        (2, 1, 2),
+    ]
+
+
 def test_a_path_named_twice_or_emptied_leaves_the_right_rows(spark, tmp_path, out):
     folder = tmp_path / "in"
     folder.mkdir()
